@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from staywatch.operators.messages import PARTITION, RECORD_ID, decode_records, each_record_once, with_dump_line
 from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets, offset_words
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
-from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import materialize, work_folder
 from staywatch.sources.tables import read_table
 from staywatch.sources.text import write_lines
-from staywatch.sources.topics import topic_archive
+from staywatch.sources.topics import Topics, topic_archive
 
 _POSITIONS_SCHEMA = "group_name string, topic string, partition_no int, next_offset bigint"
 
@@ -70,14 +69,21 @@ def records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return records.join(ranges, list(PARTITION)).where(in_range).select(*records.columns)
 
 
-def write_dump(messages: DataFrame, folder: str) -> None:
-    """Write dump lines as text. The files, in name order, run through each partition in offset order."""
-    write_lines(messages.orderBy(*RECORD_ID), "dump_line", folder)
+def dump_records(records: DataFrame, folder: str, *, skip_bad_keys: bool = False) -> DataFrame:
+    """Write one line per record as text, and return the decoded messages with their ``dump_line``.
+
+    The files, in name order, run through each partition in offset order. They are cut by ranges of
+    offsets, so a busy partition is written by many tasks.
+    """
+    decoded = decode_records(records, skip_bad_keys=skip_bad_keys)
+    messages = materialize(each_record_once(decoded, "key_number", "value_text"), "consumed")
+    write_lines(with_dump_line(messages.orderBy(*RECORD_ID)), "dump_line", folder)
+    return with_dump_line(messages)
 
 
 def run_consumer(
     spark: SparkSession,
-    source: Feed,
+    source: Topics,
     positions: GroupPositions,
     dump_path: str,
     *,
@@ -86,26 +92,26 @@ def run_consumer(
     skip_bad_keys: bool = False,
 ) -> DataFrame:
     """The consumer's job: dump a group's unread records, then save its positions. Returns the messages."""
-    records = source.read(spark, topic)
-    ranges = unread_ranges(records, positions.of(group, topic))
-    decoded = decode_records(records_in(records, ranges), skip_bad_keys=skip_bad_keys)
-    messages = with_dump_line(each_record_once(decoded, "key_number", "value_text"))
-    write_dump(messages, dump_path)
+    saved = positions.of(group, topic)
+    records = source.read_after(spark, topic, saved)
+    ranges = unread_ranges(records, saved)
+    messages = dump_records(records_in(records, ranges), dump_path, skip_bad_keys=skip_bad_keys)
     positions.upsert(ranges.withColumn("group_name", F.lit(group)))
     return messages
 
 
 def advance_positions(
     spark: SparkSession,
-    source: Feed,
+    source: Topics,
     positions: GroupPositions,
     *,
     topic: str = ACTIVITY_TOPIC,
     group: str = READER_GROUP,
 ) -> DataFrame:
     """Move a group to the end of a topic, and say for each partition how many records it passed."""
-    records = source.read(spark, topic)
-    ranges = unread_ranges(records, positions.of(group, topic))
+    saved = positions.of(group, topic)
+    records = source.read_after(spark, topic, saved)
+    ranges = unread_ranges(records, saved)
     positions.upsert(ranges.withColumn("group_name", F.lit(group)))
     passed = offset_words(records_in(records, ranges)).groupBy(*PARTITION).agg(F.sum(F.bit_count("bits")).alias("passed"))
     return ranges.join(passed, list(PARTITION), "left").select(
@@ -147,8 +153,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those messages written out as dump lines."""
-    messages = with_dump_line(decode_messages(spark, data_dir))
-    write_dump(messages, work_folder(spark, "dump"))
+    messages = dump_records(topic_archive(data_dir).read(spark), work_folder(spark, "dump"), skip_bad_keys=True)
     return messages.select(*RECORD_ID, "dump_line")
 
 

@@ -20,6 +20,8 @@ STATE_ON_DISK = {
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream with a batch handler runs more distinct plans per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",

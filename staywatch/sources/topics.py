@@ -7,6 +7,7 @@ columns ``message_id``, ``topic``, ``partition_no``, ``msg_key``, ``msg_value``
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -24,7 +25,11 @@ from staywatch.sources.storage import Location
 from staywatch.sources.tables import MESSAGE_SCHEMA, table_path
 
 _KAFKA_SCHEME = "kafka://"
+
+# The connector's codes for a timestamp that the broker set, and for the start of a partition.
 _BROKER_TIME = 1
+_EARLIEST = -2
+
 _PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, message_id bigint"
 _ENDS_BEFORE = "_before/ends"
 _ENDS_SCHEMA = "topic string, partition_no int, next_offset bigint"
@@ -33,6 +38,10 @@ _ENDS_SCHEMA = "topic string, partition_no int, next_offset bigint"
 class Topics(Feed):
     """A feed of messages that can also be written to."""
 
+    def read_after(self, spark: SparkSession, topic: str, positions: DataFrame) -> DataFrame:
+        """At least the records of ``topic`` from each ``next_offset`` on; earlier ones may come too."""
+        return self.read(spark, topic)
+
     @abstractmethod
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Write outgoing messages; a failed write raises.
@@ -100,11 +109,13 @@ def _as_records(messages: DataFrame, ends: DataFrame | None) -> DataFrame:
 class KafkaTopics(Topics):
     """Topics on Kafka brokers, through Spark's Kafka connector, which must be on the class path.
 
-    ``options`` go to the connector as they are. Delivery to Kafka is at least once.
+    ``options`` go to the connector as they are. Delivery to Kafka is at least once. With a topic's
+    number in ``partition_counts``, a consumer fetches only what lies after its positions.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partition_counts: Mapping[str, int] = field(default_factory=dict)
     starting_offsets: str = "earliest"
     max_delay_seconds: int = 60
     may_repeat: bool = False
@@ -127,6 +138,17 @@ class KafkaTopics(Topics):
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(topics)).load())
 
+    def read_after(self, spark: SparkSession, topic: str, positions: DataFrame) -> DataFrame:
+        return self.resumed_at(topic, positions).read(spark, topic)
+
+    def resumed_at(self, topic: str, positions: DataFrame) -> KafkaTopics:
+        """These topics, read from ``positions``. The connector needs a start for every partition."""
+        if topic not in self.partition_counts:
+            return self
+        saved = dict(positions.select("partition_no", "next_offset").collect())
+        starts = {number: saved.get(number, _EARLIEST) for number in range(self.partition_counts[topic])}
+        return replace(self, starting_offsets=json.dumps({topic: starts}))
+
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> KafkaTopics:
         return replace(self, starting_offsets="latest")
 
@@ -172,10 +194,12 @@ def kerberos_options(principal: str, keytab: str, service: str = "kafka") -> dic
     }
 
 
-def open_topics(address: str, kafka_options: Mapping[str, str] | None = None) -> Topics:
+def open_topics(
+    address: str, kafka_options: Mapping[str, str] | None = None, partition_counts: Mapping[str, int] | None = None
+) -> Topics:
     """The topics at ``kafka://host:port,host:port``, or those stored under any other path."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), dict(kafka_options or {}))
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), dict(kafka_options or {}), dict(partition_counts or {}))
     return TopicFolder(address)
 
 

@@ -19,7 +19,6 @@ def admit(
     columns: Sequence[str],
     *,
     wanted: Column | None = None,
-    identity: Sequence[str] = RECORD_ID,
     slack_seconds: int = 0,
     keep_ticks: bool = False,
 ) -> DataFrame:
@@ -29,7 +28,7 @@ def admit(
     even when nothing of interest arrives. The counts of rows and wanted rows appear in the stream's
     progress under the name of ``time``.
     """
-    kept = list(dict.fromkeys([*identity, time, *columns]))
+    kept = list(dict.fromkeys([*RECORD_ID, time, *columns]))
     marked = rows.select(*kept, (F.lit(True) if wanted is None else wanted).alias("_wanted"))
     ticks = feed.ticks(rows.sparkSession)
     if ticks is not None:
@@ -42,7 +41,7 @@ def admit(
         .where("_wanted")
     )
     if feed.may_repeat:
-        admitted = admitted.dropDuplicates([*identity, time])
+        admitted = admitted.dropDuplicates([*RECORD_ID, time])
     return admitted.select(*dict.fromkeys([time, *columns]))
 
 

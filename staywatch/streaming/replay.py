@@ -14,14 +14,13 @@ from dataclasses import replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
 from staywatch.sources.storage import Location, OwnFolder, shared_folder, work_folder
-from staywatch.streaming.runs import Run
+from staywatch.streaming.runs import Queries, Run, await_all
 
-Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+Job = Callable[..., Queries]
 
 _STATE_BYTES_PER_ROW = 1024
 _MIN_ROWS_PER_TASK = 20_000
@@ -30,7 +29,7 @@ _MAX_ROWS_PER_TASK = 8_000_000
 # Epoch seconds past the year 10000. The second tick closes the window that the first one falls in.
 _CLOSING_TICKS = "300000000000\n400000000000\n"
 
-# Each atomic rename and checksum on a mounted file system starts a process, which a replay can spare.
+# On a mounted file system, Hadoop starts a process for each atomic rename and each checksum file.
 _POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -44,10 +43,10 @@ def _fits_in_memory(spark: SparkSession, rows: int) -> bool:
     return rows * _STATE_BYTES_PER_ROW <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
 
 
-def _state_partitions(spark: SparkSession, rows: int) -> int:
+def _tasks_for(spark: SparkSession, rows: int) -> int:
     """A stream keeps its first number of tasks for good, so match it to the work and the cluster."""
     cores = spark.sparkContext.defaultParallelism
-    if _fits_in_memory(spark, rows):
+    if rows <= cores * _MAX_ROWS_PER_TASK:
         return max(1, min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
     return max(cores, shuffle_partitions(spark))
 
@@ -55,46 +54,76 @@ def _state_partitions(spark: SparkSession, rows: int) -> int:
 def sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
     """Settings for a stream that reads ``rows`` rows and then ends."""
     return {
-        "spark.sql.shuffle.partitions": str(_state_partitions(spark, rows)),
+        "spark.sql.shuffle.partitions": str(_tasks_for(spark, rows)),
         "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
         **(STATE_IN_MEMORY if _fits_in_memory(spark, rows) else STATE_ON_DISK),
         **(_POSIX_CHECKPOINTS if Location(spark, shared_folder(spark)).is_posix() else {}),
     }
 
 
-def finish(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def finish(queries: Queries) -> None:
     """Wait until the queries have worked off their input. Fail if one dropped a row as late."""
-    queries = [queries] if isinstance(queries, StreamingQuery) else queries
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    progress = (batch for query in queries for batch in query.recentProgress)
+    progress = (batch for query in await_all(queries) for batch in query.recentProgress)
     dropped = sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators)
     if dropped:
         raise RuntimeError(f"{dropped} rows lay behind the watermark and were not counted")
 
 
-def _slicer(spark: SparkSession, archive: FolderFeed, slices: int) -> Callable[[str], Column]:
-    """Slices of equal length over the bulk of an archive's times; stray times join the first or last."""
-    seconds = F.unix_seconds(archive.time_column)
-    (bounds,) = archive.read(spark).agg(F.percentile_approx(seconds, [0.001, 0.999])).first() if slices > 1 else (None,)
-    start, end = bounds or (0, 0)
-    length = (end - start) // slices + 1
+class _Replay:
+    """One job's checkpoint and clock, and the settings that it runs under."""
 
-    def slice_no(time: str) -> Column:
-        number = F.floor((F.unix_seconds(time) - start) / length)
-        return F.least(F.greatest(number, F.lit(0)), F.lit(slices - 1))
+    def __init__(self, spark: SparkSession, job: Job, rows: int) -> None:
+        self.folder = work_folder(spark, "replay")
+        self._spark, self._job, self._sizing = spark, job, sized_for(spark, rows)
+        Location(spark, f"{self.folder}/clock").make_folder()
 
-    return slice_no
+    def take_in(self, feeds: Sequence[FolderFeed], is_last: bool) -> None:
+        """Run the job on all new files of the feeds as one micro-batch, and stop it again."""
+        clock = f"{self.folder}/clock"
+        if is_last:
+            Location(self._spark, f"{clock}/end").write_text(_CLOSING_TICKS)
+        clocked = (replace(feed, max_delay_seconds=1, max_files_per_batch=None, clock_path=clock) for feed in feeds)
+        with settings(self._spark, self._sizing):
+            queries = self._job(Run(f"{self.folder}/checkpoint"), *clocked)
+        finish(queries)
+
+
+def _slice_no(time: str, start: int, length: int, slices: int) -> Column:
+    """Slices of equal length from ``start``; times outside them, or missing, join the first or last."""
+    return F.least(F.greatest(F.floor((F.unix_seconds(time) - start) / length), F.lit(0)), F.lit(slices - 1))
+
+
+def _replay_in_slices(spark: SparkSession, job: Job, archives: Sequence[FolderFeed], rows: int, slices: int) -> None:
+    start = end = 0
+    if slices > 1:
+        bulk = F.percentile_approx(F.unix_seconds(archives[0].time_column), [0.001, 0.999])
+        start, end = archives[0].read(spark).agg(bulk).first()[0] or (0, 0)
+    session = _Replay(spark, job, rows)
+    staging = OwnFolder(spark, session.folder, "slices")
+    inboxes = [
+        replace(archive, path=f"{staging.path}/inbox-{index}", may_repeat=False) for index, archive in enumerate(archives)
+    ]
+    for archive, inbox in zip(archives, inboxes):
+        # Copies are dropped here, before the shuffle, which a stream's own check for repeats cannot do.
+        sliced = archive.read(spark).distinct()
+        sliced = sliced.withColumn("slice", _slice_no(archive.time_column, start, (end - start) // slices + 1, slices))
+        (sliced.hint("rebalance", "slice") if slices > 1 else sliced).write.partitionBy("slice").parquet(
+            f"{inbox.path}-waiting"
+        )
+        Location(spark, inbox.path).make_folder()
+    for number in range(slices):
+        for inbox in inboxes:
+            waiting = Location(spark, f"{inbox.path}-waiting/slice={number}")
+            if waiting.exists():
+                waiting.rename_to(Location(spark, f"{inbox.path}/slice-{number}"))
+        session.take_in(inboxes, is_last=number == slices - 1)
+    staging.remove()
 
 
-def _lay_out(spark: SparkSession, archive: FolderFeed, slice_no: Column, folder: str, slices: int) -> None:
-    """Write the archive's distinct rows into one sub-folder per slice."""
-    rows = archive.read(spark).distinct().withColumn("slice", slice_no)
-    (rows.hint("rebalance", "slice") if slices > 1 else rows).write.partitionBy("slice").parquet(folder)
+def replay_at_once(spark: SparkSession, job: Job, *archives: FolderFeed) -> None:
+    """Replay in one micro-batch, whatever the size. This suits a job that keeps nothing in a state store."""
+    rows = sum(archive.read(spark).count() for archive in archives)
+    _Replay(spark, job, rows).take_in(archives, is_last=True)
 
 
 def replay(spark: SparkSession, job: Job, *archives: FolderFeed, min_slices: int = 1) -> None:
@@ -102,34 +131,12 @@ def replay(spark: SparkSession, job: Job, *archives: FolderFeed, min_slices: int
 
     With several slices, the job is stopped after each and resumed from its checkpoint.
     """
-    rows = sum(archive.read(spark).count() for archive in archives)
-    folder = work_folder(spark, "replay")
-    run, clock, sizing = Run(f"{folder}/checkpoint"), f"{folder}/clock", sized_for(spark, rows)
-    Location(spark, clock).make_folder()
-    feeds = [replace(archive, max_delay_seconds=1, max_files_per_batch=None, clock_path=clock) for archive in archives]
-
-    def take_in(current: Sequence[FolderFeed], is_last: bool) -> None:
-        if is_last:
-            Location(spark, f"{clock}/end").write_text(_CLOSING_TICKS)
-        with settings(spark, sizing):
-            queries = job(run, *current)
-        finish(queries)
-
-    if min_slices == 1 and _fits_in_memory(spark, rows):
-        take_in(feeds, is_last=True)
-        return
-
-    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _state_partitions(spark, rows))))
-    slice_no = _slicer(spark, archives[0], slices)
-    staging = OwnFolder(spark, folder, "slices")
-    sliced = [replace(feed, path=f"{staging.path}/inbox-{index}", may_repeat=False) for index, feed in enumerate(feeds)]
-    for archive, feed in zip(archives, sliced):
-        _lay_out(spark, archive, slice_no(archive.time_column), f"{feed.path}-waiting", slices)
-        Location(spark, feed.path).make_folder()
-    for number in range(slices):
-        for feed in sliced:
-            waiting = Location(spark, f"{feed.path}-waiting/slice={number}")
-            if waiting.exists():
-                waiting.rename_to(Location(spark, f"{feed.path}/slice-{number}"))
-        take_in(sliced, is_last=number == slices - 1)
-    staging.remove()
+    extents = [archive.read(spark).agg(F.count("*"), F.min(F.unix_millis(archive.time_column))).first() for archive in archives]
+    rows = sum(count for count, _ in extents)
+    # A new stream's watermark stands at the epoch, and its check for repeats drops a row dated there.
+    after_epoch = all(earliest is None or earliest > 0 for _, earliest in extents)
+    if min_slices == 1 and after_epoch and _fits_in_memory(spark, rows):
+        _Replay(spark, job, rows).take_in(archives, is_last=True)
+    else:
+        slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+        _replay_in_slices(spark, job, archives, rows, slices)

@@ -8,9 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staywatch.session import settings
 from staywatch.sources.saved import SavedTables
 
 BatchHandler = Callable[[DataFrame, str], None]
+Queries = StreamingQuery | Sequence[StreamingQuery]
+
+# Spark turns this off for a stream with state, but a handler's own joins and sorts are plain batch work.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,8 @@ class Run:
             batch.persist()
             try:
                 if batch.count():
-                    handle(batch, f"{query_id}-{batch_id}")
+                    with settings(batch.sparkSession, _ADAPTIVE):
+                        handle(batch, f"{query_id}-{batch_id}")
             finally:
                 batch.unpersist()
 
@@ -62,3 +68,16 @@ class Run:
                     finish(batch).write.parquet(f"{folder}/{name}")
 
         return self.into_handler(rows, name, append)
+
+
+def await_all(queries: Queries) -> list[StreamingQuery]:
+    """Wait until a job's queries have all ended. If one fails, stop the others and raise its error."""
+    queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    try:
+        waiting = queries
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+    return queries

@@ -56,11 +56,15 @@ def start_sessions(
         return run.into_table(sessions.drop("session_window"), "sessions", path)
 
 
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SESSIONS_SCHEMA).parquet(path)
+
+
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's sessions of continuous presence, with no gap over 30 seconds."""
     path = work_folder(spark, "sessions")
     replay(spark, lambda run, source: start_sessions(spark, run, source, path, skip_invalid=True), topic_archive(data_dir))
-    return spark.read.schema(_SESSIONS_SCHEMA).parquet(path)
+    return read_sessions(spark, path)
 
 
 def start_leaderboard(
