@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.bitmaps import bit_of, word_of
 from staywatch.functions.lines import join_fields, name_field, total_field
+from staywatch.functions.times import floor_time
 from staywatch.functions.wire import decode_key, decode_text, encode_key, encode_text, is_bad_key, printed
 from staywatch.operators.activity import in_segment, parse_activity
 from staywatch.rules import ACTIVITY_TOPICS, ALERT_TOPIC
@@ -38,19 +40,39 @@ def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*RECORD_ID, *columns).distinct()
 
 
+def tally_records(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """Count ``records`` without their copies, in groups of near neighbours that agree in ``columns``.
+
+    Summing over these rows equals summing over ``each_record_once``. But a sender's messages lie
+    close together in a log, so far fewer rows are shuffled. ``lowest`` and ``highest`` are offsets.
+    """
+    offset = F.col("msg_offset")
+    return records.groupBy(*PARTITION, word_of(offset).alias("word_no"), *columns).agg(
+        F.bit_count(F.bit_or(bit_of(offset))).cast("bigint").alias("records"),
+        F.min(offset).alias("lowest"),
+        F.max(offset).alias("highest"),
+    )
+
+
 def payload_text(records: DataFrame) -> DataFrame:
     """Replace the key and value by ``line_text``, the value as text."""
     return records.withColumn("line_text", decode_text(F.col("msg_value"))).drop("msg_key", "msg_value")
 
 
-def archived_stays(
-    records: DataFrame, *columns: str, segment: str | None, topics: str = ACTIVITY_TOPICS
-) -> DataFrame:
-    """``name`` and ``columns`` of each valid activity message of ``segment``, or of any if that is None."""
+def archived_activity(records: DataFrame, segment: str | None, topics: str = ACTIVITY_TOPICS) -> DataFrame:
+    """The valid activity messages of ``segment``, or of any if that is None, copies included."""
     activity = parse_activity(payload_text(in_topics(records, topics)), skip_invalid=True)
-    if segment is not None:
-        activity = in_segment(activity, segment)
-    return each_record_once(activity, "name", *columns).drop(*RECORD_ID)
+    return activity if segment is None else in_segment(activity, segment)
+
+
+def archived_stays(records: DataFrame, segment: str, *times: str, seconds: int) -> DataFrame:
+    """``name`` and ``stay_time`` of the segment's activity, each record once, with ``times`` cut to ``seconds``.
+
+    Neighbouring stays that are alike in all of these come as one row with their sum.
+    """
+    cut = (floor_time(time, seconds).alias(time) for time in times)
+    alike = tally_records(archived_activity(records, segment), "name", "stay_time", *cut)
+    return alike.select("name", *times, (F.col("stay_time") * F.col("records")).alias("stay_time"))
 
 
 def decode_records(records: DataFrame, *, skip_bad_keys: bool = False) -> DataFrame:

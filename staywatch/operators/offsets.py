@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.bitmaps import bit_of, word_of
 from staywatch.operators.messages import PARTITION
 from staywatch.operators.ordered import latest_by
 
 GROUP_PARTITION = ("group_name", *PARTITION)
-WORD_BITS = 64
 
 
 def end_offsets(records: DataFrame) -> DataFrame:
@@ -22,27 +22,8 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return latest_by(commits, GROUP_PARTITION, "commit_id", ["next_offset"]).drop("commit_id")
 
 
-def word_of(offset: Column | str) -> Column:
-    """The number of the 64-offset word that holds ``offset``."""
-    return F.shiftright(offset, 6)
-
-
-def bit_of(offset: Column) -> Column:
-    """A word in which only the bit for ``offset`` is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(WORD_BITS - 1).cast("int"))
-
-
-def bits_below(bits: Column, offset: Column) -> Column:
-    """The bits of a word that stand for offsets lower than ``offset``."""
-    from_offset = F.call_function("shiftleft", F.lit(-1).cast("bigint"), offset.bitwiseAND(WORD_BITS - 1).cast("int"))
-    return bits.bitwiseAND(F.bitwise_not(from_offset))
-
-
 def offset_words(records: DataFrame) -> DataFrame:
-    """The offsets that are present, as bitmaps of 64 with their ``lowest`` and ``highest`` offset.
-
-    Setting a bit twice changes nothing, so this drops copies while it shuffles a 64th of the rows.
-    """
+    """The offsets that are present, as bitmaps of 64 with their ``lowest`` and ``highest`` offset."""
     offset = F.col("msg_offset")
     return records.groupBy(*PARTITION, word_of(offset).alias("word_no")).agg(
         F.bit_or(bit_of(offset)).alias("bits"), F.min(offset).alias("lowest"), F.max(offset).alias("highest")

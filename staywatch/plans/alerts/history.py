@@ -32,7 +32,7 @@ def backfill_alerts(records: DataFrame, path: str, rule: AlertRule = PER_MINUTE)
     The days on which ``records`` were sent are replaced, so they must be given whole.
     """
     sent = records.where(F.col("sent_at").isNotNull())
-    stays = archived_stays(sent, "sent_at", "stay_time", segment=rule.segment)
+    stays = archived_stays(sent, rule.segment, "sent_at", seconds=rule.window.slide)
     alerts = window_alerts(stays, "sent_at", rule).withColumn("window_day", utc_date("window_start"))
     replace_days(alerts, path, "window_day", sent.select(utc_date("sent_at").alias("window_day")))
     return records.sparkSession.read.schema(_BACKFILL_SCHEMA).parquet(path)
@@ -46,7 +46,7 @@ def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_alerts(records: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The alerts that the streaming job raises on these records, by arrival time."""
-    stays = archived_stays(records, "arrived_at", "stay_time", segment=rule.segment)
+    stays = archived_stays(records, rule.segment, "arrived_at", seconds=rule.window.slide)
     return window_alerts(stays, "arrived_at", rule)
 
 
@@ -71,10 +71,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_clocks(records: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The windows in which a name alerts by arrival time or by send time, but not by both."""
     sent = records.where(F.col("sent_at").isNotNull())
-    stays = archived_stays(sent, "arrived_at", "sent_at", "stay_time", segment=rule.segment)
+    stays = archived_stays(sent, rule.segment, "arrived_at", "sent_at", seconds=rule.window.slide)
+    nothing = F.lit(0).cast("bigint")
     on_both_clocks = stays.select(
         "name",
-        F.stack(F.lit(2), "arrived_at", "stay_time", F.lit(0), "sent_at", F.lit(0), "stay_time").alias(
+        F.stack(F.lit(2), "arrived_at", "stay_time", nothing, "sent_at", nothing, "stay_time").alias(
             "time", "on_arrival", "on_send"
         ),
     )
@@ -110,7 +111,7 @@ def backtest_settings(
     so a long window costs what a short one does.
     """
     windows = [SlidingWindow(length, slide) for length in lengths]
-    panes = pane_totals(archived_stays(records, "arrived_at", "stay_time", segment=segment), "arrived_at", slide)
+    panes = pane_totals(archived_stays(records, segment, "arrived_at", seconds=slide), "arrived_at", slide)
     # Shuffled by name before the rows multiply; every later step up to the last sum is per name.
     per_length = panes.repartition("name").withColumn("window_seconds", F.explode(F.lit([w.length for w in windows])))
     changes = pane_changes(per_length, (F.col("window_seconds") / slide).cast("bigint"))
@@ -119,7 +120,7 @@ def backtest_settings(
     setting = ["window_seconds", "alert_percent"]
     alerting = runs.where(100 * F.col("total_stay_time") > F.col("alert_percent") * F.col("window_seconds"))
     per_name = alerting.groupBy("name", *setting).agg(F.sum(F.col("until_pane_no") - F.col("pane_no")).alias("alerts"))
-    every_setting = records.sparkSession.range(1).select(
+    every_setting = records.sparkSession.range(0, 1, numPartitions=1).select(
         F.inline(F.array(*(F.struct(F.lit(w.length), F.lit(p)) for w in windows for p in percents))).alias(*setting),
         F.lit(0).alias("alerts"),
     )

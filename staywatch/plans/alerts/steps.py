@@ -19,8 +19,9 @@ def payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every female user's total in every 30-second window of arrival time, before the limit."""
-    stays = archived_stays(read_table(spark, data_dir, "topic_records"), "arrived_at", "stay_time", segment=SEGMENT)
-    return window_totals(stays, "arrived_at", SlidingWindow())
+    window = SlidingWindow()
+    stays = archived_stays(read_table(spark, data_dir, "topic_records"), SEGMENT, "arrived_at", seconds=window.slide)
+    return window_totals(stays, "arrived_at", window)
 
 
 def over_window_fraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.bitmaps import bits_below, word_of
 from staywatch.functions.times import HOUR, floor_time
 from staywatch.operators.messages import PARTITION, each_record_once, in_topics
-from staywatch.operators.offsets import GROUP_PARTITION, bits_below, current_positions, offset_words, word_of
+from staywatch.operators.offsets import GROUP_PARTITION, current_positions, offset_words
 from staywatch.operators.ordered import chunk_of, with_preceding
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.storage import materialize
@@ -30,7 +31,7 @@ def _with_records_read(positions: DataFrame, words: DataFrame) -> DataFrame:
         in_earlier_words=(F.sum, F.bit_count("bits").cast("bigint")),
     )
     own_word = counted.where(F.col("group_name").isNotNull()).drop("bits").join(words, [*PARTITION, "word_no"], "left")
-    in_own_word = F.bit_count(bits_below(F.col("bits"), F.col("next_offset")))
+    in_own_word = F.bit_count(F.col("bits").bitwiseAND(bits_below(F.col("next_offset"))))
     records_read = F.coalesce("in_earlier_words", F.lit(0)) + F.coalesce(in_own_word, F.lit(0))
     return own_word.select(*positions.columns, records_read.alias("records_read"))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.bitmaps import WORD_BITS, bits_below, each_bit, highest_bit
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
-from staywatch.operators.offsets import WORD_BITS, bits_below, offset_words
+from staywatch.operators.offsets import offset_words
 from staywatch.operators.ordered import chunk_of, with_preceding
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
@@ -14,10 +15,6 @@ from staywatch.sources.tables import read_table
 _CONTENT = ("sent_at", "msg_key", "msg_value")
 
 
-def _highest_bit(bits: Column) -> Column:
-    return F.length(F.bin(bits)) - 1
-
-
 def _missing_ranges(records: DataFrame) -> DataFrame:
     """The offsets ``before`` and ``after`` each gap, found in bitmaps of the offsets that are present."""
     words = with_preceding(
@@ -28,11 +25,11 @@ def _missing_ranges(records: DataFrame) -> DataFrame:
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     runs = (
         words.where(~F.coalesce(unbroken, F.lit(False)))
-        .withColumn("bit", F.explode(F.lit(list(range(WORD_BITS)))))
+        .withColumn("bit", each_bit())
         .where(F.bit_get(run_starts, "bit") == 1)
     )
-    lower = bits_below(bits, F.col("bit"))
-    before = F.when(lower != 0, first_of_word + _highest_bit(lower)).otherwise(F.col("earlier"))
+    lower = bits.bitwiseAND(bits_below(F.col("bit")))
+    before = F.when(lower != 0, first_of_word + highest_bit(lower)).otherwise(F.col("earlier"))
     edges = runs.select(*PARTITION, before.alias("before"), (first_of_word + F.col("bit")).alias("after"))
     return edges.where(F.col("after") - 1 > F.col("before"))
 

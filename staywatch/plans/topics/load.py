@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.wire import encode_key, payload_bytes
-from staywatch.operators.messages import PARTITION, archived_stays
-from staywatch.operators.offsets import bit_of, word_of
+from staywatch.operators.messages import PARTITION, archived_activity, tally_records
 from staywatch.sources.tables import read_table
 
 # A sketch of this many names is off by less than 0.1% of all messages.
@@ -32,18 +31,13 @@ def topic_partition_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_balance(records: DataFrame, partition_list: DataFrame) -> DataFrame:
-    """Records, bytes and odd keys per partition, and each partition's share of its topic.
-
-    Neighbouring records of the same size and kind of key are counted in one bitmap of offsets,
-    which drops their copies and shrinks the shuffle.
-    """
-    key, offset = F.col("msg_key"), F.col("msg_offset")
-    alike = records.groupBy(
-        *PARTITION,
-        word_of(offset),
-        payload_bytes(key, F.col("msg_value")).cast("bigint").alias("size"),
+    """Records, bytes and odd keys per partition, and each partition's share of its topic."""
+    key = F.col("msg_key")
+    alike = tally_records(
+        records,
+        payload_bytes(key, F.col("msg_value")).alias("size"),
         (key == encode_key(F.col("partition_no"))).alias("own_key"),
-    ).agg(F.bit_count(F.bit_or(bit_of(offset))).alias("records"))
+    )
     count = F.col("records")
     figures = {
         "records": count,
@@ -71,4 +65,6 @@ def find_frequent_names(messages: DataFrame, share: float = _FREQUENT_SHARE) ->
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names behind roughly 1% or more of all activity messages, which are usually shared accounts."""
-    return find_frequent_names(archived_stays(read_table(spark, data_dir, "topic_records"), segment=None))
+    senders = tally_records(archived_activity(read_table(spark, data_dir, "topic_records"), segment=None), "name")
+    # The sketch takes no weights, so each name is repeated once per record, after the shuffle.
+    return find_frequent_names(senders.select(F.explode(F.array_repeat("name", F.col("records").cast("int"))).alias("name")))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.bitmaps import WORD_BITS, bits_below, each_bit, word_of
 from staywatch.functions.times import MICROS, MINUTE, period_no, period_start
 from staywatch.operators.activity import in_segment
-from staywatch.operators.offsets import WORD_BITS, bits_below, word_of
 from staywatch.operators.ordered import with_run_no
 from staywatch.operators.reports import each_report_once, plausible_stays
 from staywatch.rules import HEAVY_MINUTES, SEGMENT
@@ -56,10 +56,8 @@ def continuous_online_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _marks_before(mark_no: Column) -> Column:
     """The bits of the row's word that stand for marks before ``mark_no``."""
-    every_mark = F.lit(-1).cast("bigint")
-    return F.when(word_of(mark_no) > F.col("word_no"), every_mark).when(
-        word_of(mark_no) == F.col("word_no"), bits_below(every_mark, mark_no)
-    ).otherwise(0)
+    word, own_word = word_of(mark_no), F.col("word_no")
+    return F.when(word > own_word, -1).when(word == own_word, bits_below(mark_no)).otherwise(0)
 
 
 def count_online_users(reports: DataFrame, mark_seconds: int = _MARK_SECONDS) -> DataFrame:
@@ -83,7 +81,7 @@ def count_online_users(reports: DataFrame, mark_seconds: int = _MARK_SECONDS) ->
     )
     covered = _marks_before(F.col("after_mark")).bitwiseXOR(_marks_before(F.col("first_mark")))
     per_user = covering.groupBy("gender", "name", "word_no").agg(F.bit_or(covered).alias("bits"))
-    online = per_user.withColumn("bit", F.explode(F.lit(list(range(WORD_BITS))))).where(F.bit_get("bits", "bit") == 1)
+    online = per_user.withColumn("bit", each_bit()).where(F.bit_get("bits", "bit") == 1)
     mark_time = period_start(F.col("word_no") * WORD_BITS + F.col("bit"), mark_seconds)
     return online.groupBy(mark_time.alias("mark_time"), "gender").agg(F.count("*").alias("online_users"))
 

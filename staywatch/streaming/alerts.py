@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import MICROS
-from staywatch.operators.messages import RECORD_ID, alert_messages, parse_alerts
+from staywatch.operators.messages import alert_messages, parse_alerts
 from staywatch.operators.windows import window_alerts, window_totals
 from staywatch.rules import ACTIVITY_TOPICS, ALERT_TOPIC, SEGMENT, AlertRule, SlidingWindow
 from staywatch.sources.feeds import Feed, WallClock
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import TopicFolder, Topics, topic_archive
-from staywatch.streaming.intake import activity_stream, admit, is_stay_of, stay_stream
+from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays, watermarked, without_repeats
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -21,6 +21,13 @@ WINDOW_TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, name strin
 CLOCK_TOLERANCE_SECONDS = 60
 
 
+def alert_stream(spark: SparkSession, source: Feed, topics: str, rule: AlertRule, skip_invalid: bool) -> DataFrame:
+    """The window totals that break ``rule``, each once its window of arrival time is over."""
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = summable_stays(activity, source, is_stay_of(rule.segment), rule.window.slide)
+    return window_alerts(stays, "arrived_at", rule)
+
+
 def start_alerts(
     spark: SparkSession,
     run: Run,
@@ -36,7 +43,7 @@ def start_alerts(
 
     An alert goes out once, when its window is over, so a negative correction can still prevent it.
     """
-    alerts = window_alerts(stay_stream(spark, source, topics, rule.segment, skip_invalid), "arrived_at", rule)
+    alerts = alert_stream(spark, source, topics, rule, skip_invalid)
     return run.into_handler(alert_messages(alerts, alert_topic), "alerts", destination.publish)
 
 
@@ -105,21 +112,17 @@ def start_send_time_alerts(
     trusted = F.coalesce(skew <= tolerance_seconds * MICROS, F.lit(False))
 
     # The newest send time may be ahead of its arrival by the tolerance, and the next behind by as much.
-    stays = admit(
+    stays = summable_stays(
         activity.withColumn("event_time", F.when(trusted, F.col("sent_at")).otherwise(F.col("arrived_at"))),
         source,
-        "event_time",
-        ["name", "stay_time"],
-        wanted=trusted & is_stay_of(rule.segment),
+        trusted & is_stay_of(rule.segment),
+        rule.window.slide,
+        time="event_time",
         slack_seconds=2 * tolerance_seconds,
     )
-    set_aside = admit(
-        activity,
-        source,
-        "arrived_at",
-        [*RECORD_ID, "name", "gender", "stay_time", "sent_at"],
-        wanted=~trusted & is_stay_of(None),
-    )
+    fields = ["sent_at", "name", "gender", "stay_time"]
+    untrusted = watermarked(activity, source, "arrived_at", fields, wanted=~trusted & is_stay_of(None))
+    set_aside = without_repeats(untrusted, source, "arrived_at")
     return [
         run.into_table(window_alerts(stays, "event_time", rule), "alerts", f"{path}/alerts"),
         run.into_table(set_aside, "set_aside", f"{path}/set_aside"),
@@ -149,7 +152,8 @@ def start_window_totals(
     skip_invalid: bool = False,
 ) -> StreamingQuery:
     """Write every finished window's totals to a table, whether they would raise an alert or not."""
-    stays = stay_stream(spark, source, topics, segment, skip_invalid)
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = summable_stays(activity, source, is_stay_of(segment), window.slide)
     return run.into_table(window_totals(stays, "arrived_at", window), "window_totals", path)
 
 

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staywatch.operators.windows import window_alerts
 from staywatch.rules import ACTIVITY_TOPICS, AlertRule
 from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.intake import stay_stream
+from staywatch.streaming.alerts import alert_stream
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -74,7 +73,7 @@ def start_notifications(
     skip_invalid: bool = False,
 ) -> StreamingQuery:
     """Save the alerts that are worth a notification. A suppressed alert does not extend the wait."""
-    alerts = window_alerts(stay_stream(spark, source, topics, rule.segment, skip_invalid), "arrived_at", rule)
+    alerts = alert_stream(spark, source, topics, rule, skip_invalid)
     return run.into_handler(alerts.drop("window_end"), "notifications", notifications.notify)
 
 

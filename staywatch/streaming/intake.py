@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.activity import with_activity_fields
-from staywatch.operators.messages import RECORD_ID, payload_text
+from staywatch.operators.messages import RECORD_ID, payload_text, tally_records
 from staywatch.sources.feeds import Feed
 
 
-def admit(
+def watermarked(
     rows: DataFrame,
     feed: Feed,
     time: str,
@@ -22,27 +22,43 @@ def admit(
     slack_seconds: int = 0,
     keep_ticks: bool = False,
 ) -> DataFrame:
-    """``time`` and ``columns`` of each ``wanted`` row, once and under a watermark on ``time``.
+    """The position, ``time`` and ``columns`` of each ``wanted`` record, under a watermark on ``time``.
 
-    Every row moves the watermark, wanted or not, and so do the feed's ticks. Windows therefore close
-    even when nothing of interest arrives. The counts of rows and wanted rows appear in the stream's
-    progress under the name of ``time``.
+    Every record moves the watermark, wanted or not, and so do the feed's ticks. Windows therefore
+    close even when nothing of interest arrives. The counts of all rows and of wanted rows appear in
+    the stream's progress under the name of ``time``.
     """
-    kept = list(dict.fromkeys([*RECORD_ID, time, *columns]))
+    kept = dict.fromkeys([*RECORD_ID, time, *columns])
     marked = rows.select(*kept, (F.lit(True) if wanted is None else wanted).alias("_wanted"))
     ticks = feed.ticks(rows.sparkSession)
     if ticks is not None:
         ticks = ticks.select(F.col("tick").alias(time), F.lit(keep_ticks).alias("_wanted"))
         marked = marked.unionByName(ticks, allowMissingColumns=True)
-    admitted = (
+    return (
         marked.withWatermark(time, f"{feed.max_delay_seconds + slack_seconds} seconds")
         # Catalyst would move the filter below the watermark, but it moves nothing past an observation.
         .observe(time, F.count("*").alias("rows"), F.count_if("_wanted").alias("wanted"))
         .where("_wanted")
+        .drop("_wanted")
     )
-    if feed.may_repeat:
-        admitted = admitted.dropDuplicates([*RECORD_ID, time])
-    return admitted.select(*dict.fromkeys([time, *columns]))
+
+
+def without_repeats(records: DataFrame, feed: Feed, time: str) -> DataFrame:
+    """Each watermarked record once. A record is remembered until the watermark has passed it."""
+    return records.dropDuplicates([*RECORD_ID, time]) if feed.may_repeat else records
+
+
+def tallied(records: DataFrame, feed: Feed, time: str, seconds: int, columns: Sequence[str]) -> DataFrame:
+    """``tally_records`` on a watermarked stream, for sums over windows that are multiples of ``seconds``.
+
+    Its state is one bitmap per group of neighbours rather than one entry per record, and copies
+    are dropped before the shuffle. ``time`` becomes the last instant of its period.
+    """
+    if not feed.may_repeat:
+        offset = F.col("msg_offset")
+        return records.withColumns({"records": F.lit(1).cast("bigint"), "lowest": offset, "highest": offset})
+    alike = tally_records(records, F.window(time, f"{seconds} seconds"), *columns)
+    return alike.select(*alike.drop("window").columns, F.window_time("window").alias(time))
 
 
 def activity_stream(spark: SparkSession, feed: Feed, topics: str, skip_invalid: bool) -> DataFrame:
@@ -56,10 +72,23 @@ def is_stay_of(segment: str | None) -> Column:
     return valid if segment is None else valid & (F.col("gender") == segment)
 
 
-def stay_stream(
-    spark: SparkSession, feed: Feed, topics: str, segment: str | None, skip_invalid: bool, *, keep_ticks: bool = False
+def summable_stays(
+    activity: DataFrame,
+    feed: Feed,
+    wanted: Column,
+    seconds: int,
+    *,
+    time: str = "arrived_at",
+    keys: Sequence[str] = ("name",),
+    slack_seconds: int = 0,
+    keep_ticks: bool = False,
 ) -> DataFrame:
-    """Each stay of ``segment`` once, with its ``arrived_at`` as the stream's time."""
-    columns = ["name", "stay_time"] if segment is not None else ["name", "gender", "stay_time"]
-    activity = activity_stream(spark, feed, topics, skip_invalid)
-    return admit(activity, feed, "arrived_at", columns, wanted=is_stay_of(segment), keep_ticks=keep_ticks)
+    """The ``wanted`` stays, each once, ready to be summed over windows that are multiples of ``seconds``.
+
+    A row stands for ``records`` stays with the same ``keys``, and ``stay_time`` is their sum.
+    """
+    columns = [*keys, "stay_time"]
+    stays = watermarked(activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks)
+    return tallied(stays, feed, time, seconds, columns).select(
+        time, *keys, "records", (F.col("stay_time") * F.col("records")).alias("stay_time")
+    )

@@ -14,7 +14,7 @@ from staywatch.rules import ACTIVITY_TOPICS
 from staywatch.sources.feeds import Feed
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import TopicFolder, topic_archive
-from staywatch.streaming.intake import admit
+from staywatch.streaming.intake import watermarked, without_repeats
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -29,7 +29,8 @@ _LANDED_SCHEMA = (
 
 def _each_record(spark: SparkSession, source: Feed, topics: str) -> DataFrame:
     records = source.stream(spark, topics)
-    return admit(records, source, "arrived_at", records.columns).select(*records.columns)
+    timed = watermarked(records, source, "arrived_at", records.columns)
+    return without_repeats(timed, source, "arrived_at").select(*records.columns)
 
 
 def start_landing(
@@ -70,7 +71,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that landing the activity topics leaves, without its quarantine."""
     path = work_folder(spark, "landed")
-    replay(spark, lambda run, source: start_landing(spark, run, source, path), topic_archive(data_dir))
+    replay(spark, lambda run, source: start_landing(spark, run, source, path), topic_archive(data_dir), per_record=True)
     return read_landed_activity(spark, path).drop("arrival_day")
 
 
@@ -84,5 +85,5 @@ def start_archiving(
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a subscriber to the activity topics receives."""
     path = work_folder(spark, "subscription")
-    replay(spark, lambda run, source: start_archiving(spark, run, source, path), topic_archive(data_dir))
+    replay(spark, lambda run, source: start_archiving(spark, run, source, path), topic_archive(data_dir), per_record=True)
     return TopicFolder(path).read(spark)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import MICROS, MINUTE, period_no
 from staywatch.functions.wire import payload_bytes
-from staywatch.operators.messages import PARTITION, RECORD_ID
+from staywatch.operators.messages import PARTITION
 from staywatch.operators.offsets import end_offsets
 from staywatch.operators.ordered import with_run_no
 from staywatch.operators.windows import time_window
@@ -19,7 +19,7 @@ from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.intake import admit
+from staywatch.streaming.intake import tallied, watermarked
 from staywatch.streaming.replay import finish, replay, sized_for
 from staywatch.streaming.runs import Run
 
@@ -38,12 +38,12 @@ def start_throughput(
 ) -> StreamingQuery:
     """Append each partition's records, bytes and offsets to a table as each minute of arrival closes."""
     sized = source.stream(spark, topics).withColumn("size", payload_bytes(F.col("msg_key"), F.col("msg_value")))
-    records = admit(sized, source, "arrived_at", [*RECORD_ID, "size"])
+    records = tallied(watermarked(sized, source, "arrived_at", ["size"]), source, "arrived_at", MINUTE, ["size"])
     minutes = records.groupBy(*PARTITION, time_window("arrived_at", SlidingWindow(MINUTE, MINUTE))).agg(
-        F.count("*").alias("records"),
-        F.sum("size").alias("payload_bytes"),
-        F.min("msg_offset").alias("first_offset"),
-        (F.max("msg_offset") + 1).alias("next_offset"),
+        F.sum("records").alias("records"),
+        F.sum(F.col("records") * F.col("size")).alias("payload_bytes"),
+        F.min("lowest").alias("first_offset"),
+        (F.max("highest") + 1).alias("next_offset"),
     )
     return run.into_table(minutes.withColumn("arrival_minute", F.col("window.start")).drop("window"), "throughput", path)
 

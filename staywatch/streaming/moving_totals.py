@@ -19,7 +19,7 @@ from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
 from staywatch.streaming.alerts import WINDOW_TOTALS_SCHEMA
-from staywatch.streaming.intake import stay_stream
+from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -92,7 +92,8 @@ def start_moving_totals(
     skip_invalid: bool = False,
 ) -> StreamingQuery:
     """Keep the ``MovingTotals`` at ``path`` up to date with each slide."""
-    stays = stay_stream(spark, source, topics, segment, skip_invalid, keep_ticks=True)
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = summable_stays(activity, source, is_stay_of(segment), window.slide, keep_ticks=True)
     panes = sum_per_window(stays, "arrived_at", SlidingWindow(window.slide, window.slide)).select(
         "name", period_no("window.start", window.slide).alias("pane_no"), "total_stay_time"
     )

@@ -126,17 +126,21 @@ def replay_at_once(spark: SparkSession, job: Job, *archives: FolderFeed) -> None
     _Replay(spark, job, rows).take_in(archives, is_last=True)
 
 
-def replay(spark: SparkSession, job: Job, *archives: FolderFeed, min_slices: int = 1) -> None:
+def replay(
+    spark: SparkSession, job: Job, archive: FolderFeed, *others: FolderFeed, min_slices: int = 1, per_record: bool = False
+) -> None:
     """Call ``job(run, *feeds)`` on the archives until it has written its final result.
 
     With several slices, the job is stopped after each and resumed from its checkpoint.
+    ``per_record`` marks a job that remembers every record to tell repeats. Where that state would
+    have to go to disk, it is cheaper to drop the copies in one batch beforehand.
     """
-    extents = [archive.read(spark).agg(F.count("*"), F.min(F.unix_millis(archive.time_column))).first() for archive in archives]
-    rows = sum(count for count, _ in extents)
-    # A new stream's watermark stands at the epoch, and its check for repeats drops a row dated there.
-    after_epoch = all(earliest is None or earliest > 0 for _, earliest in extents)
-    if min_slices == 1 and after_epoch and _fits_in_memory(spark, rows):
-        _Replay(spark, job, rows).take_in(archives, is_last=True)
-    else:
-        slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+    archives = (archive, *others)
+    rows, earliest = archive.read(spark).agg(F.count("*"), F.min(F.unix_millis(archive.time_column))).first()
+    rows += sum(other.read(spark).count() for other in others)
+    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+    # A new stream's watermark stands at the epoch, so its check for repeats would drop a record dated there.
+    if slices > 1 or earliest == 0 or (per_record and not _fits_in_memory(spark, rows)):
         _replay_in_slices(spark, job, archives, rows, slices)
+    else:
+        _Replay(spark, job, rows).take_in(archives, is_last=True)

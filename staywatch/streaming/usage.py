@@ -17,7 +17,7 @@ from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import SCHEMAS, table_path
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.intake import stay_stream
+from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays, watermarked, without_repeats
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -45,8 +45,10 @@ def start_sessions(
     skip_invalid: bool = False,
 ) -> StreamingQuery:
     """Write each user's session to a table once more than ``max_gap_seconds`` pass without a message."""
-    stays = stay_stream(spark, source, topics, segment, skip_invalid)
-    sessions = stays.groupBy("name", F.session_window("arrived_at", f"{max_gap_seconds} seconds")).agg(
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = watermarked(activity, source, "arrived_at", ["name", "stay_time"], wanted=is_stay_of(segment))
+    session = F.session_window("arrived_at", f"{max_gap_seconds} seconds")
+    sessions = without_repeats(stays, source, "arrived_at").groupBy("name", session).agg(
         F.min("arrived_at").alias("first_at"),
         F.max("arrived_at").alias("last_at"),
         F.count("*").alias("messages"),
@@ -63,7 +65,12 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's sessions of continuous presence, with no gap over 30 seconds."""
     path = work_folder(spark, "sessions")
-    replay(spark, lambda run, source: start_sessions(spark, run, source, path, skip_invalid=True), topic_archive(data_dir))
+    replay(
+        spark,
+        lambda run, source: start_sessions(spark, run, source, path, skip_invalid=True),
+        topic_archive(data_dir),
+        per_record=True,
+    )
     return read_sessions(spark, path)
 
 
@@ -80,7 +87,8 @@ def start_leaderboard(
     skip_invalid: bool = False,
 ) -> StreamingQuery:
     """Save the top users of each window. All totals of a window come in the batch that closes it."""
-    stays = stay_stream(spark, source, topics, segment, skip_invalid)
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = summable_stays(activity, source, is_stay_of(segment), window_seconds)
     totals = window_totals(stays, "arrived_at", SlidingWindow(window_seconds, window_seconds)).drop("window_end")
     return run.into_commits(totals, "leaders", path, lambda batch: leaders(batch, ["window_start"], places))
 
@@ -112,9 +120,10 @@ def start_directory_totals(
 
     Messages are summed per user before the directory is joined, so a hot name is one row in the join.
     """
-    stays = stay_stream(spark, source, topics, None, skip_invalid)
+    activity = activity_stream(spark, source, topics, skip_invalid)
+    stays = summable_stays(activity, source, is_stay_of(None), HOUR, keys=["name", "gender"])
     per_user = stays.groupBy(time_window("arrived_at", SlidingWindow(HOUR, HOUR)), "name", "gender").agg(
-        F.count("*").alias("messages"), F.sum("stay_time").alias("total_stay_time")
+        F.sum("records").alias("messages"), F.sum("stay_time").alias("total_stay_time")
     )
 
     def by_gender_on_file(batch: DataFrame) -> DataFrame:
