@@ -23,7 +23,7 @@ from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
 from staywatch.sources.feeds import ReceiptFolder
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.text import read_lines, read_numbered_lines
 from staywatch.sources.topics import Topics, kerberos_options, open_topics
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, usage
@@ -164,7 +164,7 @@ def load_directory(spark: SparkSession, args: Arguments) -> None:
 @_job(f"data_dir destination refused --topic {_BROKER}")
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish activity reports to all partitions of a topic."""
-    tables = (read_table(spark, args.data_dir, name) for name in ("activity_reports", "user_directory", "topic_partitions"))
+    tables = read_tables(spark, args.data_dir, "activity_reports", "user_directory", "topic_partitions")
     run_producer(*tables, _topics(args, args.destination), args.refused, args.topic)
 
 
@@ -178,14 +178,14 @@ def generate(spark: SparkSession, args: Arguments) -> None:
 @_job(f"source positions output --topic --group --partitions --skip-bad-keys {_BROKER}")
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Dump a group's unread records as text, then save its positions."""
-    positions = GroupPositions(spark, args.positions)
-    run_consumer(spark, _topics(args, args.source), positions, args.output, **_named(args, "topic", "group", "skip_bad_keys"))
+    positions, options = GroupPositions(spark, args.positions), _named(args, "topic", "group", "skip_bad_keys")
+    run_consumer(spark, _topics(args, args.source), positions, args.output, **options)
 
 
 @_job(f"data_dir destination ledger {_BROKER}")
 def resend(spark: SparkSession, args: Arguments) -> None:
     """Publish again the failed sends that did not land."""
-    tables = (read_table(spark, args.data_dir, name) for name in ("send_receipts", "topic_records"))
+    tables = read_tables(spark, args.data_dir, "send_receipts", "topic_records")
     resend_failures(*tables, _topics(args, args.destination), args.ledger)
 
 
@@ -246,7 +246,8 @@ def sessions(spark: SparkSession, args: Arguments) -> Started:
 @_job(f"{_STAYS} --segment")
 def leaderboard(spark: SparkSession, args: Arguments) -> Started:
     """Save the top three users of every ten minutes."""
-    return usage.start_leaderboard(*_stream(spark, args), args.output, **_named(args, "topics", "segment", "skip_invalid"))
+    options = _named(args, "topics", "segment", "skip_invalid")
+    return usage.start_leaderboard(*_stream(spark, args), args.output, **options)
 
 
 @_job(f"{_STAYS} directory")
@@ -283,7 +284,8 @@ def silences(spark: SparkSession, args: Arguments) -> Started:
 @_job(f"{_STREAM} receipts")
 def match_acks(spark: SparkSession, args: Arguments) -> Started:
     """Check that acknowledged messages show up in the topics."""
-    return acks.start_ack_matching(*_stream(spark, args), ReceiptFolder(args.receipts), acks.AckMatches(spark, args.output))
+    matches = acks.AckMatches(spark, args.output)
+    return acks.start_ack_matching(*_stream(spark, args), ReceiptFolder(args.receipts), matches)
 
 
 @_job("logs output checkpoint --every --segment --threshold --skip-invalid")

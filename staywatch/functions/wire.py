@@ -50,6 +50,10 @@ def payload_bytes(key: Column, value: Column) -> Column:
     return F.coalesce(F.octet_length(key), F.lit(0)) + F.coalesce(F.octet_length(value), F.lit(0))
 
 
-def printed(value: Column) -> Column:
-    """A value as it appears in a log line, where a missing one is the word ``null``."""
-    return F.coalesce(value.cast("string"), F.lit("null"))
+def log_line(template: str, *columns: str) -> Column:
+    """``template`` with each ``{}`` replaced by a column's value; a missing one is the word ``null``."""
+    first, *rest = template.split("{}")
+    parts = [F.lit(first)]
+    for column, text in zip(columns, rest, strict=True):
+        parts += [F.coalesce(F.col(column).cast("string"), F.lit("null")), F.lit(text)]
+    return F.concat(*parts)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from staywatch.functions.bitmaps import bit_of, word_of
 from staywatch.functions.lines import join_fields, name_field, total_field
 from staywatch.functions.times import floor_time
-from staywatch.functions.wire import decode_key, decode_text, encode_key, encode_text, is_bad_key, printed
+from staywatch.functions.wire import decode_key, decode_text, encode_key, encode_text, is_bad_key, log_line
 from staywatch.operators.activity import in_segment, parse_activity
 from staywatch.rules import ACTIVITY_TOPICS, ALERT_TOPIC
 
 PARTITION = ("topic", "partition_no")
 RECORD_ID = (*PARTITION, "msg_offset")
 
+# The line that a consumer prints for each record.
+_DUMP_LINE = "topic={}, partition={}, offset={}, key={}, value={}"
+
 
 def topic_names(topics: str) -> list[str]:
     """The distinct names in a comma-separated list of topics."""
@@ -91,16 +94,7 @@ def decode_records(records: DataFrame, *, skip_bad_keys: bool = False) -> DataFr
 
 def with_dump_line(messages: DataFrame) -> DataFrame:
     """Add ``dump_line``, a decoded message with its position in readable form."""
-    # The layout of a dump line, in order.
-    fields = {
-        "topic=": "topic",
-        ", partition=": "partition_no",
-        ", offset=": "msg_offset",
-        ", key=": "key_number",
-        ", value=": "value_text",
-    }
-    parts = [part for label, column in fields.items() for part in (F.lit(label), printed(F.col(column)))]
-    return messages.withColumn("dump_line", F.concat(*parts))
+    return messages.withColumn("dump_line", log_line(_DUMP_LINE, *RECORD_ID, "key_number", "value_text"))
 
 
 def spread_over(partitions: Sequence[int], message_id: Column | str) -> Column:

@@ -81,8 +81,8 @@ def with_run_no(intervals: DataFrame, keys: Sequence[str], start: Column, end: C
 
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """The ``values`` of each key's row with the highest ``version``, nulls included."""
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(version, *values)).alias("newest"))
-    return newest.select(*keys, *(f"newest.{column}" for column in (*values, version)))
+    newest = (F.max_by(column, version).alias(column) for column in values)
+    return rows.groupBy(*keys).agg(*newest, F.max(version).alias(version))
 
 
 def leaders(totals: DataFrame, keys: Sequence[str], places: int) -> DataFrame:

@@ -115,7 +115,8 @@ def backtest_settings(
     # Shuffled by name before the rows multiply; every later step up to the last sum is per name.
     per_length = panes.repartition("name").withColumn("window_seconds", F.explode(F.lit([w.length for w in windows])))
     changes = pane_changes(per_length, (F.col("window_seconds") / slide).cast("bigint"))
-    runs = steady_runs(changes, ["name", "window_seconds"]).withColumn("alert_percent", F.explode(F.lit(list(percents))))
+    runs = steady_runs(changes, ["name", "window_seconds"])
+    runs = runs.withColumn("alert_percent", F.explode(F.lit(list(percents))))
 
     setting = ["window_seconds", "alert_percent"]
     alerting = runs.where(100 * F.col("total_stay_time") > F.col("alert_percent") * F.col("window_seconds"))

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.times import HOUR, floor_time, millis_between
-from staywatch.functions.wire import printed
+from staywatch.functions.wire import log_line
 from staywatch.sources.tables import read_table
 
 OUTCOMES = ("acknowledged", "failed", "unfinished")
 
 # What a sender logs for an acknowledged message: its key, text, partition, offset and time taken.
-_ACKNOWLEDGED_LINE = "message(%s, %s) sent to partition(%s), offset(%s) in %s ms"
+_SENT_LINE = "message({}, {}) sent to partition({}), offset({}) in {} ms"
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -37,8 +37,7 @@ def report_deliveries(receipts: DataFrame) -> DataFrame:
     """One row per send: where it landed, how long that took and the line to log for it."""
     place = ["send_id", "topic", "partition_no", "msg_offset"]
     sends = receipts.select(*place, _elapsed_ms(), "send_key", "send_text", "error_text").distinct()
-    logged = ("send_key", "send_text", "partition_no", "msg_offset", "elapsed_ms")
-    acknowledged_line = F.format_string(_ACKNOWLEDGED_LINE, *(printed(F.col(column)) for column in logged))
+    acknowledged_line = log_line(_SENT_LINE, "send_key", "send_text", "partition_no", "msg_offset", "elapsed_ms")
     report_line = F.when(F.col("msg_offset").isNotNull(), acknowledged_line).otherwise(F.col("error_text"))
     return sends.select(*place, outcome().alias("outcome"), "elapsed_ms", report_line.alias("report_line"))
 

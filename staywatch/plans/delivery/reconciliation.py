@@ -11,7 +11,7 @@ from staywatch.plans.delivery.receipts import outcome
 from staywatch.plans.topics.producer import MESSAGE_COLUMNS
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import materialize, work_folder
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.topics import TopicFolder, Topics
 
 _SENT = (*PARTITION, "sent_at")
@@ -48,24 +48,21 @@ def reconcile_sends(receipts: DataFrame, records: DataFrame) -> DataFrame:
     sends = _with_sent_bytes(receipts).select("send_id", *RECORD_ID, "sent_at", "msg_value")
     logged = each_record_once(records, F.struct("sent_at", "msg_value").alias("logged"))
     is_confirmed = F.col("logged") == F.struct("sent_at", "msg_value")
+    at_offset = F.when(F.col("logged").isNull(), "missing").when(is_confirmed, "confirmed").otherwise("changed")
     acknowledged = (
         sends.where(F.col("msg_offset").isNotNull())
         .distinct()
         .join(logged, list(RECORD_ID), "left")
-        .select(
-            "send_id",
-            F.when(F.col("logged").isNull(), "missing").when(is_confirmed, "confirmed").otherwise("changed").alias("status"),
-            F.when(is_confirmed, F.col("msg_offset")).alias("found_offset"),
-        )
+        .select("send_id", at_offset.alias("status"), F.when(is_confirmed, F.col("msg_offset")).alias("found_offset"))
     )
     others = _with_landed_offset(sends.where(F.col("msg_offset").isNull()).drop("msg_offset").distinct(), records)
-    status = F.when(F.col("found_offset").isNull(), "lost").otherwise("landed")
-    return acknowledged.unionByName(others.select("send_id", status.alias("status"), "found_offset"))
+    anywhere = F.when(F.col("found_offset").isNull(), "lost").otherwise("landed")
+    return acknowledged.unionByName(others.select("send_id", anywhere.alias("status"), "found_offset"))
 
 
 def send_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledged messages that are gone from the archive, and unacknowledged ones that landed anyway."""
-    return reconcile_sends(read_table(spark, data_dir, "send_receipts"), read_table(spark, data_dir, "topic_records"))
+    return reconcile_sends(*read_tables(spark, data_dir, "send_receipts", "topic_records"))
 
 
 def resend_failures(receipts: DataFrame, records: DataFrame, destination: Topics, ledger_path: str) -> None:

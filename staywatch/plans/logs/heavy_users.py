@@ -145,9 +145,10 @@ def compare_summing_rules(lines: DataFrame, *, segment: str = SEGMENT, threshold
         F.coalesce(F.sum(stay_time_field(line)), F.lit(0)).alias("strict_total"),
         F.sum(stay_time_field(line, trim=True)).alias("trimmed_total"),
     )
+    wrapped = wrap_to_int32(F.col("strict_total")).alias("wrapped_total")
     by_plain, by_sql = F.col("wrapped_total") > threshold, F.col("trimmed_total") > threshold
     return (
-        totals.select("name", "strict_total", wrap_to_int32(F.col("strict_total")).alias("wrapped_total"), "trimmed_total")
+        totals.select("name", "strict_total", wrapped, "trimmed_total")
         .where(by_plain != by_sql)
         .withColumn("listed_by", F.when(by_plain, "plain").otherwise("sql"))
     )

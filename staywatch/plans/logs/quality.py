@@ -10,8 +10,9 @@ from staywatch.operators.ordered import chunk_of, with_position
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
 
-_DIGEST_PARTS = 3
-_HEX_DIGITS_PER_PART = 15
+# A digest has three parts of 15 hexadecimal digits, the most that always fit a signed 64-bit integer.
+_PART_DIGITS = 15
+_PART_STARTS = (1, 16, 31)
 
 
 def find_rejected_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _with_first_of_kind(files: DataFrame, kind: list[str]) -> DataFrame:
 def _content_digest(position: Column, text: Column) -> list[Column]:
     """Aggregates that digest a file: the XOR of 180 bits of each placed line's SHA-256."""
     line_hash = F.sha2(F.concat_ws(":", position.cast("string"), text), 256)
-    parts = (F.substring(line_hash, 1 + part * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART) for part in range(_DIGEST_PARTS))
+    parts = (F.substring(line_hash, start, _PART_DIGITS) for start in _PART_STARTS)
     return [F.bit_xor(F.conv(digits, 16, 10).cast("bigint")) for digits in parts]
 
 

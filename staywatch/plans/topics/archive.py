@@ -9,7 +9,7 @@ from staywatch.functions.times import HOUR, period_no, period_start, utc_date
 from staywatch.functions.wire import decode_key, decode_text, is_bad_key, is_bad_text
 from staywatch.operators.messages import PARTITION, RECORD_ID
 from staywatch.sources.storage import replace_partitions, work_folder
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 
 _RAW_COLUMNS = ("raw_key", "raw_value")
 
@@ -73,6 +73,4 @@ def hourly_start_offsets(records: DataFrame, partition_list: DataFrame) -> DataF
 
 def offsets_for_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset in every partition from which a replay misses nothing sent since a given hour."""
-    return hourly_start_offsets(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "topic_partitions")
-    )
+    return hourly_start_offsets(*read_tables(spark, data_dir, "topic_records", "topic_partitions"))

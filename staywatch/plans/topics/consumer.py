@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators.messages import PARTITION, RECORD_ID, decode_records, each_record_once, with_dump_line
-from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets, offset_words
+from staywatch.operators.messages import (
+    PARTITION,
+    RECORD_ID,
+    decode_records,
+    each_record_once,
+    tally_records,
+    with_dump_line,
+)
+from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import materialize, work_folder
@@ -113,7 +120,7 @@ def advance_positions(
     records = source.read_after(spark, topic, saved)
     ranges = unread_ranges(records, saved)
     positions.upsert(ranges.withColumn("group_name", F.lit(group)))
-    passed = offset_words(records_in(records, ranges)).groupBy(*PARTITION).agg(F.sum(F.bit_count("bits")).alias("passed"))
+    passed = tally_records(records_in(records, ranges)).groupBy(*PARTITION).agg(F.sum("records").alias("passed"))
     return ranges.join(passed, list(PARTITION), "left").select(
         *PARTITION, "previous_offset", "next_offset", F.coalesce("passed", F.lit(0)).alias("records_read")
     )

@@ -12,7 +12,7 @@ from staywatch.operators.offsets import GROUP_PARTITION, current_positions, offs
 from staywatch.operators.ordered import chunk_of, with_preceding
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.storage import materialize
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 
 
 def _with_records_read(positions: DataFrame, words: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def measure_consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each reader group has yet to read, and which of its positions are out of range."""
-    return measure_consumer_lag(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "offset_commits"))
+    return measure_consumer_lag(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
 
 
 def find_rewinds(commits: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def measure_commit_delay(
     the next record. That takes one sort instead of a join of records with all later commits.
     """
     commits = in_topics(commits, topic).where((F.col("group_name") == group) & F.col("next_offset").isNotNull())
-    arrivals = each_record_once(in_topics(records, topic), "arrived_at").select("partition_no", "msg_offset", "arrived_at")
+    arrivals = each_record_once(in_topics(records, topic), "arrived_at").drop("topic")
     merged = arrivals.unionByName(
         commits.select("partition_no", F.col("next_offset").alias("msg_offset"), "commit_id"), allowMissingColumns=True
     )
@@ -133,4 +133,4 @@ def measure_commit_delay(
 
 def commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long activity records wait between reaching the log and being committed by the reader group."""
-    return measure_commit_delay(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "offset_commits"))
+    return measure_commit_delay(*read_tables(spark, data_dir, "topic_records", "offset_commits"))

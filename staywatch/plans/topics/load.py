@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.wire import encode_key, payload_bytes
 from staywatch.operators.messages import PARTITION, archived_activity, tally_records
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 
 # A sketch of this many names is off by less than 0.1% of all messages.
 _NAMES_TRACKED = 2048
@@ -27,7 +27,7 @@ def count_partitions(partition_list: DataFrame, records: DataFrame) -> DataFrame
 
 def topic_partition_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions each topic has, the empty ones included."""
-    return count_partitions(read_table(spark, data_dir, "topic_partitions"), read_table(spark, data_dir, "topic_records"))
+    return count_partitions(*read_tables(spark, data_dir, "topic_partitions", "topic_records"))
 
 
 def measure_balance(records: DataFrame, partition_list: DataFrame) -> DataFrame:
@@ -47,12 +47,13 @@ def measure_balance(records: DataFrame, partition_list: DataFrame) -> DataFrame:
     }
     used = alike.groupBy(*PARTITION).agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
     every_partition = partition_list.join(used, list(PARTITION), "full").fillna(0, list(figures))
-    return every_partition.withColumn("record_share", F.try_divide(count, F.sum(count).over(Window.partitionBy("topic"))))
+    in_topic = F.sum(count).over(Window.partitionBy("topic"))
+    return every_partition.withColumn("record_share", F.try_divide(count, in_topic))
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each topic's records and bytes spread over its partitions, and where a key is not the partition number."""
-    return measure_balance(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "topic_partitions"))
+    return measure_balance(*read_tables(spark, data_dir, "topic_records", "topic_partitions"))
 
 
 def find_frequent_names(messages: DataFrame, share: float = _FREQUENT_SHARE) -> DataFrame:
@@ -67,4 +68,5 @@ def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names behind roughly 1% or more of all activity messages, which are usually shared accounts."""
     senders = tally_records(archived_activity(read_table(spark, data_dir, "topic_records"), segment=None), "name")
     # The sketch takes no weights, so each name is repeated once per record, after the shuffle.
-    return find_frequent_names(senders.select(F.explode(F.array_repeat("name", F.col("records").cast("int"))).alias("name")))
+    once_per_record = F.explode(F.array_repeat("name", F.col("records").cast("int")))
+    return find_frequent_names(senders.select(once_per_record.alias("name")))

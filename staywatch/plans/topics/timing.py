@@ -24,14 +24,14 @@ def measure_send_lag(records: DataFrame) -> DataFrame:
     histogram = lags.groupBy(*PARTITION, "lag").agg(F.count("*").alias("records"))
     timed = F.when(lag.isNotNull(), count)
     sizes = histogram.groupBy(*PARTITION).agg(F.coalesce(F.sum(timed), F.lit(0)).alias("timed_records"))
-    ranked = with_preceding(histogram, PARTITION, chunk_of(lag), [lag], below=(F.sum, timed)).join(sizes, list(PARTITION))
+    ranked = with_preceding(histogram, PARTITION, chunk_of(lag), [lag], below=(F.sum, timed))
 
     def percentile(percent: int) -> Column:
         at_or_below = F.coalesce("below", F.lit(0)) + count
         return F.min(F.when(100 * at_or_below >= percent * F.col("timed_records"), lag))
 
     exact_sum = F.sum(lag.cast("decimal(19, 0)") * count.cast("decimal(18, 0)"))
-    return ranked.groupBy(*PARTITION).agg(
+    return ranked.join(sizes, list(PARTITION)).groupBy(*PARTITION).agg(
         F.sum(count).alias("records"),
         F.max("timed_records").alias("timed_records"),
         F.sum(F.when(lag < 0, count).otherwise(0)).alias("negative_lags"),

@@ -16,12 +16,14 @@ from staywatch.operators.activity import above
 from staywatch.operators.ordered import leaders, with_run_no
 from staywatch.operators.reports import complete_reports, daily_totals, each_report_once
 from staywatch.rules import HEAVY_MINUTES, SEGMENT
-from staywatch.sources.storage import replace_days, replace_partitions, work_folder
+from staywatch.sources.storage import materialize, replace_days, replace_partitions, work_folder
 from staywatch.sources.tables import read_table
 
 _RECEIVED_SCHEMA = "report_day date, name string, total_stay_time bigint, received_day date"
 _HEAVY_SCHEMA = "name string, total_stay_time bigint, late_stay_time bigint, report_day date"
 _WEEK_DAYS = 7
+_USER_DAY = ["report_day", "name"]
+_USER_SECOND = [*_USER_DAY, "second"]
 
 
 def _midnight(day: dt.date, days_later: int = 0) -> Column:
@@ -56,13 +58,14 @@ class DailyHeavyUsers:
 
         keys = ["received_day", "report_day", "name"]
         dated = complete_reports(reports, self._segment).withColumn("received_day", utc_date("received_at"))
-        added = each_report_once(dated, *keys, "stay_time").groupBy(*keys).agg(F.sum("stay_time").alias("total_stay_time"))
+        stays = each_report_once(dated, *keys, "stay_time")
+        added = stays.groupBy(*keys).agg(F.sum("stay_time").alias("total_stay_time"))
         replace_partitions(added, self._received, ["received_day"], order=["report_day"])
 
         received = self._spark.read.schema(_RECEIVED_SCHEMA).parquet(self._received)
         touched = received.where(in_run).select("report_day").distinct()
         # At most one value per calendar day; as literals they let the scan skip all other days.
-        days = [day for (day,) in touched.collect()]
+        days = [day for (day,) in touched.select(F.col("report_day").cast("string")).collect()]
         is_late = F.col("received_day") > F.col("report_day")
         totals = received.where(F.col("report_day").isin(days)).groupBy("report_day", "name").agg(
             F.sum("total_stay_time").alias("total_stay_time"),
@@ -122,47 +125,49 @@ def top_users_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders(totals, ["report_day", "gender"], places=10)
 
 
-def find_crossings(reports: DataFrame, *, segment: str = SEGMENT, threshold: int = HEAVY_MINUTES) -> DataFrame:
-    """The report that first takes a name's running total for a day above ``threshold``.
+def _crossing_seconds(stays: DataFrame, threshold: int) -> DataFrame:
+    """The seconds in which a name's day can first pass ``threshold``, with the total and count before them.
 
-    Reports are summed per second first, which caps a name's day at 86,400 rows. Only the seconds
-    that can hold the crossing are then opened up and put in report order.
+    Summing per second first caps a name's day at 86,400 rows, however many reports it has.
     """
-    user_day = ["report_day", "name"]
-    stays = each_report_once(complete_reports(reports, segment), "name", "reported_at", "stay_time").withColumns(
-        {"report_day": utc_date("reported_at"), "second": F.unix_seconds("reported_at")}
-    )
-    seconds = stays.groupBy(*user_day, "second").agg(
+    seconds = each_report_once(stays, *_USER_SECOND, "stay_time").groupBy(*_USER_SECOND).agg(
         F.sum("stay_time").alias("net"),
         F.sum(F.greatest("stay_time", F.lit(0))).alias("gain"),
         F.count("*").alias("reports"),
     )
-    so_far = Window.partitionBy(*user_day).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = (
+    so_far = Window.partitionBy(*_USER_DAY).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    total_before = F.col("total_before")
+    return (
         seconds.withColumns(
             {
                 "total_before": F.sum("net").over(so_far) - F.col("net"),
                 "reports_before": F.sum("reports").over(so_far) - F.col("reports"),
             }
         )
-        .withColumn("peak_before", F.max("total_before").over(so_far))
-        .where((F.col("total_before") + F.col("gain") > threshold) & (F.col("peak_before") <= threshold))
-        .select(*user_day, "second", "total_before", "reports_before")
+        .withColumn("peak_before", F.max(total_before).over(so_far))
+        .where((total_before + F.col("gain") > threshold) & (F.col("peak_before") <= threshold))
+        .select(*_USER_SECOND, "total_before", "reports_before")
     )
-    in_second = (
-        Window.partitionBy(*user_day, "second")
-        .orderBy("reported_at", "report_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    opened = stays.join(candidates, [*user_day, "second"]).select(
-        *user_day,
+
+
+def find_crossings(reports: DataFrame, *, segment: str = SEGMENT, threshold: int = HEAVY_MINUTES) -> DataFrame:
+    """The report that first takes a name's running total for a day above ``threshold``.
+
+    Only the reports of the few seconds that can hold the crossing are put in order one by one.
+    """
+    stays = complete_reports(reports, segment).withColumn("second", F.unix_seconds("reported_at"))
+    candidates = materialize(_crossing_seconds(stays, threshold), "crossing-seconds")
+    opened = each_report_once(stays.join(candidates, _USER_SECOND), *candidates.columns, "reported_at", "stay_time")
+    in_second = Window.partitionBy(*_USER_SECOND).orderBy("reported_at", "report_id")
+    running = opened.select(
+        *_USER_DAY,
         "report_id",
         F.col("reported_at").alias("crossed_at"),
         (F.col("total_before") + F.sum("stay_time").over(in_second)).alias("running_total"),
         (F.col("reports_before") + F.count("*").over(in_second)).alias("reports_so_far"),
     )
-    first = F.row_number().over(Window.partitionBy(*user_day).orderBy("reports_so_far"))
-    return opened.where(F.col("running_total") > threshold).withColumn("_nth", first).where("_nth = 1").drop("_nth")
+    nth = F.row_number().over(Window.partitionBy(*_USER_DAY).orderBy("reports_so_far"))
+    return running.where(F.col("running_total") > threshold).withColumn("nth", nth).where("nth = 1").drop("nth")
 
 
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

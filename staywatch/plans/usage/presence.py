@@ -67,13 +67,14 @@ def count_online_users(reports: DataFrame, mark_seconds: int = _MARK_SECONDS) ->
     shuffle, and a long stay costs no more rows than a short one.
     """
     last_second = F.unix_seconds(F.timestamp_micros(F.unix_micros("reported_at") - 1))
+    second_before = last_second - F.col("stay_time").cast("bigint") * MINUTE
     covering = (
         plausible_stays(reports)
         .where(F.col("gender").isNotNull())
         .select(
             "gender",
             "name",
-            (F.floor((last_second - F.col("stay_time").cast("bigint") * MINUTE) / mark_seconds) + 1).alias("first_mark"),
+            (F.floor(second_before / mark_seconds) + 1).alias("first_mark"),
             (F.floor(last_second / mark_seconds) + 1).alias("after_mark"),
         )
         .where(F.col("first_mark") < F.col("after_mark"))

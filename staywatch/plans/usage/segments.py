@@ -9,7 +9,7 @@ from staywatch.operators.reports import current_directory, each_report_once, wit
 from staywatch.rules import SEGMENT
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
-from staywatch.sources.tables import read_table
+from staywatch.sources.tables import read_table, read_tables
 
 _LOOKUP_SCHEMA = "name string, gender string, entry_id bigint"
 _GROUP_LEVELS = ["day_gender", "day", "gender", "all"]
@@ -62,9 +62,7 @@ def find_gender_conflicts(reports: DataFrame, entries: DataFrame, segment: str =
 
 def gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose gender is in doubt, and how much of their time the exact ``female`` filter misses."""
-    return find_gender_conflicts(
-        read_table(spark, data_dir, "activity_reports"), read_table(spark, data_dir, "user_directory")
-    )
+    return find_gender_conflicts(*read_tables(spark, data_dir, "activity_reports", "user_directory"))
 
 
 class UserLookup:

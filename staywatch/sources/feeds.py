@@ -56,7 +56,6 @@ class FolderFeed(Feed):
     written_after_millis: int | None = None
 
     schema: ClassVar[str]
-    time_column: ClassVar[str]
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         reader = spark.read.schema(self.schema).options(recursiveFileLookup=True)
@@ -97,7 +96,6 @@ class ReceiptFolder(FolderFeed):
     """Send receipts, in the order in which their answers came."""
 
     schema = SCHEMAS["send_receipts"]
-    time_column = "completed_at"
 
 
 @dataclass(frozen=True)

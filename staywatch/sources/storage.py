@@ -38,7 +38,8 @@ class Location:
         if not self.exists():
             return []
         # Joined in the JVM, because fetching the entries one by one takes a call each.
-        children = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        statuses = self._files.listStatus(self._location)
+        children = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(children).mkString("\n")
         return sorted(child.rpartition("/")[2] for child in listing.splitlines())
 
@@ -127,6 +128,7 @@ def replace_days(rows: DataFrame, path: str, day_column: str, days: DataFrame) -
         return
     rows = materialize(rows, "restated-days")
     replace_partitions(rows, path, [day_column])
-    for (day,) in days.select(day_column).subtract(rows.select(day_column)).collect():
+    emptied = days.select(day_column).subtract(rows.select(day_column))
+    for (day,) in emptied.select(emptied[day_column].cast("string")).collect():
         if f"{day_column}={day}" in saved:
             rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{path}/{day_column}={day}")

@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order asked for."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

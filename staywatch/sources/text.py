@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staywatch.sources.storage import materialize, work_folder
 from staywatch.sources.tables import empty_table, read_table
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _ROW_IN_TASK = (1 << 33) - 1
 _NO_AGE_LIMIT = "36500d"
 

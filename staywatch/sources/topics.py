@@ -55,7 +55,6 @@ class TopicFolder(FolderFeed, Topics):
     """Topics stored as Parquet files: an archive of a broker's log, or what jobs published here."""
 
     schema = MESSAGE_SCHEMA
-    time_column = "arrived_at"
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append the messages in one step, with offsets that continue each partition's log."""

@@ -7,6 +7,8 @@ Here only the last few minutes of either side are carried from batch to batch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,21 +80,19 @@ def _events(spark: SparkSession, feed: Feed, time: str, send_id: Column, is_send
     return events.withColumn("is_send", F.lit(is_send))
 
 
-def start_ack_matching(spark: SparkSession, run: Run, records: Feed, receipts: Feed, matches: AckMatches) -> StreamingQuery:
+def start_ack_matching(
+    spark: SparkSession, run: Run, records: Feed, receipts: Feed, matches: AckMatches
+) -> StreamingQuery:
     """Save each acknowledged send, matched or not, once both streams have moved past its wait."""
     sends = _events(spark, receipts, "completed_at", F.col("send_id"), is_send=True)
     arrivals = _events(spark, records, "arrived_at", F.lit(None).cast("bigint"), is_send=False)
     delay = max(records.max_delay_seconds, receipts.max_delay_seconds)
-    return run.into_handler(sends.unionByName(arrivals), "acks", lambda batch, label: matches.advance(batch, label, delay))
+    return run.into_handler(sends.unionByName(arrivals), "acks", partial(matches.advance, max_delay_seconds=delay))
 
 
 def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each acknowledged send, whether its record reached the archive within two minutes of the answer."""
     matches = AckMatches(spark, work_folder(spark, "ack-matching"))
-    replay_at_once(
-        spark,
-        lambda run, records, receipts: start_ack_matching(spark, run, records, receipts, matches),
-        topic_archive(data_dir),
-        ReceiptFolder(table_path(data_dir, "send_receipts")),
-    )
+    receipts = ReceiptFolder(table_path(data_dir, "send_receipts"))
+    replay_at_once(spark, partial(start_ack_matching, matches=matches), topic_archive(data_dir), receipts)
     return matches.rows()

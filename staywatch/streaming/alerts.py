@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,11 +85,8 @@ def read_published_alerts(spark: SparkSession, destination: TopicFolder, window:
 def heavy_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts published for female users online for over 90% of a 30-second window, sliding by 10."""
     destination, rule = TopicFolder(work_folder(spark, "alert-topic")), AlertRule()
-    replay(
-        spark,
-        lambda run, source: start_alerts(spark, run, source, destination, rule=rule, skip_invalid=True),
-        topic_archive(data_dir),
-    )
+    job = partial(start_alerts, destination=destination, rule=rule, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir))
     return read_published_alerts(spark, destination, rule.window)
 
 
@@ -132,11 +131,7 @@ def start_send_time_alerts(
 def stream_event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding-window alerts by send time, from messages that were at most a minute off."""
     path = work_folder(spark, "send-time-alerts")
-    replay(
-        spark,
-        lambda run, source: start_send_time_alerts(spark, run, source, path, skip_invalid=True),
-        topic_archive(data_dir),
-    )
+    replay(spark, partial(start_send_time_alerts, path=path, skip_invalid=True), topic_archive(data_dir))
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(f"{path}/alerts")
 
 
@@ -160,10 +155,6 @@ def start_window_totals(
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All window totals from a job that is stopped partway through the archive and resumed from its checkpoint."""
     path = work_folder(spark, "window-totals")
-    replay(
-        spark,
-        lambda run, source: start_window_totals(spark, run, source, path, skip_invalid=True),
-        topic_archive(data_dir),
-        min_slices=2,
-    )
+    job = partial(start_window_totals, path=path, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), min_slices=2)
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(path)

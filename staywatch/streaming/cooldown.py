@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,9 +82,6 @@ def start_notifications(
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications sent about each female user, at least a minute apart."""
     notifications = Notifications(spark, work_folder(spark, "notifications"))
-    replay(
-        spark,
-        lambda run, source: start_notifications(spark, run, source, notifications, skip_invalid=True),
-        topic_archive(data_dir),
-    )
+    job = partial(start_notifications, notifications=notifications, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir))
     return notifications.rows()

@@ -88,7 +88,9 @@ def summable_stays(
     A row stands for ``records`` stays with the same ``keys``, and ``stay_time`` is their sum.
     """
     columns = [*keys, "stay_time"]
-    stays = watermarked(activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks)
+    stays = watermarked(
+        activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks
+    )
     return tallied(stays, feed, time, seconds, columns).select(
         time, *keys, "records", (F.col("stay_time") * F.col("records")).alias("stay_time")
     )

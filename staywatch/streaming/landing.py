@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +73,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that landing the activity topics leaves, without its quarantine."""
     path = work_folder(spark, "landed")
-    replay(spark, lambda run, source: start_landing(spark, run, source, path), topic_archive(data_dir), per_record=True)
+    replay(spark, partial(start_landing, path=path), topic_archive(data_dir), per_record=True)
     return read_landed_activity(spark, path).drop("arrival_day")
 
 
@@ -85,5 +87,5 @@ def start_archiving(
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a subscriber to the activity topics receives."""
     path = work_folder(spark, "subscription")
-    replay(spark, lambda run, source: start_archiving(spark, run, source, path), topic_archive(data_dir), per_record=True)
+    replay(spark, partial(start_archiving, path=path), topic_archive(data_dir), per_record=True)
     return TopicFolder(path).read(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,13 +47,14 @@ def start_throughput(
         F.min("lowest").alias("first_offset"),
         (F.max("highest") + 1).alias("next_offset"),
     )
-    return run.into_table(minutes.withColumn("arrival_minute", F.col("window.start")).drop("window"), "throughput", path)
+    figures = minutes.withColumn("arrival_minute", F.col("window.start")).drop("window")
+    return run.into_table(figures, "throughput", path)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and the offset reached, per partition and minute."""
     path = work_folder(spark, "throughput")
-    replay(spark, lambda run, source: start_throughput(spark, run, source, path), topic_archive(data_dir))
+    replay(spark, partial(start_throughput, path=path), topic_archive(data_dir))
     return spark.read.schema(_THROUGHPUT_SCHEMA).parquet(path)
 
 
@@ -72,9 +75,9 @@ def start_position_tracking(
 def micro_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions saved by a reader that polls all topics once a second until it has caught up."""
     folder = work_folder(spark, "position-tracking")
-    positions = GroupPositions(spark, f"{folder}/positions")
+    run, positions = Run(f"{folder}/checkpoint", every_seconds=1), GroupPositions(spark, f"{folder}/positions")
     with settings(spark, sized_for(spark, rows=0)):
-        query = start_position_tracking(spark, Run(f"{folder}/checkpoint", every_seconds=1), topic_archive(data_dir), positions)
+        query = start_position_tracking(spark, run, topic_archive(data_dir), positions)
     try:
         query.processAllAvailable()
     finally:
@@ -112,14 +115,19 @@ class PartitionSilences:
         with self._saved.commit() as folder:
             merged.drop("run_no").write.parquet(f"{folder}/stretches")
             stretches = records.sparkSession.read.schema(_STRETCHES_SCHEMA).parquet(f"{folder}/stretches")
-            (now,) = stretches.agg(F.coalesce(F.max(last), F.lit(0))).first()
-            resumed = F.lead(first).over(Window.partitionBy(*PARTITION).orderBy(first))
-            silences = stretches.withColumn("resumed_us", resumed).where(F.col("resumed_us").isNotNull() | (now - last > limit))
-            silences.select(
-                *PARTITION, F.timestamp_micros(last).alias("silent_from"), F.timestamp_micros("resumed_us").alias("resumed_at")
-            ).write.parquet(f"{folder}/silences")
+            self._silences_between(stretches).write.parquet(f"{folder}/silences")
         self._saved.drop_superseded()
 
+    def _silences_between(self, stretches: DataFrame) -> DataFrame:
+        """The gap after each stretch. After a partition's last one, it counts once it is long enough."""
+        (now,) = stretches.agg(F.coalesce(F.max("last_us"), F.lit(0))).first()
+        resumed = F.lead("first_us").over(Window.partitionBy(*PARTITION).orderBy("first_us"))
+        return (
+            stretches.withColumn("resumed_at", F.timestamp_micros(resumed))
+            .where(F.col("resumed_at").isNotNull() | (now - F.col("last_us") > self._seconds * MICROS))
+            .select(*PARTITION, F.timestamp_micros("last_us").alias("silent_from"), "resumed_at")
+        )
+
 
 def start_silence_watch(
     spark: SparkSession, run: Run, source: Feed, silences: PartitionSilences, *, topics: str | None = None

@@ -7,6 +7,8 @@ pane that leaves, so the work per record is the same for any window length.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,8 +64,9 @@ class MovingTotals:
         due = changes.where(pane_no <= last)
         if done is not None:
             still_in_window = [commit for commit in commits if int(commit.label) + self._window.panes > done]
-            leaving = self._saved.read("leaving", _CHANGES_SCHEMA, still_in_window).where(pane_no.between(done + 1, last))
-            due = due.unionByName(leaving).unionByName(self._saved.latest("current", _CHANGES_SCHEMA))
+            leaving = self._saved.read("leaving", _CHANGES_SCHEMA, still_in_window)
+            due = due.unionByName(leaving.where(pane_no.between(done + 1, last)))
+            due = due.unionByName(self._saved.latest("current", _CHANGES_SCHEMA))
 
         runs = steady_runs(due).persist()
         with self._saved.commit(str(last)) as folder:
@@ -97,13 +100,12 @@ def start_moving_totals(
     panes = sum_per_window(stays, "arrived_at", SlidingWindow(window.slide, window.slide)).select(
         "name", period_no("window.start", window.slide).alias("pane_no"), "total_stay_time"
     )
-    return run.into_handler(panes, "panes", lambda batch, _: MovingTotals(batch.sparkSession, path, window).advance(batch))
+    totals = MovingTotals(spark, path, window)
+    return run.into_handler(panes, "panes", lambda batch, _: totals.advance(batch))
 
 
 def incremental_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's time online over the last hour, for every minute."""
     path = work_folder(spark, "moving-totals")
-    replay(
-        spark, lambda run, source: start_moving_totals(spark, run, source, path, skip_invalid=True), topic_archive(data_dir)
-    )
+    replay(spark, partial(start_moving_totals, path=path, skip_invalid=True), topic_archive(data_dir))
     return MovingTotals(spark, path).rows()

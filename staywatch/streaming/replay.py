@@ -1,7 +1,7 @@
 """Running a streaming job over an archive, to the same result as if it had followed the topics live.
 
 An archive's rows are in no order, so they cannot simply be streamed file by file: the watermark
-would run ahead and drop most of them. A small archive is read as one micro-batch. A large one is
+would run ahead and drop most of them. A modest archive is read as one micro-batch. A large one is
 first cut into slices of time, which the job takes in one by one, so that its state stays the size
 of a slice. In both cases a tick from the far future then closes all that is still open.
 """
@@ -12,15 +12,17 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
 from staywatch.sources.storage import Location, OwnFolder, shared_folder, work_folder
+from staywatch.sources.topics import TopicFolder
 from staywatch.streaming.runs import Queries, Run, await_all
 
 Job = Callable[..., Queries]
+Sizing = dict[str, str]
 
 _STATE_BYTES_PER_ROW = 1024
 _MIN_ROWS_PER_TASK = 20_000
@@ -51,11 +53,12 @@ def _tasks_for(spark: SparkSession, rows: int) -> int:
     return max(cores, shuffle_partitions(spark))
 
 
-def sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
+def sized_for(spark: SparkSession, rows: int) -> Sizing:
     """Settings for a stream that reads ``rows`` rows and then ends."""
     return {
         "spark.sql.shuffle.partitions": str(_tasks_for(spark, rows)),
         "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         **(STATE_IN_MEMORY if _fits_in_memory(spark, rows) else STATE_ON_DISK),
         **(_POSIX_CHECKPOINTS if Location(spark, shared_folder(spark)).is_posix() else {}),
     }
@@ -69,78 +72,68 @@ def finish(queries: Queries) -> None:
         raise RuntimeError(f"{dropped} rows lay behind the watermark and were not counted")
 
 
-class _Replay:
-    """One job's checkpoint and clock, and the settings that it runs under."""
-
-    def __init__(self, spark: SparkSession, job: Job, rows: int) -> None:
-        self.folder = work_folder(spark, "replay")
-        self._spark, self._job, self._sizing = spark, job, sized_for(spark, rows)
-        Location(spark, f"{self.folder}/clock").make_folder()
-
-    def take_in(self, feeds: Sequence[FolderFeed], is_last: bool) -> None:
-        """Run the job on all new files of the feeds as one micro-batch, and stop it again."""
-        clock = f"{self.folder}/clock"
-        if is_last:
-            Location(self._spark, f"{clock}/end").write_text(_CLOSING_TICKS)
-        clocked = (replace(feed, max_delay_seconds=1, max_files_per_batch=None, clock_path=clock) for feed in feeds)
-        with settings(self._spark, self._sizing):
-            queries = self._job(Run(f"{self.folder}/checkpoint"), *clocked)
-        finish(queries)
-
-
-def _slice_no(time: str, start: int, length: int, slices: int) -> Column:
-    """Slices of equal length from ``start``; times outside them, or missing, join the first or last."""
-    return F.least(F.greatest(F.floor((F.unix_seconds(time) - start) / length), F.lit(0)), F.lit(slices - 1))
-
-
-def _replay_in_slices(spark: SparkSession, job: Job, archives: Sequence[FolderFeed], rows: int, slices: int) -> None:
-    start = end = 0
-    if slices > 1:
-        bulk = F.percentile_approx(F.unix_seconds(archives[0].time_column), [0.001, 0.999])
-        start, end = archives[0].read(spark).agg(bulk).first()[0] or (0, 0)
-    session = _Replay(spark, job, rows)
-    staging = OwnFolder(spark, session.folder, "slices")
-    inboxes = [
-        replace(archive, path=f"{staging.path}/inbox-{index}", may_repeat=False) for index, archive in enumerate(archives)
-    ]
-    for archive, inbox in zip(archives, inboxes):
-        # Copies are dropped here, before the shuffle, which a stream's own check for repeats cannot do.
-        sliced = archive.read(spark).distinct()
-        sliced = sliced.withColumn("slice", _slice_no(archive.time_column, start, (end - start) // slices + 1, slices))
-        (sliced.hint("rebalance", "slice") if slices > 1 else sliced).write.partitionBy("slice").parquet(
-            f"{inbox.path}-waiting"
-        )
-        Location(spark, inbox.path).make_folder()
-    for number in range(slices):
-        for inbox in inboxes:
-            waiting = Location(spark, f"{inbox.path}-waiting/slice={number}")
-            if waiting.exists():
-                waiting.rename_to(Location(spark, f"{inbox.path}/slice-{number}"))
-        session.take_in(inboxes, is_last=number == slices - 1)
-    staging.remove()
+def _take_in(
+    spark: SparkSession, job: Job, folder: str, feeds: Sequence[FolderFeed], sizing: Sizing, is_last: bool
+) -> None:
+    """Run the job on all new files of the feeds as one micro-batch, and stop it again."""
+    clock = f"{folder}/clock"
+    Location(spark, clock).make_folder()
+    if is_last:
+        Location(spark, f"{clock}/end").write_text(_CLOSING_TICKS)
+    clocked = (replace(feed, max_delay_seconds=1, max_files_per_batch=None, clock_path=clock) for feed in feeds)
+    with settings(spark, sizing):
+        queries = job(spark, Run(f"{folder}/checkpoint"), *clocked)
+    finish(queries)
 
 
-def replay_at_once(spark: SparkSession, job: Job, *archives: FolderFeed) -> None:
-    """Replay in one micro-batch, whatever the size. This suits a job that keeps nothing in a state store."""
-    rows = sum(archive.read(spark).count() for archive in archives)
-    _Replay(spark, job, rows).take_in(archives, is_last=True)
+def _lay_out(spark: SparkSession, archive: TopicFolder, folder: str, slices: int) -> None:
+    """Write the archive's rows into one sub-folder per slice of time. Copies are dropped on the way.
+
+    The slices divide the bulk of the times evenly; stray times join the first or the last.
+    """
+    rows, seconds = archive.read(spark), F.unix_seconds("arrived_at")
+    if slices == 1:
+        rows.distinct().write.parquet(f"{folder}/slice=0")
+        return
+    start, end = rows.agg(F.percentile_approx(seconds, [0.001, 0.999])).first()[0] or (0, 0)
+    number = F.floor((seconds - start) / ((end - start) // slices + 1))
+    sliced = rows.distinct().withColumn("slice", F.least(F.greatest(number, F.lit(0)), F.lit(slices - 1)))
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+
+
+def _replay_in_slices(spark: SparkSession, job: Job, archive: TopicFolder, sizing: Sizing, slices: int) -> None:
+    folder = work_folder(spark, "replay")
+    staging = OwnFolder(spark, folder, "slices")
+    _lay_out(spark, archive, f"{staging.path}/waiting", slices)
+    inbox = replace(archive, path=f"{staging.path}/inbox", may_repeat=False)
+    Location(spark, inbox.path).make_folder()
+    for number in range(slices):
+        waiting = Location(spark, f"{staging.path}/waiting/slice={number}")
+        if waiting.exists():
+            waiting.rename_to(Location(spark, f"{inbox.path}/slice-{number}"))
+        _take_in(spark, job, folder, [inbox], sizing, is_last=number == slices - 1)
+    staging.remove()
 
 
 def replay(
-    spark: SparkSession, job: Job, archive: FolderFeed, *others: FolderFeed, min_slices: int = 1, per_record: bool = False
+    spark: SparkSession, job: Job, archive: TopicFolder, *, min_slices: int = 1, per_record: bool = False
 ) -> None:
-    """Call ``job(run, *feeds)`` on the archives until it has written its final result.
+    """Call ``job(spark, run, feed)`` on the archive until it has written its final result.
 
     With several slices, the job is stopped after each and resumed from its checkpoint.
     ``per_record`` marks a job that remembers every record to tell repeats. Where that state would
     have to go to disk, it is cheaper to drop the copies in one batch beforehand.
     """
-    archives = (archive, *others)
-    rows, earliest = archive.read(spark).agg(F.count("*"), F.min(F.unix_millis(archive.time_column))).first()
-    rows += sum(other.read(spark).count() for other in others)
+    rows, earliest = archive.read(spark).agg(F.count("*"), F.min(F.unix_millis("arrived_at"))).first()
     slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
     # A new stream's watermark stands at the epoch, so its check for repeats would drop a record dated there.
     if slices > 1 or earliest == 0 or (per_record and not _fits_in_memory(spark, rows)):
-        _replay_in_slices(spark, job, archives, rows, slices)
+        _replay_in_slices(spark, job, archive, sized_for(spark, rows), slices)
     else:
-        _Replay(spark, job, rows).take_in(archives, is_last=True)
+        _take_in(spark, job, work_folder(spark, "replay"), [archive], sized_for(spark, rows), is_last=True)
+
+
+def replay_at_once(spark: SparkSession, job: Job, *archives: FolderFeed) -> None:
+    """Replay in one micro-batch, whatever the size. This suits a job that keeps nothing in a state store."""
+    rows = sum(archive.read(spark).count() for archive in archives)
+    _take_in(spark, job, work_folder(spark, "replay"), archives, sized_for(spark, rows), is_last=True)

@@ -39,7 +39,9 @@ class Run:
         writer = self.writer(rows, name).format("parquet")
         return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
 
-    def into_handler(self, rows: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
+    def into_handler(
+        self, rows: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each batch that has rows to ``handle``, with a label that is the same if the batch is retried."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,12 +67,7 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's sessions of continuous presence, with no gap over 30 seconds."""
     path = work_folder(spark, "sessions")
-    replay(
-        spark,
-        lambda run, source: start_sessions(spark, run, source, path, skip_invalid=True),
-        topic_archive(data_dir),
-        per_record=True,
-    )
+    replay(spark, partial(start_sessions, path=path, skip_invalid=True), topic_archive(data_dir), per_record=True)
     return read_sessions(spark, path)
 
 
@@ -100,9 +97,7 @@ def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
 def stream_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three female users with the most time online in every ten minutes."""
     path = work_folder(spark, "leaders")
-    replay(
-        spark, lambda run, source: start_leaderboard(spark, run, source, path, skip_invalid=True), topic_archive(data_dir)
-    )
+    replay(spark, partial(start_leaderboard, path=path, skip_invalid=True), topic_archive(data_dir))
     return read_leaderboard(spark, path)
 
 
@@ -147,9 +142,6 @@ def read_directory_totals(spark: SparkSession, path: str) -> DataFrame:
 def stream_directory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time online per hour and gender on file, and how many messages claimed another gender."""
     path, directory = work_folder(spark, "directory-totals"), table_path(data_dir, "user_directory")
-    replay(
-        spark,
-        lambda run, source: start_directory_totals(spark, run, source, path, directory, skip_invalid=True),
-        topic_archive(data_dir),
-    )
+    job = partial(start_directory_totals, path=path, directory_path=directory, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir))
     return read_directory_totals(spark, path)

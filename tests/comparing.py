@@ -35,13 +35,16 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
 
 
 def _plain(table: pa.Table) -> pa.Table:
-    return pa.table({name: column.cast(_plain_type(column.type)) for name, column in zip(table.column_names, table.columns)})
+    return pa.table({field.name: table[field.name].cast(_plain_type(field.type)) for field in table.schema})
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     keys = [(field.name, "ascending") for field in table.schema if not _is_inexact_or_nested(field.type)]
-    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.sort_by(keys).columns)
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*map(_values, table.sort_by(keys).columns)))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
 def _is_inexact_or_nested(kind: pa.DataType) -> bool:
@@ -57,7 +60,7 @@ def _same_value(actual: object, expected: object) -> bool:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names and types, and the same rows as often, in any order."""
     actual, expected = _plain(result.toArrow()), _plain(connect(data_dir).sql(statement).to_arrow_table())
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     if actual_rows != expected_rows:
         for got, wanted in zip(actual_rows, expected_rows):

@@ -12,11 +12,15 @@ from tests.tables import START, key
 
 HOUR, DAY = 3600, 86400
 
-NAMES = ["ann", "Ann", " ann", "", '"q"', "éva", "éva", "﻿bom", "\U0001f600", "～", "x" * 1200]
+NAMES = ["ann", "Ann", " ann", "", '"q"', "éva", "e\u0301va", "\ufeffbom", "\U0001f600", "\uff5e", "x" * 1200]
 GENDERS = ["female"] * 7 + ["male"] * 3 + ["Female", " female", "", "unlisted"]
 NUMBERS = ["0", "1", "2", "9", "10", "27", "28", "60", "120", "+007", "-0", "-9", "-60"]
 EXTREMES = ["2147483647", "-2147483648", "0" * 30 + "5"]
 BROKEN = [" 20", "20\t", "\x0020\x00", "", " ", "1.5", "1e3", "x", "+", "--1", "2 0", "２", "2147483648", " 2147483648"]
+STAYS = [1, 14, 15, 30, 60, 61, 120]
+ODD_STAYS = [None, 0, -60, -1, 1441, 1440, 2**31 - 1]
+CLOCK_ERRORS = [0] * 12 + [0.0004, 1, 10, 11, 60, -60, 60.000001, 61, -300, 12 * HOUR]
+ERRORS = ["Timeout\n at a", "Timeout\n at b", "Timeout\r\n", "", "\nx", "\uff5e", "\U0001f600"]
 BAD_BYTES = [b"\xff", b"\x80", b"\xe9", b"\xe4\xb8", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0\x80"]
 
 # Topic, partition and first offset. The first partition is the hot one.
@@ -58,7 +62,7 @@ def _activity_lines(rng: random.Random) -> list[tuple]:
     original = [_line(rng) for _ in range(40)]
     files = {f"day{number % 3}/gw{number}.log": [_line(rng) for _ in range(rng.randint(1, 90))] for number in range(8)}
     files |= {
-        "day0/～.log": original,
+        "day0/\uff5e.log": original,
         "day0/\U0001f600.log": original,
         "day2/spread.log": original,
         "day1/reversed.log": original[::-1],
@@ -67,10 +71,10 @@ def _activity_lines(rng: random.Random) -> list[tuple]:
         "day1/pairs-b.log": ["b,male,1", "b,male,1"],
         "day2/clean.log": ["even,female,120", "over,female,121", "wraps,female,2147483647", "wraps,female,2"],
         "day2/padded.log": ["padded,female, 121", "undone,female,200", "undone,female,-100 "],
-        "top.log": ["﻿first,female,500"],
+        "top.log": ["\ufefffirst,female,500"],
     }
     step = {"day2/spread.log": 30000}
-    return [(name, 1 + index * step.get(name, 1), text) for name, texts in files.items() for index, text in enumerate(texts)]
+    return [(name, 1 + n * step.get(name, 1), text) for name, texts in files.items() for n, text in enumerate(texts)]
 
 
 def _activity_reports(rng: random.Random) -> list[tuple]:
@@ -78,7 +82,7 @@ def _activity_reports(rng: random.Random) -> list[tuple]:
     for number in range(1500):
         second = rng.choice([0, 0, 900, 1800, 60, 1, 0.000001, -0.000001, 0.5, 0.25])
         reported = rng.randrange(16) * DAY + rng.choice([0, 1, 2, 3, 8, 13, 22, 23]) * HOUR + second
-        stay = rng.choice([None, 0, -60, -1, 1441, 1440, 2**31 - 1] if rng.random() < 0.08 else [1, 14, 15, 30, 60, 61, 120])
+        stay = rng.choice(ODD_STAYS if rng.random() < 0.08 else STAYS)
         name = rng.choice(["a,b", "two\nlines"]) if rng.random() < 0.04 else _name(rng)
         gender = "fe,male" if rng.random() < 0.01 else rng.choice(GENDERS)
         received = reported + rng.choice([0] * 6 + [-HOUR, DAY, 3 * DAY])
@@ -91,7 +95,8 @@ def _activity_reports(rng: random.Random) -> list[tuple]:
 
 def _user_directory(rng: random.Random) -> list[tuple]:
     entries = [(_maybe(rng, rng.choice([*NAMES[1:], "a,b"])), _maybe(rng, rng.choice(GENDERS), 0.2)) for _ in range(40)]
-    entries += [("guest", "female"), ("misfiled", "female"), ("cleared", "female"), ("cleared", None), ("steady", "fe,male")]
+    entries += [("guest", "female"), ("misfiled", "female"), ("cleared", "female"), ("cleared", None)]
+    entries += [("steady", "fe,male")]
     return [(number * 40000, name, gender) for number, (name, gender) in enumerate(entries)]
 
 
@@ -100,7 +105,8 @@ def _value(rng: random.Random, topic: str) -> bytes | None:
         total = rng.choice([*NUMBERS, *BROKEN, "9223372036854775807", "9223372036854775808", "5\n", "5,"])
         return f"{_name(rng)},{total}".encode()
     text = _line(rng).encode()
-    return rng.choice([None, b"", text + b"\n", rng.choice(BAD_BYTES) + text, text + rng.choice(BAD_BYTES)] + [text] * 30)
+    spoiled = [None, b"", text + b"\n", rng.choice(BAD_BYTES) + text, text + rng.choice(BAD_BYTES)]
+    return rng.choice(spoiled + [text] * 30)
 
 
 def _topic_records(rng: random.Random) -> list[tuple]:
@@ -110,7 +116,7 @@ def _topic_records(rng: random.Random) -> list[tuple]:
         for _ in range(600 if index == 0 else 130):
             clock += rng.choice([1800, 1801, 600] if rng.random() < 0.03 else [0, 0, 1, 2, 5, 10, 30, 31])
             arrived = clock + rng.choice([0] * 6 + [-20, 0.000001, -0.000001, 0.0005])
-            skew = rng.choice([0] * 12 + [0.0004, 1, 10, 11, 60, -60, 60.000001, 61, -300, 12 * HOUR, START + clock - 3])
+            skew = rng.choice([*CLOCK_ERRORS, START + clock - 3])
             message_key = rng.choice([key(partition)] * 12 + [None, b"", b"\x00\x01", b"12345", key(-1), key(-(2**31))])
             row = (topic, partition, offset, message_key, _value(rng, topic), _maybe(rng, arrived - skew), arrived)
             if rows and rows[-1][:2] == row[:2] and rng.random() < 0.1:
@@ -128,7 +134,7 @@ def _send_receipts(rng: random.Random, records: list[tuple]) -> list[tuple]:
         sent = arrived if sent is None else sent
         completed = _maybe(rng, arrived + rng.choice([0, 0.0015, 0.2, -0.2, 120, -120, 120.000001, -121]), 0.1)
         acknowledged = rng.choice([offset] * 6 + [None] * 3 + [offset + 1, -5])
-        error = _maybe(rng, rng.choice(["Timeout\n at a", "Timeout\n at b", "Timeout\r\n", "", "\nx", "～", "\U0001f600"]), 0.3)
+        error = _maybe(rng, rng.choice(ERRORS), 0.3)
         send_key = rng.choice([partition] * 5 + [None, -1, 2**31 - 1])
         rows.append((number, rng.choice("aab"), topic, partition, send_key, text, sent, completed, acknowledged, error))
     rows.append((10**6, "c", "topic", 0, 0, "early", -START, -START - 1, 65536, None))
@@ -151,7 +157,8 @@ def _offset_commits(rng: random.Random, records: list[tuple]) -> list[tuple]:
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     records = _topic_records(rng)
-    listed = [("topic", 0, "a"), ("topic", 1, None), ("topic", 3, "b"), ("topic", 5, "a"), ("default", 0, "b"), ("idle", 0, "a")]
+    listed = [("topic", 0, "a"), ("topic", 1, None), ("topic", 3, "b"), ("topic", 5, "a")]
+    listed += [("default", 0, "b"), ("idle", 0, "a")]
     return {
         "activity_lines": _activity_lines(rng),
         "activity_reports": _activity_reports(rng),

@@ -69,15 +69,16 @@ def key(number: int) -> bytes:
 
 def record(offset: int, text: str | None, at: float, *, topic: str = "topic", partition: int = 0, **changes) -> tuple:
     """A row of ``topic_records`` that was sent and arrived at ``at``, unless ``sent`` says otherwise."""
-    value = None if text is None else text.encode()
-    return topic, partition, offset, changes.get("key", key(partition)), changes.get("value", value), changes.get("sent", at), at
+    fields = {"key": key(partition), "value": None if text is None else text.encode(), "sent": at, **changes}
+    return topic, partition, offset, fields["key"], fields["value"], fields["sent"], at
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, with times as seconds after ``START`` and nulls first."""
     chosen = result.select(*columns) if columns else result
     plain = (
-        (F.unix_micros(name) - START * 10**6) / 10**6 if kind == "timestamp" else F.col(name) for name, kind in chosen.dtypes
+        (F.unix_micros(name) - START * 10**6) / 10**6 if kind == "timestamp" else F.col(name)
+        for name, kind in chosen.dtypes
     )
     return sorted((tuple(row) for row in chosen.select(*plain).collect()), key=_nulls_first)
 

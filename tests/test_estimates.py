@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staywatch.plans.delivery.receipts import approx_ack_latency
 from staywatch.plans.topics.load import approx_frequent_names, find_frequent_names
-from staywatch.plans.usage.estimates import PERCENT_POINTS, ActiveUserSketches, approx_active_users, approx_total_quantiles
+from staywatch.plans.usage.estimates import ActiveUserSketches, approx_active_users, approx_total_quantiles
 from staywatch.plans.usage.prediction import heavy_day_prediction, predict_heavy_days
 from staywatch.plans.usage.profiles import cluster_profiles, usage_profile_clusters, usage_profiles
 from tests.comparing import select
@@ -20,8 +20,9 @@ from tests.tables import START, day, frame, rows_of
 
 
 def is_percentile(estimate, percent, values):
-    below, at_or_below = sum(value < estimate for value in values), sum(value <= estimate for value in values)
-    return estimate in values and 100 * below <= (percent + 0.5) * len(values) and 100 * at_or_below >= (percent - 0.5) * len(values)
+    below = 100 * sum(value < estimate for value in values) / len(values)
+    at_or_below = 100 * sum(value <= estimate for value in values) / len(values)
+    return estimate in values and below <= percent + 0.5 and at_or_below >= percent - 0.5
 
 
 def is_close_count(estimate, exact):
@@ -31,8 +32,11 @@ def is_close_count(estimate, exact):
 def test_active_users_are_within_five_percent(spark, data_dir):
     exact = select(
         data_dir,
-        """WITH seen AS (SELECT DISTINCT report_day, gender, name FROM reports WHERE (report_day || gender || name) IS NOT NULL)
-           SELECT days.report_day, days.gender, count(name) FILTER (seen.report_day = days.report_day), count(DISTINCT name)
+        """WITH seen AS (
+               SELECT DISTINCT report_day, gender, name FROM reports WHERE (report_day || gender || name) IS NOT NULL
+           )
+           SELECT days.report_day, days.gender,
+                  count(name) FILTER (seen.report_day = days.report_day), count(DISTINCT name)
            FROM (SELECT DISTINCT report_day, gender FROM seen) AS days
            JOIN seen ON seen.gender = days.gender AND seen.report_day BETWEEN days.report_day - 6 AND days.report_day
            GROUP BY ALL""",
@@ -57,7 +61,8 @@ def test_saved_sketches_answer_any_range_of_days(spark, folder):
 def test_total_quantiles_have_the_right_rank(spark, data_dir):
     totals = dict(select(data_dir, "SELECT gender, list(total_stay_time) FROM daily_totals GROUP BY gender"))
     rows = rows_of(approx_total_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(gender, p, len(totals[gender])) for gender in sorted(totals) for p in PERCENT_POINTS]
+    expected = [(gender, p, len(totals[gender])) for gender in sorted(totals) for p in (10, 25, 50, 75, 90, 95, 99)]
+    assert [row[:3] for row in rows] == expected
     assert all(is_percentile(estimate, percent, totals[gender]) for gender, percent, _, estimate in rows)
 
 
@@ -75,7 +80,8 @@ def test_ack_latencies_have_the_right_rank(spark, data_dir):
 def assert_frequent_names(rows, counts, total):
     assert {name for name, count in counts.items() if count > 0.01 * total} <= {row.name for row in rows}
     for name, estimate, reported_total in rows:
-        assert reported_total == total and counts[name] >= 0.005 * total and abs(estimate - counts[name]) <= 0.0025 * total
+        assert reported_total == total and counts[name] >= 0.005 * total
+        assert abs(estimate - counts[name]) <= 0.0025 * total
 
 
 def test_frequent_names_are_found(spark, data_dir):
@@ -85,14 +91,15 @@ def test_frequent_names_are_found(spark, data_dir):
 
 def test_frequent_names_are_found_among_far_more_names_than_the_sketch_holds(spark):
     number = F.col("id")
-    name = F.when(number < 100_000, "").when(number < 103_001, "just").when(number < 104_400, "rare").otherwise(number.cast("string"))
-    rows = find_frequent_names(spark.range(300_000).select(name.alias("name"))).collect()
+    name = F.when(number < 100_000, "").when(number < 103_001, "just").when(number < 104_400, "rare")
+    messages = spark.range(300_000).select(name.otherwise(number.cast("string")).alias("name"))
+    rows = find_frequent_names(messages).collect()
     assert_frequent_names(rows, {"": 100_000, "just": 3001, "rare": 1399}, 300_000)
 
 
-def assert_settled_clusters(rows, minutes_per_block):
-    assert {row.name: row.total_stay_time for row in rows} == {name: sum(blocks) for name, blocks in minutes_per_block.items()}
-    profiles = np.array([minutes_per_block[row.name] for row in rows], dtype=float)
+def assert_settled_clusters(rows, minutes):
+    assert {row.name: row.total_stay_time for row in rows} == {name: sum(blocks) for name, blocks in minutes.items()}
+    profiles = np.array([minutes[row.name] for row in rows], dtype=float)
     profiles /= profiles.sum(axis=1, keepdims=True)
     labels = np.array([row.cluster_no for row in rows])
     distinct = {tuple(profile) for profile in profiles}
@@ -116,7 +123,8 @@ def test_rare_profiles_get_their_own_cluster(spark, kinds):
     blocks = [0] * 300 + list(range(kinds))
     reports = [(number, f"u{number}", None, 1 + number, block * 14400, 0) for number, block in enumerate(blocks)]
     minutes = {f"u{number}": [(1 + number) * (b == block) for b in range(6)] for number, block in enumerate(blocks)}
-    assert_settled_clusters(cluster_profiles(usage_profiles(frame(spark, "activity_reports", reports))).collect(), minutes)
+    profiles = usage_profiles(frame(spark, "activity_reports", reports))
+    assert_settled_clusters(cluster_profiles(profiles).collect(), minutes)
 
 
 def area_under_curve(scores, outcomes):
@@ -153,5 +161,5 @@ def test_a_score_sees_nothing_of_its_own_day_or_later(spark):
     before = scores(history)
     after = scores([(date, name, 2**40 if date >= day(16) else total) for date, name, total in history])
     assert before.keys() == after.keys() and (day(13), "ancient") in before and (day(19), "new") not in before
-    assert all(math.isclose(score, after[key]) == (key[0] <= day(16)) for key, score in before.items() if key[1] == "u0")
+    assert after[day(17), "u0"] > before[day(17), "u0"]
     assert all(math.isclose(score, after[key]) for key, score in before.items() if key[0] <= day(16))

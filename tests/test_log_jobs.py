@@ -26,7 +26,11 @@ def logs(tmp_path):
 
 @pytest.mark.parametrize(
     "place, expected",
-    [("", ["ann,121", "gia,2147483648"]), ("*/gw?.log", ["ann,121", "gia,2147483648"]), ("monday/gw0.log", ["gia,2147483647"])],
+    [
+        ("", ["ann,121", "gia,2147483648"]),
+        ("*/gw?.log", ["ann,121", "gia,2147483648"]),
+        ("monday/gw0.log", ["gia,2147483647"]),
+    ],
 )
 def test_the_main_job_reads_a_folder_a_pattern_or_a_file(spark, logs, folder, place, expected):
     run_heavy_users(spark, str(logs / place), f"{folder}/out")
@@ -38,7 +42,8 @@ def test_the_sql_job_offers_its_table_and_renders_a_list(spark, logs, folder):
     totals = run_heavy_users_sql(spark, str(logs), f"{folder}/out")
     assert rows_of(totals) == [("ann", 121), ("gia", 2147483648), ("hal", 130)]
     assert text_of(f"{folder}/out/list") == "[ann,121, gia,2147483648, hal,130]\n"
-    assert spark.sql("SELECT name, gender, stayTime FROM FemaleInfoTable WHERE name = 'cal'").collect() == [("cal", "male", 500)]
+    males = spark.sql("SELECT name, gender, stayTime FROM FemaleInfoTable WHERE name = 'cal'")
+    assert males.collect() == [("cal", "male", 500)]
 
 
 def test_no_heavy_user_makes_an_empty_list(spark, logs, folder):
@@ -63,7 +68,7 @@ def test_a_long_list_is_broken_into_lines_that_spell_one_string(spark):
 
 
 def test_text_survives_writing_and_reading(spark, folder):
-    texts = ["﻿first", "", " padded\t", "nul\0", '"quoted"', "﻿later"]
+    texts = ["\ufefffirst", "", " padded\t", "nul\0", '"quoted"', "\ufefflater"]
     write_lines(spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1), "text", f"{folder}/out")
     assert [row.line_text for row in read_lines(spark, f"{folder}/out").collect()] == texts
 

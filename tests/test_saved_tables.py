@@ -69,7 +69,7 @@ def test_compaction_keeps_bad_bytes_and_can_be_repeated(spark, folder):
     table = compact_records(frame(spark, "topic_records", rows[:3]), folder)
     assert rows_of(table, "msg_offset", "copies", "value_text", "raw_key", "raw_value") == [
         (0, 2, "ok", None, None),
-        (1, 1, "�", b"\0\0\0\0", b"\xff"),
+        (1, 1, "\ufffd", b"\0\0\0\0", b"\xff"),
         (2, 1, "k", b"\x01", b"k"),
     ]
     assert sorted(os.listdir(f"{folder}/topic=topic")) == [f"arrival_day={day(0)}", f"arrival_day={day(1)}"]

@@ -15,11 +15,12 @@ from staywatch.session import settings
 from staywatch.sources.storage import materialize
 
 REPORTS = """
-    alert_clock_diff alert_episodes alert_setting_backtest alert_topic_digest approx_ack_latency approx_frequent_names
-    approx_total_quantiles commit_delay commit_rewinds concurrent_users consumer_lag continuous_online_spans delivery_report
-    duplicate_log_files duplicate_messages gender_conflicts heavy_day_streaks heavy_users_job_diff log_file_gate offset_gaps
-    offsets_for_time out_of_order_records partition_balance producer_health rejected_lines rolling_week_totals segment_summary
-    send_reconciliation send_to_read_lag threshold_crossings threshold_sweep top_users_per_segment topic_partition_count
+    alert_clock_diff alert_episodes alert_setting_backtest alert_topic_digest approx_ack_latency
+    approx_frequent_names approx_total_quantiles commit_delay commit_rewinds concurrent_users consumer_lag
+    continuous_online_spans delivery_report duplicate_log_files duplicate_messages gender_conflicts
+    heavy_day_streaks heavy_users_job_diff log_file_gate offset_gaps offsets_for_time out_of_order_records
+    partition_balance producer_health rejected_lines rolling_week_totals segment_summary send_reconciliation
+    send_to_read_lag threshold_crossings threshold_sweep top_users_per_segment topic_partition_count
 """.split()
 
 
@@ -43,7 +44,8 @@ def test_the_main_sum_shuffles_once_and_parses_each_line_once(spark, odd_dir):
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        windows, streaks = (plan_of(QUERIES[name](spark, odd_dir)) for name in ("sliding_window_sum", "heavy_day_streaks"))
+        windows = plan_of(QUERIES["sliding_window_sum"](spark, odd_dir))
+        streaks = plan_of(QUERIES["heavy_day_streaks"](spark, odd_dir))
     assert "In(topic, [topic,topic_mobile])" in windows and "msg_key" not in windows and "sent_at" not in windows
     assert "EqualTo(gender,female)" in streaks and "received_at" not in streaks
 
@@ -53,7 +55,7 @@ def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_dir):
 
 
 def test_a_lookup_is_broadcast_while_small_and_splits_hot_keys_beyond(spark):
-    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     lookup = materialize(rows.groupBy("key").count(), "lookup")
     assert "BroadcastHashJoin" in plan_of(rows.join(lookup, "key", "left"))
 
@@ -72,7 +74,8 @@ def test_a_lookup_is_broadcast_while_small_and_splits_hot_keys_beyond(spark):
 @pytest.mark.parametrize("chunk_size", [1, 7, 10**6])
 def test_chunked_running_aggregates_equal_the_plain_ones(spark, chunk_size):
     rng = random.Random(chunk_size)
-    rows = [(rng.choice(["hot", "hot", "cold", None]), place, rng.choice([None, *range(-9, 9)])) for place in range(-150, 150)]
+    keys, values = ["hot", "hot", "cold", None], [None, *range(-9, 9)]
+    rows = [(rng.choice(keys), place, rng.choice(values)) for place in range(-150, 150)]
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, place int, value bigint")
     chunk, value = F.floor(F.col("place") / chunk_size), F.col("value")
     running = with_preceding(table, ["key"], chunk, ["place"], total=(F.sum, value), peak=(F.max, value))

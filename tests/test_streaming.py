@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from staywatch.sources.topics import TopicFolder
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, replay, usage
 from staywatch.streaming.runs import Run, await_all
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import odd_tables
 from tests.tables import START, add_file, day, record, rows_of
 
 
@@ -77,8 +79,9 @@ def test_a_batch_that_is_run_again_publishes_nothing_twice(spark, topic):
             super().publish(messages, label)
             raise OSError("stopped before the checkpoint")
 
+    records = topic.records((1, "ann,female,28"), (99, "zed,male,0"))
     with pytest.raises(StreamingQueryException):
-        topic.deliver(topic.records((1, "ann,female,28"), (99, "zed,male,0")), alerts.start_alerts, FailsAfterWriting(topic.output))
+        topic.deliver(records, alerts.start_alerts, FailsAfterWriting(topic.output))
     topic.deliver([], alerts.start_alerts, TopicFolder(topic.output))
     assert TopicFolder(topic.output).read(spark).count() == 3
 
@@ -103,7 +106,8 @@ def test_send_time_alerts_wait_for_late_messages_and_set_later_ones_aside(spark,
     def deliver(*messages):
         records = [topic.records((arrived, text), sent=sent)[0] for sent, arrived, text in messages]
         topic.deliver(records, alerts.start_send_time_alerts, topic.output)
-        return rows_of(spark.read.schema(alerts.WINDOW_TOTALS_SCHEMA).parquet(f"{topic.output}/alerts"), "window_start", "name")
+        written = spark.read.schema(alerts.WINDOW_TOTALS_SCHEMA).parquet(f"{topic.output}/alerts")
+        return rows_of(written, "window_start", "name")
 
     assert deliver((5, 5, "ann,female,20"), (124, 64, "fast,male,1"), (10**6, 64, "wrong,female,99")) == []
     assert deliver((5, 65, "ann,female,8"), (5, 66, "bea,female,99"), (None, 66, "cal,male,1")) == []
@@ -114,7 +118,8 @@ def test_send_time_alerts_wait_for_late_messages_and_set_later_ones_aside(spark,
 def test_a_cooldown_outlasts_a_stop(spark, topic):
     notifications = cooldown.Notifications(spark, topic.output)
     for seconds in ([5, 15], [25, 35], [45, 55, 65], [999]):
-        topic.deliver(topic.records(*((at, "ann,female,28") for at in seconds)), cooldown.start_notifications, notifications)
+        records = topic.records(*((at, "ann,female,28") for at in seconds))
+        topic.deliver(records, cooldown.start_notifications, notifications)
     assert rows_of(notifications.rows()) == [("ann", -20, 28), ("ann", 40, 84)]
 
 
@@ -153,8 +158,9 @@ def test_landing_keeps_each_record_once_in_the_table_or_the_quarantine(spark, to
     first = topic.records((1, "ann,female,1"), (2, "broken"), (2, None))
     topic.deliver(first, landing.start_landing, topic.output)
     topic.deliver(first + topic.records((86400, "ann,female,1")), landing.start_landing, topic.output)
-    assert rows_of(landing.read_landed_activity(spark, topic.output), "msg_offset", "arrival_day") == [(0, day(0)), (3, day(1))]
-    assert rows_of(landing.read_quarantine(spark, topic.output), "msg_offset", "msg_value") == [(1, b"broken"), (2, None)]
+    table, quarantine = landing.read_landed_activity(spark, topic.output), landing.read_quarantine(spark, topic.output)
+    assert rows_of(table, "msg_offset", "arrival_day") == [(0, day(0)), (3, day(1))]
+    assert rows_of(quarantine, "msg_offset", "msg_value") == [(1, b"broken"), (2, None)]
 
 
 def test_a_silence_is_reported_while_it_lasts_and_completed_later(spark, topic):
@@ -175,8 +181,10 @@ def test_a_send_stays_waiting_across_stops_until_its_wait_is_over(spark, topic,
     receipts, matches = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1), acks.AckMatches(spark, topic.output)
 
     def matches_after(answers, arrivals):
-        add_file(receipts.path, "send_receipts", [(n, "c", "topic", 0, 0, "v", 0, at, n, None) for n, at in answers.items()])
-        topic.deliver([record(offset, "v", at) for offset, at in arrivals.items()], acks.start_ack_matching, receipts, matches)
+        sends = [(offset, "c", "topic", 0, 0, "v", 0, at, offset, None) for offset, at in answers.items()]
+        add_file(receipts.path, "send_receipts", sends)
+        records = [record(offset, "v", at) for offset, at in arrivals.items()]
+        topic.deliver(records, acks.start_ack_matching, receipts, matches)
         return rows_of(matches.rows(), "send_id", "matched", "arrived_at")
 
     assert matches_after({1: 10, 2: 10}, {3: 5}) == []
@@ -185,6 +193,23 @@ def test_a_send_stays_waiting_across_stops_until_its_wait_is_over(spark, topic,
     assert matches_after({}, {9: 400}) == [(1, True, 130), (2, False, None), (3, True, 5)]
 
 
+def test_acks_match_the_same_when_the_two_streams_run_unevenly(spark, topic, folder, odd_dir):
+    tables = odd_tables()
+    records = sorted(tables["topic_records"], key=lambda row: row[6])
+    answers = sorted((row for row in tables["send_receipts"] if row[7] is not None), key=lambda row: row[7])
+    records.append(record(0, None, 10**6, topic="end"))
+    answers.append((-1, "c", "end", 0, None, None, 0, 10**6, None, None))
+    receipts, matches = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1), acks.AckMatches(spark, topic.output)
+
+    def part(rows, start, end):
+        return rows[len(rows) * start // 10 : len(rows) * end // 10]
+
+    for record_tenths, answer_tenths in [((0, 1), (0, 5)), ((1, 7), (5, 6)), ((7, 8), (6, 10)), ((8, 10), (10, 10))]:
+        add_file(receipts.path, "send_receipts", part(answers, *answer_tenths))
+        topic.deliver(part(records, *record_tenths), acks.start_ack_matching, receipts, matches)
+    assert_matches_sql(matches.rows(), odd_dir, sql_definitions()["stream_ack_matching"])
+
+
 def test_the_watch_list_follows_new_files(spark, topic, tmp_path):
     (tmp_path / "logs").mkdir()
 
@@ -202,7 +227,6 @@ def test_the_watch_list_follows_new_files(spark, topic, tmp_path):
     [
         "heavy_user_alerts",
         "incremental_window_sum",
-        "stream_ack_matching",
         "stream_alert_cooldown",
         "stream_directory_totals",
         "stream_event_time_alerts",
@@ -216,13 +240,12 @@ def test_a_large_archive_gives_the_same_result_in_slices(spark, odd_dir, monkeyp
     monkeypatch.setattr(replay, "_STATE_BYTES_PER_ROW", 2**40)
     monkeypatch.setattr(replay, "_MAX_ROWS_PER_TASK", 400)
     monkeypatch.setattr(replay, "_tasks_for", lambda spark, rows: 2)
-    monkeypatch.setattr(acks, "replay_at_once", replay.replay)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_definitions()[name])
 
 
 def test_a_replay_counts_a_record_from_the_first_instant_of_the_epoch(spark, topic):
     add_file(topic.source.path, "topic_records", topic.records((-START, "ann,female,28")))
-    replay.replay(spark, lambda run, source: alerts.start_window_totals(spark, run, source, topic.output), topic.source)
+    replay.replay(spark, partial(alerts.start_window_totals, path=topic.output), topic.source)
     assert spark.read.parquet(topic.output).count() == 3
 
 

@@ -16,7 +16,7 @@ from staywatch.plans.topics.producer import publish_activity, run_producer
 from staywatch.plans.topics.round_trip import run_round_trip, topic_round_trip
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster
 from staywatch.session import settings
-from staywatch.sources.topics import KafkaTopics, TopicFolder, from_kafka_rows, kerberos_options, open_topics, to_kafka_rows
+from staywatch.sources.topics import TopicFolder, from_kafka_rows, kerberos_options, open_topics, to_kafka_rows
 from tests.comparing import select
 from tests.tables import START, add_file, frame, key, record, rows_of, text_of
 
@@ -30,13 +30,14 @@ def test_the_producer_writes_each_report_with_the_gender_on_file(spark, data_dir
     messages = publish_activity(spark, data_dir).collect()
     expected = select(
         data_dir,
-        """SELECT report_id, encode(name || ',' || directory.gender || ',' || stay_time) FROM reports JOIN directory USING (name)
+        """SELECT report_id, encode(name || ',' || directory.gender || ',' || stay_time)
+           FROM reports JOIN directory USING (name)
            WHERE stay_time IS NOT NULL AND NOT contains(name, ',') AND NOT contains(directory.gender, ',')""",
     )
     assert sorted((row.report_id, row.msg_value) for row in messages) == sorted(expected)
     assert all(row.topic == "topic" and row.msg_key == key(row.partition_no) for row in messages)
 
-    listed = [number for (number,) in select(data_dir, "SELECT partition_no FROM topic_partitions WHERE topic = 'topic'")]
+    [(listed,)] = select(data_dir, "SELECT list(partition_no) FROM topic_partitions WHERE topic = 'topic'")
     sizes, average = Counter(row.partition_no for row in messages), len(messages) / len(listed)
     assert sorted(sizes) == sorted(listed)
     assert average >= 100 and all(average / 2 <= size <= 2 * average for size in sizes.values())
@@ -121,7 +122,8 @@ def test_nothing_is_left_to_read_after_a_round_trip(spark, folder):
 def test_the_consumer_dumps_in_offset_order_and_resumes_where_it_stopped(spark, folder):
     topics, positions = TopicFolder(f"{folder}/topics"), GroupPositions(spark, f"{folder}/positions")
     places = [(partition, offset) for partition in (0, 2) for offset in range(8, 120)]
-    add_file(topics.path, "topic_records", [record(offset, "v", 0, partition=partition) for partition, offset in places[::-1]] * 2)
+    records = [record(offset, "v", 0, partition=partition) for partition, offset in reversed(places)]
+    add_file(topics.path, "topic_records", records * 2)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run_consumer(spark, topics, positions, f"{folder}/first")
     assert text_of(f"{folder}/first").splitlines() == [
@@ -143,14 +145,17 @@ def test_positions_move_only_after_the_dump_is_written(spark, folder):
         run_consumer(spark, topics, positions, topics.path, skip_bad_keys=True)
     assert positions.rows().collect() == []
 
-    assert rows_of(run_consumer(spark, topics, positions, f"{folder}/lenient", skip_bad_keys=True), "value_text") == [("a",)]
+    messages = run_consumer(spark, topics, positions, f"{folder}/lenient", skip_bad_keys=True)
+    assert rows_of(messages, "value_text") == [("a",)]
     assert rows_of(positions.rows(), "next_offset") == [(2,)]
 
 
 def test_committing_keeps_quiet_partitions_and_other_groups(spark, folder):
     topics, positions = TopicFolder(f"{folder}/topics"), GroupPositions(spark, f"{folder}/positions")
-    add_file(topics.path, "topic_records", [record(offset, "v", 0, partition=partition) for partition in (0, 1) for offset in (3, 5)])
-    saved = [("consumergroup", "topic", 0, 4), ("consumergroup", "topic", 1, 99), ("consumergroup", "topic", 2, 7), ("other", "topic", 0, 1)]
+    records = [record(offset, "v", 0, partition=partition) for partition in (0, 1) for offset in (3, 5)]
+    add_file(topics.path, "topic_records", records)
+    saved = [("consumergroup", "topic", *position) for position in [(0, 4), (1, 99), (2, 7)]]
+    saved += [("other", "topic", 0, 1)]
     positions.import_commits(frame(spark, "offset_commits", [(number, *row, 0) for number, row in enumerate(saved)]))
 
     first = advance_positions(spark, topics, positions)
@@ -164,7 +169,8 @@ def test_failed_sends_go_out_once_and_only_if_the_write_works(spark, folder):
     def receipt(send_id, text, error="timeout"):
         return send_id, "client", "topic", 3, 3, text, 0, 1, None, error
 
-    receipts = frame(spark, "send_receipts", [receipt(1, "lost"), receipt(2, "lost"), receipt(3, "landed"), receipt(4, "open", None)])
+    sends = [receipt(1, "lost"), receipt(2, "lost"), receipt(3, "landed"), receipt(4, "open", None)]
+    receipts = frame(spark, "send_receipts", sends)
     records = frame(spark, "topic_records", [record(0, "landed", 0, partition=3)])
     destination = TopicFolder(f"{folder}/topics")
     with pytest.raises(OSError):
@@ -180,10 +186,11 @@ def test_kafka_options(spark):
     topics = open_topics("kafka://a:9092,b:9092", kerberos_options("jobs@EXAMPLE.ORG", "jobs.keytab"), {"topic": 2})
     options = topics.read_options("x,y,x")
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092" and options["subscribe"] == "x,y"
-    assert options["kafka.security.protocol"] == "SASL_PLAINTEXT" and "jobs@EXAMPLE.ORG" in options["kafka.sasl.jaas.config"]
+    assert options["kafka.security.protocol"] == "SASL_PLAINTEXT"
+    assert "jobs@EXAMPLE.ORG" in options["kafka.sasl.jaas.config"]
     assert options["startingOffsets"] == "earliest"
     assert topics.from_live_end(spark, "unused").read_options("x")["startingOffsets"] == "latest"
-    assert KafkaTopics("a:9092").write_options() == {"kafka.bootstrap.servers": "a:9092", "kafka.acks": "1"}
+    assert open_topics("kafka://a:9092").write_options() == {"kafka.bootstrap.servers": "a:9092", "kafka.acks": "1"}
 
     positions = spark.createDataFrame([("topic", 1, 40)], "topic string, partition_no int, next_offset bigint")
     starts = topics.resumed_at("topic", positions).read_options("topic")["startingOffsets"]
