@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.plans.alerts import digest, history
 from staywatch.plans.alerts import steps as alert_steps
 from staywatch.plans.delivery import receipts, reconciliation
-from staywatch.plans.logs import heavy_users, loads, quality
+from staywatch.plans.logs import heavy_users, loads, quality, spellings
 from staywatch.plans.logs import steps as log_steps
 from staywatch.plans.topics import archive, consumer, groups, integrity, load, producer, round_trip, timing, traffic
 from staywatch.plans.usage import daily, estimates, prediction, presence, profiles, segments
@@ -25,6 +25,8 @@ _ALL: tuple[Query, ...] = (
     quality.rejected_lines,
     quality.log_file_gate,
     quality.duplicate_log_files,
+    quality.cut_log_files,
+    spellings.split_name_totals,
     loads.load_activity_table,
     loads.merge_user_totals,
     log_steps.text_scan,
@@ -39,6 +41,7 @@ _ALL: tuple[Query, ...] = (
     log_steps.result_lines,
     log_steps.result_list,
     daily.daily_heavy_users,
+    daily.late_report_effects,
     daily.heavy_day_streaks,
     daily.rolling_week_totals,
     daily.top_users_per_segment,
@@ -55,6 +58,7 @@ _ALL: tuple[Query, ...] = (
     history.alert_backfill,
     history.alert_episodes,
     history.alert_clock_diff,
+    history.alert_retry_diff,
     history.alert_setting_backtest,
     digest.alert_topic_digest,
     digest.publish_alerts,
@@ -82,6 +86,7 @@ _ALL: tuple[Query, ...] = (
     timing.send_to_read_lag,
     timing.out_of_order_records,
     groups.consumer_lag,
+    groups.consumer_backlog_age,
     groups.commit_rewinds,
     groups.commit_delay,
     receipts.delivery_report,

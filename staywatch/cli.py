@@ -14,11 +14,11 @@ from staywatch.plans.alerts.history import backfill_alerts
 from staywatch.plans.delivery.reconciliation import resend_failures
 from staywatch.plans.logs.heavy_users import run_heavy_users, run_heavy_users_sql
 from staywatch.plans.logs.loads import ActivityTable, UserTotals
-from staywatch.plans.logs.quality import find_duplicate_files, find_rejected_lines, judge_files
+from staywatch.plans.logs.quality import find_cut_files, find_duplicate_files, find_rejected_lines, judge_files
 from staywatch.plans.topics.archive import compact_records
 from staywatch.plans.topics.consumer import GroupPositions, run_consumer
 from staywatch.plans.topics.producer import run_producer
-from staywatch.plans.topics.traffic import generate_traffic, publish_traffic, sample_roster
+from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traffic_messages
 from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
@@ -28,6 +28,7 @@ from staywatch.sources.text import read_lines, read_numbered_lines
 from staywatch.sources.topics import Topics, kerberos_options, open_topics
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, usage
 from staywatch.streaming.runs import Queries, Run, await_all
+from staywatch.streaming.steady_load import BURST_SECONDS, start_steady_load
 
 Arguments = argparse.Namespace
 Started = Queries | None
@@ -56,6 +57,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--group": {"default": rules.READER_GROUP, "help": "reader group"},
     "--partitions": {"type": int, "help": "number of partitions of the topic"},
     "--bursts": {"type": int, "default": 1, "help": "bursts of 10,000 messages per partition"},
+    "--pause": {"type": int, "default": BURST_SECONDS, "help": "seconds from one burst to the next"},
     "--slide": {"type": int, "help": "seconds between window starts"},
     "--window": {"type": int, "help": "window length in seconds, a multiple of the slide"},
     "--fraction": {"type": float, "default": rules.ALERT_FRACTION, "help": "share of a window that raises an alert"},
@@ -127,11 +129,12 @@ def heavy_users_sql(spark: SparkSession, args: Arguments) -> None:
 
 @_job("logs output")
 def check_logs(spark: SparkSession, args: Arguments) -> None:
-    """Write each file's verdict, the invalid lines and the files that were uploaded twice."""
+    """Write each file's verdict, the invalid lines and the files that were uploaded twice, whole or in part."""
     lines = read_numbered_lines(spark, args.logs)
     judge_files(lines).write.parquet(f"{args.output}/files")
     find_rejected_lines(lines).write.parquet(f"{args.output}/rejected_lines")
     find_duplicate_files(lines).write.parquet(f"{args.output}/duplicate_files")
+    find_cut_files(lines).write.parquet(f"{args.output}/cut_files")
 
 
 @_job("logs output")
@@ -172,7 +175,14 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Publish the standard test load of 27 users."""
     traffic = generate_traffic(sample_roster(spark), args.partitions or 1, bursts=args.bursts)
-    publish_traffic(traffic, _topics(args, args.destination), args.topic)
+    _topics(args, args.destination).publish(traffic_messages(traffic, args.topic))
+
+
+@_job(f"destination checkpoint --pause --topic --partitions {_BROKER}")
+def keep_generating(spark: SparkSession, args: Arguments) -> Started:
+    """Publish a burst of that load again and again, until stopped."""
+    run, destination = Run(args.checkpoint, args.pause), _topics(args, args.destination)
+    return start_steady_load(spark, run, sample_roster(spark), destination, args.partitions or 1, topic=args.topic)
 
 
 @_job(f"source positions output --topic --group --partitions --skip-bad-keys {_BROKER}")
@@ -296,7 +306,12 @@ def watch_logs(spark: SparkSession, args: Arguments) -> Started:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staywatch", description="Spark jobs on the time users spend online.")
+    parser = argparse.ArgumentParser(
+        prog="staywatch",
+        description="Spark jobs on the time users spend online.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     jobs.add_parser("list", help="List the named queries.").set_defaults(job=None)
     for function, arguments in _JOBS.items():

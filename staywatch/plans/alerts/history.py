@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.times import MINUTE, utc_date
-from staywatch.operators.messages import archived_stays
+from staywatch.operators.messages import RECORD_ID, archived_stays, in_topics
 from staywatch.operators.ordered import with_run_no
 from staywatch.operators.windows import (
     WINDOW_TOTAL_COLUMNS,
@@ -17,9 +17,11 @@ from staywatch.operators.windows import (
     steady_runs,
     time_window,
     window_alerts,
+    with_window_bounds,
 )
-from staywatch.rules import SEGMENT, AlertRule, SlidingWindow
-from staywatch.sources.storage import replace_days, work_folder
+from staywatch.plans.topics.integrity import find_duplicate_messages
+from staywatch.rules import ACTIVITY_TOPICS, SEGMENT, AlertRule, SlidingWindow
+from staywatch.sources.storage import materialize, replace_days, work_folder
 from staywatch.sources.tables import read_table
 
 PER_MINUTE = AlertRule(SlidingWindow(MINUTE, MINUTE))
@@ -97,6 +99,28 @@ def alert_clock_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_clocks(read_table(spark, data_dir, "topic_records"))
 
 
+def find_retry_effects(records: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
+    """The windows in which a name would alert otherwise if every retried send had landed only once."""
+    retries = materialize(find_duplicate_messages(in_topics(records, ACTIVITY_TOPICS)), "retries")
+    every, again = (
+        archived_stays(part, rule.segment, "arrived_at", seconds=rule.window.slide)
+        for part in (records, records.join(retries, list(RECORD_ID), "left_semi"))
+    )
+    stays = every.unionByName(again.withColumnRenamed("stay_time", "retried"), allowMissingColumns=True)
+    totals = stays.groupBy(time_window("arrived_at", rule.window), "name").agg(
+        F.sum("stay_time").alias("total_stay_time"), F.sum("retried").alias("retried_stay_time")
+    )
+    total = F.col("total_stay_time")
+    alerts, would_alert = total > rule.limit, total - F.col("retried_stay_time") > rule.limit
+    effect = F.when(alerts, "raised").otherwise("hidden")
+    return with_window_bounds(totals.where(alerts != would_alert).withColumn("effect", effect))
+
+
+def alert_retry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that messages written twice cause, or hide where the doubled message is a correction."""
+    return find_retry_effects(read_table(spark, data_dir, "topic_records"))
+
+
 def backtest_settings(
     records: DataFrame,
     lengths: Sequence[int] = (30, 60, 120, 300),

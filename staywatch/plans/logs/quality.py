@@ -1,18 +1,18 @@
-"""Checks on log files before a run: broken lines, unreadable files and files uploaded twice."""
+"""Checks on log files before a run: broken lines, unreadable files and files uploaded twice, whole or in part."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.lines import rejection_reason, stay_time_field
-from staywatch.operators.ordered import chunk_of, with_position
+from staywatch.operators.ordered import chunk_of, with_position, with_preceding
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
 
 # A digest has three parts of 15 hexadecimal digits, the most that always fit a signed 64-bit integer.
 _PART_DIGITS = 15
-_PART_STARTS = (1, 16, 31)
+_PARTS = ("hash_1", "hash_2", "hash_3")
 
 
 def find_rejected_lines(lines: DataFrame) -> DataFrame:
@@ -57,11 +57,26 @@ def _with_first_of_kind(files: DataFrame, kind: list[str]) -> DataFrame:
     return files.join(shared.where(F.col("files") > 1), kind)
 
 
-def _content_digest(position: Column, text: Column) -> list[Column]:
-    """Aggregates that digest a file: the XOR of 180 bits of each placed line's SHA-256."""
-    line_hash = F.sha2(F.concat_ws(":", position.cast("string"), text), 256)
-    parts = (F.substring(line_hash, start, _PART_DIGITS) for start in _PART_STARTS)
-    return [F.bit_xor(F.conv(digits, 16, 10).cast("bigint")) for digits in parts]
+def _hashed_suspects(lines: DataFrame, files: DataFrame, kind: list[str]) -> DataFrame:
+    """The lines of the files that share their ``kind`` with another: each one's ``position`` and hash.
+
+    The hash is 180 bits of the placed line's SHA-256, so the XOR over any lines is a digest of them.
+    """
+    suspects = materialize(_with_first_of_kind(files, kind).select("file_name"), "suspects")
+    placed = with_position(
+        lines.join(suspects, "file_name", "left_semi"), ["file_name"], chunk_of("line_no"), ["line_no"], "position"
+    )
+    line_hash = F.sha2(F.concat_ws(":", F.col("position").cast("string"), "line_text"), 256)
+    parts = (
+        F.conv(F.substring(line_hash, 1 + index * _PART_DIGITS, _PART_DIGITS), 16, 10).cast("bigint").alias(part)
+        for index, part in enumerate(_PARTS)
+    )
+    return placed.select("file_name", "position", *parts)
+
+
+def _file_digests(hashed: DataFrame) -> DataFrame:
+    digest = F.array(*map(F.bit_xor, _PARTS))
+    return hashed.groupBy("file_name").agg(F.count("*").alias("line_count"), digest.alias("digest"))
 
 
 def find_duplicate_files(lines: DataFrame) -> DataFrame:
@@ -73,14 +88,7 @@ def find_duplicate_files(lines: DataFrame) -> DataFrame:
     checksums = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line_text")).alias("checksum")
     )
-    suspects = materialize(_with_first_of_kind(checksums, ["line_count", "checksum"]).select("file_name"), "suspects")
-    placed = with_position(
-        lines.join(suspects, "file_name", "left_semi"), ["file_name"], chunk_of("line_no"), ["line_no"], "position"
-    )
-    digests = placed.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.array(*_content_digest(F.col("position"), F.col("line_text"))).alias("digest"),
-    )
+    digests = _file_digests(_hashed_suspects(lines, checksums, ["line_count", "checksum"]))
     twins = _with_first_of_kind(digests, ["line_count", "digest"])
     return twins.where(F.col("file_name") != F.col("kept_file")).select("file_name", "kept_file", "line_count")
 
@@ -88,3 +96,32 @@ def find_duplicate_files(lines: DataFrame) -> DataFrame:
 def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log files that were uploaded again under another name, and so would be counted twice."""
     return find_duplicate_files(read_table(spark, data_dir, "activity_lines"))
+
+
+def find_cut_files(lines: DataFrame) -> DataFrame:
+    """The files with which a longer file begins, line for line, each beside the longest such ``whole_file``.
+
+    Every line carries the digest of the lines before it, and a cut file's own digest is looked up
+    among those. Files are thus never compared in pairs, however many of them begin alike.
+    """
+    openings = lines.groupBy("file_name").agg(F.min_by(F.xxhash64("line_text"), "line_no").alias("opening"))
+    hashed = materialize(_hashed_suspects(lines, openings, ["opening"]), "hashed-lines")
+    files = materialize(_file_digests(hashed), "file-digests")
+    running = {f"earlier_{part}": (F.bit_xor, F.col(part)) for part in _PARTS}
+    beginnings = with_preceding(hashed, ["file_name"], chunk_of("position"), ["position"], **running).select(
+        "file_name", F.col("position").alias("line_count"), F.array(*running).alias("digest")
+    )
+    content = ["line_count", "digest"]
+    longest_first = F.struct((-F.col("length")).alias("shortness"), F.col("file_name").alias("whole_file"))
+    wholes = (
+        beginnings.join(files, content, "left_semi")
+        .join(files.select("file_name", F.col("line_count").alias("length")), "file_name")
+        .groupBy(*content)
+        .agg(F.min(longest_first).alias("longest"), F.max("length").alias("whole_line_count"))
+    )
+    return files.join(wholes, content).select("file_name", "longest.whole_file", "line_count", "whole_line_count")
+
+
+def cut_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files that are a broken-off upload of another file, whose first lines would be counted twice."""
+    return find_cut_files(read_table(spark, data_dir, "activity_lines"))

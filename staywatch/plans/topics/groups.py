@@ -1,4 +1,4 @@
-"""How well reader groups keep up: unread records, commits that go backwards and time to commit."""
+"""How well reader groups keep up: unread records and their age, commits that go backwards and time to commit."""
 
 from __future__ import annotations
 
@@ -65,6 +65,39 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_consumer_lag(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
 
 
+def measure_backlog_age(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each position with records at or above it: the earliest arrival among them, and its age.
+
+    Age is measured at the newest arrival of any topic. Records are summed up in words of 64 offsets.
+    A position takes the earliest arrival of all later words, and only the records of its own word
+    are looked at one by one.
+    """
+    word, earliest = [*PARTITION, "word_no"], F.min("arrived_at").alias("arrived_at")
+    saved = current_positions(commits).dropna().withColumn("word_no", word_of("next_offset"))
+    positions, worded = materialize(saved, "positions"), records.withColumn("word_no", word_of("msg_offset"))
+    from_end = F.bitwise_not("word_no")
+    in_later_words = with_preceding(
+        positions.unionByName(worded.groupBy(*word).agg(earliest), allowMissingColumns=True),
+        PARTITION,
+        chunk_of(from_end),
+        [from_end, F.asc_nulls_first("arrived_at")],
+        earliest=(F.min, F.col("arrived_at")),
+    ).where(F.col("group_name").isNotNull())
+    nearby = each_record_once(worded.join(positions, word, "left_semi"), "word_no", "arrived_at")
+    in_own_word = nearby.join(positions, word).where(F.col("msg_offset") >= F.col("next_offset"))
+
+    position = [*GROUP_PARTITION, "next_offset"]
+    unread = in_own_word.select(*position, "arrived_at").union(in_later_words.select(*position, "earliest"))
+    (now,) = records.agg(F.max(F.unix_millis("arrived_at"))).first()
+    oldest = unread.dropna().groupBy(*position).agg(F.min("arrived_at").alias("oldest_unread_at"))
+    return oldest.withColumn("waiting_ms", F.lit(now).cast("bigint") - F.unix_millis("oldest_unread_at"))
+
+
+def consumer_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each group's oldest unread record has waited, to hold against the time that a topic keeps records."""
+    return measure_backlog_age(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
+
+
 def find_rewinds(commits: DataFrame) -> DataFrame:
     """The commits that put a position below the highest one saved before them."""
     position = F.col("next_offset")

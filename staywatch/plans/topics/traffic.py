@@ -13,7 +13,7 @@ from staywatch.plans.topics.producer import MESSAGE_COLUMNS
 from staywatch.rules import ACTIVITY_TOPIC
 from staywatch.sources.storage import materialize, work_folder
 from staywatch.sources.tables import read_table
-from staywatch.sources.topics import TopicFolder, Topics
+from staywatch.sources.topics import TopicFolder
 
 # The standard load: 27 users kafka1 to kafka27, the first 9 of them male, in bursts of 10,000
 # messages per partition. A burst starts 314 places into the rotation, and a stay is 0, 1 or 2.
@@ -23,6 +23,7 @@ SAMPLE_MALES = 9
 BURST_SIZE = 10_000
 FIRST_PLACE = 314
 STAY_TIMES = 3
+SEED = 42
 
 
 def sample_roster(spark: SparkSession) -> DataFrame:
@@ -41,31 +42,38 @@ def directory_roster(entries: DataFrame) -> DataFrame:
     return with_position(users, [], chunk_of("entry_id"), ["entry_id"], "place").select("place", "name", "gender")
 
 
+def numbered_stays(numbers: DataFrame, roster: DataFrame, partitions: int, burst_size: int, seed: int) -> DataFrame:
+    """The stay that each ``message_id`` stands for, on a table or a stream of such numbers.
+
+    Stay times come from a hash of the seed and the number, so a task that is run again makes the same rows.
+    """
+    number, users = F.col("message_id"), max(roster.count(), 1)
+    dice = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), number)), 1, 8), 16, 10).cast("bigint")
+    slots = numbers.select(
+        number,
+        (F.floor(number / burst_size) % partitions).cast("int").alias("partition_no"),
+        ((number % burst_size + FIRST_PLACE) % users).alias("place"),
+        (dice % STAY_TIMES).cast("int").alias("stay_time"),
+    )
+    return slots.join(roster, "place").select(number, "partition_no", "name", "gender", "stay_time")
+
+
 def generate_traffic(
-    roster: DataFrame, partitions: int, *, burst_size: int | None = BURST_SIZE, bursts: int = 1, seed: int = 42
+    roster: DataFrame, partitions: int, *, burst_size: int | None = BURST_SIZE, bursts: int = 1, seed: int = SEED
 ) -> DataFrame:
     """Bursts of short stays for each partition, by the roster's users in rotation.
 
-    Without a ``burst_size``, a burst goes through the roster once. Stay times come from a hash of
-    the seed and the message number, so a task that is run again makes the same rows.
+    Without a ``burst_size``, a burst goes through the roster once.
     """
     roster = materialize(roster, "roster")
-    users = max(roster.count(), 1)
-    size = burst_size or users
-    number = F.col("id")
-    dice = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), number)), 1, 8), 16, 10).cast("bigint")
-    slots = roster.sparkSession.range(bursts * partitions * size).select(
-        number.alias("message_id"),
-        (F.floor(number / size) % partitions).cast("int").alias("partition_no"),
-        ((number % size + FIRST_PLACE) % users).alias("place"),
-        (dice % STAY_TIMES).cast("int").alias("stay_time"),
-    )
-    return slots.join(roster, "place").select("message_id", "partition_no", "name", "gender", "stay_time")
+    size = burst_size or max(roster.count(), 1)
+    numbers = roster.sparkSession.range(bursts * partitions * size).toDF("message_id")
+    return numbered_stays(numbers, roster, partitions, size, seed)
 
 
-def publish_traffic(traffic: DataFrame, destination: Topics, topic: str = ACTIVITY_TOPIC) -> None:
-    """Write each generated stay to its own partition, with that partition's number as the key."""
-    destination.publish(activity_messages(traffic, topic, "message_id", F.col("partition_no")))
+def traffic_messages(traffic: DataFrame, topic: str = ACTIVITY_TOPIC) -> DataFrame:
+    """Each generated stay as a message to its own partition, with that partition's number as the key."""
+    return activity_messages(traffic, topic, "message_id", F.col("partition_no"))
 
 
 def generate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +85,5 @@ def generate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """That load as it stands in the topic after it was published."""
     destination = TopicFolder(work_folder(spark, "traffic"))
-    publish_traffic(generate_activity(spark, data_dir), destination)
+    destination.publish(traffic_messages(generate_activity(spark, data_dir)))
     return destination.published(spark).select("message_id", *MESSAGE_COLUMNS)

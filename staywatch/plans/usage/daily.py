@@ -84,6 +84,28 @@ def daily_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.rows()
 
 
+def measure_restatements(reports: DataFrame, *, segment: str = SEGMENT, threshold: int = HEAVY_MINUTES) -> DataFrame:
+    """For each number of days that reports came late, how many names they put on a day's list or took off it."""
+    days_late = F.greatest(F.datediff(utc_date("received_at"), "report_day"), F.lit(0)).alias("days_late")
+    stays = each_report_once(complete_reports(reports, segment), *_USER_DAY, days_late, "stay_time")
+    deliveries = stays.groupBy(*_USER_DAY, "days_late").agg(
+        F.count("*").alias("reports"), F.sum("stay_time").alias("added")
+    )
+    total = F.col("total_stay_time")
+    listed, was_listed = total > threshold, total - F.col("added") > threshold
+    so_far = Window.partitionBy(*_USER_DAY).orderBy("days_late")
+    return deliveries.withColumn("total_stay_time", F.sum("added").over(so_far)).groupBy("days_late").agg(
+        F.sum("reports").alias("reports"),
+        F.count_if(listed & ~was_listed).alias("names_added"),
+        F.count_if(was_listed & ~listed).alias("names_removed"),
+    )
+
+
+def late_report_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the daily lists still change on each day after their own, and so when one can be taken as final."""
+    return measure_restatements(read_table(spark, data_dir, "activity_reports"))
+
+
 def find_streaks(totals: DataFrame, threshold: int = HEAVY_MINUTES) -> DataFrame:
     """Each name's runs of two or more consecutive days above ``threshold``, from daily totals."""
     day_no = F.unix_date("report_day")

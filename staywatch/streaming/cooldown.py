@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staywatch.functions.times import HOUR, period_no
 from staywatch.rules import ACTIVITY_TOPICS, AlertRule
 from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
@@ -20,24 +21,59 @@ from staywatch.streaming.runs import Run
 COOLDOWN_SECONDS = 60
 _NOTIFICATIONS_SCHEMA = "name string, window_start timestamp, total_stay_time bigint"
 _QUIET_SCHEMA = "name string, quiet_until bigint"
+_NEVER = -(2**63)
+
+
+def _hours_entered(hours: DataFrame, quiet: DataFrame, cooldown_seconds: int) -> DataFrame:
+    """The second until which each name is still quiet when each of its hours begins.
+
+    Only an hour's first few alerts can be the first to be notified. So each hour works out on its
+    own how it ends for each of those, and only these short summaries are chained per name.
+    """
+    starts = F.col("alerts.start")
+
+    def can_be_first(_: Column, index: Column) -> Column:
+        return (index == 0) | (F.get(starts, index - 1) < F.get(starts, 0) + cooldown_seconds)
+
+    def wait_after(due: Column, start: Column) -> Column:
+        return F.when(start < due, due).otherwise(start + cooldown_seconds)
+
+    def ending(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.aggregate(starts, first, wait_after).alias("until"))
+
+    def chain(waits: Column, hour: Column) -> Column:
+        due = F.element_at(waits, -1)
+        outcome = F.get(F.filter(hour["endings"], lambda option: option["first"] >= due), 0)
+        return F.array_append(waits, F.coalesce(outcome["until"], due))
+
+    summary = F.struct("hour_no", F.transform(F.filter(starts, can_be_first), ending).alias("endings"))
+    per_name = hours.groupBy("name").agg(F.sort_array(F.collect_list(summary)).alias("hours"))
+    waits = F.aggregate("hours", F.array(F.coalesce("quiet_until", F.lit(_NEVER))), chain)
+    entered = F.arrays_zip(F.col("hours.hour_no").alias("hour_no"), waits.alias("quiet_until"))
+    return per_name.join(quiet, "name", "left").select("name", F.inline(entered))
 
 
 def thin_out(alerts: DataFrame, quiet: DataFrame, cooldown_seconds: int) -> DataFrame:
     """Keep the alerts that start at least ``cooldown_seconds`` after the name's last kept one.
 
     ``quiet`` holds the epoch second until which a name was already quiet. Each decision depends on
-    the one before, so a name's alerts are folded in order; there is at most one per slide.
+    the one before, yet a name's hours are thinned out in parallel, with one alert per slide at most.
     """
+    alert = F.struct(F.unix_seconds("window_start").alias("start"), "total_stay_time")
+    hours = alerts.groupBy("name", period_no("window_start", HOUR).alias("hour_no")).agg(
+        F.sort_array(F.collect_list(alert)).alias("alerts")
+    )
 
     def keep_if_due(kept: Column, alert: Column) -> Column:
-        after_last = F.unix_seconds(F.try_element_at(kept, F.lit(-1))["window_start"]) + cooldown_seconds
-        too_soon = F.unix_seconds(alert["window_start"]) < F.coalesce(after_last, F.col("quiet_until"))
-        return F.when(too_soon, kept).otherwise(F.array_append(kept, alert))
-
-    in_order = F.sort_array(F.collect_list(F.struct("window_start", "total_stay_time")))
-    none_yet = F.array().cast("array<struct<window_start: timestamp, total_stay_time: bigint>>")
-    per_name = alerts.groupBy("name").agg(in_order.alias("alerts")).join(quiet, "name", "left")
-    return per_name.select("name", F.inline(F.aggregate("alerts", none_yet, keep_if_due)))
+        due = F.coalesce(F.try_element_at(kept, F.lit(-1))["start"] + cooldown_seconds, F.col("quiet_until"))
+        return F.when(alert["start"] < due, kept).otherwise(F.array_append(kept, alert))
+
+    none_yet = F.array().cast("array<struct<start: bigint, total_stay_time: bigint>>")
+    return (
+        hours.join(_hours_entered(hours, quiet, cooldown_seconds), ["name", "hour_no"])
+        .select("name", F.inline(F.aggregate("alerts", none_yet, keep_if_due)))
+        .select("name", F.timestamp_seconds("start").alias("window_start"), "total_stay_time")
+    )
 
 
 class Notifications:

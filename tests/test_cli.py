@@ -70,6 +70,12 @@ def test_options_reach_the_main_job(run, tmp_path):
     assert text_of(tmp_path / "out") == "cal,40\n"
 
 
+def test_arguments_can_come_from_a_file(run, tmp_path):
+    (tmp_path / "site.args").write_text("--segment=male\n--threshold=39\n")
+    run("heavy-users {logs} {out} @{tmp}/site.args")
+    assert text_of(tmp_path / "out") == "cal,40\n"
+
+
 def test_generated_traffic_can_be_consumed(run, tmp_path):
     run("generate {tmp}/topics --topic load --partitions 2")
     run("consume {tmp}/topics {tmp}/positions {out} --topic load")

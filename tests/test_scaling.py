@@ -15,12 +15,13 @@ from staywatch.session import settings
 from staywatch.sources.storage import materialize
 
 REPORTS = """
-    alert_clock_diff alert_episodes alert_setting_backtest alert_topic_digest approx_ack_latency
-    approx_frequent_names approx_total_quantiles commit_delay commit_rewinds concurrent_users consumer_lag
-    continuous_online_spans delivery_report duplicate_log_files duplicate_messages gender_conflicts
-    heavy_day_streaks heavy_users_job_diff log_file_gate offset_gaps offsets_for_time out_of_order_records
-    partition_balance producer_health rejected_lines rolling_week_totals segment_summary send_reconciliation
-    send_to_read_lag threshold_crossings threshold_sweep top_users_per_segment topic_partition_count
+    alert_clock_diff alert_episodes alert_retry_diff alert_setting_backtest alert_topic_digest approx_ack_latency
+    approx_frequent_names approx_total_quantiles commit_delay commit_rewinds concurrent_users consumer_backlog_age
+    consumer_lag continuous_online_spans cut_log_files delivery_report duplicate_log_files duplicate_messages
+    gender_conflicts heavy_day_streaks heavy_users_job_diff late_report_effects log_file_gate offset_gaps
+    offsets_for_time out_of_order_records partition_balance producer_health rejected_lines rolling_week_totals
+    segment_summary send_reconciliation send_to_read_lag split_name_totals threshold_crossings threshold_sweep
+    top_users_per_segment topic_partition_count
 """.split()
 
 

@@ -16,6 +16,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "approx_total_quantiles",
     "heavy_day_prediction",
     "publish_activity",
+    "split_name_totals",
     "topic_round_trip",
     "usage_profile_clusters",
 }

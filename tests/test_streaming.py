@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import itertools
+import random
 import time
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staywatch.catalog import QUERIES
 from staywatch.definitions import sql_definitions
+from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traffic_messages
 from staywatch.rules import AlertRule, SlidingWindow
 from staywatch.session import settings
 from staywatch.sources.feeds import ReceiptFolder
 from staywatch.sources.topics import TopicFolder
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, replay, usage
 from staywatch.streaming.runs import Run, await_all
+from staywatch.streaming.steady_load import start_steady_load
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.tables import START, add_file, day, record, rows_of
@@ -123,6 +127,25 @@ def test_a_cooldown_outlasts_a_stop(spark, topic):
     assert rows_of(notifications.rows()) == [("ann", -20, 28), ("ann", 40, 84)]
 
 
+@pytest.mark.parametrize("seconds", [10, 25, 60, 5000])
+def test_thinning_by_the_hour_equals_thinning_one_by_one(spark, seconds):
+    rng = random.Random(seconds)
+    shares = {"always": 1, "often": 0.7, "seldom": 0.05, "rare": 0.002}
+    starts = [(name, at) for name, share in shares.items() for at in range(-7200, 9000, 10) if rng.random() < share]
+    waits = {"always": -7201 + seconds, "gone": 0}
+    raised = spark.createDataFrame(rng.sample(starts, len(starts)), "name string, at bigint").select(
+        "name", F.timestamp_seconds("at").alias("window_start"), F.lit(28).cast("bigint").alias("total_stay_time")
+    )
+    kept = cooldown.thin_out(raised, spark.createDataFrame(waits.items(), "name string, quiet_until bigint"), seconds)
+
+    expected = []
+    for name, at in starts:
+        if at >= waits.get(name, at):
+            expected.append((name, at))
+            waits[name] = at + seconds
+    assert rows_of(kept.select("name", F.unix_seconds("window_start").alias("at"))) == sorted(expected)
+
+
 def test_moving_totals_forget_names_that_left_the_window(spark, topic):
     window = SlidingWindow(30, 10)
     totals = moving_totals.MovingTotals(spark, topic.output, window)
@@ -210,6 +233,16 @@ def test_acks_match_the_same_when_the_two_streams_run_unevenly(spark, topic, fol
     assert_matches_sql(matches.rows(), odd_dir, sql_definitions()["stream_ack_matching"])
 
 
+def test_a_steady_load_goes_on_with_the_next_burst_after_a_stop(spark, topic):
+    roster, destination = sample_roster(spark), TopicFolder(topic.output)
+    for _ in range(2):
+        await_all(start_steady_load(spark, topic.run, roster, destination, partitions=3, burst_size=40))
+    at_once = traffic_messages(generate_traffic(roster, partitions=3, burst_size=40, bursts=2))
+    assert rows_of(destination.published(spark), *at_once.columns) == rows_of(at_once)
+    places = rows_of(destination.read(spark), "partition_no", "msg_offset")
+    assert places == list(itertools.product(range(3), range(80)))
+
+
 def test_the_watch_list_follows_new_files(spark, topic, tmp_path):
     (tmp_path / "logs").mkdir()
 
