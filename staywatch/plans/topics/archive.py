@@ -13,6 +13,9 @@ from staywatch.sources.tables import read_table, read_tables
 
 _RAW_COLUMNS = ("raw_key", "raw_value")
 
+# Spark cannot name a folder after these topics, so their rows carry the name in ``raw_topic``.
+_UNNAMED_FOLDER = ("", "__HIVE_DEFAULT_PARTITION__")
+
 
 def compact_records(records: DataFrame, path: str) -> DataFrame:
     """Write one decoded row per record into a table divided by topic and arrival day; return the table.
@@ -23,8 +26,11 @@ def compact_records(records: DataFrame, path: str) -> DataFrame:
     key, value = F.col("msg_key"), F.col("msg_value")
     flagged = is_bad_key(key) | is_bad_text(value)
     counted = records.groupBy(*RECORD_ID, key, value, "sent_at", "arrived_at").agg(F.count("*").alias("copies"))
+    unnamed = F.col("topic").isin(*_UNNAMED_FOLDER)
     messages = counted.select(
-        *RECORD_ID,
+        F.when(~unnamed, F.col("topic")).alias("topic"),
+        "partition_no",
+        "msg_offset",
         decode_key(key).alias("key_number"),
         decode_text(value).alias("value_text"),
         "sent_at",
@@ -35,11 +41,11 @@ def compact_records(records: DataFrame, path: str) -> DataFrame:
         "copies",
         F.when(flagged, key).alias("raw_key"),
         F.when(flagged, value).alias("raw_value"),
+        F.when(unnamed, F.col("topic")).alias("raw_topic"),
     )
     replace_partitions(messages, path, ["topic", "arrival_day"], order=["partition_no", "msg_offset"])
     table = records.sparkSession.read.schema(messages.schema).parquet(path)
-    # Spark reads the folder of an empty topic name as null, which a topic never is.
-    return table.fillna({"topic": ""}).select(*messages.columns)
+    return table.select(*messages.columns).withColumn("topic", F.coalesce("topic", "raw_topic")).drop("raw_topic")
 
 
 def compact_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ PARTITIONS = [
     ("default", 0, 0),
     ("007", 1, 3),
     ("", 0, 0),
+    ("__HIVE_DEFAULT_PARTITION__", 0, 0),
 ]
 
 
