@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.times import MINUTE, utc_date
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import RECORD_ID, archived_stays, in_topics
 from staywatch.operators.ordered import with_run_no
 from staywatch.operators.windows import (
@@ -104,7 +105,7 @@ def find_retry_effects(records: DataFrame, rule: AlertRule = AlertRule()) -> Dat
     retries = materialize(find_duplicate_messages(in_topics(records, ACTIVITY_TOPICS)), "retries")
     every, again = (
         archived_stays(part, rule.segment, "arrived_at", seconds=rule.window.slide)
-        for part in (records, records.join(retries, list(RECORD_ID), "left_semi"))
+        for part in (records, join_lookup(records, retries, RECORD_ID, "left_semi"))
     )
     stays = every.unionByName(again.withColumnRenamed("stay_time", "retried"), allowMissingColumns=True)
     totals = stays.groupBy(time_window("arrived_at", rule.window), "name").agg(

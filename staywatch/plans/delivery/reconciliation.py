@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.wire import encode_key, encode_text
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.plans.delivery.receipts import outcome
 from staywatch.plans.topics.producer import MESSAGE_COLUMNS
@@ -32,11 +33,12 @@ def _with_landed_offset(sends: DataFrame, records: DataFrame) -> DataFrame:
     # A struct compares two null values as equal and still makes an ordinary join key.
     content = F.struct("msg_value").alias("content")
     landed = (
-        records.join(sends, list(_SENT), "left_semi")
+        join_lookup(records, sends.select(*_SENT).distinct(), _SENT, "left_semi")
         .groupBy(*_SENT, content)
         .agg(F.min("msg_offset").alias("found_offset"))
     )
-    return sends.select("*", content).join(materialize(landed, "landed"), [*_SENT, "content"], "left").drop("content")
+    found = join_lookup(sends.select("*", content), materialize(landed, "landed"), [*_SENT, "content"], "left")
+    return found.drop("content")
 
 
 def reconcile_sends(receipts: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.lines import rejection_reason
 from staywatch.operators.activity import parse_activity, with_activity_fields
+from staywatch.operators.lookups import join_lookup
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import read_table
@@ -29,7 +30,7 @@ class _FileLoads:
 
     def load(self, lines: DataFrame) -> None:
         """Take in the files among ``lines`` that are new. A run that stops halfway takes in none."""
-        new_lines = lines.join(self.loaded_files(), "file_name", "left_anti")
+        new_lines = join_lookup(lines, self.loaded_files(), ["file_name"], "left_anti")
         with self._saved.commit() as folder:
             self._write(new_lines, folder)
             new_lines.select("file_name").distinct().write.parquet(f"{folder}/files")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import (
     PARTITION,
     RECORD_ID,
@@ -73,7 +74,7 @@ def records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records that lie in ``ranges``."""
     offset = F.col("msg_offset")
     in_range = (offset >= F.col("start_offset")) & (offset < F.col("next_offset"))
-    return records.join(ranges, list(PARTITION)).where(in_range).select(*records.columns)
+    return join_lookup(records, ranges, PARTITION).where(in_range).select(*records.columns)
 
 
 def dump_records(records: DataFrame, folder: str, *, skip_bad_keys: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.bitmaps import bits_below, word_of
 from staywatch.functions.times import HOUR, floor_time
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, each_record_once, in_topics
 from staywatch.operators.offsets import GROUP_PARTITION, current_positions, offset_words
 from staywatch.operators.ordered import chunk_of, with_preceding
@@ -83,7 +84,7 @@ def measure_backlog_age(records: DataFrame, commits: DataFrame) -> DataFrame:
         [from_end, F.asc_nulls_first("arrived_at")],
         earliest=(F.min, F.col("arrived_at")),
     ).where(F.col("group_name").isNotNull())
-    nearby = each_record_once(worded.join(positions, word, "left_semi"), "word_no", "arrived_at")
+    nearby = each_record_once(join_lookup(worded, positions.select(*word).distinct(), word), "word_no", "arrived_at")
     in_own_word = nearby.join(positions, word).where(F.col("msg_offset") >= F.col("next_offset"))
 
     position = [*GROUP_PARTITION, "next_offset"]

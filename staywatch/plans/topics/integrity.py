@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.bitmaps import WORD_BITS, bits_below, each_bit, highest_bit
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.operators.offsets import offset_words
 from staywatch.operators.ordered import chunk_of, with_preceding
@@ -43,7 +44,7 @@ def find_offset_gaps(records: DataFrame) -> DataFrame:
     def arrival_at(side: str) -> Column:
         return F.max(F.when(F.col("msg_offset") == F.col(side), F.col("arrived_at")))
 
-    gaps = records.join(edges, list(RECORD_ID)).groupBy(*PARTITION, "before", "after").agg(
+    gaps = join_lookup(records, edges, RECORD_ID).groupBy(*PARTITION, "before", "after").agg(
         arrival_at("before").alias("arrived_before"), arrival_at("after").alias("arrived_after")
     )
     return gaps.select(
@@ -72,7 +73,7 @@ def find_duplicate_messages(records: DataFrame) -> DataFrame:
     repeated = hashed.groupBy("message_hash").agg((F.min("msg_offset") < F.max("msg_offset")).alias("repeated"))
     suspects = materialize(repeated.where("repeated").select("message_hash"), "repeated-messages")
     copies = with_preceding(
-        each_record_once(hashed.join(suspects, "message_hash", "left_semi"), *_CONTENT),
+        each_record_once(join_lookup(hashed, suspects, ["message_hash"], "left_semi"), *_CONTENT),
         message,
         chunk_of("msg_offset"),
         ["msg_offset"],

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.lines import refusal_reason
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import activity_messages, spread_over
 from staywatch.operators.reports import current_directory, each_report_once
 from staywatch.rules import ACTIVITY_TOPIC
@@ -51,8 +52,9 @@ def run_producer(
     """The producer's job: publish each report once, with the gender that the directory has on file."""
     partitions = partitions_of(partition_list, topic)
     directory = materialize(current_directory(directory_entries).select("name", "gender"), "directory")
-    with_gender = each_report_once(reports, "name", "stay_time").join(directory, "name", "left")
-    publish_reports(with_gender, destination, topic, partitions, refused_path)
+    with_gender = join_lookup(reports.select("report_id", "name", "stay_time"), directory, ["name"], "left")
+    distinct = each_report_once(with_gender, "name", "gender", "stay_time")
+    publish_reports(distinct, destination, topic, partitions, refused_path)
 
 
 def publish_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.times import DAY, utc_date
 from staywatch.operators.activity import above
-from staywatch.operators.ordered import leaders, with_run_no
+from staywatch.operators.lookups import join_lookup
+from staywatch.operators.ordered import chunk_of, leaders, with_preceding, with_run_no
 from staywatch.operators.reports import complete_reports, daily_totals, each_report_once
 from staywatch.rules import HEAVY_MINUTES, SEGMENT
 from staywatch.sources.storage import materialize, replace_days, replace_partitions, work_folder
@@ -175,18 +176,26 @@ def _crossing_seconds(stays: DataFrame, threshold: int) -> DataFrame:
 def find_crossings(reports: DataFrame, *, segment: str = SEGMENT, threshold: int = HEAVY_MINUTES) -> DataFrame:
     """The report that first takes a name's running total for a day above ``threshold``.
 
-    Only the reports of the few seconds that can hold the crossing are put in order one by one.
+    Only the reports of the few seconds that can hold the crossing are put in order one by one, and
+    those in chunks, in case a stuck clock has dated them all alike.
     """
     stays = complete_reports(reports, segment).withColumn("second", F.unix_seconds("reported_at"))
     candidates = materialize(_crossing_seconds(stays, threshold), "crossing-seconds")
-    opened = each_report_once(stays.join(candidates, _USER_SECOND), *candidates.columns, "reported_at", "stay_time")
-    in_second = Window.partitionBy(*_USER_SECOND).orderBy("reported_at", "report_id")
-    running = opened.select(
+    opened = join_lookup(stays, candidates, _USER_SECOND)
+    in_order = with_preceding(
+        each_report_once(opened, *candidates.columns, "reported_at", "stay_time"),
+        _USER_SECOND,
+        F.struct("reported_at", chunk_of("report_id")),
+        ["report_id"],
+        earlier_time=(F.sum, F.col("stay_time").cast("bigint")),
+        earlier_reports=(F.sum, F.lit(1).cast("bigint")),
+    ).fillna(0, ["earlier_time", "earlier_reports"])
+    running = in_order.select(
         *_USER_DAY,
         "report_id",
         F.col("reported_at").alias("crossed_at"),
-        (F.col("total_before") + F.sum("stay_time").over(in_second)).alias("running_total"),
-        (F.col("reports_before") + F.count("*").over(in_second)).alias("reports_so_far"),
+        (F.col("total_before") + F.col("earlier_time") + F.col("stay_time")).alias("running_total"),
+        (F.col("reports_before") + F.col("earlier_reports") + 1).alias("reports_so_far"),
     )
     nth = F.row_number().over(Window.partitionBy(*_USER_DAY).orderBy("reports_so_far"))
     return running.where(F.col("running_total") > threshold).withColumn("nth", nth).where("nth = 1").drop("nth")

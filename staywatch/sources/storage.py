@@ -95,9 +95,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    The copy outlives lost executors, and Spark knows its true size. Joined to a large table it is
-    therefore broadcast only while it is under ``spark.sql.autoBroadcastJoinThreshold``. Above that,
-    both sides are shuffled and adaptive execution splits the hot keys.
+    The copy outlives lost executors, and its true size is known, so a join can tell whether it is
+    small enough to broadcast.
     """
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.operators.messages import RECORD_ID
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
 from staywatch.sources.storage import Location, OwnFolder, shared_folder, work_folder
@@ -27,6 +28,7 @@ Sizing = dict[str, str]
 _STATE_BYTES_PER_ROW = 1024
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 8_000_000
+_MAX_SHARE_OF_COPIES = 0.08
 
 # Epoch seconds past the year 10000. The second tick closes the window that the first one falls in.
 _CLOSING_TICKS = "300000000000\n400000000000\n"
@@ -45,6 +47,11 @@ def _fits_in_memory(spark: SparkSession, rows: int) -> bool:
     return rows * _STATE_BYTES_PER_ROW <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
 
 
+def _has_many_copies(spark: SparkSession, archive: TopicFolder, rows: int) -> bool:
+    (records,) = archive.read(spark).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*RECORD_ID)))).first()
+    return records < (1 - _MAX_SHARE_OF_COPIES) * rows
+
+
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     """A stream keeps its first number of tasks for good, so match it to the work and the cluster."""
     cores = spark.sparkContext.defaultParallelism
@@ -121,13 +128,14 @@ def replay(
     """Call ``job(spark, run, feed)`` on the archive until it has written its final result.
 
     With several slices, the job is stopped after each and resumed from its checkpoint.
-    ``per_record`` marks a job that remembers every record to tell repeats. Where that state would
-    have to go to disk, it is cheaper to drop the copies in one batch beforehand.
+    ``per_record`` marks a job that shuffles and remembers every record to tell repeats. Where that state
+    would have to go to disk, or copies are common enough to crowd one task, they are dropped beforehand.
     """
     rows, earliest = archive.read(spark).agg(F.count("*"), F.min(F.unix_millis("arrived_at"))).first()
     slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+    costly_repeats = per_record and (not _fits_in_memory(spark, rows) or _has_many_copies(spark, archive, rows))
     # A new stream's watermark stands at the epoch, so its check for repeats would drop a record dated there.
-    if slices > 1 or earliest == 0 or (per_record and not _fits_in_memory(spark, rows)):
+    if slices > 1 or earliest == 0 or costly_repeats:
         _replay_in_slices(spark, job, archive, sized_for(spark, rows), slices)
     else:
         _take_in(spark, job, work_folder(spark, "replay"), [archive], sized_for(spark, rows), is_last=True)

@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywatch.catalog import QUERIES
+from staywatch.definitions import sql_definitions
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.ordered import with_position, with_preceding
 from staywatch.session import settings
 from staywatch.sources.storage import materialize
+from tests.comparing import assert_matches_sql
+from tests.tables import rows_of
 
 REPORTS = """
     alert_clock_diff alert_episodes alert_retry_diff alert_setting_backtest alert_topic_digest approx_ack_latency
@@ -23,6 +27,11 @@ REPORTS = """
     segment_summary send_reconciliation send_to_read_lag split_name_totals threshold_crossings threshold_sweep
     top_users_per_segment topic_partition_count
 """.split()
+WITH_LOOKUPS = """
+    consume_topic consumer_backlog_age cut_log_files duplicate_messages merge_user_totals offset_gaps
+    send_reconciliation threshold_crossings
+""".split()
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(result) -> str:
@@ -31,7 +40,7 @@ def plan_of(result) -> str:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_stays_in_the_jvm_and_joins_on_keys(spark, odd_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|Broadcast", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
@@ -51,11 +60,17 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "EqualTo(gender,female)" in streaks and "received_at" not in streaks
 
 
+def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, odd_dir):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["offset_gaps"](spark, odd_dir))
+    assert "_salt" in plan and "msg_value" not in plan
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES["top_users_per_segment"](spark, odd_dir)))
 
 
-def test_a_lookup_is_broadcast_while_small_and_splits_hot_keys_beyond(spark):
+def test_a_stored_table_is_broadcast_while_small_and_its_join_is_split_beyond(spark):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     lookup = materialize(rows.groupBy("key").count(), "lookup")
     assert "BroadcastHashJoin" in plan_of(rows.join(lookup, "key", "left"))
@@ -72,6 +87,29 @@ def test_a_lookup_is_broadcast_while_small_and_splits_hot_keys_beyond(spark):
         assert "skew=true" in plan_of(joined) and "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_spreads_hot_keys_by_itself(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, "hot").when(number % 6 == 1, "unlisted").when(number % 6 != 2, number.cast("string"))
+    rows = spark.range(0, 24_000, 1, 24).select(key.alias("key"), "id")
+    listed = rows.where((F.col("key") == "hot") | (number % 6 == 4)).groupBy("key").count()
+    lookup = materialize(listed, "lookup")
+    assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["key"], how))
+
+    unaided = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with settings(spark, unaided):
+        joined = join_lookup(rows, lookup, ["key"], how)
+        per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert "Broadcast" not in plan_of(joined) and max(per_task) < 2_400
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_a_job_gives_the_same_result_without_broadcasts(spark, odd_dir, name):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_definitions()[name])
+
+
 @pytest.mark.parametrize("chunk_size", [1, 7, 10**6])
 def test_chunked_running_aggregates_equal_the_plain_ones(spark, chunk_size):
     rng = random.Random(chunk_size)
