@@ -17,6 +17,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,7 +40,9 @@ _UNLESS_SET = {
 def build_session(app_name: str = "staywatch", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, filling in the SQL settings that neither ``options`` nor the cluster name."""
     spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(options or {})}).getOrCreate()
-    for key, value in _UNLESS_SET.items():
+    # On one machine, Spark's 200 tasks per shuffle would make each batch of a stream outlast its interval.
+    one_per_core = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for key, value in (_UNLESS_SET | one_per_core).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -62,4 +66,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process rather than on a cluster."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

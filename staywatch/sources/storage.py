@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.session import is_local
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -81,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="staywatch-"))
     return context.getCheckpointDir()
