@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +23,12 @@ from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traf
 from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
-from staywatch.sources.feeds import ReceiptFolder
+from staywatch.sources.feeds import MAX_DELAY_SECONDS, ReceiptFolder
 from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.text import read_lines, read_numbered_lines
 from staywatch.sources.topics import Topics, kerberos_options, open_topics
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, usage
-from staywatch.streaming.runs import Queries, Run, await_all
+from staywatch.streaming.runs import Queries, Run, finish
 from staywatch.streaming.steady_load import BURST_SECONDS, start_steady_load
 
 Arguments = argparse.Namespace
@@ -62,13 +63,15 @@ _ARGUMENTS: dict[str, dict] = {
     "--window": {"type": int, "help": "window length in seconds, a multiple of the slide"},
     "--fraction": {"type": float, "default": rules.ALERT_FRACTION, "help": "share of a window that raises an alert"},
     "--every": {"type": int, "help": "seconds between batches; without it, work off what is there and stop"},
+    "--max-delay": {"type": int, "default": MAX_DELAY_SECONDS, "help": "seconds that the source can be out of order"},
     "--first-day": {"type": dt.date.fromisoformat, "help": "first UTC day of receipt to load"},
     "--last-day": {"type": dt.date.fromisoformat, "help": "last UTC day of receipt to load"},
     "--kafka": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "option for the Kafka connector"},
     "--kerberos": {"nargs": 2, "metavar": ("PRINCIPAL", "KEYTAB"), "help": "log in to the brokers"},
 }
 _BROKER = "--kafka --kerberos"
-_STREAM = f"source output checkpoint --every {_BROKER}"
+_PACE = "--every --max-delay"
+_STREAM = f"source output checkpoint {_PACE} {_BROKER}"
 _STAYS = f"{_STREAM} --topics --skip-invalid"
 _RULE = "--slide --window --fraction --segment"
 
@@ -102,7 +105,8 @@ def _rule(args: Arguments) -> rules.AlertRule:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> tuple[SparkSession, Run, Topics]:
-    return spark, Run(args.checkpoint, args.every), _topics(args, args.source)
+    source = replace(_topics(args, args.source), max_delay_seconds=args.max_delay)
+    return spark, Run(args.checkpoint, args.every), source
 
 
 def _named(args: Arguments, *names: str) -> dict[str, object]:
@@ -219,7 +223,7 @@ def live_alerts(spark: SparkSession, args: Arguments) -> Started:
     return alerts.start_live_alerts(spark, args.checkpoint, source, destination, rule=_rule(args), **options)
 
 
-@_job(f"source destination checkpoint --every --topics --alert-topic --skip-invalid {_RULE} {_BROKER}")
+@_job(f"source destination checkpoint {_PACE} --topics --alert-topic --skip-invalid {_RULE} {_BROKER}")
 def arrival_alerts(spark: SparkSession, args: Arguments) -> Started:
     """Publish alerts from the topics' start on, by each record's arrival time."""
     options = _named(args, "topics", "alert_topic", "skip_invalid")
@@ -330,4 +334,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     started = args.job(build_session(f"staywatch {args.job.__name__}"), args)
     if started is not None:
-        await_all(started)
+        finish(started)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.messages import in_topics
-from staywatch.sources.storage import Location
+from staywatch.sources.storage import Location, folder_watcher
 from staywatch.sources.tables import SCHEMAS
 
+MAX_DELAY_SECONDS = 60
+
 
 class Feed(ABC):
     """Rows about topics that can be read as a table or as a stream.
@@ -49,7 +51,7 @@ class FolderFeed(Feed):
     """
 
     path: str
-    max_delay_seconds: int = 60
+    max_delay_seconds: int = MAX_DELAY_SECONDS
     may_repeat: bool = True
     max_files_per_batch: int | None = None
     clock_path: str | None = None
@@ -62,9 +64,7 @@ class FolderFeed(Feed):
         return self._selected(reader.parquet(self.path), topics)
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = folder_watcher(spark, self.max_files_per_batch).schema(self.schema)
         path = self.path
         if Location(spark, path).is_file():
             # A file stream follows a folder or a pattern, so name the file by a pattern.

@@ -7,10 +7,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from staywatch.session import is_local
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_NO_AGE_LIMIT = "36500d"
 
 
 class Location:
@@ -94,6 +96,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that appears under a folder. By default, Spark would skip one that is a week old."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywatch.sources.storage import materialize, work_folder
+from staywatch.sources.storage import folder_watcher, materialize, work_folder
 from staywatch.sources.tables import empty_table, read_table
 
 _BYTE_ORDER_MARK = "\ufeff"
 _ROW_IN_TASK = (1 << 33) - 1
-_NO_AGE_LIMIT = "36500d"
 
 
 def _scan(spark: SparkSession, path: str, skip_files: DataFrame | None) -> DataFrame | None:
@@ -70,11 +69,8 @@ def read_numbered_lines(spark: SparkSession, path: str, skip_files: DataFrame |
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of each file that appears under ``folder``, whatever its modification time."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _named_lines(reader.text(folder))
+    """The lines of each file that appears under ``folder``."""
+    return _named_lines(folder_watcher(spark, max_files_per_batch).text(folder))
 
 
 def write_lines(rows: DataFrame, column: str, folder: str) -> None:

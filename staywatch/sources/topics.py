@@ -19,7 +19,7 @@ from staywatch.operators.messages import PARTITION, RECORD_ID, topic_names
 from staywatch.operators.offsets import end_offsets
 from staywatch.operators.ordered import with_position
 from staywatch.session import shuffle_partitions
-from staywatch.sources.feeds import Feed, FolderFeed
+from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, FolderFeed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import Location
 from staywatch.sources.tables import MESSAGE_SCHEMA, table_path
@@ -116,7 +116,7 @@ class KafkaTopics(Topics):
     options: Mapping[str, str] = field(default_factory=dict)
     partition_counts: Mapping[str, int] = field(default_factory=dict)
     starting_offsets: str = "earliest"
-    max_delay_seconds: int = 60
+    max_delay_seconds: int = MAX_DELAY_SECONDS
     may_repeat: bool = False
 
     def read_options(self, topics: str | None) -> dict[str, str]:

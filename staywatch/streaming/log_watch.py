@@ -13,8 +13,8 @@ from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import read_table
 from staywatch.sources.text import stream_lines, unpack_logs
-from staywatch.streaming.replay import finish, sized_for
-from staywatch.streaming.runs import Run
+from staywatch.streaming.replay import sized_for
+from staywatch.streaming.runs import Run, finish
 
 _LIST_SCHEMA = "name string, total_stay_time bigint, line_count bigint"
 

@@ -22,8 +22,8 @@ from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
 from staywatch.streaming.intake import tallied, watermarked
-from staywatch.streaming.replay import finish, replay, sized_for
-from staywatch.streaming.runs import Run
+from staywatch.streaming.replay import replay, sized_for
+from staywatch.streaming.runs import Run, finish
 
 SILENCE_SECONDS = 30 * MINUTE
 

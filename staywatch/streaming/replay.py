@@ -20,7 +20,7 @@ from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_
 from staywatch.sources.feeds import FolderFeed
 from staywatch.sources.storage import Location, OwnFolder, shared_folder, work_folder
 from staywatch.sources.topics import TopicFolder
-from staywatch.streaming.runs import Queries, Run, await_all
+from staywatch.streaming.runs import Queries, Run, finish
 
 Job = Callable[..., Queries]
 Sizing = dict[str, str]
@@ -71,14 +71,6 @@ def sized_for(spark: SparkSession, rows: int) -> Sizing:
     }
 
 
-def finish(queries: Queries) -> None:
-    """Wait until the queries have worked off their input. Fail if one dropped a row as late."""
-    progress = (batch for query in await_all(queries) for batch in query.recentProgress)
-    dropped = sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows lay behind the watermark and were not counted")
-
-
 def _take_in(
     spark: SparkSession, job: Job, folder: str, feeds: Sequence[FolderFeed], sizing: Sizing, is_last: bool
 ) -> None:

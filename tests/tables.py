@@ -46,11 +46,13 @@ def frame(spark: SparkSession, table: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def add_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> None:
-    """Make a Parquet file appear in a folder in one step."""
+def add_file(folder: str | Path, table: str, rows: Sequence[tuple], modified: int | None = None) -> None:
+    """Make a Parquet file appear in a folder in one step, dated now or at the epoch second ``modified``."""
     os.makedirs(folder, exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(table, rows), f"{folder}/.{name}")
+    if modified is not None:
+        os.utime(f"{folder}/.{name}", (modified, modified))
     os.rename(f"{folder}/.{name}", f"{folder}/{name}")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import shlex
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from staywatch.catalog import QUERIES
 from staywatch.cli import main
 from staywatch.session import settings
 from staywatch.streaming.replay import sized_for
-from tests.tables import record, text_of, write_tables
+from tests.tables import add_file, record, text_of, write_tables
 
 STREAM = "{records} {out} {tmp}/checkpoint"
 COMMANDS = [
@@ -83,6 +84,17 @@ def test_generated_traffic_can_be_consumed(run, tmp_path):
     assert len(lines) == 20_000 and lines[-1].startswith("topic=load, partition=1, offset=9999, key=1, value=kafka")
 
 
+def test_a_run_fails_on_rows_that_are_later_than_its_source_declares(run, tmp_path):
+    strict, patient = f"land {STREAM}", "land {records} {tmp}/all {tmp}/patient --max-delay 9000"
+    run(strict)
+    run(patient)
+    add_file(tmp_path / "data" / "topic_records.parquet", "topic_records", [record(2, "bea,female,1", 5)])
+    run(patient)
+    assert len(pq.read_table(tmp_path / "all")) == 3
+    with pytest.raises(RuntimeError, match="behind the watermark"):
+        run(strict)
+
+
 def test_the_live_job_refuses_a_window_that_is_no_multiple_of_its_slide(run):
     with pytest.raises(ValueError, match="multiple of the slide"):
         run(f"live-alerts {STREAM} --window 25 --slide 10")

@@ -19,7 +19,7 @@ from staywatch.session import settings
 from staywatch.sources.feeds import ReceiptFolder
 from staywatch.sources.topics import TopicFolder
 from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, replay, usage
-from staywatch.streaming.runs import Run, await_all
+from staywatch.streaming.runs import Run, await_all, finish
 from staywatch.streaming.steady_load import start_steady_load
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -200,6 +200,18 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_later(spark, topic):
     assert silences_after((0, 1200)) == []
 
 
+def test_a_file_is_picked_up_however_old_it_looks(spark, topic):
+    add_file(topic.source.path, "topic_records", topic.records((1, "ann,female,1")))
+    query = landing.start_archiving(spark, Run(topic.run.checkpoint, every_seconds=1), topic.source, topic.output)
+    try:
+        query.processAllAvailable()
+        add_file(topic.source.path, "topic_records", topic.records((2, "bea,female,1")), modified=START)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(TopicFolder(topic.output).read(spark), "msg_offset") == [(0,), (1,)]
+
+
 def test_a_send_stays_waiting_across_stops_until_its_wait_is_over(spark, topic, folder):
     receipts, matches = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1), acks.AckMatches(spark, topic.output)
 
@@ -286,4 +298,4 @@ def test_a_replay_fails_rather_than_lose_rows(spark, topic):
     topic.deliver(topic.records((500, "ann,female,1")), alerts.start_window_totals, topic.output)
     add_file(topic.source.path, "topic_records", topic.records((1, "ann,female,1")))
     with pytest.raises(RuntimeError, match="behind the watermark"):
-        replay.finish(alerts.start_window_totals(spark, topic.run, topic.source, topic.output))
+        finish(alerts.start_window_totals(spark, topic.run, topic.source, topic.output))
