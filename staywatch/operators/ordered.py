@@ -13,7 +13,11 @@ _CHUNK_BITS = 16
 
 
 def chunk_of(position: Column | str) -> Column:
-    """A chunk for ``with_preceding`` that spans 65,536 values of an integer position."""
+    """A chunk for ``with_preceding`` that spans 65,536 values of an integer position.
+
+    It suits positions that are counted up, such as offsets. Scattered ones give exact results too, but
+    so many chunks that little is gained.
+    """
     return F.shiftright(position, _CHUNK_BITS)
 
 

@@ -15,6 +15,9 @@ from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table, read_tables
 
+_WORD = [*PARTITION, "word_no"]
+_POSITION = [*GROUP_PARTITION, "next_offset"]
+
 
 def _with_records_read(positions: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``records_read``, the number of records below each position.
@@ -31,7 +34,7 @@ def _with_records_read(positions: DataFrame, words: DataFrame) -> DataFrame:
         ["word_no", F.asc_nulls_first("bits")],
         in_earlier_words=(F.sum, F.bit_count("bits").cast("bigint")),
     )
-    own_word = counted.where(F.col("group_name").isNotNull()).drop("bits").join(words, [*PARTITION, "word_no"], "left")
+    own_word = counted.where(F.col("group_name").isNotNull()).drop("bits").join(words, _WORD, "left")
     in_own_word = F.bit_count(F.col("bits").bitwiseAND(bits_below(F.col("next_offset"))))
     records_read = F.coalesce("in_earlier_words", F.lit(0)) + F.coalesce(in_own_word, F.lit(0))
     return own_word.select(*positions.columns, records_read.alias("records_read"))
@@ -66,31 +69,39 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_consumer_lag(*read_tables(spark, data_dir, "topic_records", "offset_commits"))
 
 
+def _arrivals_in_later_words(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """For each position, the earliest arrival beyond its own word, found by walking the words from the end."""
+    words = records.groupBy(*_WORD).agg(F.min("arrived_at").alias("word_arrival"))
+    from_end = F.bitwise_not("word_no")
+    walked = with_preceding(
+        positions.unionByName(words, allowMissingColumns=True),
+        PARTITION,
+        chunk_of(from_end),
+        [from_end, F.asc_nulls_first("word_arrival")],
+        arrived_at=(F.min, F.col("word_arrival")),
+    )
+    return walked.dropna(subset=["group_name", "arrived_at"]).select(*_POSITION, "arrived_at")
+
+
+def _arrivals_in_own_word(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """For each position, the arrivals of the up to 64 records at or above it in its own word."""
+    nearby = each_record_once(join_lookup(records, positions.select(*_WORD).distinct(), _WORD), "word_no", "arrived_at")
+    unread = nearby.join(positions, _WORD).where(F.col("msg_offset") >= F.col("next_offset"))
+    return unread.select(*_POSITION, "arrived_at")
+
+
 def measure_backlog_age(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For each position with records at or above it: the earliest arrival among them, and its age.
 
-    Age is measured at the newest arrival of any topic. Records are summed up in words of 64 offsets.
-    A position takes the earliest arrival of all later words, and only the records of its own word
-    are looked at one by one.
+    Age is measured at the newest arrival of any topic. Records are taken in words of 64 offsets, so
+    the work is the sum of groups and records rather than their product.
     """
-    word, earliest = [*PARTITION, "word_no"], F.min("arrived_at").alias("arrived_at")
     saved = current_positions(commits).dropna().withColumn("word_no", word_of("next_offset"))
-    positions, worded = materialize(saved, "positions"), records.withColumn("word_no", word_of("msg_offset"))
-    from_end = F.bitwise_not("word_no")
-    in_later_words = with_preceding(
-        positions.unionByName(worded.groupBy(*word).agg(earliest), allowMissingColumns=True),
-        PARTITION,
-        chunk_of(from_end),
-        [from_end, F.asc_nulls_first("arrived_at")],
-        earliest=(F.min, F.col("arrived_at")),
-    ).where(F.col("group_name").isNotNull())
-    nearby = each_record_once(join_lookup(worded, positions.select(*word).distinct(), word), "word_no", "arrived_at")
-    in_own_word = nearby.join(positions, word).where(F.col("msg_offset") >= F.col("next_offset"))
-
-    position = [*GROUP_PARTITION, "next_offset"]
-    unread = in_own_word.select(*position, "arrived_at").union(in_later_words.select(*position, "earliest"))
+    positions = materialize(saved, "positions")
+    records = records.withColumn("word_no", word_of("msg_offset"))
+    unread = _arrivals_in_own_word(positions, records).unionByName(_arrivals_in_later_words(positions, records))
+    oldest = unread.groupBy(*_POSITION).agg(F.min("arrived_at").alias("oldest_unread_at"))
     (now,) = records.agg(F.max(F.unix_millis("arrived_at"))).first()
-    oldest = unread.dropna().groupBy(*position).agg(F.min("arrived_at").alias("oldest_unread_at"))
     return oldest.withColumn("waiting_ms", F.lit(now).cast("bigint") - F.unix_millis("oldest_unread_at"))
 
 
