@@ -51,10 +51,13 @@ class Location:
         self._files.mkdirs(self._location)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fail if it exists."""
         stream = self._files.create(self._location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
