@@ -13,7 +13,7 @@ _INPUTS = _PACKAGE / "inputs.sql"
 
 
 def over_inputs(select: str) -> str:
-    """A complete statement over the seven tables, from a query over the shared inputs."""
+    """A complete statement over the tables, from a query over the shared inputs."""
     return f"{_INPUTS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{select}\n)"
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from staywatch.functions.lines import gender_field, join_fields, name_field, sta
 from staywatch.functions.wire import wrap_to_int32
 from staywatch.operators.activity import above, in_segment, parse_activity, segment_totals, with_total_line
 from staywatch.rules import ACTIVITY_VIEW, HEAVY_MINUTES, SEGMENT
-from staywatch.sources.storage import work_folder
-from staywatch.sources.tables import read_table
+from staywatch.sources.storage import Location, work_folder
+from staywatch.sources.tables import read_table, small_table
 from staywatch.sources.text import read_lines, unpack_logs, write_lines
 
 HEAVY_USERS_QUERY = f"""
@@ -24,7 +22,7 @@ HEAVY_USERS_QUERY = f"""
 """
 
 SWEPT_THRESHOLDS = tuple(range(0, 601, 30))
-_TOTALS_PER_LIST_LINE = 100_000
+_LIST_SEPARATOR = ", "
 
 
 def write_total_lines(totals: DataFrame, folder: str) -> DataFrame:
@@ -67,24 +65,34 @@ def offer_to_sql(lines: DataFrame, *, skip_invalid: bool = False) -> DataFrame:
     return table
 
 
-def as_list_text(totals: DataFrame, totals_per_line: int = _TOTALS_PER_LIST_LINE) -> DataFrame:
-    """Render totals as one string such as ``[a,130, b,125]``, in the columns ``line_no`` and ``list_text``.
+def _list_entries(totals: DataFrame) -> tuple[DataFrame, str | None]:
+    """Each total as an ``entry`` and as ``list_text``, where the first opens the bracket; and the last entry."""
+    entries = totals.select(join_fields("name", "total_stay_time").alias("entry"))
+    first, last = entries.agg(F.min("entry"), F.max("entry")).first()
+    opening = F.when(F.col("entry") == F.lit(first), "[").otherwise("")
+    return entries.withColumn("list_text", F.concat(opening, "entry")), last
+
+
+def as_list_pieces(totals: DataFrame) -> DataFrame:
+    """Totals as one string such as ``[a,130, b,125]``, with one piece of it in each row.
 
-    No task has to hold a long list: it is broken into lines, which spell the string when they are
-    joined by spaces in ``line_no`` order.
+    ``list_text`` spells the string in ``entry`` order. Without totals, the only piece is ``[]``.
     """
-    line_count = math.ceil(totals.count() / totals_per_line)
-    if line_count == 0:
-        return totals.sparkSession.range(1).select(F.col("id").alias("line_no"), F.lit("[]").alias("list_text"))
-    line_no = F.pmod(F.xxhash64("name"), F.lit(line_count)).alias("line_no")
-    first, last = totals.select(line_no).agg(F.min("line_no"), F.max("line_no")).first() if line_count > 1 else (0, 0)
-    entries = F.sort_array(F.collect_list(join_fields("name", "total_stay_time")))
-    text = F.concat(
-        F.when(F.col("line_no") == first, "[").otherwise(""),
-        F.array_join("entries", ", "),
-        F.when(F.col("line_no") == last, "]").otherwise(","),
-    )
-    return totals.groupBy(line_no).agg(entries.alias("entries")).select("line_no", text.alias("list_text"))
+    entries, last = _list_entries(totals)
+    if last is None:
+        return small_table(totals.sparkSession, [{"list_text": "[]"}], "entry string, list_text string")
+    ending = F.when(F.col("entry") == last, "]").otherwise(_LIST_SEPARATOR)
+    return entries.withColumn("list_text", F.concat("list_text", ending))
+
+
+def write_list(totals: DataFrame, folder: str) -> None:
+    """Write that string as text files that spell it exactly in name order. They are sorted and written in parallel."""
+    entries, last = _list_entries(totals)
+    is_last = F.col("entry") == F.lit(last)
+    others = entries.where(~is_last).orderBy("entry").select("list_text")
+    others.write.option("lineSep", _LIST_SEPARATOR).text(folder)
+    ending = "[" if last is None else entries.where(is_last).first().list_text
+    Location(totals.sparkSession, f"{folder}/part-last.txt").write_text(f"{ending}]")
 
 
 def run_heavy_users_sql(
@@ -101,7 +109,7 @@ def run_heavy_users_sql(
     result = spark.sql(HEAVY_USERS_QUERY, args={"segment": segment, "threshold": threshold})
     result.write.parquet(f"{output_path}/totals")
     totals = spark.read.schema(result.schema).parquet(f"{output_path}/totals")
-    write_lines(as_list_text(totals).orderBy("line_no"), "list_text", f"{output_path}/list")
+    write_list(totals, f"{output_path}/list")
     return totals
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators.activity import above, in_segment, name_and_time, parse_activity, segment_totals
-from staywatch.plans.logs.heavy_users import as_list_text, offer_to_sql, write_total_lines
+from staywatch.plans.logs.heavy_users import as_list_pieces, offer_to_sql, write_total_lines
 from staywatch.rules import ACTIVITY_VIEW
 from staywatch.sources.storage import materialize, work_folder
 from staywatch.sources.tables import read_table
@@ -73,5 +73,5 @@ def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals as one bracketed list."""
-    return as_list_text(materialize(over_threshold(spark, data_dir), "listed-totals"))
+    """Those totals as one bracketed list, a piece of it in each row."""
+    return as_list_pieces(materialize(over_threshold(spark, data_dir), "listed-totals"))

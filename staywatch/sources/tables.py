@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, msg_key binary, msg_value binary, "
@@ -26,6 +30,7 @@ SCHEMAS = {
         "next_offset bigint, committed_at timestamp"
     ),
     "topic_partitions": "topic string, partition_no int, leader string",
+    "topic_settings": "topic string, retention_ms bigint",
 }
 
 
@@ -44,6 +49,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few rows that the driver holds, such as one per partition, as a table that needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))
+    )
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

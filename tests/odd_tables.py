@@ -168,4 +168,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "send_receipts": _send_receipts(rng, records),
         "offset_commits": _offset_commits(rng, records),
         "topic_partitions": listed,
+        "topic_settings": [("topic", 120_000), ("topic", 120_000), ("default", 2**62), ("gone", None)],
     }

@@ -57,7 +57,7 @@ def add_file(folder: str | Path, table: str, rows: Sequence[tuple], modified: in
 
 
 def write_tables(data_dir: str | Path, **tables: Sequence[tuple]) -> str:
-    """Write all seven tables, each as a folder of up to three files. Those not given are empty."""
+    """Write all tables, each as a folder of up to three files. Those not given are empty."""
     for table in SCHEMAS:
         rows = tables.get(table, [])
         for part in range(3 if rows else 1):

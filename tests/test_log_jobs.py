@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from staywatch.plans.logs.heavy_users import as_list_text, run_heavy_users, run_heavy_users_sql
+from staywatch.plans.logs.heavy_users import as_list_pieces, run_heavy_users, run_heavy_users_sql, write_list
 from staywatch.plans.logs.loads import ActivityTable, UserTotals
 from staywatch.session import settings
 from staywatch.sources.text import read_lines, read_numbered_lines, write_lines
@@ -41,14 +43,14 @@ def test_the_sql_job_offers_its_table_and_renders_a_list(spark, logs, folder):
     (logs / "padded.log").write_text("hal,female, 130\t\n")
     totals = run_heavy_users_sql(spark, str(logs), f"{folder}/out")
     assert rows_of(totals) == [("ann", 121), ("gia", 2147483648), ("hal", 130)]
-    assert text_of(f"{folder}/out/list") == "[ann,121, gia,2147483648, hal,130]\n"
+    assert text_of(f"{folder}/out/list") == "[ann,121, gia,2147483648, hal,130]"
     males = spark.sql("SELECT name, gender, stayTime FROM FemaleInfoTable WHERE name = 'cal'")
     assert males.collect() == [("cal", "male", 500)]
 
 
 def test_no_heavy_user_makes_an_empty_list(spark, logs, folder):
     run_heavy_users_sql(spark, str(logs), f"{folder}/out", segment="nobody")
-    assert text_of(f"{folder}/out/list") == "[]\n"
+    assert text_of(f"{folder}/out/list") == "[]"
 
 
 @pytest.mark.parametrize("job", [run_heavy_users, run_heavy_users_sql])
@@ -59,12 +61,16 @@ def test_a_bad_male_line_stops_the_job_unless_it_is_skipped(spark, logs, folder,
     assert rows_of(job(spark, str(logs), f"{folder}/lenient", skip_invalid=True), "name") == [("ann",), ("gia",)]
 
 
-def test_a_long_list_is_broken_into_lines_that_spell_one_string(spark):
-    totals = spark.range(30).select(F.concat(F.lit("u"), "id").alias("name"), F.col("id").alias("total_stay_time"))
-    pieces = [text for _, text in rows_of(as_list_text(totals, totals_per_line=2))]
-    whole = " ".join(pieces)
-    assert len(pieces) > 5 and whole[0] + whole[-1] == "[]"
-    assert sorted(whole[1:-1].split(", ")) == sorted(f"u{number},{number}" for number in range(30))
+@pytest.mark.parametrize("count", [0, 1, 2, 300])
+def test_the_list_is_one_exact_string_at_every_size(spark, folder, count):
+    names = F.concat(F.lit("u"), "id").alias("name")
+    totals = spark.range(count).select(names, F.col("id").alias("total_stay_time"))
+    expected = "[" + ", ".join(sorted(f"u{number},{number}" for number in range(count))) + "]"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_list(totals, f"{folder}/list")
+    assert text_of(f"{folder}/list") == expected
+    assert "".join(text for _, text in rows_of(as_list_pieces(totals))) == expected
+    assert count < 300 or len(list(Path(folder, "list").glob("part-*"))) > 5
 
 
 def test_text_survives_writing_and_reading(spark, folder):
