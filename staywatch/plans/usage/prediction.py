@@ -13,8 +13,7 @@ from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
 
 _TARGET_DAYS = 7
-_TRAINING_DAYS = 56
-_FEW_EXAMPLES = 10
+TRAINING_DAYS = 56
 _FEATURES = ["heavy_days", "heavy_rate", "active_rate", "usual_load", "heavy_last_week", "load_last_week"]
 
 
@@ -62,9 +61,9 @@ def _examples(days: DataFrame, first_day: int, last_day: int, threshold: int) ->
 
 
 def _learn_score(training: DataFrame) -> Column:
-    """A logistic regression as a column; the user's own heavy rate while there is too little to learn from."""
+    """A logistic regression as a column; the user's own heavy rate if an outcome never occurs, so none can be fit."""
     heavy, light = training.agg(F.count_if("was_heavy"), F.count_if(~F.col("was_heavy"))).first()
-    if min(heavy, light) < _FEW_EXAMPLES:
+    if not (heavy and light):
         return F.col("heavy_rate")
     labelled = training.select(
         F.col("was_heavy").cast("double").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
@@ -74,15 +73,18 @@ def _learn_score(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_heavy_days(totals: DataFrame, threshold: int = HEAVY_MINUTES) -> DataFrame:
+def predict_heavy_days(
+    totals: DataFrame, threshold: int = HEAVY_MINUTES, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """Score every known name on each of the last seven days, beside what really happened.
 
-    The model is trained on the eight weeks before those days, so the scores are held-out predictions.
+    ``training_days`` bounds the labelled examples: the model is fit on the outcomes of that many days before
+    those seven, so the scores are held-out predictions. The features always cover a name's whole history.
     """
     days = materialize(totals.select("name", F.unix_date("report_day").alias("day_no"), "total_stay_time"), "days")
     (last_day,) = days.agg(F.coalesce(F.max("day_no"), F.lit(0))).first()
     first_target = last_day - _TARGET_DAYS + 1
-    examples = materialize(_examples(days, first_target - _TRAINING_DAYS, last_day, threshold), "examples")
+    examples = materialize(_examples(days, first_target - training_days, last_day, threshold), "examples")
     score = _learn_score(examples.where(F.col("day_no") < first_target))
     return examples.where(F.col("day_no") >= first_target).select(
         F.date_from_unix_date("day_no").alias("target_day"), "name", "was_heavy", score.alias("score")
