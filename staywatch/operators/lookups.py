@@ -21,12 +21,20 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join with a stored table that has at most a few rows per key.
 
-    The lookup is broadcast while its files are within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that, one pass over ``rows`` finds the hot keys. Their rows are salted with the number of the task
-    that reads them, and their lookup rows are repeated for every salt.
+    The lookup is broadcast while its files are within ``spark.sql.autoBroadcastJoinThreshold``, and the
+    join is salted beyond that.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The same joins with a table of any size that has at most a few rows per key.
+
+    One pass over ``rows`` finds the hot keys. Their rows are salted with the number of the task that
+    reads them, and their lookup rows are repeated for every salt.
+    """
     key_hash = F.xxhash64(*keys)
     (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)

@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywatch.session import shuffle_partitions
+
 Aggregate = tuple[Callable[[str], Column], Column]
 
 _CHUNK_BITS = 16
+_CHUNKS_PER_TASK = 4
+_QUANTILE_ACCURACY = 20
 
 
 def chunk_of(position: Column | str) -> Column:
     """A chunk for ``with_preceding`` that spans 65,536 values of an integer position.
 
-    It suits positions that are counted up, such as offsets. Scattered ones give exact results too, but
-    so many chunks that little is gained.
+    It needs no look at the data, and suits positions that lie close together. For others, see ``quantile_chunk``.
     """
     return F.shiftright(position, _CHUNK_BITS)
 
 
+def quantile_cuts(rows: DataFrame, position: Column | str, parts: int) -> list[int]:
+    """Rising values of an integer position that divide the rows into about ``parts`` equal parts."""
+    shares = [number / parts for number in range(1, parts)]
+    if not shares:
+        return []
+    (cuts,) = rows.agg(F.percentile_approx(position, shares, _QUANTILE_ACCURACY * parts)).first()
+    return sorted(set(cuts or []))
+
+
+def chunk_between(cuts: Sequence[int], position: Column) -> Column:
+    """How many of the rising ``cuts`` are at or below a position, by binary search. Null counts as below all."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.from_json(F.lit(json.dumps(cuts)), "array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) <= position, low + step).otherwise(low)
+    )
+
+
+def quantile_chunk(rows: DataFrame, position: Column | str) -> Column:
+    """A chunk for ``with_preceding`` that holds a small share of ``rows``, however the positions are spread.
+
+    A group has a few chunks for each task at most, so neither a chunk nor the list of chunks gets long.
+    """
+    position = F.col(position) if isinstance(position, str) else position
+    parts = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return chunk_between(quantile_cuts(rows, position, parts), position)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -68,6 +102,20 @@ def with_position(
     return counted.withColumn(column, F.coalesce(column, F.lit(0)))
 
 
+def with_count_below(
+    probes: DataFrame, bound: str, rows: DataFrame, value: str, keys: Sequence[str], column: str
+) -> DataFrame:
+    """Add how many ``rows`` of the same group have an integer ``value`` below each probe's ``bound``; 0 for null.
+
+    The probes are merged into a running count, so the work is the sum of both tables rather than their product.
+    """
+    counted = rows.select(*keys, F.col(value).alias(bound), F.lit(1).cast("bigint").alias("_one"))
+    merged = probes.unionByName(counted, allowMissingColumns=True)
+    order = [F.asc_nulls_first(bound), F.asc_nulls_first("_one")]
+    running = with_preceding(merged, keys, quantile_chunk(counted, bound), order, **{column: (F.sum, F.col("_one"))})
+    return running.where(F.col("_one").isNull()).select(*probes.columns, F.coalesce(column, F.lit(0)).alias(column))
+
+
 def with_run_no(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, max_gap: int = 0) -> DataFrame:
     """Add ``run_no``, shared by the intervals of a group that chain with gaps of at most ``max_gap``.
 

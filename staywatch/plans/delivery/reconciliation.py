@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.wire import encode_key, encode_text
-from staywatch.operators.lookups import join_lookup
+from staywatch.operators.lookups import join_lookup, join_salted
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.plans.delivery.receipts import outcome
 from staywatch.plans.topics.producer import MESSAGE_COLUMNS
@@ -51,11 +51,9 @@ def reconcile_sends(receipts: DataFrame, records: DataFrame) -> DataFrame:
     logged = each_record_once(records, F.struct("sent_at", "msg_value").alias("logged"))
     is_confirmed = F.col("logged") == F.struct("sent_at", "msg_value")
     at_offset = F.when(F.col("logged").isNull(), "missing").when(is_confirmed, "confirmed").otherwise("changed")
-    acknowledged = (
-        sends.where(F.col("msg_offset").isNotNull())
-        .distinct()
-        .join(logged, list(RECORD_ID), "left")
-        .select("send_id", at_offset.alias("status"), F.when(is_confirmed, F.col("msg_offset")).alias("found_offset"))
+    claims = materialize(sends.where(F.col("msg_offset").isNotNull()).distinct(), "acknowledged")
+    acknowledged = join_salted(claims, logged, RECORD_ID, "left").select(
+        "send_id", at_offset.alias("status"), F.when(is_confirmed, F.col("msg_offset")).alias("found_offset")
     )
     others = _with_landed_offset(sends.where(F.col("msg_offset").isNull()).drop("msg_offset").distinct(), records)
     anywhere = F.when(F.col("found_offset").isNull(), "lost").otherwise("landed")

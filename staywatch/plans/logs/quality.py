@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.lines import rejection_reason, stay_time_field
 from staywatch.operators.lookups import join_lookup
-from staywatch.operators.ordered import chunk_of, with_position, with_preceding
+from staywatch.operators.ordered import chunk_of, quantile_chunk, with_position, with_preceding
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def _hashed_suspects(lines: DataFrame, files: DataFrame, kind: list[str]) -> Dat
     """
     suspects = materialize(_with_first_of_kind(files, kind).select("file_name"), "suspects")
     suspect_lines = join_lookup(lines, suspects, ["file_name"], "left_semi")
-    placed = with_position(suspect_lines, ["file_name"], chunk_of("line_no"), ["line_no"], "position")
+    placed = with_position(suspect_lines, ["file_name"], quantile_chunk(lines, "line_no"), ["line_no"], "position")
     line_hash = F.sha2(F.concat_ws(":", F.col("position").cast("string"), "line_text"), 256)
     parts = (
         F.conv(F.substring(line_hash, 1 + index * _PART_DIGITS, _PART_DIGITS), 16, 10).cast("bigint").alias(part)

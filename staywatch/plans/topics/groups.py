@@ -10,7 +10,7 @@ from staywatch.functions.times import HOUR, floor_time
 from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, each_record_once, in_topics
 from staywatch.operators.offsets import GROUP_PARTITION, current_positions, offset_words
-from staywatch.operators.ordered import chunk_of, with_preceding
+from staywatch.operators.ordered import quantile_chunk, with_preceding
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table, read_tables
@@ -30,7 +30,7 @@ def _with_records_read(positions: DataFrame, words: DataFrame) -> DataFrame:
     counted = with_preceding(
         merged,
         PARTITION,
-        chunk_of("word_no"),
+        quantile_chunk(words, "word_no"),
         ["word_no", F.asc_nulls_first("bits")],
         in_earlier_words=(F.sum, F.bit_count("bits").cast("bigint")),
     )
@@ -76,7 +76,7 @@ def _arrivals_in_later_words(positions: DataFrame, records: DataFrame) -> DataFr
     walked = with_preceding(
         positions.unionByName(words, allowMissingColumns=True),
         PARTITION,
-        chunk_of(from_end),
+        quantile_chunk(records, from_end),
         [from_end, F.asc_nulls_first("word_arrival")],
         arrived_at=(F.min, F.col("word_arrival")),
     )
@@ -116,7 +116,7 @@ def find_rewinds(commits: DataFrame) -> DataFrame:
     in_order = with_preceding(
         commits.where(position.isNotNull()),
         GROUP_PARTITION,
-        chunk_of("commit_id"),
+        quantile_chunk(commits, "commit_id"),
         ["commit_id"],
         highest_before=(F.max, position),
     )
@@ -152,7 +152,7 @@ def measure_commit_delay(
     covered = with_preceding(
         merged,
         ["partition_no"],
-        chunk_of(from_end),
+        quantile_chunk(in_topics(records, topic), from_end),
         [from_end, F.asc_nulls_first("commit_id")],
         covered_by=(F.min, F.col("commit_id")),
     ).where(F.col("commit_id").isNull())

@@ -9,7 +9,7 @@ from staywatch.functions.bitmaps import WORD_BITS, bits_below, each_bit, highest
 from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.operators.offsets import offset_words
-from staywatch.operators.ordered import chunk_of, with_preceding
+from staywatch.operators.ordered import chunk_of, quantile_chunk, with_preceding
 from staywatch.sources.storage import materialize
 from staywatch.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def find_duplicate_messages(records: DataFrame) -> DataFrame:
     copies = with_preceding(
         each_record_once(join_lookup(hashed, suspects, ["message_hash"], "left_semi"), *_CONTENT),
         message,
-        chunk_of("msg_offset"),
+        quantile_chunk(records, "msg_offset"),
         ["msg_offset"],
         first_offset=(F.min, F.col("msg_offset")),
         earlier_copies=(F.sum, F.lit(1).cast("bigint")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.times import HOUR, MINUTE, millis_between
 from staywatch.operators.messages import PARTITION, each_record_once
-from staywatch.operators.ordered import chunk_of, with_preceding
+from staywatch.operators.ordered import chunk_of, quantile_chunk, with_preceding
 from staywatch.sources.tables import read_table
 
 _LATENESS_LIMITS = {"late_records": 0, "over_10s": 10, "over_1m": MINUTE, "over_1h": HOUR}
@@ -51,9 +51,8 @@ def send_to_read_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_disorder(records: DataFrame) -> DataFrame:
     """Per partition, how many records were sent before one that precedes them in the log, and by how much."""
     timed = each_record_once(records.where(F.col("sent_at").isNotNull()), F.unix_millis("sent_at").alias("sent_ms"))
-    in_log_order = with_preceding(
-        timed, PARTITION, chunk_of("msg_offset"), ["msg_offset"], latest_before=(F.max, F.col("sent_ms"))
-    )
+    chunk = quantile_chunk(records, "msg_offset")
+    in_log_order = with_preceding(timed, PARTITION, chunk, ["msg_offset"], latest_before=(F.max, F.col("sent_ms")))
     lateness = F.greatest(F.col("latest_before") - F.col("sent_ms"), F.lit(0))
     return in_log_order.groupBy(*PARTITION).agg(
         F.count("*").alias("timed_records"),
