@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.bitmaps import bit_of, word_of
@@ -17,6 +19,23 @@ def end_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
+def _any_partition(conditions: list[str]) -> Column:
+    """Written as SQL, whose parser balances a long chain of alternatives."""
+    return F.expr(" OR ".join(conditions) or "false")
+
+
+def from_offsets(starts: Mapping[int, int | None]) -> Column:
+    """Whether a record is at or past its partition's start, if that has one. The literals reach the scan."""
+    known = {number: start for number, start in starts.items() if start is not None}
+    later = [f"partition_no = {number} AND msg_offset >= {start}L" for number, start in known.items()]
+    return _any_partition(later) | ~F.col("partition_no").isin(list(known))
+
+
+def below_offsets(ends: Mapping[int, int]) -> Column:
+    """Whether a record is in one of these partitions and below its end."""
+    return _any_partition([f"partition_no = {number} AND msg_offset < {end}L" for number, end in ends.items()])
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` in force per group and partition; null where the last commit deleted it."""
     return latest_by(commits, GROUP_PARTITION, "commit_id", ["next_offset"]).drop("commit_id")

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators.lookups import join_lookup
-from staywatch.operators.messages import (
-    PARTITION,
-    RECORD_ID,
-    decode_records,
-    each_record_once,
-    tally_records,
-    with_dump_line,
-)
-from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets
+from staywatch.operators.messages import RECORD_ID, decode_records, each_record_once, tally_records, with_dump_line
+from staywatch.operators.offsets import GROUP_PARTITION, below_offsets, current_positions, end_offsets
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import materialize, work_folder
-from staywatch.sources.tables import read_table
+from staywatch.sources.storage import work_folder
+from staywatch.sources.tables import read_table, small_table
 from staywatch.sources.text import write_lines
 from staywatch.sources.topics import Topics, topic_archive
 
@@ -51,40 +47,60 @@ class GroupPositions:
         self.upsert(current_positions(commits))
 
 
-def unread_ranges(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """What a run reads of each partition: from ``start_offset`` up to, but not including, ``next_offset``.
+@dataclass(frozen=True)
+class Reading:
+    """What a run reads of a topic, by partition number. Records that come later wait for the next run."""
 
-    A partition without a position, or with one beyond its end, is read from the start. One without
-    records keeps its position. The ranges are fixed here, so records that come later wait for the next run.
-    """
-    ends = records.groupBy(*PARTITION).agg(
-        F.min("msg_offset").alias("lowest"), (F.max("msg_offset") + 1).alias("end_offset")
-    )
-    previous = F.col("previous_offset")
-    ranges = ends.join(positions.withColumnRenamed("next_offset", "previous_offset"), list(PARTITION), "full").select(
-        *PARTITION,
-        previous,
-        F.when(previous <= F.col("end_offset"), previous).otherwise(F.col("lowest")).alias("start_offset"),
-        F.coalesce("end_offset", previous).alias("next_offset"),
-    )
-    return materialize(ranges, "unread-ranges")
+    source: Topics
+    topic: str
+    positions: dict[int, int]
+    ends: dict[int, int]
+
+    @property
+    def starts(self) -> dict[int, int | None]:
+        """Each partition's position; None, for the earliest offset, where it has none or one past its end."""
+        in_range = {number: at for number, at in self.positions.items() if at <= self.ends.get(number, at)}
+        return {number: in_range.get(number) for number in sorted(self.ends.keys() | self.positions.keys())}
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The unread records. Their ranges are literals, so the source skips what lies outside."""
+        starts = {number: start for number, start in self.starts.items() if number in self.ends}
+        return self.source.starting_at(self.topic, starts).read(spark, self.topic).where(below_offsets(self.ends))
 
+    def moves(self, spark: SparkSession) -> DataFrame:
+        """Each partition's ``previous_offset`` and ``next_offset``. One without records keeps its position."""
+        rows = (
+            {"topic": self.topic, "partition_no": no, "previous_offset": self.positions.get(no), "next_offset": end}
+            for no, end in (self.positions | self.ends).items()
+        )
+        return small_table(spark, rows, "topic string, partition_no int, previous_offset bigint, next_offset bigint")
 
-def records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The records that lie in ``ranges``."""
-    offset = F.col("msg_offset")
-    in_range = (offset >= F.col("start_offset")) & (offset < F.col("next_offset"))
-    return join_lookup(records, ranges, PARTITION).where(in_range).select(*records.columns)
 
+def plan_reading(spark: SparkSession, source: Topics, topic: str, positions: DataFrame) -> Reading:
+    """Fix what lies after ``positions``. The driver holds two numbers for each partition of the topic."""
+    saved = dict(positions.select("partition_no", "next_offset").dropna().collect())
+    return Reading(source, topic, saved, source.log_ends(spark, topic, saved))
 
-def dump_records(records: DataFrame, folder: str, *, skip_bad_keys: bool = False) -> DataFrame:
+
+def dump_records(
+    records: DataFrame,
+    folder: str,
+    *,
+    skip_bad_keys: bool = False,
+    table_path: str | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Write one line per record as text, and return the decoded messages with their ``dump_line``.
 
     The files, in name order, run through each partition in offset order. They are cut by ranges of
-    offsets, so a busy partition is written by many tasks.
+    offsets, so a busy partition is written by many tasks. The messages, with the columns in ``keep``,
+    are also saved at ``table_path``, by default in a work folder.
     """
-    decoded = decode_records(records, skip_bad_keys=skip_bad_keys)
-    messages = materialize(each_record_once(decoded, "key_number", "value_text"), "consumed")
+    spark = records.sparkSession
+    table_path = table_path or work_folder(spark, "consumed")
+    decoded = each_record_once(decode_records(records, skip_bad_keys=skip_bad_keys), "key_number", "value_text", *keep)
+    decoded.write.parquet(table_path)
+    messages = spark.read.schema(decoded.schema).parquet(table_path)
     write_lines(with_dump_line(messages.orderBy(*RECORD_ID)), "dump_line", folder)
     return with_dump_line(messages)
 
@@ -100,11 +116,9 @@ def run_consumer(
     skip_bad_keys: bool = False,
 ) -> DataFrame:
     """The consumer's job: dump a group's unread records, then save its positions. Returns the messages."""
-    saved = positions.of(group, topic)
-    records = source.read_after(spark, topic, saved)
-    ranges = unread_ranges(records, saved)
-    messages = dump_records(records_in(records, ranges), dump_path, skip_bad_keys=skip_bad_keys)
-    positions.upsert(ranges.withColumn("group_name", F.lit(group)))
+    reading = plan_reading(spark, source, topic, positions.of(group, topic))
+    messages = dump_records(reading.records(spark), dump_path, skip_bad_keys=skip_bad_keys)
+    positions.upsert(reading.moves(spark).withColumn("group_name", F.lit(group)))
     return messages
 
 
@@ -116,18 +130,17 @@ def advance_positions(
     topic: str = ACTIVITY_TOPIC,
     group: str = READER_GROUP,
 ) -> DataFrame:
-    """Move a group to the end of a topic, and say for each partition how many records it passed."""
-    saved = positions.of(group, topic)
-    records = source.read_after(spark, topic, saved)
-    ranges = unread_ranges(records, saved)
-    positions.upsert(ranges.withColumn("group_name", F.lit(group)))
-    passed = tally_records(records_in(records, ranges)).groupBy(*PARTITION).agg(F.sum("records").alias("passed"))
-    return ranges.join(passed, list(PARTITION), "left").select(
-        *PARTITION, "previous_offset", "next_offset", F.coalesce("passed", F.lit(0)).alias("records_read")
-    )
+    """Count the records that a group has yet to read in each partition, and only then move it past them."""
+    reading = plan_reading(spark, source, topic, positions.of(group, topic))
+    passed = dict(tally_records(reading.records(spark)).groupBy("partition_no").agg(F.sum("records")).collect())
+    moves = reading.moves(spark)
+    positions.upsert(moves.withColumn("group_name", F.lit(group)))
+    counts = F.from_json(F.lit(json.dumps(passed)), "map<string, bigint>")
+    return moves.withColumn("records_read", F.coalesce(counts[F.col("partition_no").cast("string")], F.lit(0)))
 
 
-def _imported_positions(spark: SparkSession, data_dir: str) -> GroupPositions:
+def imported_positions(spark: SparkSession, data_dir: str) -> GroupPositions:
+    """A new table of positions that holds those in force in a data folder."""
     positions = GroupPositions(spark, work_folder(spark, "positions"))
     positions.import_commits(read_table(spark, data_dir, "offset_commits"))
     return positions
@@ -135,22 +148,22 @@ def _imported_positions(spark: SparkSession, data_dir: str) -> GroupPositions:
 
 def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity messages that the reader group has not seen yet, decoded and as dump lines."""
-    positions = _imported_positions(spark, data_dir)
+    positions = imported_positions(spark, data_dir)
     return run_consumer(spark, topic_archive(data_dir), positions, work_folder(spark, "dump"), skip_bad_keys=True)
 
 
 def commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reader group's position in each partition before and after it catches up."""
-    return advance_positions(spark, topic_archive(data_dir), _imported_positions(spark, data_dir))
+    return advance_positions(spark, topic_archive(data_dir), imported_positions(spark, data_dir))
 
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that the reader group has not seen yet. No position moves."""
-    records = topic_archive(data_dir).read(spark, ACTIVITY_TOPIC)
     commits = read_table(spark, data_dir, "offset_commits").where(
         (F.col("group_name") == READER_GROUP) & (F.col("topic") == ACTIVITY_TOPIC)
     )
-    return records_in(records, unread_ranges(records, current_positions(commits).drop("group_name"))).distinct()
+    reading = plan_reading(spark, topic_archive(data_dir), ACTIVITY_TOPIC, current_positions(commits))
+    return reading.records(spark).distinct()
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

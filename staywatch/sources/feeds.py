@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.messages import in_topics
+from staywatch.operators.offsets import from_offsets
 from staywatch.sources.storage import Location, folder_watcher
 from staywatch.sources.tables import SCHEMAS
 
@@ -21,10 +23,13 @@ class Feed(ABC):
 
     ``max_delay_seconds`` is how far behind the newest row a row can still be delivered.
     ``may_repeat`` says whether a row can be delivered twice, so that jobs must remember what they saw.
+    ``lead_seconds`` is how far before the epoch its times may lie. A new stream's watermark stands at the
+    epoch, so jobs move the times ahead by that much while they work on them.
     """
 
     max_delay_seconds: int
     may_repeat: bool
+    lead_seconds: int = 0
 
     @abstractmethod
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
@@ -56,8 +61,11 @@ class FolderFeed(Feed):
     max_files_per_batch: int | None = None
     clock_path: str | None = None
     written_after_millis: int | None = None
+    lead_seconds: int = 0
+    start_offsets: Mapping[int, int | None] | None = None
 
     schema: ClassVar[str]
+    time_column: ClassVar[str]
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         reader = spark.read.schema(self.schema).options(recursiveFileLookup=True)
@@ -88,6 +96,8 @@ class FolderFeed(Feed):
         if self.written_after_millis is not None:
             start = F.timestamp_millis(F.lit(self.written_after_millis))
             rows = rows.where(F.col("_metadata.file_modification_time") > start)
+        if self.start_offsets:
+            rows = rows.where(from_offsets(self.start_offsets))
         return in_topics(rows, topics)
 
 
@@ -96,6 +106,7 @@ class ReceiptFolder(FolderFeed):
     """Send receipts, in the order in which their answers came."""
 
     schema = SCHEMAS["send_receipts"]
+    time_column = "completed_at"
 
 
 @dataclass(frozen=True)

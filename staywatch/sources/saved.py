@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.sources.storage import Location, OwnFolder
 from staywatch.sources.tables import empty_table
 
-_PREFIX = "commit-"
+_COMMIT = "commit-"
+_MERGED = "until-"
+_LABEL = "_label"
 
 
 class Commit(NamedTuple):
@@ -25,6 +28,8 @@ class SavedTables:
 
     A commit is written under a hidden name and then renamed, so its tables appear together or not
     at all. That needs one writer at a time and a file system that renames folders in one step.
+    Small pointer files lead to the newest commit and to each label, so a step costs the same however
+    many came before it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,45 +37,63 @@ class SavedTables:
         self.path = path.rstrip("/")
         self._written: list[OwnFolder] = []
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        found = []
-        for name in Location(self.spark, self.path).child_names():
-            if name.startswith(_PREFIX):
-                number, _, label = name.removeprefix(_PREFIX).partition("-")
-                found.append(Commit(int(number), label, f"{self.path}/{name}"))
-        return sorted(found)
+    def recent(self) -> Iterator[Commit]:
+        """The unbroken run of finished commits, newest first. Each is opened only when it is asked for."""
+        number = self._newest_number()
+        while (label := self._label_of(number)) is not None:
+            yield Commit(number, label, self._folder(number))
+            number -= 1
+
+    def newest(self) -> Commit | None:
+        return next(self.recent(), None)
 
     def has(self, label: str) -> bool:
         """Whether the step with this label was committed already."""
-        return any(commit.label == label for commit in self.commits())
+        number = self._label_pointer(label).read_text()
+        return bool(number) and self._label_of(int(number)) == label
 
-    def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The rows that ``commits``, by default all of them, wrote to ``table``."""
-        chosen = self.commits() if commits is None else commits
-        if not chosen:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{commit.path}/{table}" for commit in chosen))
+        if commits is not None:
+            return self._read(schema, [f"{commit.path}/{table}" for commit in commits])
+        merged, last = self._merged(table)
+        return self._read(schema, merged + self._parts(table, last, self._newest_number()))
 
     def latest(self, table: str, schema: str) -> DataFrame:
         """``table`` as the newest commit left it."""
-        return self.read(table, schema, self.commits()[-1:])
+        number = self._newest_number()
+        return self._read(schema, self._parts(table, max(number - 1, 0), number))
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[str]:
         """Yield a folder to write tables into, and publish it if the block ends without an error."""
-        number = self._next_number()
-        draft = OwnFolder(self.spark, self.path, "_draft")
+        number = self._newest_number() + 1
+        draft, target = OwnFolder(self.spark, self.path, "_draft"), Location(self.spark, self._folder(number))
         try:
             yield draft.path
-            if self._next_number() != number:
+            if target.exists():
                 raise RuntimeError(f"another run committed to {self.path} in the meantime")
         except BaseException:
             draft.remove()
             raise
-        draft.rename_to(Location(self.spark, f"{self.path}/{_PREFIX}{number:010d}-{label}"))
+        Location(self.spark, f"{draft.path}/{_LABEL}").write_text(label)
+        self._label_pointer(label).write_text(str(number), overwrite=True)
+        draft.rename_to(target)
+        self._newest_pointer().write_text(str(number), overwrite=True)
         self._written.append(draft)
 
+    def compact(self, table: str) -> None:
+        """Merge what the commits since the last compaction appended to ``table`` into few large files.
+
+        ``read`` then opens those instead. Run it daily, say; a job may go on writing meanwhile.
+        """
+        (_, last), newest = self._merged(table), self._newest_number()
+        if newest > last:
+            draft = OwnFolder(self.spark, f"{self.path}/_merged/{table}", "_draft")
+            rows = self.spark.read.parquet(*self._parts(table, last, newest))
+            rows.hint("rebalance").write.mode("append").parquet(draft.path)
+            draft.rename_to(Location(self.spark, f"{self.path}/_merged/{table}/{_MERGED}{newest:010d}"))
+
     def drop_superseded(self, keep: int = 10) -> None:
         """Remove older commits of this run, for tables of which only the newest state matters.
 
@@ -79,5 +102,38 @@ class SavedTables:
         while len(self._written) > keep:
             self._written.pop(0).remove()
 
-    def _next_number(self) -> int:
-        return max((commit.number for commit in self.commits()), default=0) + 1
+    def _read(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_COMMIT}{number:010d}"
+
+    def _parts(self, table: str, after: int, until: int) -> list[str]:
+        return [f"{self._folder(number)}/{table}" for number in range(after + 1, until + 1)]
+
+    def _merged(self, table: str) -> tuple[list[str], int]:
+        """The compacted parts of a table, and the last commit that they hold."""
+        folder = Location(self.spark, f"{self.path}/_merged/{table}")
+        numbers = _numbers(folder, _MERGED)
+        return [f"{folder.path}/{_MERGED}{number:010d}" for number in numbers], max(numbers, default=0)
+
+    def _label_of(self, number: int) -> str | None:
+        return Location(self.spark, f"{self._folder(number)}/{_LABEL}").read_text()
+
+    def _label_pointer(self, label: str) -> Location:
+        return Location(self.spark, f"{self.path}/_labels/label-{quote(label, safe='')}")
+
+    def _newest_pointer(self) -> Location:
+        return Location(self.spark, f"{self.path}/_newest")
+
+    def _newest_number(self) -> int:
+        """The pointer is only a hint: a run may have stopped before or while it wrote it."""
+        hint = self._newest_pointer().read_text()
+        number = int(hint) if hint else max(_numbers(Location(self.spark, self.path), _COMMIT), default=0)
+        while Location(self.spark, self._folder(number + 1)).exists():
+            number += 1
+        return number
+
+
+def _numbers(folder: Location, prefix: str) -> list[int]:
+    return [int(name.removeprefix(prefix)) for name in folder.child_names() if name.startswith(prefix)]

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from staywatch.session import is_local
+from staywatch.session import is_local, settings
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_SCRATCH_FOLDER = "spark.staywatch.scratchDir"
 _NO_AGE_LIMIT = "36500d"
 
 
@@ -30,10 +32,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def is_posix(self) -> bool:
-        """Whether the path is on a mounted file system rather than HDFS or an object store."""
-        return self._files.getUri().getScheme() == "file"
-
     def modified_millis(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 
@@ -50,12 +48,22 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._location)
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def read_text(self) -> str | None:
+        """The content of a small file; None if it does not exist."""
+        if not self.exists():
+            return None
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(text.encode(), overwrite)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file; fail if it exists."""
-        stream = self._files.create(self._location, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file; without ``overwrite``, fail if it exists."""
+        stream = self._files.create(self._location, overwrite)
         try:
             stream.write(bytearray(content))
         finally:
@@ -96,7 +104,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_SCRATCH_FOLDER, None) or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders in one new folder, and remove that at its end. Save results before then."""
+    scratch = OwnFolder(spark, shared_folder(spark), "scratch")
+    try:
+        with settings(spark, {_SCRATCH_FOLDER: scratch.path}):
+            yield
+    finally:
+        scratch.remove()
 
 
 def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:

@@ -12,16 +12,16 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.messages import PARTITION, RECORD_ID, topic_names
 from staywatch.operators.offsets import end_offsets
-from staywatch.operators.ordered import with_position
+from staywatch.operators.ordered import quantile_chunk, with_position
 from staywatch.session import shuffle_partitions
 from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, FolderFeed
 from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import Location
+from staywatch.sources.storage import Location, work_folder
 from staywatch.sources.tables import MESSAGE_SCHEMA, table_path
 
 _KAFKA_SCHEME = "kafka://"
@@ -38,9 +38,13 @@ _ENDS_SCHEMA = "topic string, partition_no int, next_offset bigint"
 class Topics(Feed):
     """A feed of messages that can also be written to."""
 
-    def read_after(self, spark: SparkSession, topic: str, positions: DataFrame) -> DataFrame:
-        """At least the records of ``topic`` from each ``next_offset`` on; earlier ones may come too."""
-        return self.read(spark, topic)
+    @abstractmethod
+    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
+        """The offset after the last record of each partition. A reader's ``positions`` may narrow the search."""
+
+    @abstractmethod
+    def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> Topics:
+        """``topic`` without the records before each partition's start; None stands for the earliest offset."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
@@ -49,15 +53,42 @@ class Topics(Feed):
         ``label`` names the step, so that a destination which keeps labels can ignore a repeat of it.
         """
 
+    @abstractmethod
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
+        """As ``publish``, with each partition's messages in the order of their ``message_id``."""
+
 
 @dataclass(frozen=True)
 class TopicFolder(FolderFeed, Topics):
     """Topics stored as Parquet files: an archive of a broker's log, or what jobs published here."""
 
     schema = MESSAGE_SCHEMA
+    time_column = "arrived_at"
+
+    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
+        """Reads from the last record before each position on, and all of a partition only if that finds nothing."""
+
+        def ends_of(records: DataFrame) -> dict[int, int]:
+            return dict(end_offsets(records).select("partition_no", "next_offset").collect())
+
+        last_read = {number: position - 1 for number, position in positions.items()}
+        ends = ends_of(self.starting_at(topic, last_read).read(spark, topic))
+        if overrun := sorted(positions.keys() - ends.keys()):
+            ends |= ends_of(self.read(spark, topic).where(F.col("partition_no").isin(overrun)))
+        return ends
+
+    def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> TopicFolder:
+        return replace(self, start_offsets=dict(starts))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Append the messages in one step, with offsets that continue each partition's log."""
+        lanes = 4 * shuffle_partitions(messages.sparkSession)
+        self._append(messages, F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes)), label)
+
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
+        self._append(messages, quantile_chunk(messages, "message_id"), label)
+
+    def _append(self, messages: DataFrame, lane: Column, label: str | None) -> None:
+        """Append the messages in one step, lane by lane, with offsets that continue each partition's log."""
         spark = messages.sparkSession
         saved = SavedTables(spark, self.path)
         if label is not None and saved.has(label):
@@ -67,7 +98,7 @@ class TopicFolder(FolderFeed, Topics):
             if ends is not None:
                 ends.write.parquet(f"{folder}/{_ENDS_BEFORE}")
                 ends = spark.read.schema(_ENDS_SCHEMA).parquet(f"{folder}/{_ENDS_BEFORE}")
-            _as_records(messages, ends).write.parquet(f"{folder}/messages")
+            _as_records(messages, lane, ends).write.parquet(f"{folder}/messages")
 
     def published(self, spark: SparkSession) -> DataFrame:
         """The messages that were published here, each with the ``message_id`` its sender gave it."""
@@ -75,20 +106,19 @@ class TopicFolder(FolderFeed, Topics):
 
     def _ends(self, saved: SavedTables) -> DataFrame | None:
         """Where each partition's log ends; None in an empty folder. Only the newest commit is read."""
-        spark, newest = saved.spark, saved.commits()[-1:]
-        if not newest:
+        spark, newest = saved.spark, saved.newest()
+        if newest is None:
             return end_offsets(self.read(spark)) if Location(spark, self.path).child_names() else None
-        ends = end_offsets(saved.read("messages", MESSAGE_SCHEMA, newest))
-        if Location(spark, f"{newest[0].path}/{_ENDS_BEFORE}").exists():
-            ends = ends.unionByName(saved.read(_ENDS_BEFORE, _ENDS_SCHEMA, newest))
+        ends = end_offsets(saved.read("messages", MESSAGE_SCHEMA, [newest]))
+        if Location(spark, f"{newest.path}/{_ENDS_BEFORE}").exists():
+            ends = ends.unionByName(saved.read(_ENDS_BEFORE, _ENDS_SCHEMA, [newest]))
         return ends.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
 
-def _as_records(messages: DataFrame, ends: DataFrame | None) -> DataFrame:
+def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None) -> DataFrame:
     """Give outgoing messages their offsets and times. Each partition is numbered by many tasks."""
     now = F.current_timestamp()
     addressed = messages.withColumn("partition_no", F.coalesce("partition_no", F.lit(0)))
-    lane = F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(4 * shuffle_partitions(messages.sparkSession)))
     numbered = with_position(addressed, PARTITION, lane, ["message_id"], "msg_offset")
     if ends is not None:
         numbered = numbered.join(ends, list(PARTITION), "left").withColumn(
@@ -108,13 +138,11 @@ def _as_records(messages: DataFrame, ends: DataFrame | None) -> DataFrame:
 class KafkaTopics(Topics):
     """Topics on Kafka brokers, through Spark's Kafka connector, which must be on the class path.
 
-    ``options`` go to the connector as they are. Delivery to Kafka is at least once. With a topic's
-    number in ``partition_counts``, a consumer fetches only what lies after its positions.
+    ``options`` go to the connector as they are. Delivery to Kafka is at least once.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
-    partition_counts: Mapping[str, int] = field(default_factory=dict)
     starting_offsets: str = "earliest"
     max_delay_seconds: int = MAX_DELAY_SECONDS
     may_repeat: bool = False
@@ -137,16 +165,18 @@ class KafkaTopics(Topics):
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(topics)).load())
 
-    def read_after(self, spark: SparkSession, topic: str, positions: DataFrame) -> DataFrame:
-        return self.resumed_at(topic, positions).read(spark, topic)
+    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
+        """The connector tells the ends only as the progress of a stream, so start one that has nothing to read."""
+        nothing = self.from_live_end(spark, "").stream(spark, topic).writeStream.format("noop")
+        probe = nothing.trigger(availableNow=True).start(checkpointLocation=work_folder(spark, "log-ends"))
+        probe.awaitTermination()
+        ends = json.loads(probe.lastProgress.json)["sources"][0]["endOffset"][topic]
+        return {int(number): end for number, end in ends.items()}
 
-    def resumed_at(self, topic: str, positions: DataFrame) -> KafkaTopics:
-        """These topics, read from ``positions``. The connector needs a start for every partition."""
-        if topic not in self.partition_counts:
-            return self
-        saved = dict(positions.select("partition_no", "next_offset").collect())
-        starts = {number: saved.get(number, _EARLIEST) for number in range(self.partition_counts[topic])}
-        return replace(self, starting_offsets=json.dumps({topic: starts}))
+    def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> KafkaTopics:
+        """A start that the brokers have deleted meanwhile moves up to the earliest offset."""
+        offsets = {topic: {number: _EARLIEST if start is None else start for number, start in starts.items()}}
+        return replace(self, starting_offsets=json.dumps(offsets), options={"failOnDataLoss": "false", **self.options})
 
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> KafkaTopics:
         return replace(self, starting_offsets="latest")
@@ -154,6 +184,10 @@ class KafkaTopics(Topics):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka_rows(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
+        """Brokers keep the order of one sender only, so one task sends each partition."""
+        self.publish(messages.repartition(*PARTITION).sortWithinPartitions(*PARTITION, "message_id"), label)
+
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector in the message schema.
@@ -193,12 +227,10 @@ def kerberos_options(principal: str, keytab: str, service: str = "kafka") -> dic
     }
 
 
-def open_topics(
-    address: str, kafka_options: Mapping[str, str] | None = None, partition_counts: Mapping[str, int] | None = None
-) -> Topics:
+def open_topics(address: str, kafka_options: Mapping[str, str] | None = None) -> Topics:
     """The topics at ``kafka://host:port,host:port``, or those stored under any other path."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), dict(kafka_options or {}), dict(partition_counts or {}))
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), dict(kafka_options or {}))
     return TopicFolder(address)
 
 

@@ -10,6 +10,14 @@ from staywatch.session import STATE_IN_MEMORY, build_session
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
+# On a local disk, Hadoop starts a process for each atomic rename and checksum. Throwaway checkpoints need neither.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
             # Not UTC and not a whole hour from it, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             **STATE_IN_MEMORY,
+            **QUICK_CHECKPOINTS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +41,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

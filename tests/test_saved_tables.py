@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +15,7 @@ from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import settings
 from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import shared_folder, work_folder
+from staywatch.sources.storage import Location, scratch_space, shared_folder, work_folder
 from tests.tables import day, frame, record, rows_of
 
 DAY = 86400
@@ -90,7 +92,7 @@ def test_a_failed_commit_leaves_nothing(spark, folder):
 def test_a_commit_fails_if_another_run_got_there_first(spark, folder):
     with pytest.raises(RuntimeError, match="another run"), SavedTables(spark, folder).commit("slow"):
         commit_marker(SavedTables(spark, folder), "fast")
-    assert [commit.label for commit in SavedTables(spark, folder).commits()] == ["fast"]
+    assert [commit.label for commit in SavedTables(spark, folder).recent()] == ["fast"]
 
 
 def test_only_commits_of_the_same_run_are_dropped(spark, folder):
@@ -99,7 +101,57 @@ def test_only_commits_of_the_same_run_are_dropped(spark, folder):
     for label in ("a", "b", "-7"):
         commit_marker(saved, label)
     saved.drop_superseded(keep=1)
-    assert [commit.label for commit in saved.commits()] == ["earlier-run", "-7"]
+    assert [label for label in ("earlier-run", "a", "b", "-7") if saved.has(label)] == ["earlier-run", "-7"]
+    assert len(list(Path(folder).glob("commit-*"))) == 2
+
+
+def test_a_late_commit_touches_no_more_files_than_an_early_one(spark, folder, monkeypatch):
+    def lookups_for_commit(number):
+        for earlier in range(1, number):
+            Path(folder, f"commit-{earlier:010d}").mkdir(exist_ok=True)
+        commit_marker(saved, f"before-{number}")
+        calls = Counter()
+
+        def counted(method):
+            return lambda location: calls.update([method.__name__]) or method(location)
+
+        with monkeypatch.context() as patch:
+            for method in (Location.exists, Location.child_names):
+                patch.setattr(Location, method.__name__, counted(method))
+            assert saved.has(f"before-{number}") and not saved.has("next") and saved.newest().number == number
+            commit_marker(saved, f"after-{number}")
+        return calls
+
+    saved = SavedTables(spark, folder)
+    early, late = lookups_for_commit(10), lookups_for_commit(1000)
+    assert early == late and "child_names" not in late
+
+
+def test_a_lost_or_stale_pointer_is_mended(spark, folder):
+    saved = SavedTables(spark, folder)
+    for label in "abc":
+        commit_marker(saved, label)
+    for hint in ("1", ""):
+        Location(spark, f"{folder}/_newest").write_text(hint, overwrite=True)
+        assert saved.newest().label == "c"
+
+
+def test_compacting_an_append_table_keeps_its_rows_in_fewer_files(spark, folder):
+    saved = SavedTables(spark, folder)
+    for number in range(5):
+        with saved.commit() as target:
+            spark.range(number, number + 1, numPartitions=1).write.parquet(f"{target}/numbers")
+        if number in (2, 3):
+            saved.compact("numbers")
+    table = saved.read("numbers", "id bigint")
+    assert rows_of(table) == [(number,) for number in range(5)] and len(table.inputFiles()) == 3
+
+
+def test_work_folders_are_released_on_request(spark):
+    with scratch_space(spark):
+        inside = Location(spark, work_folder(spark, "kept-a-while"))
+        inside.make_folder()
+    assert not inside.exists() and "scratch" not in work_folder(spark, "a")
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

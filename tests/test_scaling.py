@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from staywatch.catalog import QUERIES
 from staywatch.definitions import sql_definitions
 from staywatch.operators.lookups import join_lookup
-from staywatch.operators.ordered import with_position, with_preceding
+from staywatch.operators.ordered import quantile_chunk, with_position, with_preceding
+from staywatch.plans.topics.consumer import Reading
 from staywatch.session import settings
 from staywatch.sources.storage import materialize
+from staywatch.sources.topics import TopicFolder
 from tests.comparing import assert_matches_sql
 from tests.tables import rows_of
 
@@ -60,6 +62,30 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "EqualTo(gender,female)" in streaks and "received_at" not in streaks
 
 
+@pytest.mark.parametrize("name", ["consume_topic", "commit_offsets", "topic_scan"])
+def test_a_consumer_pushes_its_positions_into_the_scan(spark, sample_dir, monkeypatch, name):
+    scans = []
+    for owner, method in ((Reading, Reading.records), (TopicFolder, TopicFolder.read)):
+
+        def watched(*arguments, method=method):
+            scans.append(method(*arguments))
+            return scans[-1]
+
+        monkeypatch.setattr(owner, method.__name__, watched)
+    QUERIES[name](spark, sample_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        for scan in (scans[0], scans[-1]):
+            assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(msg_offset,", plan_of(scan))
+
+
+def test_chunks_by_quantile_stay_few_and_small_on_scattered_positions(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, F.xxhash64("id")).otherwise(F.col("id")).alias("at"))
+    chunked = rows.groupBy(quantile_chunk(rows, "at").alias("chunk"))
+    chunks = rows_of(chunked.agg(F.min("at").alias("low"), F.max("at").alias("high"), F.count("*").alias("size")))
+    assert len(chunks) == 32 and max(size for *_, size in chunks) < 20_000 / 16
+    assert all(before[2] < after[1] for before, after in itertools.pairwise(chunks))
+
+
 def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, odd_dir):
     with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["offset_gaps"](spark, odd_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staywatch.operators.messages import alert_messages
 from staywatch.plans.delivery.reconciliation import resend_failures
-from staywatch.plans.topics.consumer import GroupPositions, advance_positions, run_consumer
+from staywatch.plans.topics.consumer import GroupPositions, Reading, advance_positions, run_consumer
 from staywatch.plans.topics.producer import publish_activity, run_producer
 from staywatch.plans.topics.round_trip import run_round_trip, topic_round_trip
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster
@@ -165,6 +165,15 @@ def test_committing_keeps_quiet_partitions_and_other_groups(spark, folder):
     assert rows_of(positions.of("other", "topic")) == [("topic", 0, 1)]
 
 
+def test_positions_stay_if_counting_the_records_fails(spark, folder, monkeypatch):
+    topics, positions = TopicFolder(f"{folder}/topics"), GroupPositions(spark, f"{folder}/positions")
+    add_file(topics.path, "topic_records", [record(0, "a", 0)])
+    monkeypatch.setattr(Reading, "records", lambda *_: topics.read(spark).where(F.raise_error("unreadable").isNull()))
+    with pytest.raises(SparkRuntimeException, match="unreadable"):
+        advance_positions(spark, topics, positions)
+    assert positions.rows().collect() == []
+
+
 def test_failed_sends_go_out_once_and_only_if_the_write_works(spark, folder):
     def receipt(send_id, text, error="timeout"):
         return send_id, "client", "topic", 3, 3, text, 0, 1, None, error
@@ -183,7 +192,7 @@ def test_failed_sends_go_out_once_and_only_if_the_write_works(spark, folder):
 
 def test_kafka_options(spark):
     # The brokers and the login are made up for the test.
-    topics = open_topics("kafka://a:9092,b:9092", kerberos_options("jobs@EXAMPLE.ORG", "jobs.keytab"), {"topic": 2})
+    topics = open_topics("kafka://a:9092,b:9092", kerberos_options("jobs@EXAMPLE.ORG", "jobs.keytab"))
     options = topics.read_options("x,y,x")
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092" and options["subscribe"] == "x,y"
     assert options["kafka.security.protocol"] == "SASL_PLAINTEXT"
@@ -192,9 +201,10 @@ def test_kafka_options(spark):
     assert topics.from_live_end(spark, "unused").read_options("x")["startingOffsets"] == "latest"
     assert open_topics("kafka://a:9092").write_options() == {"kafka.bootstrap.servers": "a:9092", "kafka.acks": "1"}
 
-    positions = spark.createDataFrame([("topic", 1, 40)], "topic string, partition_no int, next_offset bigint")
-    starts = topics.resumed_at("topic", positions).read_options("topic")["startingOffsets"]
-    assert json.loads(starts) == {"topic": {"0": -2, "1": 40}}
+    reading = Reading(topics, "topic", positions={1: 40, 2: 51, 3: 50}, ends=dict.fromkeys(range(4), 50))
+    resumed = topics.starting_at("topic", reading.starts).read_options("topic")
+    assert json.loads(resumed["startingOffsets"]) == {"topic": {"0": -2, "1": 40, "2": -2, "3": 50}}
+    assert resumed["failOnDataLoss"] == "false"
 
 
 def test_kafka_rows_map_to_the_message_schema_and_back(spark):
