@@ -1,98 +1,66 @@
-"""Checking, as both streams come in, that acknowledged messages show up in the archive.
-
-The two streams are merged and each batch is matched by an ordinary join. Spark's stream-to-stream
-join would put every record into its state store, and could not split an offset that many sends claim.
-Here only the last few minutes of either side are carried from batch to batch.
-"""
+"""Checking, as both streams come in, that acknowledged messages show up in the archive."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staywatch.functions.times import MICROS
 from staywatch.operators.messages import RECORD_ID
 from staywatch.sources.feeds import Feed, ReceiptFolder
-from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import table_path
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.replay import replay_at_once
+from staywatch.streaming.intake import in_real_time, watermarked
+from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
 WAIT_SECONDS = 120
 
-_PLACE_SCHEMA = "send_id bigint, topic string, partition_no int, msg_offset bigint"
-_MATCHES_SCHEMA = f"{_PLACE_SCHEMA}, matched boolean, arrived_at timestamp"
-_EVENTS_SCHEMA = f"{_PLACE_SCHEMA}, is_send boolean, time_us bigint"
+_MATCHES_SCHEMA = (
+    "send_id bigint, topic string, partition_no int, msg_offset bigint, matched boolean, arrived_at timestamp"
+)
 
 
-def match_acks(sends: DataFrame, records: DataFrame, wait_seconds: int) -> DataFrame:
-    """Each send with the arrival of the record at its offset, if their times are within the wait."""
-    arrivals = records.select(*RECORD_ID, F.col("time_us").alias("arrived_us")).distinct()
-    matched = F.coalesce(F.abs(F.col("arrived_us") - F.col("time_us")) <= wait_seconds * MICROS, F.lit(False))
-    return sends.distinct().join(arrivals, list(RECORD_ID), "left").select(
+def start_ack_matching(
+    spark: SparkSession, run: Run, records: Feed, receipts: Feed, path: str, *, wait_seconds: int = WAIT_SECONDS
+) -> StreamingQuery:
+    """Append each acknowledged send to a table: as soon as its record is there, or unmatched when its wait is over.
+
+    This is a left outer join of two watermarked streams, so Spark's state holds only the positions and times of
+    the last few minutes. The watermark follows the slower stream, however unevenly the two run, and after a
+    restart it moves on once each has delivered a row.
+    """
+    if records.lead_seconds != receipts.lead_seconds:
+        raise ValueError("both feeds must have the same lead")
+    answers = receipts.stream(spark).where(F.col("completed_at").isNotNull())
+    sends = watermarked(answers, receipts, "completed_at", ["send_id"], wanted=F.col("msg_offset").isNotNull())
+    arrivals = watermarked(records.stream(spark), records, "arrived_at", [])
+    sends = sends.dropDuplicatesWithinWatermark(["send_id"]).alias("send")
+    arrivals = arrivals.dropDuplicatesWithinWatermark(list(RECORD_ID)).alias("record")
+
+    wait = f"INTERVAL {wait_seconds} SECONDS"
+    in_time = F.expr(f"arrived_at >= completed_at - {wait} AND arrived_at <= completed_at + {wait}")
+    same_place = [F.col(f"send.{column}") == F.col(f"record.{column}") for column in RECORD_ID]
+    matches = sends.join(arrivals, [*same_place, in_time], "left").select(
         "send_id",
-        *RECORD_ID,
-        matched.alias("matched"),
-        F.when(matched, F.timestamp_micros("arrived_us")).alias("arrived_at"),
+        *(f"send.{column}" for column in RECORD_ID),
+        F.col("arrived_at").isNotNull().alias("matched"),
+        "arrived_at",
     )
+    return run.into_table(in_real_time(matches, records, "arrived_at"), "acks", path)
 
 
-class AckMatches:
-    """The sends whose wait is over, saved together with the sends and records that are still needed."""
-
-    def __init__(self, spark: SparkSession, path: str, wait_seconds: int = WAIT_SECONDS) -> None:
-        self._saved = SavedTables(spark, path)
-        self._wait_seconds = wait_seconds
-
-    def rows(self) -> DataFrame:
-        return self._saved.read("matches", _MATCHES_SCHEMA)
-
-    def advance(self, batch: DataFrame, label: str, max_delay_seconds: int) -> None:
-        """Take in more sends, records and ticks, and decide the sends that both streams have left behind."""
-        if self._saved.has(label):
-            return
-        events = batch.unionByName(self._saved.latest("pending", _EVENTS_SCHEMA))
-        is_send, time, wait = F.col("is_send"), F.col("time_us"), self._wait_seconds * MICROS
-        newest = events.agg(F.max(F.when(is_send, time)), F.max(F.when(~is_send, time))).first()
-        if None in newest:
-            decided, needed = F.lit(False), F.lit(True)
-        else:
-            horizon = min(newest) - max_delay_seconds * MICROS - wait
-            decided, needed = time < horizon, time >= F.when(is_send, horizon).otherwise(horizon - wait)
-        sends = events.where(is_send & decided & F.col("msg_offset").isNotNull())
-        with self._saved.commit(label) as folder:
-            match_acks(sends, events.where(~is_send), self._wait_seconds).write.parquet(f"{folder}/matches")
-            events.where(needed).write.parquet(f"{folder}/pending")
-
-
-def _events(spark: SparkSession, feed: Feed, time: str, send_id: Column, is_send: bool) -> DataFrame:
-    """One side's rows and ticks in a common form. A row without an offset only tells the time."""
-    rows = feed.stream(spark).where(F.col(time).isNotNull())
-    events = rows.select(send_id.alias("send_id"), *RECORD_ID, F.unix_micros(time).alias("time_us"))
-    ticks = feed.ticks(spark)
-    if ticks is not None:
-        events = events.unionByName(ticks.select(F.unix_micros("tick").alias("time_us")), allowMissingColumns=True)
-    return events.withColumn("is_send", F.lit(is_send))
-
-
-def start_ack_matching(
-    spark: SparkSession, run: Run, records: Feed, receipts: Feed, matches: AckMatches
-) -> StreamingQuery:
-    """Save each acknowledged send, matched or not, once both streams have moved past its wait."""
-    sends = _events(spark, receipts, "completed_at", F.col("send_id"), is_send=True)
-    arrivals = _events(spark, records, "arrived_at", F.lit(None).cast("bigint"), is_send=False)
-    delay = max(records.max_delay_seconds, receipts.max_delay_seconds)
-    return run.into_handler(sends.unionByName(arrivals), "acks", partial(matches.advance, max_delay_seconds=delay))
+def read_ack_matches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_MATCHES_SCHEMA).parquet(path)
 
 
 def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each acknowledged send, whether its record reached the archive within two minutes of the answer."""
-    matches = AckMatches(spark, work_folder(spark, "ack-matching"))
-    receipts = ReceiptFolder(table_path(data_dir, "send_receipts"))
-    replay_at_once(spark, partial(start_ack_matching, matches=matches), topic_archive(data_dir), receipts)
-    return matches.rows()
+    path, receipts = work_folder(spark, "ack-matching"), ReceiptFolder(table_path(data_dir, "send_receipts"))
+    narrow = [*RECORD_ID, "arrived_at", "send_id", "completed_at"]
+    job = partial(start_ack_matching, path=path)
+    replay(spark, job, topic_archive(data_dir), receipts, columns=narrow, min_slices=2, per_record=True)
+    return read_ack_matches(spark, path)

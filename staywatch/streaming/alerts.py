@@ -15,19 +15,28 @@ from staywatch.rules import ACTIVITY_TOPICS, ALERT_TOPIC, SEGMENT, AlertRule, Sl
 from staywatch.sources.feeds import Feed, WallClock
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import TopicFolder, Topics, topic_archive
-from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays, watermarked, without_repeats
+from staywatch.streaming.intake import (
+    ACTIVITY_COLUMNS,
+    activity_stream,
+    in_real_time,
+    is_stay_of,
+    summable_stays,
+    watermarked,
+    without_repeats,
+)
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
 WINDOW_TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, name string, total_stay_time bigint"
 CLOCK_TOLERANCE_SECONDS = 60
+_BOUNDS = ("window_start", "window_end")
 
 
 def alert_stream(spark: SparkSession, source: Feed, topics: str, rule: AlertRule, skip_invalid: bool) -> DataFrame:
     """The window totals that break ``rule``, each once its window of arrival time is over."""
     activity = activity_stream(spark, source, topics, skip_invalid)
     stays = summable_stays(activity, source, is_stay_of(rule.segment), rule.window.slide)
-    return window_alerts(stays, "arrived_at", rule)
+    return in_real_time(window_alerts(stays, "arrived_at", rule), source, *_BOUNDS, period=rule.window.slide)
 
 
 def start_alerts(
@@ -86,7 +95,7 @@ def heavy_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts published for female users online for over 90% of a 30-second window, sliding by 10."""
     destination, rule = TopicFolder(work_folder(spark, "alert-topic")), AlertRule()
     job = partial(start_alerts, destination=destination, rule=rule, skip_invalid=True)
-    replay(spark, job, topic_archive(data_dir))
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS)
     return read_published_alerts(spark, destination, rule.window)
 
 
@@ -121,9 +130,10 @@ def start_send_time_alerts(
     )
     fields = ["sent_at", "name", "gender", "stay_time"]
     untrusted = watermarked(activity, source, "arrived_at", fields, wanted=~trusted & is_stay_of(None))
-    set_aside = without_repeats(untrusted, source, "arrived_at")
+    set_aside = in_real_time(without_repeats(untrusted, source, "arrived_at"), source, "arrived_at")
+    raised = in_real_time(window_alerts(stays, "event_time", rule), source, *_BOUNDS, period=rule.window.slide)
     return [
-        run.into_table(window_alerts(stays, "event_time", rule), "alerts", f"{path}/alerts"),
+        run.into_table(raised, "alerts", f"{path}/alerts"),
         run.into_table(set_aside, "set_aside", f"{path}/set_aside"),
     ]
 
@@ -131,7 +141,8 @@ def start_send_time_alerts(
 def stream_event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding-window alerts by send time, from messages that were at most a minute off."""
     path = work_folder(spark, "send-time-alerts")
-    replay(spark, partial(start_send_time_alerts, path=path, skip_invalid=True), topic_archive(data_dir))
+    job = partial(start_send_time_alerts, path=path, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=[*ACTIVITY_COLUMNS, "sent_at"])
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(f"{path}/alerts")
 
 
@@ -149,12 +160,13 @@ def start_window_totals(
     """Write every finished window's totals to a table, whether they would raise an alert or not."""
     activity = activity_stream(spark, source, topics, skip_invalid)
     stays = summable_stays(activity, source, is_stay_of(segment), window.slide)
-    return run.into_table(window_totals(stays, "arrived_at", window), "window_totals", path)
+    totals = in_real_time(window_totals(stays, "arrived_at", window), source, *_BOUNDS, period=window.slide)
+    return run.into_table(totals, "window_totals", path)
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All window totals from a job that is stopped partway through the archive and resumed from its checkpoint."""
     path = work_folder(spark, "window-totals")
     job = partial(start_window_totals, path=path, skip_invalid=True)
-    replay(spark, job, topic_archive(data_dir), min_slices=2)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS, min_slices=2)
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(path)

@@ -15,6 +15,7 @@ from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
 from staywatch.streaming.alerts import alert_stream
+from staywatch.streaming.intake import ACTIVITY_COLUMNS
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -119,5 +120,5 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications sent about each female user, at least a minute apart."""
     notifications = Notifications(spark, work_folder(spark, "notifications"))
     job = partial(start_notifications, notifications=notifications, skip_invalid=True)
-    replay(spark, job, topic_archive(data_dir))
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS)
     return notifications.rows()

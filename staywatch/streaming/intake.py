@@ -7,10 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.times import MICROS
 from staywatch.operators.activity import with_activity_fields
 from staywatch.operators.messages import RECORD_ID, payload_text, tally_records
 from staywatch.sources.feeds import Feed
 
+# All that the jobs on activity read of a record.
+ACTIVITY_COLUMNS = (*RECORD_ID, "msg_value", "arrived_at")
+
+
+def _moved(time: Column, feed: Feed, period: int, direction: int) -> Column:
+    """A time moved by the feed's lead, rounded up to whole periods so that windows keep their bounds."""
+    seconds = -(-feed.lead_seconds // period) * period
+    return F.timestamp_micros(F.unix_micros(time) + direction * seconds * MICROS) if seconds else time
+
+
+def in_real_time(rows: DataFrame, feed: Feed, *times: str, period: int = 1) -> DataFrame:
+    """Move columns that stem from a ``watermarked`` time back by the feed's lead, after the last stateful step."""
+    return rows.withColumns({time: _moved(F.col(time), feed, period, -1) for time in times})
+
 
 def watermarked(
     rows: DataFrame,
@@ -21,12 +36,14 @@ def watermarked(
     wanted: Column | None = None,
     slack_seconds: int = 0,
     keep_ticks: bool = False,
+    period: int = 1,
 ) -> DataFrame:
     """The position, ``time`` and ``columns`` of each ``wanted`` record, under a watermark on ``time``.
 
     Every record moves the watermark, wanted or not, and so do the feed's ticks. Windows therefore
     close even when nothing of interest arrives. The counts of all rows and of wanted rows appear in
-    the stream's progress under the name of ``time``.
+    the stream's progress under the name of ``time``. That column runs ahead by the feed's lead, in
+    whole ``period`` seconds, until ``in_real_time`` moves it back.
     """
     kept = dict.fromkeys([*RECORD_ID, time, *columns])
     marked = rows.select(*kept, (F.lit(True) if wanted is None else wanted).alias("_wanted"))
@@ -35,7 +52,8 @@ def watermarked(
         ticks = ticks.select(F.col("tick").alias(time), F.lit(keep_ticks).alias("_wanted"))
         marked = marked.unionByName(ticks, allowMissingColumns=True)
     return (
-        marked.withWatermark(time, f"{feed.max_delay_seconds + slack_seconds} seconds")
+        marked.withColumn(time, _moved(F.col(time), feed, period, 1))
+        .withWatermark(time, f"{feed.max_delay_seconds + slack_seconds} seconds")
         # Catalyst would move the filter below the watermark, but it moves nothing past an observation.
         .observe(time, F.count("*").alias("rows"), F.count_if("_wanted").alias("wanted"))
         .where("_wanted")
@@ -85,11 +103,12 @@ def summable_stays(
 ) -> DataFrame:
     """The ``wanted`` stays, each once, ready to be summed over windows that are multiples of ``seconds``.
 
-    A row stands for ``records`` stays with the same ``keys``, and ``stay_time`` is their sum.
+    A row stands for ``records`` stays with the same ``keys``, and ``stay_time`` is their sum. Results
+    need ``in_real_time`` with ``seconds`` as the period.
     """
     columns = [*keys, "stay_time"]
     stays = watermarked(
-        activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks
+        activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks, period=seconds
     )
     return tallied(stays, feed, time, seconds, columns).select(
         time, *keys, "records", (F.col("stay_time") * F.col("records")).alias("stay_time")

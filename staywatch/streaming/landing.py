@@ -16,7 +16,7 @@ from staywatch.rules import ACTIVITY_TOPICS
 from staywatch.sources.feeds import Feed
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import TopicFolder, topic_archive
-from staywatch.streaming.intake import watermarked, without_repeats
+from staywatch.streaming.intake import in_real_time, watermarked, without_repeats
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -32,7 +32,7 @@ _LANDED_SCHEMA = (
 def _each_record(spark: SparkSession, source: Feed, topics: str) -> DataFrame:
     records = source.stream(spark, topics)
     timed = watermarked(records, source, "arrived_at", records.columns)
-    return without_repeats(timed, source, "arrived_at").select(*records.columns)
+    return in_real_time(without_repeats(timed, source, "arrived_at"), source, "arrived_at").select(*records.columns)
 
 
 def start_landing(
@@ -73,7 +73,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that landing the activity topics leaves, without its quarantine."""
     path = work_folder(spark, "landed")
-    replay(spark, partial(start_landing, path=path), topic_archive(data_dir), per_record=True)
+    replay(spark, partial(start_landing, path=path), topic_archive(data_dir), topics=ACTIVITY_TOPICS, per_record=True)
     return read_landed_activity(spark, path).drop("arrival_day")
 
 
@@ -87,5 +87,5 @@ def start_archiving(
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a subscriber to the activity topics receives."""
     path = work_folder(spark, "subscription")
-    replay(spark, partial(start_archiving, path=path), topic_archive(data_dir), per_record=True)
+    replay(spark, partial(start_archiving, path=path), topic_archive(data_dir), topics=ACTIVITY_TOPICS, per_record=True)
     return TopicFolder(path).read(spark)

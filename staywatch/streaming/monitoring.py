@@ -21,7 +21,7 @@ from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.intake import tallied, watermarked
+from staywatch.streaming.intake import in_real_time, tallied, watermarked
 from staywatch.streaming.replay import replay, sized_for
 from staywatch.streaming.runs import Run, finish
 
@@ -40,7 +40,8 @@ def start_throughput(
 ) -> StreamingQuery:
     """Append each partition's records, bytes and offsets to a table as each minute of arrival closes."""
     sized = source.stream(spark, topics).withColumn("size", payload_bytes(F.col("msg_key"), F.col("msg_value")))
-    records = tallied(watermarked(sized, source, "arrived_at", ["size"]), source, "arrived_at", MINUTE, ["size"])
+    timed = watermarked(sized, source, "arrived_at", ["size"], period=MINUTE)
+    records = tallied(timed, source, "arrived_at", MINUTE, ["size"])
     minutes = records.groupBy(*PARTITION, time_window("arrived_at", SlidingWindow(MINUTE, MINUTE))).agg(
         F.sum("records").alias("records"),
         F.sum(F.col("records") * F.col("size")).alias("payload_bytes"),
@@ -48,7 +49,7 @@ def start_throughput(
         (F.max("highest") + 1).alias("next_offset"),
     )
     figures = minutes.withColumn("arrival_minute", F.col("window.start")).drop("window")
-    return run.into_table(figures, "throughput", path)
+    return run.into_table(in_real_time(figures, source, "arrival_minute", period=MINUTE), "throughput", path)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,9 @@ def micro_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions saved by a reader that polls all topics once a second until it has caught up."""
     folder = work_folder(spark, "position-tracking")
     run, positions = Run(f"{folder}/checkpoint", every_seconds=1), GroupPositions(spark, f"{folder}/positions")
-    with settings(spark, sized_for(spark, rows=0)):
-        query = start_position_tracking(spark, run, topic_archive(data_dir), positions)
+    archive = topic_archive(data_dir)
+    with settings(spark, sized_for(spark, archive.read(spark).count())):
+        query = start_position_tracking(spark, run, archive, positions)
     try:
         query.processAllAvailable()
     finally:

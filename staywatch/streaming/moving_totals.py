@@ -8,20 +8,21 @@ pane that leaves, so the work per record is the same for any window length.
 from __future__ import annotations
 
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import HOUR, MINUTE, period_no
-from staywatch.operators.windows import pane_changes, steady_runs, sum_per_window, windows_of_runs
+from staywatch.operators.windows import pane_changes, steady_runs, window_totals, windows_of_runs
 from staywatch.rules import ACTIVITY_TOPICS, SEGMENT, SlidingWindow
 from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
 from staywatch.streaming.alerts import WINDOW_TOTALS_SCHEMA
-from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays
+from staywatch.streaming.intake import ACTIVITY_COLUMNS, activity_stream, in_real_time, is_stay_of, summable_stays
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -55,15 +56,15 @@ class MovingTotals:
         """
         pane_no = F.col("pane_no")
         (last,) = panes.agg(F.max(pane_no)).first()
-        commits = self._saved.commits()
-        done = int(commits[-1].label) if commits else None
+        newest = self._saved.newest()
+        done = int(newest.label) if newest else None
         if last is None or (done is not None and last <= done):
             return
 
         changes = pane_changes(panes.where(F.col("name").isNotNull()), self._window.panes)
         due = changes.where(pane_no <= last)
         if done is not None:
-            still_in_window = [commit for commit in commits if int(commit.label) + self._window.panes > done]
+            still_in_window = takewhile(lambda step: int(step.label) + self._window.panes > done, self._saved.recent())
             leaving = self._saved.read("leaving", _CHANGES_SCHEMA, still_in_window)
             due = due.unionByName(leaving.where(pane_no.between(done + 1, last)))
             due = due.unionByName(self._saved.latest("current", _CHANGES_SCHEMA))
@@ -97,8 +98,9 @@ def start_moving_totals(
     """Keep the ``MovingTotals`` at ``path`` up to date with each slide."""
     activity = activity_stream(spark, source, topics, skip_invalid)
     stays = summable_stays(activity, source, is_stay_of(segment), window.slide, keep_ticks=True)
-    panes = sum_per_window(stays, "arrived_at", SlidingWindow(window.slide, window.slide)).select(
-        "name", period_no("window.start", window.slide).alias("pane_no"), "total_stay_time"
+    sums = window_totals(stays, "arrived_at", SlidingWindow(window.slide, window.slide))
+    panes = in_real_time(sums, source, "window_start", period=window.slide).select(
+        "name", period_no("window_start", window.slide).alias("pane_no"), "total_stay_time"
     )
     totals = MovingTotals(spark, path, window)
     return run.into_handler(panes, "panes", lambda batch, _: totals.advance(batch))
@@ -107,5 +109,6 @@ def start_moving_totals(
 def incremental_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's time online over the last hour, for every minute."""
     path = work_folder(spark, "moving-totals")
-    replay(spark, partial(start_moving_totals, path=path, skip_invalid=True), topic_archive(data_dir))
+    job = partial(start_moving_totals, path=path, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS)
     return MovingTotals(spark, path).rows()

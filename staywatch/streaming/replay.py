@@ -1,9 +1,9 @@
 """Running a streaming job over an archive, to the same result as if it had followed the topics live.
 
 An archive's rows are in no order, so they cannot simply be streamed file by file: the watermark
-would run ahead and drop most of them. A modest archive is read as one micro-batch. A large one is
-first cut into slices of time, which the job takes in one by one, so that its state stays the size
-of a slice. In both cases a tick from the far future then closes all that is still open.
+would run ahead and drop most of them. They are first cut into slices of time, which the job takes in
+one by one, so that its state stays the size of a slice. A tick from the far future then closes all
+that is still open. Only the number of slices depends on the archive's size.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators.messages import RECORD_ID
+from staywatch.operators.ordered import chunk_between, quantile_cuts
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
-from staywatch.sources.storage import Location, OwnFolder, shared_folder, work_folder
-from staywatch.sources.topics import TopicFolder
+from staywatch.sources.storage import Location, OwnFolder, work_folder
 from staywatch.streaming.runs import Queries, Run, finish
 
 Job = Callable[..., Queries]
@@ -28,18 +28,11 @@ Sizing = dict[str, str]
 _STATE_BYTES_PER_ROW = 1024
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 8_000_000
-_MAX_SHARE_OF_COPIES = 0.08
 
 # Epoch seconds past the year 10000. The second tick closes the window that the first one falls in.
 _CLOSING_TICKS = "300000000000\n400000000000\n"
-
-# On a mounted file system, Hadoop starts a process for each atomic rename and each checksum file.
-_POSIX_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+# Longer than from the year 1 to the epoch, where a new stream's watermark stands.
+_LEAD_SECONDS = 63_000_000_000
 
 
 def _fits_in_memory(spark: SparkSession, rows: int) -> bool:
@@ -47,11 +40,6 @@ def _fits_in_memory(spark: SparkSession, rows: int) -> bool:
     return rows * _STATE_BYTES_PER_ROW <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
 
 
-def _has_many_copies(spark: SparkSession, archive: TopicFolder, rows: int) -> bool:
-    (records,) = archive.read(spark).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*RECORD_ID)))).first()
-    return records < (1 - _MAX_SHARE_OF_COPIES) * rows
-
-
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     """A stream keeps its first number of tasks for good, so match it to the work and the cluster."""
     cores = spark.sparkContext.defaultParallelism
@@ -67,73 +55,56 @@ def sized_for(spark: SparkSession, rows: int) -> Sizing:
         "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         **(STATE_IN_MEMORY if _fits_in_memory(spark, rows) else STATE_ON_DISK),
-        **(_POSIX_CHECKPOINTS if Location(spark, shared_folder(spark)).is_posix() else {}),
     }
 
 
-def _take_in(
-    spark: SparkSession, job: Job, folder: str, feeds: Sequence[FolderFeed], sizing: Sizing, is_last: bool
-) -> None:
-    """Run the job on all new files of the feeds as one micro-batch, and stop it again."""
-    clock = f"{folder}/clock"
-    Location(spark, clock).make_folder()
-    if is_last:
-        Location(spark, f"{clock}/end").write_text(_CLOSING_TICKS)
-    clocked = (replace(feed, max_delay_seconds=1, max_files_per_batch=None, clock_path=clock) for feed in feeds)
-    with settings(spark, sizing):
-        queries = job(spark, Run(f"{folder}/checkpoint"), *clocked)
-    finish(queries)
+def _lay_out(tables: Sequence[DataFrame], times: Sequence[str], folders: Sequence[str], slices: int) -> None:
+    """Write each table into one sub-folder per slice. All tables part at the same quantiles of time."""
+    seconds = [F.unix_seconds(time) for time in times]
+    all_seconds = reduce(DataFrame.union, (table.select(own.alias("at")) for table, own in zip(tables, seconds)))
+    cuts = quantile_cuts(all_seconds, "at", slices)
+    for table, own, folder in zip(tables, seconds, folders):
+        sliced = table.withColumn("slice", chunk_between(cuts, own))
+        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
 
 
-def _lay_out(spark: SparkSession, archive: TopicFolder, folder: str, slices: int) -> None:
-    """Write the archive's rows into one sub-folder per slice of time. Copies are dropped on the way.
+def replay(
+    spark: SparkSession,
+    job: Job,
+    *archives: FolderFeed,
+    topics: str | None = None,
+    columns: Sequence[str] | None = None,
+    min_slices: int = 1,
+    per_record: bool = False,
+) -> None:
+    """Call ``job(spark, run, *feeds)`` on the archives until it has written its final result.
 
-    The slices divide the bulk of the times evenly; stray times join the first or the last.
+    The job is stopped after each slice and resumed from its checkpoint. ``topics`` and ``columns`` name all that
+    it reads; other columns reach it as null. ``per_record`` marks a job that shuffles every record to tell
+    repeats. Copies are then dropped beforehand too, so that those of one record cannot crowd a task.
     """
-    rows, seconds = archive.read(spark), F.unix_seconds("arrived_at")
-    if slices == 1:
-        rows.distinct().write.parquet(f"{folder}/slice=0")
-        return
-    start, end = rows.agg(F.percentile_approx(seconds, [0.001, 0.999])).first()[0] or (0, 0)
-    number = F.floor((seconds - start) / ((end - start) // slices + 1))
-    sliced = rows.distinct().withColumn("slice", F.least(F.greatest(number, F.lit(0)), F.lit(slices - 1)))
-    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
-
+    tables = [archive.read(spark, topics) for archive in archives]
+    rows = sum(table.count() for table in tables)
+    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+    tables = [table.select(*(name for name in table.columns if name in (columns or table.columns))) for table in tables]
 
-def _replay_in_slices(spark: SparkSession, job: Job, archive: TopicFolder, sizing: Sizing, slices: int) -> None:
     folder = work_folder(spark, "replay")
-    staging = OwnFolder(spark, folder, "slices")
-    _lay_out(spark, archive, f"{staging.path}/waiting", slices)
-    inbox = replace(archive, path=f"{staging.path}/inbox", may_repeat=False)
-    Location(spark, inbox.path).make_folder()
+    staging, clock = OwnFolder(spark, folder, "slices"), f"{folder}/clock"
+    waiting = [f"{staging.path}/waiting-{number}" for number in range(len(archives))]
+    times = [archive.time_column for archive in archives]
+    _lay_out([table.distinct() if per_record else table for table in tables], times, waiting, slices)
+
+    timing = {"max_delay_seconds": 1, "max_files_per_batch": None, "clock_path": clock, "lead_seconds": _LEAD_SECONDS}
+    feeds = [replace(archive, path=f"{path}-inbox", **timing) for archive, path in zip(archives, waiting)]
+    for path in (clock, *(feed.path for feed in feeds)):
+        Location(spark, path).make_folder()
     for number in range(slices):
-        waiting = Location(spark, f"{staging.path}/waiting/slice={number}")
-        if waiting.exists():
-            waiting.rename_to(Location(spark, f"{inbox.path}/slice-{number}"))
-        _take_in(spark, job, folder, [inbox], sizing, is_last=number == slices - 1)
+        for path, feed in zip(waiting, feeds):
+            if (due := Location(spark, f"{path}/slice={number}")).exists():
+                due.rename_to(Location(spark, f"{feed.path}/slice-{number}"))
+        if number == slices - 1:
+            Location(spark, f"{clock}/end").write_text(_CLOSING_TICKS)
+        with settings(spark, sized_for(spark, rows)):
+            queries = job(spark, Run(f"{folder}/checkpoint"), *feeds)
+        finish(queries)
     staging.remove()
-
-
-def replay(
-    spark: SparkSession, job: Job, archive: TopicFolder, *, min_slices: int = 1, per_record: bool = False
-) -> None:
-    """Call ``job(spark, run, feed)`` on the archive until it has written its final result.
-
-    With several slices, the job is stopped after each and resumed from its checkpoint.
-    ``per_record`` marks a job that shuffles and remembers every record to tell repeats. Where that state
-    would have to go to disk, or copies are common enough to crowd one task, they are dropped beforehand.
-    """
-    rows, earliest = archive.read(spark).agg(F.count("*"), F.min(F.unix_millis("arrived_at"))).first()
-    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
-    costly_repeats = per_record and (not _fits_in_memory(spark, rows) or _has_many_copies(spark, archive, rows))
-    # A new stream's watermark stands at the epoch, so its check for repeats would drop a record dated there.
-    if slices > 1 or earliest == 0 or costly_repeats:
-        _replay_in_slices(spark, job, archive, sized_for(spark, rows), slices)
-    else:
-        _take_in(spark, job, work_folder(spark, "replay"), [archive], sized_for(spark, rows), is_last=True)
-
-
-def replay_at_once(spark: SparkSession, job: Job, *archives: FolderFeed) -> None:
-    """Replay in one micro-batch, whatever the size. This suits a job that keeps nothing in a state store."""
-    rows = sum(archive.read(spark).count() for archive in archives)
-    _take_in(spark, job, work_folder(spark, "replay"), archives, sized_for(spark, rows), is_last=True)

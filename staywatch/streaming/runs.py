@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from weakref import WeakSet
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from staywatch.session import settings
 from staywatch.sources.saved import SavedTables
@@ -16,6 +20,44 @@ Queries = StreamingQuery | Sequence[StreamingQuery]
 
 # Spark turns this off for a stream with state, but a handler's own joins and sorts are plain batch work.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+_LISTENER_WAIT_SECONDS = 120
+
+
+class _DropCounter(StreamingQueryListener):
+    """Adds up the rows that each run of a query drops as late. A query itself remembers only its last batches."""
+
+    def __init__(self) -> None:
+        self._dropped: Counter[str] = Counter()
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+        self._sessions: WeakSet[SparkSession] = WeakSet()
+
+    def listen_to(self, spark: SparkSession) -> None:
+        if spark not in self._sessions:
+            self._sessions.add(spark)
+            spark.streams.addListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators):
+            self._dropped[str(event.progress.runId)] += dropped
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def total(self, query: StreamingQuery) -> int:
+        """The drops of a query that has ended. Events come in order but late, so wait for its last one."""
+        with self._change:
+            if not self._change.wait_for(lambda: query.runId in self._ended, _LISTENER_WAIT_SECONDS):
+                raise RuntimeError(f"cannot tell whether query {query.id} dropped rows")
+            return self._dropped[query.runId]
+
+
+_DROPS = _DropCounter()
 
 
 @dataclass(frozen=True)
@@ -29,6 +71,7 @@ class Run:
     every_seconds: int | None = None
 
     def writer(self, rows: DataFrame, name: str, output_mode: str = "append") -> DataStreamWriter:
+        _DROPS.listen_to(rows.sparkSession)
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
         if self.every_seconds is None:
             return writer.trigger(availableNow=True)
@@ -72,9 +115,13 @@ class Run:
         return self.into_handler(rows, name, append)
 
 
+def as_list(queries: Queries) -> list[StreamingQuery]:
+    return [queries] if isinstance(queries, StreamingQuery) else list(queries)
+
+
 def await_all(queries: Queries) -> list[StreamingQuery]:
     """Wait until a job's queries have all ended. If one fails, stop the others and raise its error."""
-    queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    queries = as_list(queries)
     try:
         waiting = queries
         while waiting:
@@ -86,8 +133,6 @@ def await_all(queries: Queries) -> list[StreamingQuery]:
 
 
 def finish(queries: Queries) -> None:
-    """Wait until the queries have worked off their input. Fail if one dropped a row as late."""
-    progress = (batch for query in await_all(queries) for batch in query.recentProgress)
-    dropped = sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators)
-    if dropped:
+    """Wait until the queries of a ``Run`` have worked off their input. Fail if one dropped a row as late."""
+    if dropped := sum(map(_DROPS.total, await_all(queries))):
         raise RuntimeError(f"{dropped} rows lay behind the watermark and were not counted")

@@ -10,16 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import HOUR, MINUTE
 from staywatch.operators.ordered import leaders
-from staywatch.operators.reports import current_directory
 from staywatch.operators.windows import time_window, window_totals
+from staywatch.plans.usage.segments import UserLookup
 from staywatch.rules import ACTIVITY_TOPICS, SEGMENT, SlidingWindow
 from staywatch.session import settings
 from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
-from staywatch.sources.tables import SCHEMAS, table_path
+from staywatch.sources.tables import read_table
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.intake import activity_stream, is_stay_of, summable_stays, watermarked, without_repeats
+from staywatch.streaming.intake import (
+    ACTIVITY_COLUMNS,
+    activity_stream,
+    in_real_time,
+    is_stay_of,
+    summable_stays,
+    watermarked,
+    without_repeats,
+)
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
@@ -56,8 +64,9 @@ def start_sessions(
         F.count("*").alias("messages"),
         F.sum("stay_time").alias("total_stay_time"),
     )
+    ended = in_real_time(sessions.drop("session_window"), source, "first_at", "last_at")
     with settings(spark, _MERGE_BEFORE_SHUFFLE):
-        return run.into_table(sessions.drop("session_window"), "sessions", path)
+        return run.into_table(ended, "sessions", path)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +76,8 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each female user's sessions of continuous presence, with no gap over 30 seconds."""
     path = work_folder(spark, "sessions")
-    replay(spark, partial(start_sessions, path=path, skip_invalid=True), topic_archive(data_dir), per_record=True)
+    job = partial(start_sessions, path=path, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS, per_record=True)
     return read_sessions(spark, path)
 
 
@@ -87,6 +97,7 @@ def start_leaderboard(
     activity = activity_stream(spark, source, topics, skip_invalid)
     stays = summable_stays(activity, source, is_stay_of(segment), window_seconds)
     totals = window_totals(stays, "arrived_at", SlidingWindow(window_seconds, window_seconds)).drop("window_end")
+    totals = in_real_time(totals, source, "window_start", period=window_seconds)
     return run.into_commits(totals, "leaders", path, lambda batch: leaders(batch, ["window_start"], places))
 
 
@@ -97,7 +108,8 @@ def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
 def stream_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three female users with the most time online in every ten minutes."""
     path = work_folder(spark, "leaders")
-    replay(spark, partial(start_leaderboard, path=path, skip_invalid=True), topic_archive(data_dir))
+    job = partial(start_leaderboard, path=path, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS)
     return read_leaderboard(spark, path)
 
 
@@ -106,12 +118,12 @@ def start_directory_totals(
     run: Run,
     source: Feed,
     path: str,
-    directory_path: str,
+    directory: UserLookup,
     *,
     topics: str = ACTIVITY_TOPICS,
     skip_invalid: bool = False,
 ) -> StreamingQuery:
-    """Save each hour's totals by the gender that the directory has on file when the hour closes.
+    """Save each hour's totals by the gender that the saved ``directory`` has on file when the hour closes.
 
     Messages are summed per user before the directory is joined, so a hot name is one row in the join.
     """
@@ -122,17 +134,17 @@ def start_directory_totals(
     )
 
     def by_gender_on_file(batch: DataFrame) -> DataFrame:
-        entries = batch.sparkSession.read.schema(SCHEMAS["user_directory"]).parquet(directory_path)
-        on_file = current_directory(entries).select("name", F.col("gender").alias("directory_gender"))
+        on_file = directory.rows().select("name", F.col("gender").alias("directory_gender"))
         listed = batch.join(on_file, "name", "left").fillna({"directory_gender": UNLISTED})
         mismatched = F.when(F.col("gender") != F.col("directory_gender"), F.col("messages")).otherwise(0)
-        return listed.groupBy(F.col("window.start").alias("arrival_hour"), "directory_gender").agg(
+        return listed.groupBy("arrival_hour", "directory_gender").agg(
             F.sum("messages").alias("messages"),
             F.sum("total_stay_time").alias("total_stay_time"),
             F.sum(mismatched).alias("mismatches"),
         )
 
-    return run.into_commits(per_user, "hourly", path, by_gender_on_file)
+    hourly = per_user.withColumn("arrival_hour", F.col("window.start")).drop("window")
+    return run.into_commits(in_real_time(hourly, source, "arrival_hour", period=HOUR), "hourly", path, by_gender_on_file)
 
 
 def read_directory_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -141,7 +153,8 @@ def read_directory_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_directory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time online per hour and gender on file, and how many messages claimed another gender."""
-    path, directory = work_folder(spark, "directory-totals"), table_path(data_dir, "user_directory")
-    job = partial(start_directory_totals, path=path, directory_path=directory, skip_invalid=True)
-    replay(spark, job, topic_archive(data_dir))
+    path, directory = work_folder(spark, "directory-totals"), UserLookup(spark, work_folder(spark, "user-lookup"))
+    directory.upsert(read_table(spark, data_dir, "user_directory"))
+    job = partial(start_directory_totals, path=path, directory=directory, skip_invalid=True)
+    replay(spark, job, topic_archive(data_dir), topics=ACTIVITY_TOPICS, columns=ACTIVITY_COLUMNS)
     return read_directory_totals(spark, path)

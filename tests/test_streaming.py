@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 import time
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,17 +15,31 @@ from pyspark.sql import functions as F
 
 from staywatch.catalog import QUERIES
 from staywatch.definitions import sql_definitions
+from staywatch.plans.topics.consumer import GroupPositions
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traffic_messages
+from staywatch.plans.usage.segments import UserLookup
 from staywatch.rules import AlertRule, SlidingWindow
 from staywatch.session import settings
 from staywatch.sources.feeds import ReceiptFolder
 from staywatch.sources.topics import TopicFolder
-from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, replay, usage
+from staywatch.streaming import (
+    acks,
+    alerts,
+    consuming,
+    cooldown,
+    landing,
+    log_watch,
+    monitoring,
+    moving_totals,
+    replay,
+    usage,
+)
+from staywatch.streaming.late_rows import Gate
 from staywatch.streaming.runs import Run, await_all, finish
 from staywatch.streaming.steady_load import start_steady_load
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.tables import START, add_file, day, record, rows_of
+from tests.tables import START, add_file, day, frame, record, rows_of, text_of
 
 
 class Topic:
@@ -90,6 +106,23 @@ def test_a_batch_that_is_run_again_publishes_nothing_twice(spark, topic):
     assert TopicFolder(topic.output).read(spark).count() == 3
 
 
+def test_the_live_job_skips_the_backlog_and_adds_up_bursts_under_the_deployed_rule(spark, topic):
+    add_file(topic.source.path, "topic_records", topic.records((0, "old,female,30")))
+    destination, deadline = TopicFolder(topic.output), time.monotonic() + 180
+    query = alerts.start_live_alerts(spark, topic.run.checkpoint, topic.source, destination)
+    try:
+        for burst in (["ann,female,14", "bea,female,14"], ["ann,female,14", "bea,female,13", "cal,male,99"]):
+            add_file(topic.source.path, "topic_records", topic.records(*((0, text) for text in burst)))
+            time.sleep(SlidingWindow().slide)
+        while not destination.published(spark).count() and query.isActive and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    published = alerts.read_published_alerts(spark, destination, SlidingWindow()).collect()
+    assert {row.alert_text for row in published} == {"ann,28"}
+    assert all(abs(row.window_end.timestamp() - time.time()) < 180 for row in published)
+
+
 def test_the_live_job_skips_the_backlog_and_alerts_while_idle(spark, topic):
     add_file(topic.source.path, "topic_records", topic.records((0, "old,female,30")))
     destination, rule = TopicFolder(topic.output), AlertRule(SlidingWindow(3, 1))
@@ -213,19 +246,25 @@ def test_a_file_is_picked_up_however_old_it_looks(spark, topic):
 
 
 def test_a_send_stays_waiting_across_stops_until_its_wait_is_over(spark, topic, folder):
-    receipts, matches = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1), acks.AckMatches(spark, topic.output)
+    receipts = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1)
 
     def matches_after(answers, arrivals):
         sends = [(offset, "c", "topic", 0, 0, "v", 0, at, offset, None) for offset, at in answers.items()]
         add_file(receipts.path, "send_receipts", sends)
         records = [record(offset, "v", at) for offset, at in arrivals.items()]
-        topic.deliver(records, acks.start_ack_matching, receipts, matches)
-        return rows_of(matches.rows(), "send_id", "matched", "arrived_at")
+        topic.deliver(records, acks.start_ack_matching, receipts, topic.output)
+        return rows_of(acks.read_ack_matches(spark, topic.output), "send_id", "matched", "arrived_at")
 
     assert matches_after({1: 10, 2: 10}, {3: 5}) == []
-    assert matches_after({2: 10, 3: 125, 8: 900}, {1: 130}) == []
-    assert matches_after({}, {2: 131, 7: 140}) == [(1, True, 130), (2, False, None)]
-    assert matches_after({}, {9: 400}) == [(1, True, 130), (2, False, None), (3, True, 5)]
+    assert matches_after({2: 10, 3: 125, 8: 900}, {1: 130, 3: 5}) == [(1, True, 130), (3, True, 5)]
+    decided = [(1, True, 130), (2, False, None), (3, True, 5)]
+    assert matches_after({8: 900}, {2: 131, 7: 140}) == decided
+    assert matches_after({8: 900}, {9: 400}) == decided
+
+    add_file(receipts.path, "send_receipts", [(1, "c", "topic", 0, 0, "v", 0, 10, 1, None)])
+    with pytest.raises(RuntimeError, match="behind the watermark"):
+        finish(acks.start_ack_matching(spark, topic.run, topic.source, receipts, topic.output))
+    assert matches_after({}, {}) == decided
 
 
 def test_acks_match_the_same_when_the_two_streams_run_unevenly(spark, topic, folder, odd_dir):
@@ -234,15 +273,17 @@ def test_acks_match_the_same_when_the_two_streams_run_unevenly(spark, topic, fol
     answers = sorted((row for row in tables["send_receipts"] if row[7] is not None), key=lambda row: row[7])
     records.append(record(0, None, 10**6, topic="end"))
     answers.append((-1, "c", "end", 0, None, None, 0, 10**6, None, None))
-    receipts, matches = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1), acks.AckMatches(spark, topic.output)
+    # One answer is dated a second before the epoch.
+    topic.source = replace(topic.source, lead_seconds=60)
+    receipts = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1, lead_seconds=60)
 
     def part(rows, start, end):
         return rows[len(rows) * start // 10 : len(rows) * end // 10]
 
-    for record_tenths, answer_tenths in [((0, 1), (0, 5)), ((1, 7), (5, 6)), ((7, 8), (6, 10)), ((8, 10), (10, 10))]:
+    for record_tenths, answer_tenths in [((0, 1), (0, 5)), ((1, 7), (5, 6)), ((7, 8), (6, 9)), ((8, 10), (9, 10))]:
         add_file(receipts.path, "send_receipts", part(answers, *answer_tenths))
-        topic.deliver(part(records, *record_tenths), acks.start_ack_matching, receipts, matches)
-    assert_matches_sql(matches.rows(), odd_dir, sql_definitions()["stream_ack_matching"])
+        topic.deliver(part(records, *record_tenths), acks.start_ack_matching, receipts, topic.output)
+    assert_matches_sql(acks.read_ack_matches(spark, topic.output), odd_dir, sql_definitions()["stream_ack_matching"])
 
 
 def test_a_steady_load_goes_on_with_the_next_burst_after_a_stop(spark, topic):
@@ -272,6 +313,7 @@ def test_the_watch_list_follows_new_files(spark, topic, tmp_path):
     [
         "heavy_user_alerts",
         "incremental_window_sum",
+        "stream_ack_matching",
         "stream_alert_cooldown",
         "stream_directory_totals",
         "stream_event_time_alerts",
@@ -288,10 +330,87 @@ def test_a_large_archive_gives_the_same_result_in_slices(spark, odd_dir, monkeyp
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_definitions()[name])
 
 
-def test_a_replay_counts_a_record_from_the_first_instant_of_the_epoch(spark, topic):
-    add_file(topic.source.path, "topic_records", topic.records((-START, "ann,female,28")))
-    replay.replay(spark, partial(alerts.start_window_totals, path=topic.output), topic.source)
-    assert spark.read.parquet(topic.output).count() == 3
+@pytest.mark.parametrize("epoch_second", [0, -3, -30_000_000])
+def test_a_replay_counts_a_record_from_the_epoch_or_before(spark, topic, folder, epoch_second):
+    add_file(topic.source.path, "topic_records", topic.records((epoch_second - START, "ann,female,28")))
+    window = SlidingWindow(19, 19)
+    replay.replay(spark, partial(alerts.start_window_totals, path=topic.output, window=window), topic.source)
+    replay.replay(spark, partial(landing.start_landing, path=f"{folder}/landed"), topic.source, per_record=True)
+    assert rows_of(spark.read.parquet(topic.output), "window_start") == [(epoch_second // 19 * 19 - START,)]
+    assert rows_of(landing.read_landed_activity(spark, f"{folder}/landed"), "arrived_at") == [(epoch_second - START,)]
+
+
+def test_a_drop_is_reported_long_after_the_query_has_forgotten_its_batch(spark, topic):
+    topic.deliver(topic.records((500, "ann,female,1")), alerts.start_window_totals, topic.output)
+    for number, at in enumerate([1, 501, 502, 503, 504]):
+        add_file(topic.source.path, "topic_records", topic.records((at, "ann,female,1")), modified=START + number)
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        query = alerts.start_window_totals(spark, topic.run, replace(topic.source, max_files_per_batch=1), topic.output)
+        with pytest.raises(RuntimeError, match="behind the watermark"):
+            finish(query)
+    assert not any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
+def test_a_gate_sets_aside_exactly_what_the_job_does_not_get(spark, topic, folder):
+    gate = Gate(spark, topic.source, f"{folder}/gate")
+    for seconds in ([-START - 5, 100, 10], [5, 99, 99.5, 200], [150, 300]):
+        add_file(topic.source.path, "topic_records", topic.records(*((at, "ann,female,1") for at in seconds)))
+        finish(gate.start(topic.run))
+        finish(landing.start_landing(spark, topic.run, gate.passed, topic.output))
+    assert rows_of(gate.late_rows(), "arrived_at") == [(-START - 5,), (5,), (99,), (150,)]
+    landed = rows_of(landing.read_landed_activity(spark, topic.output), "arrived_at")
+    assert landed == [(10,), (99.5,), (100,), (200,), (300,)]
+
+
+def test_the_running_consumer_skips_and_doubles_nothing_across_stops(spark, topic, folder, monkeypatch):
+    positions = GroupPositions(spark, f"{folder}/positions")
+    saved = [("consumergroup", "topic", 0, 1), ("consumergroup", "topic", 1, 99), ("other", "topic", 0, 0)]
+    positions.import_commits(frame(spark, "offset_commits", [(number, *row, 0) for number, row in enumerate(saved)]))
+    start = partial(consuming.start_consumer, spark, topic.source, positions, topic.output)
+
+    def add(*places, **changes):
+        records = [record(offset, "v", 0, partition=partition, **changes) for partition, offset in places]
+        add_file(topic.source.path, "topic_records", records * 2)
+
+    add((0, 0), (0, 1), (1, 5))
+    query = start()
+    try:
+        query.processAllAvailable()
+        add((0, 1), (0, 3), (0, 2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    add((1, 6))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(positions, "upsert", lambda _: 1 / 0)
+        finish(start(every_seconds=None))
+    add((0, 4), key=b"\x01")
+    with pytest.raises(StreamingQueryException, match="not four bytes"):
+        finish(start(every_seconds=None))
+    add((0, 5))
+    finish(start(every_seconds=None, skip_bad_keys=True))
+
+    batches = [[(0, 1), (1, 5)], [(0, 2), (0, 3)], [(1, 6)], [(0, 5)]]
+    assert [text_of(path).splitlines() for path in sorted(Path(topic.output).glob("commit-*/lines"))] == [
+        [f"topic=topic, partition={number}, offset={offset}, key={number}, value=v" for number, offset in batch]
+        for batch in batches
+    ]
+    assert rows_of(positions.rows(), "partition_no", "next_offset") == [(0, 0), (0, 6), (1, 7)]
+
+
+def test_hourly_totals_use_the_directory_as_it_stands_when_the_hour_closes(spark, topic, folder):
+    directory = UserLookup(spark, f"{folder}/directory")
+    topic.deliver(topic.records((1, "ann,female,5")), usage.start_directory_totals, topic.output, directory)
+    directory.upsert(frame(spark, "user_directory", [(1, "ann", "male")]))
+    topic.deliver(topic.records((9000, "zed,male,0")), usage.start_directory_totals, topic.output, directory)
+    assert rows_of(usage.read_directory_totals(spark, topic.output)) == [(0, "male", 1, 5, 1)]
+
+
+def test_a_stream_gets_more_tasks_for_more_rows_and_keeps_the_checkpoint_defaults(spark):
+    small, large = replay.sized_for(spark, 10), replay.sized_for(spark, 10**6)
+    assert int(small["spark.sql.shuffle.partitions"]) < int(large["spark.sql.shuffle.partitions"])
+    assert not any("checkpointFileManager" in key or "fileChecksum" in key for key in small | large)
 
 
 def test_a_replay_fails_rather_than_lose_rows(spark, topic):
