@@ -11,9 +11,21 @@ from staywatch.plans.alerts import steps as alert_steps
 from staywatch.plans.delivery import receipts, reconciliation
 from staywatch.plans.logs import heavy_users, loads, quality, spellings
 from staywatch.plans.logs import steps as log_steps
-from staywatch.plans.topics import archive, consumer, groups, integrity, load, producer, round_trip, timing, traffic
+from staywatch.plans.topics import (
+    archive,
+    consumer,
+    groups,
+    integrity,
+    load,
+    producer,
+    restore,
+    retention,
+    round_trip,
+    timing,
+    traffic,
+)
 from staywatch.plans.usage import daily, estimates, prediction, presence, profiles, segments
-from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, usage
+from staywatch.streaming import acks, alerts, consuming, cooldown, landing, log_watch, monitoring, moving_totals, usage
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +101,8 @@ _ALL: tuple[Query, ...] = (
     groups.consumer_backlog_age,
     groups.commit_rewinds,
     groups.commit_delay,
+    retention.retention_losses,
+    restore.restore_topics,
     receipts.delivery_report,
     receipts.producer_health,
     receipts.approx_ack_latency,
@@ -109,6 +123,7 @@ _ALL: tuple[Query, ...] = (
     monitoring.micro_batch_run,
     monitoring.stream_silent_partitions,
     acks.stream_ack_matching,
+    consuming.stream_consume_topic,
 )
 
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}

@@ -19,16 +19,20 @@ from staywatch.plans.logs.quality import find_cut_files, find_duplicate_files, f
 from staywatch.plans.topics.archive import compact_records
 from staywatch.plans.topics.consumer import GroupPositions, run_consumer
 from staywatch.plans.topics.producer import run_producer
+from staywatch.plans.topics.restore import run_restore
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traffic_messages
 from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
-from staywatch.sources.feeds import MAX_DELAY_SECONDS, ReceiptFolder
+from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, ReceiptFolder
+from staywatch.sources.saved import SavedTables
+from staywatch.sources.storage import scratch_space
 from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.text import read_lines, read_numbered_lines
 from staywatch.sources.topics import Topics, kerberos_options, open_topics
-from staywatch.streaming import acks, alerts, cooldown, landing, log_watch, monitoring, moving_totals, usage
-from staywatch.streaming.runs import Queries, Run, finish
+from staywatch.streaming import acks, alerts, consuming, cooldown, landing, log_watch, monitoring, moving_totals, usage
+from staywatch.streaming.late_rows import Gate
+from staywatch.streaming.runs import Queries, Run, as_list, finish
 from staywatch.streaming.steady_load import BURST_SECONDS, start_steady_load
 
 Arguments = argparse.Namespace
@@ -42,9 +46,11 @@ _ARGUMENTS: dict[str, dict] = {
     "source": {"help": "kafka://host:port,... or a folder of stored topics"},
     "destination": {"help": "kafka://host:port,... or a folder of stored topics"},
     "receipts": {"help": "folder in which send receipts appear"},
-    "directory": {"help": "Parquet table of user directory entries"},
+    "directory": {"help": "folder that the job 'load-directory' keeps"},
+    "saved": {"help": "folder of a job's commits"},
+    "table": {"help": "name of a table that its commits append to"},
     "positions": {"help": "folder of the saved read positions"},
-    "ledger": {"help": "folder that remembers what was sent again"},
+    "ledger": {"help": "folder that remembers what was sent"},
     "refused": {"help": "new folder for the reports that cannot be sent"},
     "checkpoint": {"help": "shared folder for the stream's position and state"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the job 'list'"},
@@ -90,8 +96,7 @@ def _job(arguments: str) -> Callable:
 
 def _topics(args: Arguments, address: str) -> Topics:
     options = dict(option.split("=", 1) for option in args.kafka)
-    counts = {args.topic: args.partitions} if getattr(args, "partitions", None) else None
-    return open_topics(address, {**(kerberos_options(*args.kerberos) if args.kerberos else {}), **options}, counts)
+    return open_topics(address, {**(kerberos_options(*args.kerberos) if args.kerberos else {}), **options})
 
 
 def _window(args: Arguments, default: rules.SlidingWindow = rules.SlidingWindow()) -> rules.SlidingWindow:
@@ -104,9 +109,18 @@ def _rule(args: Arguments) -> rules.AlertRule:
     return rules.AlertRule(_window(args), args.fraction, args.segment)
 
 
-def _stream(spark: SparkSession, args: Arguments) -> tuple[SparkSession, Run, Topics]:
-    source = replace(_topics(args, args.source), max_delay_seconds=args.max_delay)
-    return spark, Run(args.checkpoint, args.every), source
+def _gated(spark: SparkSession, args: Arguments, source: Feed, name: str) -> Feed:
+    """A job that runs until stopped reads through a gate, which keeps its late rows. Any other fails on them."""
+    source = replace(source, max_delay_seconds=args.max_delay)
+    if args.every is None:
+        return source
+    gate = Gate(spark, source, f"{args.checkpoint}/{name}")
+    args.gates.append(gate.start(Run(args.checkpoint, args.every), getattr(args, "topics", None)))
+    return gate.passed
+
+
+def _stream(spark: SparkSession, args: Arguments) -> tuple[SparkSession, Run, Feed]:
+    return spark, Run(args.checkpoint, args.every), _gated(spark, args, _topics(args, args.source), "records")
 
 
 def _named(args: Arguments, *names: str) -> dict[str, object]:
@@ -189,13 +203,26 @@ def keep_generating(spark: SparkSession, args: Arguments) -> Started:
     return start_steady_load(spark, run, sample_roster(spark), destination, args.partitions or 1, topic=args.topic)
 
 
-@_job(f"source positions output --topic --group --partitions --skip-bad-keys {_BROKER}")
+@_job(f"source positions output --topic --group --skip-bad-keys {_BROKER}")
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Dump a group's unread records as text, then save its positions."""
     positions, options = GroupPositions(spark, args.positions), _named(args, "topic", "group", "skip_bad_keys")
     run_consumer(spark, _topics(args, args.source), positions, args.output, **options)
 
 
+@_job(f"source positions output --topic --group --skip-bad-keys {_BROKER}")
+def keep_consuming(spark: SparkSession, args: Arguments) -> Started:
+    """Poll a topic every second until stopped: dump each batch as text, then save the positions."""
+    positions, options = GroupPositions(spark, args.positions), _named(args, "topic", "group", "skip_bad_keys")
+    return consuming.start_consumer(spark, _topics(args, args.source), positions, args.output, **options)
+
+
+@_job("saved table")
+def merge_commits(spark: SparkSession, args: Arguments) -> None:
+    """Merge the many small commits of a table that a stream appends to."""
+    SavedTables(spark, args.saved).compact(args.table)
+
+
 @_job(f"data_dir destination ledger {_BROKER}")
 def resend(spark: SparkSession, args: Arguments) -> None:
     """Publish again the failed sends that did not land."""
@@ -203,6 +230,13 @@ def resend(spark: SparkSession, args: Arguments) -> None:
     resend_failures(*tables, _topics(args, args.destination), args.ledger)
 
 
+@_job(f"data_dir destination positions ledger {_BROKER}")
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Refill empty topics from the archive, and carry the reader groups' positions over."""
+    tables = read_tables(spark, args.data_dir, "topic_records", "offset_commits")
+    run_restore(*tables, _topics(args, args.destination), GroupPositions(spark, args.positions), args.ledger)
+
+
 @_job(f"source output {_BROKER}")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Write all topics as a decoded table, divided by topic and day."""
@@ -267,8 +301,8 @@ def leaderboard(spark: SparkSession, args: Arguments) -> Started:
 @_job(f"{_STAYS} directory")
 def directory_totals(spark: SparkSession, args: Arguments) -> Started:
     """Save hourly totals by the gender on file."""
-    options = _named(args, "topics", "skip_invalid")
-    return usage.start_directory_totals(*_stream(spark, args), args.output, args.directory, **options)
+    directory, options = UserLookup(spark, args.directory), _named(args, "topics", "skip_invalid")
+    return usage.start_directory_totals(*_stream(spark, args), args.output, directory, **options)
 
 
 @_job(f"{_STREAM} --topics")
@@ -289,17 +323,18 @@ def throughput(spark: SparkSession, args: Arguments) -> Started:
     return monitoring.start_throughput(*_stream(spark, args), args.output)
 
 
-@_job(_STREAM)
+@_job(f"source output checkpoint --every {_BROKER}")
 def silences(spark: SparkSession, args: Arguments) -> Started:
     """Keep a table of the partitions that got no message for half an hour."""
-    return monitoring.start_silence_watch(*_stream(spark, args), monitoring.PartitionSilences(spark, args.output))
+    run, saved = Run(args.checkpoint, args.every), monitoring.PartitionSilences(spark, args.output)
+    return monitoring.start_silence_watch(spark, run, _topics(args, args.source), saved)
 
 
 @_job(f"{_STREAM} receipts")
 def match_acks(spark: SparkSession, args: Arguments) -> Started:
     """Check that acknowledged messages show up in the topics."""
-    matches = acks.AckMatches(spark, args.output)
-    return acks.start_ack_matching(*_stream(spark, args), ReceiptFolder(args.receipts), matches)
+    receipts = _gated(spark, args, ReceiptFolder(args.receipts), "receipts")
+    return acks.start_ack_matching(*_stream(spark, args), receipts, args.output)
 
 
 @_job("logs output checkpoint --every --segment --threshold --skip-invalid")
@@ -320,7 +355,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs.add_parser("list", help="List the named queries.").set_defaults(job=None)
     for function, arguments in _JOBS.items():
         job = jobs.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
-        job.set_defaults(job=function)
+        job.set_defaults(job=function, gates=[])
         for argument in arguments:
             job.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -332,6 +367,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")
         return
-    started = args.job(build_session(f"staywatch {args.job.__name__}"), args)
-    if started is not None:
-        finish(started)
+    spark = build_session(f"staywatch {args.job.__name__}")
+    with scratch_space(spark):
+        started = args.job(spark, args)
+        if started is not None:
+            finish([*args.gates, *as_list(started)])

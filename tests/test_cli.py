@@ -11,6 +11,7 @@ import pytest
 from staywatch.catalog import QUERIES
 from staywatch.cli import main
 from staywatch.session import settings
+from staywatch.sources.storage import Location, shared_folder
 from staywatch.streaming.replay import sized_for
 from tests.tables import add_file, record, text_of, write_tables
 
@@ -25,6 +26,7 @@ COMMANDS = [
     "load-directory {data} {out}",
     "publish {data} {out} {tmp}/refused",
     "resend {data} {out} {tmp}/ledger",
+    "restore {data} {out} {tmp}/positions {tmp}/ledger",
     "compact {records} {out}",
     "backfill {records} {out}",
     f"arrival-alerts {STREAM} --window 20 --slide 20",
@@ -33,7 +35,7 @@ COMMANDS = [
     f"moving-sums {STREAM}",
     f"sessions {STREAM}",
     f"leaderboard {STREAM}",
-    f"directory-totals {STREAM} {{data}}/user_directory.parquet",
+    f"directory-totals {STREAM} {{tmp}}/directory",
     f"land {STREAM}",
     f"archive {STREAM}",
     f"throughput {STREAM}",
@@ -95,6 +97,19 @@ def test_a_run_fails_on_rows_that_are_later_than_its_source_declares(run, tmp_pa
         run(strict)
 
 
+def test_a_job_leaves_no_work_folder_behind(spark, run):
+    before = Location(spark, shared_folder(spark)).child_names()
+    run("query heavy_users {data} {out}")
+    assert Location(spark, shared_folder(spark)).child_names() == before
+
+
+def test_the_commits_of_a_stream_can_be_merged(run, tmp_path):
+    run(f"leaderboard {STREAM}")
+    run("merge-commits {out} leaders")
+    (merged,) = (tmp_path / "out" / "_merged" / "leaders").glob("until-*")
+    assert pq.read_table(merged)["name"].to_pylist() == ["ann"]
+
+
 def test_the_live_job_refuses_a_window_that_is_no_multiple_of_its_slide(run):
     with pytest.raises(ValueError, match="multiple of the slide"):
         run(f"live-alerts {STREAM} --window 25 --slide 10")
