@@ -41,7 +41,7 @@ covered AS (
 ),
 repeats AS (SELECT doc_id, count(*) AS n FROM covered WHERE inside GROUP BY doc_id),
 lines AS (
-    SELECT *, list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\\x20\\x09-\\x0D]')) AS lines
+    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\\x20\\x09-\\x0D]')] AS lines
     FROM texts
 )
 SELECT doc_id, len(words) AS n_words, length(array_to_string(words || [''], '')) AS word_chars,
