@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staywatch.sources.storage import Location, work_folder
+from staywatch.sources.storage import Location, shared_folder
 
 # Working arrays take many times the size of their texts, so batches are cut to about this many bytes.
 SLICE_BYTES = 2 << 20
@@ -36,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    target = Location(spark, f"{work_folder(spark, 'modules')}/{_ARCHIVE}")
+    target = Location(spark, f"{shared_folder(spark).rstrip('/')}/modules-{uuid.uuid4().hex}/{_ARCHIVE}")
     target.write_bytes(content.getvalue())
     context.addPyFile(target.path)
 
