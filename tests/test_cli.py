@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shlex
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +14,11 @@ from staywatch.catalog import QUERIES
 from staywatch.cli import main
 from staywatch.session import settings
 from staywatch.sources.storage import Location, shared_folder
+from staywatch.sources.topics import TopicFolder
+from staywatch.streaming.landing import read_landed_activity
+from staywatch.streaming.late_rows import Gate
 from staywatch.streaming.replay import sized_for
-from tests.tables import add_file, record, text_of, write_tables
+from tests.tables import add_file, record, rows_of, text_of, write_tables
 
 STREAM = "{records} {out} {tmp}/checkpoint"
 COMMANDS = [
@@ -97,6 +102,29 @@ def test_a_run_fails_on_rows_that_are_later_than_its_source_declares(run, tmp_pa
         run(strict)
 
 
+def test_a_job_that_keeps_running_sets_late_rows_aside(spark, run, tmp_path):
+    def work_off():
+        for query in spark.streams.active * 2:
+            query.processAllAvailable()
+
+    records = tmp_path / "data" / "topic_records.parquet"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, f"land {STREAM} --every 1")
+        try:
+            while len(spark.streams.active) < 2 and not job.done():
+                time.sleep(0.2)
+            work_off()
+            add_file(records, "topic_records", [record(2, "late,female,1", 5), record(3, "bea,female,1", 9001)])
+            work_off()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result()
+    assert rows_of(read_landed_activity(spark, str(tmp_path / "out")), "msg_offset") == [(0,), (1,), (3,)]
+    gate = Gate(spark, TopicFolder(str(records)), str(tmp_path / "checkpoint" / "records"))
+    assert rows_of(gate.late_rows(), "msg_offset") == [(2,)]
+
+
 def test_a_job_leaves_no_work_folder_behind(spark, run):
     before = Location(spark, shared_folder(spark)).child_names()
     run("query heavy_users {data} {out}")
