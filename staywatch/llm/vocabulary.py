@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -11,10 +12,12 @@ from pathlib import Path
 from typing import Generic, TypeVar
 
 import regex
+from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits a text when its file names no pattern.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONGEST_REMEMBERED = 64
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 Value = TypeVar("Value")
 
@@ -29,6 +32,12 @@ BYTE_LETTERS = _byte_letters()
 _LETTER_BYTES = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
 
 
+def _unsettled_characters() -> re.Pattern:
+    """Characters newer than Unicode 3.2 other than emoji. Libraries of different ages class them differently."""
+    newer = "".join(char for char in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(char) == "Cn")
+    return re.compile(f"[{newer}\U00010000-\U0001f2ff\U0001fb00-\U0010ffff]")
+
+
 def spelled_bytes(token: str) -> bytes:
     """The bytes that a vocabulary string stands for."""
     return bytes(map(_LETTER_BYTES.__getitem__, token))
@@ -94,6 +103,8 @@ class Vocabulary:
     normalizers: list[dict]
     pattern: regex.Pattern
     special_pattern: regex.Pattern
+    unsettled: re.Pattern
+    splitter: Tokenizer
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -121,12 +132,22 @@ class Vocabulary:
             normalizers=normalizers,
             pattern=regex.compile(_split_pattern(_steps(content["pre_tokenizer"], "pretokenizers"))),
             special_pattern=regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"),
+            unsettled=_unsettled_characters(),
+            splitter=Tokenizer.from_str(json.dumps(content | {"added_tokens": [], "model": _NO_MODEL})),
         )
 
     def pre_tokenize(self, text: str) -> Iterator[tuple[list[str], int | None]]:
         """The pre-tokens of each stretch of ordinary text, with the id of the special token that ends it."""
         parts = self.special_pattern.split(text)
         for ordinary, special in zip(parts[::2], [*parts[1::2], None]):
+            yield self._pieces(ordinary), self.special_ids.get(special)
+
+    def _pieces(self, text: str) -> list[str]:
+        """The library's own splitting is slower, so it gets only the texts on which Unicode versions matter."""
+        if text.isascii() or not self.unsettled.search(text):
             for step in self.normalizers:
-                ordinary = _normalize(ordinary, step)
-            yield self.pattern.findall(ordinary), self.special_ids.get(special)
+                text = _normalize(text, step)
+            return self.pattern.findall(text)
+        if self.normalizers:
+            text = self.splitter.normalizer.normalize_str(text)
+        return [spelled_bytes(piece).decode() for piece, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text)]

@@ -18,9 +18,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "a",
     "12 34 !!",
-    "nul\0byte and\x1cseparators\x1f \x85next\xa0line  wide　space",
-    "İstanbul ΟΔΟΣ Straße ǅ ﬁ é 한국어 日本語のテキスト ١٢٣ ½ Ⅷ",
-    "👩‍👩‍👧 🇫🇷 ﻿�",
+    "nul\0byte and\x1cseparators\x1f \x85next\xa0line\u2028 wide\u3000space",
+    "İstanbul ΟΔΟΣ Straße ǅ ﬁ e\u0301 한국어 日本語のテキスト ١٢٣ ½ Ⅷ",
+    "👩\u200d👩\u200d👧 🇫🇷 \ufeff\ufffd",
     "it's I'LL they've ''s 'tis  two  spaces   \n\n\nend  ",
     "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "same line\nsame line\n\n\n \n \nsame line\r\n#*$%&|<>",

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywatch.llm import queries
-from staywatch.llm.language import STRETCH, LanguageModel, PhraseCounter, fit_languages, identify_languages, letters_only
+from staywatch.llm.language import (
+    STRETCH,
+    LanguageModel,
+    PhraseCounter,
+    fit_languages,
+    identify_languages,
+    letters_only,
+)
 from staywatch.llm.quality_model import extract_features, fit_quality_model, score_quality
 from staywatch.llm.reference_sql import BASE_REPETITION_MEASURES
 from staywatch.llm.repetition import apply_repetition_rules
@@ -48,7 +55,8 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 
 def test_languages_of_odd_texts_ties_and_missing_labels(spark):
-    labels = [("the cat sat", "b"), ("the cat sat", "a"), ("日本語のテキスト", "ja"), ("zzz", None), (None, "x"), ("1", "y")]
+    labels = [("the cat sat", "b"), ("the cat sat", "a"), ("日本語のテキスト", "ja")]
+    labels += [("zzz", None), (None, "x"), ("1", "y")]
     model = fit_languages(spark.createDataFrame([(None, *row, None, None) for row in labels], DOCUMENTS))
     assert list(model.counters) == ["a", "b", "ja"]
     docs = documents(spark, [*ODD_TEXTS[:5], "THE CAT!", "テキスト" * 9]).withColumn("Score", F.lit("clash"))

@@ -41,7 +41,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<main><p>b<section id=comments><article>c</article></section><p hidden>h<p>d</main>", "b\n\nd"),
         ("<body class='sidebar'><div class='has-sidebar'><ul><li class=menu>m<li>i</ul></div></span>", "i"),
         ("<p>kept<script>never closed", "kept"),
-        ("<p>&#" + "9" * 5000 + ";<a href='", "�"),
+        ("<p>&#" + "9" * 5000 + ";<a href='", "\ufffd"),
         ("", ""),
     ],
 )

@@ -49,7 +49,7 @@ def assert_follows_the_weights(docs, plan):
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = reshared_targets(sizes)
-    assert all(row.source_size == sizes[row.source] and row.target == pytest.approx(targets[row.source]) for row in rows)
+    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in rows)
     assert all(abs(taken[source] - target) <= 32 for source, target in targets.items())
 
 
@@ -74,7 +74,7 @@ def test_the_query_meets_its_targets_without_python(spark, sample_dir):
 
 def test_small_null_and_hot_sources(spark):
     rng = random.Random(5)
-    rows = [("w " * rng.randrange(60), source) for source in ["hot"] * 900 + ["é", "Z", "", "😀", "￿"] * 9]
+    rows = [("w " * rng.randrange(60), source) for source in ["hot"] * 900 + ["é", "Z", "", "😀", "\uffff"] * 9]
     rows += [(text, None) for text in ODD_TEXTS] + [(None, "blank")]
     docs = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], SOURCED)
     weights = cycling_weights(docs, [1, 2, 3])

@@ -39,7 +39,9 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize(("length", "vocabulary", "edits"), [(6, 50, 1), (300, 5000, 9), (400, 2, 12), (9000, 900, 700)])
+@pytest.mark.parametrize(
+    ("length", "vocabulary", "edits"), [(6, 50, 1), (300, 5000, 9), (400, 2, 12), (9000, 900, 700)]
+)
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(length, vocabulary, edits):
     rng = random.Random(length)
     words = prose(rng, length, vocabulary)
