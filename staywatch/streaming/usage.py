@@ -144,7 +144,8 @@ def start_directory_totals(
         )
 
     hourly = per_user.withColumn("arrival_hour", F.col("window.start")).drop("window")
-    return run.into_commits(in_real_time(hourly, source, "arrival_hour", period=HOUR), "hourly", path, by_gender_on_file)
+    hourly = in_real_time(hourly, source, "arrival_hour", period=HOUR)
+    return run.into_commits(hourly, "hourly", path, by_gender_on_file)
 
 
 def read_directory_totals(spark: SparkSession, path: str) -> DataFrame:
