@@ -31,5 +31,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def pick_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` in ``ids``. Both steps share one shuffle."""
-    return docs.dropDuplicates(["doc_id"]).join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One whole row of ``docs`` for each ``doc_id`` in ``ids``.
+
+    The ids grow with the corpus, so they are never broadcast. The texts are shuffled once, and only those that are
+    picked get sorted.
+    """
+    picked = docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    return picked.dropDuplicates(["doc_id"]).select(docs.columns)
