@@ -39,7 +39,9 @@ def start_throughput(
     spark: SparkSession, run: Run, source: Feed, path: str, *, topics: str | None = None
 ) -> StreamingQuery:
     """Append each partition's records, bytes and offsets to a table as each minute of arrival closes."""
-    sized = source.stream(spark, topics).withColumn("size", payload_bytes(F.col("msg_key"), F.col("msg_value")))
+    # A key of the state must be nullable in every batch, as it is in those with ticks, or a restart is refused.
+    size = F.when(F.col("arrived_at").isNotNull(), payload_bytes(F.col("msg_key"), F.col("msg_value")))
+    sized = source.stream(spark, topics).withColumn("size", size)
     timed = watermarked(sized, source, "arrived_at", ["size"], period=MINUTE)
     records = tallied(timed, source, "arrived_at", MINUTE, ["size"])
     minutes = records.groupBy(*PARTITION, time_window("arrived_at", SlidingWindow(MINUTE, MINUTE))).agg(
