@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.times import MINUTE, period_no
 from staywatch.operators.ordered import chunk_between, quantile_cuts
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
@@ -58,14 +59,20 @@ def sized_for(spark: SparkSession, rows: int) -> Sizing:
     }
 
 
-def _lay_out(tables: Sequence[DataFrame], times: Sequence[str], folders: Sequence[str], slices: int) -> None:
-    """Write each table into one sub-folder per slice. All tables part at the same quantiles of time."""
+def _lay_out(
+    tables: Sequence[DataFrame], times: Sequence[str], folders: Sequence[str], slices: int, tasks: int
+) -> None:
+    """Write each table into one sub-folder per slice. All tables part at the same quantiles of time.
+
+    A slice's minutes are dealt into a lane for each task, so that all can read it and neighbours stay together.
+    """
     seconds = [F.unix_seconds(time) for time in times]
     all_seconds = reduce(DataFrame.union, (table.select(own.alias("at")) for table, own in zip(tables, seconds)))
     cuts = quantile_cuts(all_seconds, "at", slices)
-    for table, own, folder in zip(tables, seconds, folders):
-        sliced = table.withColumn("slice", chunk_between(cuts, own))
-        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+    for table, time, own, folder in zip(tables, times, seconds, folders):
+        lane = F.pmod(F.xxhash64(period_no(time, MINUTE)), F.lit(tasks))
+        sliced = table.withColumns({"slice": chunk_between(cuts, own), "lane": lane})
+        sliced.hint("rebalance", "slice", "lane").drop("lane").write.partitionBy("slice").parquet(folder)
 
 
 def replay(
@@ -85,14 +92,15 @@ def replay(
     """
     tables = [archive.read(spark, topics) for archive in archives]
     rows = sum(table.count() for table in tables)
-    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
+    tasks = _tasks_for(spark, rows)
+    slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * tasks)))
     tables = [table.select(*(name for name in table.columns if name in (columns or table.columns))) for table in tables]
 
     folder = work_folder(spark, "replay")
     staging, clock = OwnFolder(spark, folder, "slices"), f"{folder}/clock"
     waiting = [f"{staging.path}/waiting-{number}" for number in range(len(archives))]
     times = [archive.time_column for archive in archives]
-    _lay_out([table.distinct() if per_record else table for table in tables], times, waiting, slices)
+    _lay_out([table.distinct() if per_record else table for table in tables], times, waiting, slices, tasks)
 
     timing = {"max_delay_seconds": 1, "max_files_per_batch": None, "clock_path": clock, "lead_seconds": _LEAD_SECONDS}
     feeds = [replace(archive, path=f"{path}-inbox", **timing) for archive, path in zip(archives, waiting)]
