@@ -23,6 +23,8 @@ COOLDOWN_SECONDS = 60
 _NOTIFICATIONS_SCHEMA = "name string, window_start timestamp, total_stay_time bigint"
 _QUIET_SCHEMA = "name string, quiet_until bigint"
 _NEVER = -(2**63)
+# A name's hours are chained in one array, so a long backlog is taken in steps of this many seconds.
+_STEP_SECONDS = 30 * 24 * HOUR
 
 
 def _hours_entered(hours: DataFrame, quiet: DataFrame, cooldown_seconds: int) -> DataFrame:
@@ -91,14 +93,20 @@ class Notifications:
         """Take in the alerts of windows later than all before. A repeated ``label`` changes nothing."""
         if self._saved.has(label):
             return
-        quiet = self._saved.latest("quiet", _QUIET_SCHEMA)
-        (now,) = alerts.agg(F.unix_seconds(F.max("window_start"))).first()
+        step_no = period_no("window_start", _STEP_SECONDS)
+        steps = alerts.groupBy(step_no).agg(F.unix_seconds(F.max("window_start"))).collect()
+        if not steps:
+            return
+        quiet = earlier_waits = self._saved.latest("quiet", _QUIET_SCHEMA)
         with self._saved.commit(label) as folder:
-            thin_out(alerts, quiet, self._seconds).write.parquet(f"{folder}/notifications")
-            notified = alerts.sparkSession.read.schema(_NOTIFICATIONS_SCHEMA).parquet(f"{folder}/notifications")
-            waits = notified.select("name", (F.unix_seconds("window_start") + self._seconds).alias("quiet_until"))
-            # A name is only notified once its last wait is over, so at most one of its waits is left.
-            waits.unionByName(quiet).where(F.col("quiet_until") > now).write.parquet(f"{folder}/quiet")
+            path = f"{folder}/notifications"
+            for number, now in sorted(steps):
+                thin_out(alerts.where(step_no == number), quiet, self._seconds).write.mode("append").parquet(path)
+                notified = alerts.sparkSession.read.schema(_NOTIFICATIONS_SCHEMA).parquet(path)
+                waits = notified.select("name", (F.unix_seconds("window_start") + self._seconds).alias("quiet_until"))
+                # A name is only notified once its last wait is over, so at most one of its waits is left.
+                quiet = waits.unionByName(earlier_waits).where(F.col("quiet_until") > now)
+            quiet.write.parquet(f"{folder}/quiet")
 
 
 def start_notifications(

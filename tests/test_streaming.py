@@ -160,6 +160,18 @@ def test_a_cooldown_outlasts_a_stop(spark, topic):
     assert rows_of(notifications.rows()) == [("ann", -20, 28), ("ann", 40, 84)]
 
 
+def test_a_cooldown_reaches_across_the_months_of_a_backlog(spark, folder):
+    month = 30 * 24 * 3600
+    notifications = cooldown.Notifications(spark, folder)
+    for number, starts in enumerate([[-10, 0, 50, month - 20, month + 30, month + 40], [], [month + 90, month + 100]]):
+        raised = spark.createDataFrame([(at,) for at in starts], "at bigint").selectExpr(
+            "'ann' AS name", "timestamp_seconds(at) AS window_start", "28L AS total_stay_time"
+        )
+        notifications.notify(raised, f"backlog-{number}")
+    notified = rows_of(notifications.rows().select(F.unix_seconds("window_start").alias("at")))
+    assert notified == [(-10,), (50,), (month - 20,), (month + 40,), (month + 100,)]
+
+
 @pytest.mark.parametrize("seconds", [10, 25, 60, 5000])
 def test_thinning_by_the_hour_equals_thinning_one_by_one(spark, seconds):
     rng = random.Random(seconds)
