@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes, all side by side. Each stretch opens a new phrase.
 STRETCH = 256
 _EXCERPT_CHARS = 1024
+_SPARE_LOTS = 32
 _PADDING, _UNKNOWN = 0, 1
 # Phrases are far from independent, so their bits are damped before they become a probability.
 _DAMPING = 0.25
@@ -121,6 +122,23 @@ def _reference(excerpts: list[str], size: int) -> bytes:
     return bytes(reference)
 
 
+def _lowest_lots(excerpts: DataFrame, wanted: int, max_languages: int) -> DataFrame:
+    """The rows whose ``lot`` is low enough to be among the ``wanted`` lowest of their language, and some to spare.
+
+    Lots are uniform hashes, so a language's count tells where to cut. Its task then gets the same few rows
+    however many tasks read the corpus.
+    """
+    languages = excerpts.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
+    if not languages:
+        return excerpts
+    expected = 2 * wanted + _SPARE_LOTS
+    cuts = [(lang, min(lowest + 2**64 * expected // count, 2**63 - 1)) for lang, count, lowest in languages]
+    cut_of = F.create_map(*(F.lit(value) for pair in cuts for value in pair))
+    return excerpts.where(F.col("lot") <= cut_of[F.col("lang")])
+
+
 def fit_languages(
     labelled: DataFrame, sample_documents: int = 256, reference_bytes: int = 48_000, max_languages: int = 256
 ) -> LanguageModel:
@@ -134,10 +152,9 @@ def fit_languages(
         "lang", F.xxhash64("doc_id").alias("lot"), F.substring("text", middle, _EXCERPT_CHARS).alias("excerpt")
     )
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt"))
-    sample = excerpts.withColumn("drawn", drawn).where(F.col("drawn") <= sample_documents)
-    languages = sample.groupBy("lang").agg(F.collect_list("excerpt")).orderBy("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
+    candidates = _lowest_lots(excerpts, sample_documents, max_languages)
+    sample = candidates.withColumn("drawn", drawn).where(F.col("drawn") <= sample_documents)
+    languages = sorted(sample.groupBy("lang").agg(F.collect_list("excerpt")).collect())
     return LanguageModel({lang: PhraseCounter.of(_reference(texts, reference_bytes)) for lang, texts in languages})
 
 

@@ -68,6 +68,17 @@ def test_languages_of_odd_texts_ties_and_missing_labels(spark):
         fit_languages(docs.withColumn("lang", F.col("text")), max_languages=1)
 
 
+def test_the_language_sample_is_the_lowest_lots_of_common_and_rare_languages(spark):
+    rng = random.Random(8)
+    labels = [(n, "".join(rng.choices("abcdef ", k=30)), "rare" if n < 3 else "common") for n in range(3000)]
+    labels += [(None, "all without an id", "nameless")] * 500
+    docs = spark.createDataFrame(labels, "doc_id bigint, text string, lang string")
+    lowest = docs.where("lang = 'common'").orderBy(F.xxhash64("doc_id")).limit(5).union(docs.where("lang != 'common'"))
+    found, expected = fit_languages(docs, sample_documents=5), fit_languages(lowest, sample_documents=500)
+    assert list(found.counters) == ["common", "nameless", "rare"]
+    assert all(np.array_equal(own.table, expected.counters[lang].table) for lang, own in found.counters.items())
+
+
 def test_held_out_quality_labels_are_predicted(spark, sample_dir):
     scored = queries.quality_scores(spark, sample_dir).where("held_out")
     rows = scored.join(read_corpus(spark, sample_dir, "labels"), "doc_id").collect()
