@@ -62,14 +62,24 @@ def _find_anchors(window: int, anchor_words: int, texts: pa.Array) -> dict:
     return {"anchors": pa.ListArray.from_arrays(np.searchsorted(first, words.offsets).astype(np.int32), anchors)}
 
 
+def shard_lanes(recurring: DataFrame, lane_anchors: int) -> DataFrame:
+    """shard, lanes: how many tasks share a shard's traffic, from the ``uses`` of each of its anchors.
+
+    One task copies a shard to all its lanes. So a shard that is used n times over gets at most sqrt(n) of them,
+    and neither that task nor a lane handles more than sqrt(n) copies of a long document.
+    """
+    traffic = F.sum("uses")
+    lanes = F.least(traffic / lane_anchors, F.sqrt(traffic / F.count("*")))
+    return recurring.groupBy("shard").agg(F.ceil(lanes).alias("lanes"))
+
+
 def _route(texts: DataFrame, window: int, anchor_words: int, lane_anchors: int) -> DataFrame:
     """doc_id, routes: the runs of windows whose anchor recurs, with their shard and its number of lanes."""
     found = annotate(texts, partial(_find_anchors, window, anchor_words), _ANCHORS, F.col("text"))
     anchors = stored(found.drop("text"), "anchors").select("doc_id", F.inline("anchors"))
     recurring = anchors.groupBy("anchor").agg(F.min("doc_id").alias("shard"), F.count("*").alias("uses"))
     recurring = stored(recurring.where("uses > 1"), "recurring-anchors")
-    lanes = recurring.groupBy("shard").agg(F.ceil(F.sum("uses") / lane_anchors).alias("lanes"))
-    shards = stored(recurring.join(lanes, "shard").drop("uses"), "anchor-shards")
+    shards = stored(recurring.join(shard_lanes(recurring, lane_anchors), "shard").drop("uses"), "anchor-shards")
     routes = join_lookup(anchors, shards, ["anchor"]).groupBy("doc_id")
     route = F.array("start", "windows", "shard", "lanes")
     return stored(routes.agg(F.flatten(F.array_sort(F.collect_set(route))).alias("routes")), "routes")
@@ -146,7 +156,7 @@ def remove_repeated_passages(
 
     A word goes if it lies in a run of ``window`` words that also starts earlier: in a document with a smaller id,
     or earlier in its own. Runs are judged on the input. The kept words are joined by one space, and a span's end
-    is exclusive. ``anchor_words`` and ``lane_anchors`` (the traffic per task) affect only the cost.
+    is exclusive. ``anchor_words`` and ``lane_anchors`` (the traffic worth a task) affect only the cost.
 
     A null text has no words. Rows without an id are left out, and rows that share an id are one document.
     """

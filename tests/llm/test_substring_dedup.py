@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from staywatch.llm.queries import repeated_passages
 from staywatch.llm.reference_sql import REPEATED_PASSAGES
 from staywatch.llm.storage import read_corpus
-from staywatch.llm.substring_dedup import remove_repeated_passages
+from staywatch.llm.substring_dedup import remove_repeated_passages, shard_lanes
 from staywatch.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import ODD_TEXTS, assert_same_as_sql, by_id, documents, prose, words_of
 
@@ -65,3 +65,9 @@ def test_spans_repeated_rows_and_missing_ids(spark):
         -1: ([], "a b c d"),
         4: ([(1, 5), (6, 9)], "x y"),
     }
+
+
+def test_lanes_grow_with_the_traffic_but_only_with_the_root_of_a_long_documents_copies(spark):
+    rare, short, long = [(1, 2)] * 50, [(2, 10_000)] * 4, [(3, 10_000)] * 3000
+    recurring = spark.createDataFrame([*rare, *short, *long], "shard bigint, uses bigint")
+    assert dict(shard_lanes(recurring, lane_anchors=20_000).collect()) == {1: 1, 2: 2, 3: 100}
