@@ -11,6 +11,8 @@ from staywatch.session import shuffle_partitions
 
 # A key with this share of the rows is hot, so there are never more than 100 hot keys.
 _HOT_SHARE = 0.01
+# Counting frequent items is slow, and a key that can crowd a task stands out in this share of the rows too.
+_PROBED_SHARE = 1 / 32
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -33,10 +35,11 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """The same joins with a table of any size that has at most a few rows per key.
 
     One pass over ``rows`` finds the hot keys. Their rows are salted with the number of the task that
-    reads them, and their lookup rows are repeated for every salt.
+    reads them, and their lookup rows are repeated for every salt. Which keys count as hot never changes the result.
     """
     key_hash = F.xxhash64(*keys)
-    (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    probed = rows.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0)
+    (hot,) = probed.freqItems(["key"], _HOT_SHARE).first()
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
