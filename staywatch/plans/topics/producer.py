@@ -32,10 +32,10 @@ def publish_reports(
 ) -> None:
     """Publish distinct reports evenly over ``partitions``, each under its ``report_id``.
 
-    A report that would not read back as the same three fields is written to ``refused_path`` instead.
+    A report that would not read back as the same three fields is written to ``refused_path`` instead. The test
+    runs before the shuffle that made the reports distinct, so each of them passes through that shuffle once.
     """
-    refusal = refusal_reason(F.col("name"), F.col("gender"), F.col("stay_time"))
-    checked = materialize(reports.withColumn("refusal", refusal), "checked-reports")
+    checked = reports.withColumn("refusal", refusal_reason(F.col("name"), F.col("gender"), F.col("stay_time")))
     checked.where(F.col("refusal").isNotNull()).write.parquet(refused_path)
     accepted = checked.where(F.col("refusal").isNull())
     destination.publish(activity_messages(accepted, topic, "report_id", spread_over(partitions, "report_id")))

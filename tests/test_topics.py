@@ -16,6 +16,8 @@ from staywatch.plans.topics.producer import publish_activity, run_producer
 from staywatch.plans.topics.round_trip import run_round_trip, topic_round_trip
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster
 from staywatch.session import settings
+from staywatch.sources import topics as topic_source
+from staywatch.sources.tables import read_table
 from staywatch.sources.topics import TopicFolder, from_kafka_rows, kerberos_options, open_topics, to_kafka_rows
 from tests.comparing import select
 from tests.tables import START, add_file, frame, key, record, rows_of, text_of
@@ -64,6 +66,21 @@ def test_the_producer_sets_refused_reports_aside(spark, folder):
     ]
 
 
+def test_the_producer_shuffles_the_reports_once_to_drop_repeats(spark, odd_dir, folder, monkeypatch):
+    plans = []
+
+    def watched(*arguments, number=topic_source._as_records):
+        records = number(*arguments)
+        records.collect()
+        plans.append(records._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+        return records
+
+    monkeypatch.setattr(topic_source, "_as_records", watched)
+    run_round_trip(read_table(spark, odd_dir, "activity_reports"), folder)
+    [plan] = plans
+    assert plan.count("FileScan") == 1 and "report_id" in plan and "ReusedExchange" in plan
+
+
 def test_the_producer_fails_without_partitions_or_brokers(spark, folder):
     with pytest.raises(ValueError, match="no partitions"):
         produce(spark, TopicFolder(f"{folder}/topics"), folder, topic="unknown")
