@@ -31,16 +31,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_salted(rows, lookup, keys, how)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key that holds a large share of the rows, and perhaps of a few that do not."""
+    probed = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBED_SHARE, seed=0)
+    return probed.freqItems(["key"], _HOT_SHARE).first()[0]
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same joins with a table of any size that has at most a few rows per key.
 
     One pass over ``rows`` finds the hot keys. Their rows are salted with the number of the task that
     reads them, and their lookup rows are repeated for every salt. Which keys count as hot never changes the result.
     """
-    key_hash = F.xxhash64(*keys)
-    probed = rows.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0)
-    (hot,) = probed.freqItems(["key"], _HOT_SHARE).first()
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(hot_keys(rows, keys))
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -279,6 +279,23 @@ def test_a_send_stays_waiting_across_stops_until_its_wait_is_over(spark, topic,
     assert matches_after({}, {}) == decided
 
 
+def test_sends_that_claim_one_offset_are_spread_over_tasks_and_match_after_a_restart(spark, topic, folder):
+    receipts = ReceiptFolder(f"{folder}/receipts", max_delay_seconds=1)
+
+    def answers(send_ids, offset, at):
+        return [(send_id, "c", "topic", 0, 0, "v", 0, at, offset, None) for send_id in send_ids]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        add_file(receipts.path, "send_receipts", answers(range(1000), 7, 10))
+        topic.deliver([record(1, "v", 5)], acks.start_ack_matching, receipts, topic.output)
+        add_file(receipts.path, "send_receipts", [*answers(range(1000, 1500), 8, 20), *answers([1500], None, 900)])
+        topic.deliver([record(7, "v", 30), record(9, "v", 900)], acks.start_ack_matching, receipts, topic.output)
+    matches = acks.read_ack_matches(spark, topic.output)
+    assert rows_of(matches, "send_id", "matched") == [(send_id, send_id < 1000) for send_id in range(1500)]
+    per_task = rows_of(matches.where("matched").groupBy("_metadata.file_name").count(), "count")
+    assert len(per_task) == 4 and max(per_task) < (500,)
+
+
 def test_acks_match_the_same_when_the_two_streams_run_unevenly(spark, topic, folder, odd_dir):
     tables = odd_tables()
     records = sorted(tables["topic_records"], key=lambda row: row[6])
