@@ -333,8 +333,9 @@ def silences(spark: SparkSession, args: Arguments) -> Started:
 @_job(f"{_STREAM} receipts")
 def match_acks(spark: SparkSession, args: Arguments) -> Started:
     """Check that acknowledged messages show up in the topics."""
-    receipts = _gated(spark, args, ReceiptFolder(args.receipts), "receipts")
-    return acks.start_ack_matching(*_stream(spark, args), receipts, args.output)
+    history = ReceiptFolder(args.receipts)
+    receipts = _gated(spark, args, history, "receipts")
+    return acks.start_ack_matching(*_stream(spark, args), receipts, args.output, history=history)
 
 
 @_job("logs output checkpoint --every --segment --threshold --skip-invalid")
