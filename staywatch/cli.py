@@ -25,7 +25,7 @@ from staywatch.plans.usage.daily import DailyHeavyUsers
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
 from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, ReceiptFolder
-from staywatch.sources.saved import SavedTables
+from staywatch.sources.saved import KEPT_STATES, SavedTables
 from staywatch.sources.storage import scratch_space
 from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.text import read_lines, read_numbered_lines
@@ -49,6 +49,7 @@ _ARGUMENTS: dict[str, dict] = {
     "directory": {"help": "folder that the job 'load-directory' keeps"},
     "saved": {"help": "folder of a job's commits"},
     "table": {"help": "name of a table that its commits append to"},
+    "state": {"choices": ["totals", "positions", "lookup"], "help": "table that each commit holds whole"},
     "positions": {"help": "folder of the saved read positions"},
     "ledger": {"help": "folder that remembers what was sent"},
     "refused": {"help": "new folder for the reports that cannot be sent"},
@@ -70,6 +71,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--fraction": {"type": float, "default": rules.ALERT_FRACTION, "help": "share of a window that raises an alert"},
     "--every": {"type": int, "help": "seconds between batches; without it, work off what is there and stop"},
     "--max-delay": {"type": int, "default": MAX_DELAY_SECONDS, "help": "seconds that the source can be out of order"},
+    "--keep": {"type": int, "default": KEPT_STATES, "help": "newest states to leave out of the list"},
     "--first-day": {"type": dt.date.fromisoformat, "help": "first UTC day of receipt to load"},
     "--last-day": {"type": dt.date.fromisoformat, "help": "last UTC day of receipt to load"},
     "--kafka": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "option for the Kafka connector"},
@@ -223,6 +225,13 @@ def merge_commits(spark: SparkSession, args: Arguments) -> None:
     SavedTables(spark, args.saved).compact(args.table)
 
 
+@_job("saved state --keep")
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of old states that scheduled runs have left, which are safe to delete."""
+    for folder in SavedTables(spark, args.saved).superseded(args.state, args.keep):
+        print(folder)
+
+
 @_job(f"data_dir destination ledger {_BROKER}")
 def resend(spark: SparkSession, args: Arguments) -> None:
     """Publish again the failed sends that did not land."""

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.sources.storage import Location, OwnFolder
 from staywatch.sources.tables import empty_table
 
+# Old states that stay for readers who are still at work on them.
+KEPT_STATES = 10
+
 _COMMIT = "commit-"
 _MERGED = "until-"
 _LABEL = "_label"
@@ -94,7 +97,7 @@ class SavedTables:
             rows.hint("rebalance").write.mode("append").parquet(draft.path)
             draft.rename_to(Location(self.spark, f"{self.path}/_merged/{table}/{_MERGED}{newest:010d}"))
 
-    def drop_superseded(self, keep: int = 10) -> None:
+    def drop_superseded(self, keep: int = KEPT_STATES) -> None:
         """Remove older commits of this run, for tables of which only the newest state matters.
 
         The last ``keep`` stay for readers that are still at work on them.
@@ -102,6 +105,19 @@ class SavedTables:
         while len(self._written) > keep:
             self._written.pop(0).remove()
 
+    def superseded(self, table: str, keep: int = KEPT_STATES) -> list[str]:
+        """The folders with all but the last ``keep`` states of a table that each commit writes whole, oldest first.
+
+        Nothing is removed here. A clean-up may delete these folders, but not the commits around them, which can
+        also hold parts of tables that are appended to.
+        """
+        if keep < 1:
+            raise ValueError("the newest state must be kept")
+        last = self._newest_number() - keep
+        numbers = (number for number in _numbers(Location(self.spark, self.path), _COMMIT) if number <= last)
+        folders = (f"{self._folder(number)}/{table}" for number in numbers)
+        return [folder for folder in folders if Location(self.spark, folder).exists()]
+
     def _read(self, schema: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shlex
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,6 +13,7 @@ import pytest
 
 from staywatch.catalog import QUERIES
 from staywatch.cli import main
+from staywatch.plans.logs.loads import UserTotals
 from staywatch.session import settings
 from staywatch.sources.storage import Location, shared_folder
 from staywatch.sources.topics import TopicFolder
@@ -138,6 +140,23 @@ def test_the_commits_of_a_stream_can_be_merged(run, tmp_path):
     assert pq.read_table(merged)["name"].to_pylist() == ["ann"]
 
 
+def test_totals_go_on_unharmed_after_the_superseded_states_are_deleted(spark, run, tmp_path, capsys):
+    def superseded_after(log):
+        (tmp_path / "logs" / log).write_text("ann,female,1\n")
+        run("merge-totals {logs} {out}")
+        run("list-superseded {out} totals --keep 1")
+        return capsys.readouterr().out.splitlines()
+
+    assert superseded_after("b.log") == []
+    (first,) = superseded_after("c.log")
+    shutil.rmtree(first)
+    assert superseded_after("d.log") == [f"{tmp_path}/out/commit-0000000002/totals"]
+    totals = UserTotals(spark, str(tmp_path / "out")).totals()
+    assert rows_of(totals, "name", "total_stay_time") == [("ann", 133), ("cal", 40)]
+    with pytest.raises(ValueError, match="newest state"):
+        run("list-superseded {out} totals --keep 0")
+
+
 def test_the_live_job_refuses_a_window_that_is_no_multiple_of_its_slide(run):
     with pytest.raises(ValueError, match="multiple of the slide"):
         run(f"live-alerts {STREAM} --window 25 --slide 10")
