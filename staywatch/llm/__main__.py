@@ -20,6 +20,9 @@ JOBS = {
     "mix": queries.source_mix,
     "token-digests": queries.token_digests,
     "token-counts": queries.document_token_counts,
+    "repair-conversations": queries.repaired_conversations,
+    "benchmark-overlap": queries.benchmark_overlap,
+    "search": queries.benchmark_search,
 }
 
 
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, query in JOBS.items():
         job = jobs.add_parser(name, help=query.__doc__, description=query.__doc__)
-        job.add_argument("data_dir", help="the folder with the tables documents, labels and pages")
+        job.add_argument("data_dir", help="the folder of the Parquet tables")
         job.add_argument("output", help="a folder that does not exist yet")
     args = parser.parse_args(argv)
     spark = build_session(f"staywatch-{args.job}")

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.llm.bpe import encode_documents
+from staywatch.llm.conversations import repair_conversations
+from staywatch.llm.decontamination import find_contamination
 from staywatch.llm.exact_dedup import find_exact_duplicates
 from staywatch.llm.extraction import extract_main_text
 from staywatch.llm.language import fit_languages, identify_languages
+from staywatch.llm.lexical_index import build_lexical_index
+from staywatch.llm.lexical_search import search
 from staywatch.llm.mixing import cycling_weights, plan_mix
 from staywatch.llm.near_dedup import find_near_duplicates
 from staywatch.llm.quality_model import fit_quality_model, score_quality
 from staywatch.llm.repetition import apply_repetition_rules
 from staywatch.llm.storage import read_corpus
 from staywatch.llm.substring_dedup import remove_repeated_passages
+from staywatch.llm.tasks import map_groups
 from staywatch.llm.token_counts import count_tokens
 from staywatch.llm.vocabulary import tokenizer_file
+from staywatch.sources.storage import work_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
@@ -94,3 +103,46 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     counted = count_tokens(docs, tokenizer_file(COUNTING_VOCABULARY))
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
+
+
+def _audit_and_digest(edits: Iterator[tuple]) -> Iterator[tuple]:
+    """SHA-256 cannot be split, so a conversation streams past one task, which keeps one letter of each edit."""
+    audit, digest, separator = bytearray(), hashlib.sha256(), ""
+    for conv_id, _, edit, role, text in edits:
+        audit += edit.encode()
+        if text is not None:
+            digest.update(f"{separator}{role}:{text}".encode())
+            separator = "\n"
+    yield conv_id, audit.decode(), digest.hexdigest()
+
+
+def summarise_repairs(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, and the cost, ``audit`` letters and digest of its cheapest repair."""
+    report, edits = repair_conversations(turns)
+    schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, audit string, repaired_sha256 string"
+    steps = edits.select("conv_id", "position", "edit", "role", "text")
+    return report.join(map_groups(steps, ["conv_id"], ["position"], _audit_and_digest, schema), "conv_id")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation, mended so that user and assistant alternate."""
+    return repair_conversations(read_corpus(spark, data_dir, "conversations")).turns()
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a ten-word window of the benchmark, and of how many items."""
+    found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = build_lexical_index(read_corpus(spark, data_dir), work_folder(spark, "lexical-index"))
+    return search(index, read_corpus(spark, data_dir, "benchmark"))

@@ -1,6 +1,8 @@
 """Plain DuckDB SQL for the queries whose result can be stated exactly. The tests hold the queries against it."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 EXACT_DUPLICATE_GROUPS = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -50,3 +52,47 @@ SELECT doc_id, len(words) AS n_words, length(array_to_string(words || [''], ''))
        len(words) < 10 OR 100 * coalesce(n, 0) > 20 * len(words) AS base_failed
 FROM lines LEFT JOIN repeats USING (doc_id)
 """
+
+BENCHMARK_OVERLAP = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_TERMS} AS words, least(len(words), 10) AS width FROM benchmark),
+windows AS (
+    SELECT item, width, unnest([words[n : n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS phrase
+    FROM items WHERE width > 0
+),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+phrases AS (
+    SELECT doc_id, place, ahead[1 : width] AS phrase
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        FROM words
+    )
+    JOIN (SELECT DISTINCT width FROM windows) ON width <= len(ahead)
+),
+hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (phrase))
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM counts),
+postings AS (
+    SELECT counts.*, 10 + (90 * sum(tf) OVER (PARTITION BY doc_id) * documents) // terms AS m,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight
+    FROM counts, corpus
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN postings USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -1,26 +1,48 @@
-"""Input tables, intermediate tables, and picking documents by id."""
+"""Input tables, intermediate tables, bounded blocks for the driver, and picking documents by id."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.session import settings
-from staywatch.sources.storage import materialize
+from staywatch.operators.ordered import with_preceding
+from staywatch.session import settings, shuffle_partitions
+from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import table_path
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ID_BYTES = 16
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``pages`` of a data folder."""
+    """One of the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``conversations`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, release the shuffle files that made them, and read them back."""
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new shared folder, release the shuffle files that made them, and read them back."""
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows, purpose)
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same in a work folder. The copy outlives lost executors."""
+    return store_at(rows, work_folder(rows.sparkSession, purpose))
+
+
+def text_blocks(rows: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
+    """Fetch all rows, in one or more blocks whose ``text`` takes at most ``max_bytes`` and one more row."""
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+    size = F.octet_length("text").cast("bigint") + _ID_BYTES
+    placed = with_preceding(rows, [], lane, ["text"], before=(F.sum, size))
+    block = F.floor(F.coalesce("before", F.lit(0)) / max_bytes).alias("block")
+    numbered = stored(placed.select(*rows.columns, block), "text-blocks")
+    for (number,) in sorted(numbered.select("block").distinct().collect()) or [(0,)]:
+        yield numbered.where(F.col("block") == number).drop("block").toArrow()
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# What each byte is within a term, and 0 for those that part terms.
+_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of ``members``."""
@@ -73,13 +76,18 @@ class Spans:
         """The text that each span lies in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each span's bytes; each distinct span is hashed once."""
+    @property
+    def strings(self) -> pa.Array:
+        """The bytes of each span."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         spans_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        coded = spans_and_gaps.take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+        return spans_and_gaps.take(np.arange(0, len(edges) - 1, 2))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each span's bytes; each distinct span is hashed once."""
+        coded = self.strings.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
@@ -90,6 +98,11 @@ class Spans:
         spans = np.searchsorted(self.starts, continuations, "right") - 1
         return self.ends - self.starts - np.bincount(spans, minlength=len(self.starts))
 
+    def in_code_points(self, *offsets: np.ndarray) -> list[np.ndarray]:
+        """Arrays of byte offsets into the texts, counted in code points instead."""
+        continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
+        return [each - np.searchsorted(continuations, each) for each in offsets]
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum, for each text, of one value per span."""
         return sums_between(values, self.offsets)
@@ -109,6 +122,13 @@ def split_words(texts: pa.Array) -> Spans:
     return Spans(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
+def split_terms(texts: pa.Array) -> Spans:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    data, bounds = utf8_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(_TERM_BYTES), np.uint8)
+    return Spans(data, bounds, data != 0)
+
+
 def split_lines(words: Spans) -> tuple[Spans, np.ndarray]:
     """The non-empty lines of the same texts, and which of them hold a word."""
     lines = Spans(words.data, words.bounds, words.data != 0x0A)

@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Made up to trip up splitting, normalising and counting.
 ODD_TEXTS = [
@@ -33,6 +34,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    return [term.encode().lower().decode() for term in re.findall(TERM, text or "")]
+
+
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(words)]
 
@@ -50,9 +55,10 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
 
 
-def assert_same_as_sql(result: DataFrame, docs: DataFrame, statement: str) -> None:
-    """``result`` has the rows that DuckDB gives over ``docs``, in the columns of the statement."""
+def assert_same_as_sql(result: DataFrame, docs: DataFrame, statement: str, **tables: DataFrame) -> None:
+    """``result`` has the rows that DuckDB gives over ``docs`` and other tables, in the columns of the statement."""
     connection = duckdb.connect()
-    connection.register("documents", docs.toArrow())
+    for name, table in {"documents": docs, **tables}.items():
+        connection.register(name, table.toArrow())
     expected = connection.sql(statement)
     assert sorted(map(tuple, result.select(*expected.columns).collect())) == sorted(expected.fetchall())
