@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.storage import identified_texts, store_at, stored
-from staywatch.llm.tasks import annotate
+from staywatch.llm.tasks import annotate, map_tables
 from staywatch.llm.words import split_terms
 from staywatch.operators.lookups import join_lookup
 
@@ -53,6 +53,7 @@ def _count_terms(texts: pa.Array) -> dict:
 
 def _invert(segment: pa.Table) -> pa.Table:
     """The postings of one segment's texts, by term and then by falling frequency."""
+    segment = segment.take(np.unique(segment["doc_id"].to_numpy(), return_index=True)[1])
     words = split_terms(segment["text"].combine_chunks())
     coded = words.strings.dictionary_encode()
     occurrences = coded.indices.to_numpy() * np.int64(len(segment)) + words.text_numbers
@@ -94,7 +95,6 @@ def build_lexical_index(
     lengths = store_at(lengths.withColumn("segments", F.ceil(stratum_terms / segment_terms)), f"{path}/lengths")
 
     segment = F.pmod(F.xxhash64("doc_id"), F.col("segments")).alias("segment")
-    placed = join_lookup(counted, lengths, ["n"]).select("m", segment, "doc_id", "text").repartition(*SEGMENT)
-    once = placed.dropDuplicates([*SEGMENT, "doc_id"])
-    postings = store_at(once.groupBy(*SEGMENT).applyInArrow(_invert, _POSTINGS), f"{path}/postings")
+    placed = join_lookup(counted, lengths, ["n"]).select("m", segment, "doc_id", "text")
+    postings = store_at(map_tables(placed, SEGMENT, _invert, _POSTINGS), f"{path}/postings")
     return LexicalIndex(postings, documents, terms)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm.lexical_index import SEGMENT, LexicalIndex
 from staywatch.llm.storage import stored, text_blocks
-from staywatch.llm.tasks import ship_package
+from staywatch.llm.tasks import map_tables
 from staywatch.llm.words import count_up, split_terms, sums_between
 from staywatch.session import shuffle_partitions
 
@@ -112,9 +112,9 @@ def _impacts(index: LexicalIndex, vocabulary: pa.Array, saturation_tenths: int)
 
 def _search_block(impacts: DataFrame, block: QueryBlock, shards: int, places: int, id_type: str) -> DataFrame:
     shared = impacts.sparkSession.sparkContext.broadcast(block)
-    sharded = impacts.withColumn("shard", F.pmod(F.xxhash64(*SEGMENT), F.lit(shards))).groupBy("shard")
+    sharded = impacts.withColumn("shard", F.pmod(F.xxhash64(*SEGMENT), F.lit(shards)))
     schema = f"item_id {id_type}, doc_id bigint, score bigint"
-    found = sharded.applyInArrow(lambda shard: shared.value.search(shard, places), schema)
+    found = map_tables(sharded, ["shard"], lambda shard: shared.value.search(shard, places), schema)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= places)
 
@@ -137,7 +137,6 @@ def search(
     is used whole. A null text, an empty table and an empty index give no rows. Other columns have no effect.
     """
     spark, id_type = queries.sparkSession, queries.schema["item_id"].dataType.simpleString()
-    ship_package(spark)
     shards = max(shuffle_partitions(spark), math.ceil(index.terms / shard_terms))
     merged = queries.groupBy("item_id").agg(F.concat_ws(" ", F.collect_set("text")).alias("text"))
     results = []

@@ -122,3 +122,21 @@ def map_groups(
             yield from expand(group)
 
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(batch)]
+        yield from ((values[start].tolist(), batch[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
+def map_tables(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Pass each group, which must be of bounded size, to ``compute`` as one table. The keys are integers."""
+    ship_package(rows.sparkSession)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches, keys), lambda run: run[0]):
+            yield from compute(pa.Table.from_batches(batch for _, batch in runs)).to_batches(SLICE_BYTES // _ROW_BYTES)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(each_group, schema)
