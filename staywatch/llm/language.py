@@ -2,13 +2,15 @@
 
 A text is cut greedily into the longest phrases that occur in a language's reference text. Naming one phrase
 takes log2(reference length) bits, so the phrases times that cost estimate the cross entropy. The cheapest
-language wins.
+language wins. A text that is no cheaper in it than its letters in random order would be is in none of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.suffix_automaton import ROOT, SuffixAutomaton
-from staywatch.llm.tasks import annotate
+from staywatch.llm.tasks import annotate, map_groups
 from staywatch.llm.words import count_up, utf8_bytes
 
 UNDETERMINED = "und"
 
-# Texts are parsed in stretches of this many bytes, all side by side. Each stretch opens a new phrase.
-STRETCH = 256
-_EXCERPT_CHARS = 1024
+# Texts are parsed in lanes of this many bytes, all side by side. A lane guesses its first state from the bytes before.
+_LANE_BYTES = 512
+_GUESS_BYTES = 64
 _SPARE_LOTS = 32
 _PADDING, _UNKNOWN = 0, 1
 # Phrases are far from independent, so their bits are damped before they become a probability.
 _DAMPING = 0.25
+# On the way from a language's usual phrase rate to that of chance, a text loses its score from this point on.
+_DOUBT_FROM = 0.5
 _SPACE = 0x20
 _FOLDED = np.array([byte if byte > 0x7F or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -44,6 +48,19 @@ def letters_only(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~surplus[:-1]], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
 
 
+class Lanes:
+    """Texts laid out as the columns of ``steps``. A long one ``continues`` through several columns."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self.lengths = np.diff(bounds)
+        counts = -(-self.lengths // _LANE_BYTES)
+        padded = np.full((counts.sum(), _LANE_BYTES), _PADDING, np.uint8)
+        filled = np.repeat(self.lengths, counts) - _LANE_BYTES * count_up(counts)
+        padded[np.arange(_LANE_BYTES) < filled[:, None]] = data
+        self.steps = np.ascontiguousarray(padded.T)
+        self.owners, self.continues = np.repeat(np.arange(len(counts)), counts), count_up(counts) > 0
+
+
 @dataclass(frozen=True)
 class PhraseCounter:
     """A reference's suffix automaton as one table, in which a dead end leads to the start of a new phrase.
@@ -74,69 +91,107 @@ class PhraseCounter:
                 table[state + 1, symbol] = 2 * (target + 1) * width
         return cls(symbols, table.ravel(), math.log2(len(reference) + 1))
 
-    def count(self, stretches: np.ndarray) -> np.ndarray:
-        """The phrases in each column of a matrix of bytes."""
-        entries = np.zeros(stretches.shape[1], np.int32)
+    def _run(self, steps: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that each column of a matrix of bytes opens, and its last state."""
         phrases = np.zeros_like(entries)
-        for step in stretches:
+        for step in steps:
             entries = self.table.take((entries >> 1) + self.symbols.take(step))
             phrases += entries & 1
-        return phrases
+        return phrases, entries & ~1
+
+    def _run_alone(self, lane: np.ndarray, entry: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for symbol in self.symbols[lane].tolist():
+            entry = table[(entry >> 1) + symbol]
+            phrases += entry & 1
+        return phrases, entry & ~1
+
+    def count(self, lanes: Lanes) -> np.ndarray:
+        """The phrases of each text in one uncut greedy parse.
+
+        Two parses of the same bytes soon fall into step, so nearly every guess is right. Any lane that did not
+        begin in the very state in which the one before it ended is parsed again from that state.
+        """
+        _, guesses = self._run(lanes.steps[-_GUESS_BYTES:], np.zeros(len(lanes.owners), np.int32))
+        first_states = np.roll(guesses, 1) * lanes.continues
+        phrases, last_states = self._run(lanes.steps, first_states)
+        for lane in np.flatnonzero(first_states != np.roll(last_states, 1) * lanes.continues):
+            while lane < len(phrases) and lanes.continues[lane] and first_states[lane] != last_states[lane - 1]:
+                first_states[lane] = last_states[lane - 1]
+                phrases[lane], last_states[lane] = self._run_alone(lanes.steps[:, lane], int(first_states[lane]))
+                lane += 1
+        return np.bincount(lanes.owners, phrases, len(lanes.lengths))
+
+    def rate(self, letters: np.ndarray) -> float:
+        """The phrases per byte of one text."""
+        return self.count(Lanes(letters, np.array([0, len(letters)])))[0] / max(len(letters), 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One phrase counter for each language, in the order of their names."""
+    """For each language, in the order of their names: a phrase counter, and its ``rates`` on own and shuffled text."""
 
     counters: dict[str, PhraseCounter]
+    rates: np.ndarray
 
-    def phrases(self, texts: pa.Array) -> np.ndarray:
-        """How many phrases each language (row) needs for each text (column)."""
-        data, bounds = letters_only(texts)
-        lengths = np.diff(bounds)
-        counts = -(-lengths // STRETCH)
-        padded = np.zeros((counts.sum(), STRETCH), np.uint8)
-        filled = np.repeat(lengths, counts) - STRETCH * count_up(counts)
-        padded[np.arange(STRETCH) < filled[:, None]] = data
-        stretches = np.ascontiguousarray(padded.T)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        return np.array([np.bincount(owners, each.count(stretches), len(texts)) for each in self.counters.values()])
+    @classmethod
+    def of(cls, references: Mapping[str, bytes]) -> LanguageModel:
+        """The usual rate is that of a reference's last quarter, parsed against the rest."""
+        counters, rates = {}, []
+        for lang, reference in sorted(references.items()):
+            counters[lang], cut = PhraseCounter.of(reference), len(reference) * 3 // 4
+            letters = np.frombuffer(reference, np.uint8)
+            chance = counters[lang].rate(np.random.default_rng(0).permutation(letters))
+            rates.append((PhraseCounter.of(reference[:cut]).rate(letters[cut:]), chance))
+        return cls(counters, np.array(rates))
 
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
         if not self.counters:
             return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
-        bits = self.phrases(texts) * np.array([[each.phrase_bits] for each in self.counters.values()])
-        score = 1 / np.exp2(_DAMPING * (bits.min(axis=0) - bits)).sum(axis=0)
+        lanes = Lanes(*letters_only(texts))
+        phrases = np.array([each.count(lanes) for each in self.counters.values()])
+        bits = phrases * np.array([[each.phrase_bits] for each in self.counters.values()])
+        best, lead = bits.argmin(axis=0), 1 / np.exp2(_DAMPING * (bits.min(axis=0) - bits)).sum(axis=0)
+        usual, chance = self.rates[best].T
+        # Every text needs a first phrase, so that one says nothing.
+        rate = (phrases[best, np.arange(len(texts))] - 1) / np.maximum(lanes.lengths, 1)
+        fit = np.clip((chance - rate) / np.maximum((1 - _DOUBT_FROM) * (chance - usual), 1e-9), 0, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.array(list(self.counters), object)[bits.argmin(axis=0)]
-        return {"lang_pred": np.where(has_letter, best, UNDETERMINED), "score": np.where(has_letter, score, 0.0)}
+        names = np.array(list(self.counters), object)[best]
+        return {"lang_pred": np.where(has_letter, names, UNDETERMINED), "score": np.where(has_letter, lead * fit, 0.0)}
 
 
-def _reference(excerpts: list[str], size: int) -> bytes:
-    """At most ``size`` bytes, to which the distinct excerpts give equal parts as far as they reach."""
-    data, bounds = letters_only(pa.array(sorted(set(excerpts)), pa.string()))
+def build_reference(texts: Iterable[str], size: int) -> bytes:
+    """At most ``size`` bytes, to which the distinct texts give equal parts from their middles, as far as they reach."""
+    data, bounds = letters_only(pa.array(sorted(set(texts)), pa.large_string()))
     pieces = sorted((data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])), key=len)
     reference = bytearray()
     for done, piece in enumerate(pieces):
-        reference += (b" " + piece)[: (size - len(reference)) // (len(pieces) - done)]
+        share = (size - len(reference)) // (len(pieces) - done)
+        reference += (b" " + piece[max(len(piece) - share, 0) // 2 :])[:share]
     return bytes(reference)
 
 
-def _lowest_lots(excerpts: DataFrame, wanted: int, max_languages: int) -> DataFrame:
+def _language_reference(size: int, rows: Iterator[tuple]) -> Iterator[tuple[str, bytes]]:
+    langs, texts = zip(*rows)
+    yield langs[0], build_reference(texts, size)
+
+
+def _lowest_lots(texts: DataFrame, wanted: int, max_languages: int) -> DataFrame:
     """The rows whose ``lot`` is low enough to be among the ``wanted`` lowest of their language, and some to spare.
 
     Lots are uniform hashes, so a language's count tells where to cut. Its task then gets the same few rows
     however many tasks read the corpus.
     """
-    languages = excerpts.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
+    languages = texts.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not languages:
-        return excerpts
+        return texts
     expected = 2 * wanted + _SPARE_LOTS
     cuts = [(lang, min(lowest + 2**64 * expected // count, 2**63 - 1)) for lang, count, lowest in languages]
     cut_of = F.create_map(*(F.lit(value) for pair in cuts for value in pair))
-    return excerpts.where(F.col("lot") <= cut_of[F.col("lang")])
+    return texts.where(F.col("lot") <= cut_of[F.col("lang")])
 
 
 def fit_languages(
@@ -144,25 +199,27 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows without a language or a letter.
 
-    The training sample is bounded: ``sample_documents`` per language, picked by a hash of ``doc_id``, give
-    ``reference_bytes`` from their middles. More than ``max_languages`` labels are an error.
+    Two parameters bound the training sample, and nothing else does: ``sample_documents`` whole texts per language,
+    picked by a hash of ``doc_id``, give ``reference_bytes`` between them. Only those bytes reach the driver. More
+    than ``max_languages`` labels are an error.
     """
-    middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARS) / 2).cast("int"))
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("doc_id").alias("lot"), F.substring("text", middle, _EXCERPT_CHARS).alias("excerpt")
-    )
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt"))
-    candidates = _lowest_lots(excerpts, sample_documents, max_languages)
-    sample = candidates.withColumn("drawn", drawn).where(F.col("drawn") <= sample_documents)
-    languages = sorted(sample.groupBy("lang").agg(F.collect_list("excerpt")).collect())
-    return LanguageModel({lang: PhraseCounter.of(_reference(texts, reference_bytes)) for lang, texts in languages})
+    texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    lots = texts.select("lang", F.xxhash64("doc_id").alias("lot"), "text")
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
+    candidates = _lowest_lots(lots, sample_documents, max_languages).withColumn("drawn", drawn)
+    sample = candidates.where(F.col("drawn") <= sample_documents).select("lang", "text")
+    build = partial(_language_reference, reference_bytes)
+    return LanguageModel.of(dict(map_groups(sample, ["lang"], [], build, "lang string, reference binary").collect()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by the whole ``text`` and nothing else.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
-    A tie goes to the first name. Every row is judged alone, so repeated rows get the same result.
+    The score is the winner's lead over the other languages, and falls to 0 for junk that fits even the winner no
+    better than chance. A text that is null or has no letter gets ``und`` and 0, as does every text if no language
+    was learned. A tie goes to the first name. A text of any length is parsed whole, with matches of any length.
+    Every row is judged alone, so repeated rows get the same result and an empty table stays empty. The two columns
+    replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", F.col("text"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,18 +15,20 @@ from pyspark.sql import functions as F
 
 from staywatch.llm import queries
 from staywatch.llm.language import (
-    STRETCH,
-    LanguageModel,
+    Lanes,
     PhraseCounter,
+    build_reference,
     fit_languages,
     identify_languages,
+    keep_identified,
     letters_only,
 )
 from staywatch.llm.quality_model import extract_features, fit_quality_model, score_quality
 from staywatch.llm.reference_sql import BASE_REPETITION_MEASURES
 from staywatch.llm.repetition import apply_repetition_rules
 from staywatch.llm.storage import read_corpus
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_same_as_sql, by_id, documents, prose
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_same_as_sql, by_id, documents, prose, words_of
+from tests.tables import rows_of
 
 
 def greedy_phrases(text, reference):
@@ -36,16 +41,48 @@ def greedy_phrases(text, reference):
     return phrases
 
 
-def test_phrase_counts_equal_a_greedy_parse():
+def letters_of(text):
+    return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+
+def test_phrase_counts_equal_one_uncut_greedy_parse():
+    """Long quotes of the reference, and periodic texts whose parses never fall into step, defeat every guess."""
     rng = random.Random(6)
-    reference = "".join(rng.choices("abé ", k=500)).encode()
-    texts = pa.array([*ODD_TEXTS, *("".join(rng.choices("aAbé, z", k=size)) for size in (1, 255, 256, 257, 900))])
-    data, bounds = letters_only(texts)
-    expected = [
-        sum(greedy_phrases(bytes(data[at : min(at + STRETCH, end)]), reference) for at in range(start, end, STRETCH))
-        for start, end in zip(bounds, bounds[1:])
-    ]
-    assert LanguageModel({"x": PhraseCounter.of(reference)}).phrases(texts)[0].tolist() == expected
+    quote = "".join(rng.choices("abé", k=1500))
+    reference = (quote + " xxxxxxx").encode()
+    texts = [*ODD_TEXTS, *("".join(rng.choices("aAbé, z", k=size)) for size in (1, 511, 512, 513, 9000))]
+    data, bounds = letters_only(pa.array([*texts, quote, quote * 2, "z" + quote[:700], "x" * 512, "x" * 1025]))
+    expected = [greedy_phrases(bytes(data[start:end]), reference) for start, end in zip(bounds, bounds[1:])]
+    assert PhraseCounter.of(reference).count(Lanes(data, bounds)).tolist() == expected
+    assert expected[-5:] == [1, 2, 2, 74, 147]
+
+
+def test_predictions_equal_a_brute_force_parse_against_each_language(spark, sample_dir):
+    docs = read_corpus(spark, sample_dir).where("n_chars < 900")
+    rows = docs.collect()
+    langs = sorted({row.lang for row in rows})
+    references = [build_reference([row.text for row in rows if row.lang == lang], 3000) for lang in langs]
+
+    def cheapest(text):
+        return langs[np.argmin([greedy_phrases(letters_of(text), own) * math.log2(len(own) + 1) for own in references])]
+
+    found = identify_languages(docs, fit_languages(docs, sample_documents=1000, reference_bytes=3000))
+    assert by_id(found, "lang_pred") == {row.doc_id: cheapest(row.text) for row in rows}
+
+
+def test_one_long_labelled_text_is_learned_to_its_ends(spark):
+    labels = [(1, "only at the start " + "filler " * 3000 + "only at the end", "a"), (2, "only at the", "b")]
+    model = fit_languages(spark.createDataFrame(labels, "doc_id bigint, text string, lang string"))
+    assert model.predict(pa.array(["only at the start", "only at the end"]))["lang_pred"].tolist() == ["a", "a"]
+
+
+def test_junk_is_in_no_language_and_prose_is(spark, sample_dir):
+    rng, sample = random.Random(9), read_corpus(spark, sample_dir)
+    model = fit_languages(sample.where("doc_id % 2 = 0"))
+    alphabets = ["bcdfghjklmnpqrstvwxz ", "abcdefghijklmnopqrstuvwxyz    ", "αβγδε ", sample.first().text]
+    assert keep_identified(documents(spark, ["".join(rng.choices(own, k=900)) for own in alphabets]), model).isEmpty()
+    good = sample.join(read_corpus(spark, sample_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    assert keep_identified(good, model).count() >= 0.995 * good.count()
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
@@ -103,6 +140,8 @@ def test_quality_of_odd_texts_and_without_labels(spark):
     labels = spark.createDataFrame([(0, 0), (8, 1), (8, 0), (9, None), (None, 1), (99, 1)], "doc_id long, quality int")
     scores = by_id(score_quality(docs, fit_quality_model(docs, labels)), "score")
     assert all(0 <= score <= 1 for score in scores.values()) and scores[0] == scores[1] < 0.2
+    twice = score_quality(docs.union(docs), fit_quality_model(docs.union(docs), labels))
+    assert rows_of(twice, "doc_id", "score") == [(n, pytest.approx(scores[n])) for n in sorted([*scores] * 2)]
     assert set(by_id(score_quality(docs, fit_quality_model(docs, labels.limit(0))), "score").values()) == {0.5}
 
 
@@ -123,3 +162,36 @@ def test_repetition_shares_and_verdicts(spark):
         3: (True, False, 0, 0, 0),
         4: (True, False, 0, 0, 0),
     }
+
+
+def plain_measures(text):
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    repeated_lines = [line for number, line in enumerate(lines) if line in lines[:number]]
+
+    def covered(length, with_first):
+        grams = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+        counts, firsts = Counter(grams), {gram: start for start, gram in reversed(list(enumerate(grams)))}
+        starts = (at for at, gram in enumerate(grams) if counts[gram] > 1 and (with_first or at > firsts[gram]))
+        return [words[place] for place in {start + offset for start in starts for offset in range(length)}]
+
+    def share(part, whole):
+        return len("".join(part)) / max(len("".join(whole)), 1)
+
+    shares = [len(repeated_lines) / max(len(lines), 1), share(repeated_lines, lines)]
+    shares += [share(covered(length, False), words) for length in range(5, 11)]
+    failed = len(words) < 10 or 100 * len(covered(5, True)) > 20 * len(words)
+    kept = not failed and all(np.less_equal(shares, [0.3, 0.2, 0.15, 0.14, 0.13, 0.12, 0.11, 0.1]))
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), symbols, len(repeated_lines), len(covered(5, True)), *shares, failed, kept
+
+
+def test_all_measures_equal_plain_python_and_one_ngram_limit_can_decide_alone(spark, sample_dir):
+    rng = random.Random(10)
+    long_phrase = [f"verylongword{number}" for number in range(10)]
+    decided = " ".join([*long_phrase, *prose(rng, 200), *long_phrase])
+    *_, nine, ten, failed, kept = plain_measures(decided)
+    assert 0.1 < ten == nine <= 0.11 and not failed and not kept
+
+    texts = [decided, *ODD_TEXTS, *(row.text for row in read_corpus(spark, sample_dir).collect())]
+    judged = apply_repetition_rules(documents(spark, texts * 2, [*range(len(texts))] * 2).select("doc_id", "text"))
+    assert rows_of(judged.drop("text")) == sorted([(n, *plain_measures(text)) for n, text in enumerate(texts)] * 2)
