@@ -1,27 +1,48 @@
-"""The main text of web pages, by differencing each page against the one with the nearest URL on its host.
+"""The main text of web pages, by differencing each page against those with the nearest URLs on its host.
 
-Pages of one site share a template, so the lines that a longest common subsequence aligns are deleted. Markup
-covers the two cases that differencing cannot tell: adverts and comments differ from page to page and must still
-go, and a paragraph inside ``<article>`` stays even if the neighbour has it too.
+Pages of one site share a template. All lines of a page are aligned with each neighbour's by a longest common
+subsequence, and those on which the two nearest neighbours agree are deleted. A neighbour that is a near copy of the
+page is no witness. Stories also quote each other, so a line of running text goes only if every witness has it.
+
+Markup comes afterwards, for what differencing cannot see: adverts, comments, and pages without a neighbour.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from itertools import groupby
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywatch.llm.html_lines import Line, Zone, page_lines
+from staywatch.llm.furniture import without_furniture
+from staywatch.llm.html_lines import Line, Page
 from staywatch.llm.storage import stored
 from staywatch.llm.tasks import annotate
 from staywatch.operators.lookups import join_lookup
 
+# Two stories of a small site share a paragraph too often to call it template.
+MIN_WITNESSES = 3
+
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _TRACKING = r"(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*&?"
-_ADDRESS = ["host", "path"]
+_VERSION = ["host", "path", "version"]
+_FIELD_END = re.compile(" [·•|›»] ")
+# Wording that makes a shared line a notice, however few pages share it.
+_NOTICE = re.compile(r"subscri|newsletter|sign up|cookies|all rights reserved", re.IGNORECASE)
+
+
+class Extract(NamedTuple):
+    """A page's main text, and how many lines differencing and then markup removed."""
+
+    text: str
+    n_template_lines: int
+    n_marked_lines: int
 
 
 def _address() -> list[Column]:
@@ -71,80 +92,124 @@ def aligned_places(own: Sequence[int], other: Sequence[int]) -> set[int]:
     return aligned
 
 
-def _outline(lines: Iterable[Line]) -> dict[int, int]:
-    """The place and hash of each line that may belong to the template."""
-    return {
-        place: xxhash.xxh3_64_intdigest(line.text.encode()) >> 1
-        for place, line in enumerate(lines)
-        if line.zone != Zone.ARTICLE
-    }
+def _outline(page: Page) -> tuple[list[int], list[range]]:
+    """The hashes that are aligned, and the lines that each stands for.
 
-
-def main_text(markup: str, neighbours: Iterable[Sequence[int]]) -> tuple[str, int]:
-    """A page's main text and its number of template lines, given the outlines of its neighbours, nearest first.
-
-    A neighbour that has all of the main text is the same page under another address, and is passed over.
+    Templates fill some slots anew on every page. So outside articles, a list of links is one item whatever it lists,
+    and a line of fields, such as "© Site · motto of the day", counts by its first.
     """
-    lines = page_lines(markup)
-    outline = _outline(lines)
-    places, hashes = list(outline), list(outline.values())
-    best = max([Zone.UNMARKED, *(line.zone for line in lines)])
-    for neighbour in [*neighbours, []]:
-        shared = {places[number] for number in aligned_places(hashes, neighbour)}
-        left = [line.text for place, line in enumerate(lines) if place not in shared and line.zone == best]
-        if left:
-            return "\n\n".join(left), len(shared)
-    return "", 0
 
+    def shape(numbered: tuple[int, Line]) -> tuple[str, int]:
+        place, line = numbered
+        if line.only_links and line.tag == "li" and not line.in_article:
+            return f"\n{line.path}", -1 - line.parent
+        first, *more = _FIELD_END.split(line.text, maxsplit=1)
+        return (f"{first}\n{line.path}" if more and not line.in_article and line.tag != "h1" else line.text), place
+
+    hashes, spans = [], []
+    for (text, _), run in groupby(enumerate(page.lines), shape):
+        places = [place for place, _ in run]
+        hashes.append(xxhash.xxh3_64_intdigest(text.encode()) >> 1)
+        spans.append(range(places[0], places[-1] + 1))
+    return hashes, spans
+
+
+def _running_text(lines: Sequence[Line], places: Iterable[int], shared: set[int]) -> list[int]:
+    """Those of ``places`` in an article, or in a box of paragraphs within the page of which one is not shared."""
+    boxes = {line.parent for place, line in enumerate(lines) if line.tag == "p" and place not in shared}
+    boxes -= {line.parent for line in lines[:1] if line.parent == lines[-1].parent}
+    return [at for at in places if lines[at].in_article or lines[at].tag in ("p", "h1") and lines[at].parent in boxes]
+
+
+def _is_copy(page: Page, story: Sequence[int], shared: set[int]) -> bool:
+    """Whether a neighbour would leave the page no story, or has its headline and most of its running text."""
+    lines = page.lines
+    if shared.issuperset(story):
+        return not without_furniture(page, [at for at in range(len(lines)) if at not in shared])
+    if any(lines[at].tag == "h1" and at not in shared for at in story):
+        return False
+    body = (at for at in _running_text(lines, story, shared) if not _NOTICE.search(lines[at].text))
+    return sum(len(lines[at].text) * (1 if at in shared else -1) for at in body) > 0
+
+
+def _template(page: Page, alignments: Sequence[set[int]], min_witnesses: int) -> set[int]:
+    lines = page.lines
+    story = without_furniture(page, range(len(lines)))
+    if not (witnesses := [shared for shared in alignments if not _is_copy(page, story, shared)]):
+        return set()
+    agreed = set.intersection(*witnesses[:2])
+    unanimous = set.intersection(*witnesses) if len(witnesses) >= min_witnesses else set()
+    doubtful = _running_text(lines, agreed - unanimous, agreed)
+    return agreed - {at for at in doubtful if not _NOTICE.search(lines[at].text)}
+
+
+def main_text(markup: str, alignments: Iterable[Iterable[int]] = (), min_witnesses: int = MIN_WITNESSES) -> Extract:
+    """Extract a page, given the items of its outline that align with each neighbour, nearest first."""
+    page = Page(markup)
+    _, spans = _outline(page)
+    template = _template(page, [{at for item in items for at in spans[item]} for items in alignments], min_witnesses)
+    own = [place for place in range(len(page.lines)) if place not in template]
+    story = without_furniture(page, own)
+    return Extract("\n\n".join(page.lines[place].text for place in story), len(template), len(own) - len(story))
 
-def _outlines(markups: pa.Array) -> dict:
-    return {"outline": [list(_outline(page_lines(markup or "")).values()) for markup in markups.to_pylist()]}
 
+def _outlines(markups: pa.Array) -> dict:
+    return {"outline": [_outline(Page(markup))[0] for markup in markups.fill_null("").to_pylist()]}
 
-def _extract(markups: pa.Array, neighbours: pa.Array) -> dict:
-    pages = zip(markups.to_pylist(), neighbours.to_pylist())
-    texts, shared = zip(*(main_text(markup or "", outlines or []) for markup, outlines in pages))
-    return {"text": texts, "n_template_lines": shared}
 
+def _align(pages: pa.Array, neighbours: pa.Array) -> dict:
+    def alignments(page: dict, beside: list[dict]) -> list[list[int]]:
+        beside.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
+        return [sorted(aligned_places(page["outline"], other["outline"])) for other in beside]
 
-def _shared_prefix(neighbour: Column) -> Column:
-    """How many leading characters a neighbour's path has in common with the page's own."""
-    same = F.zip_with(F.split(neighbour["path"], ""), F.split("path", ""), lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False) - 1
+    return {"alignments": [alignments(page.as_py(), beside.as_py()) for page, beside in zip(pages, neighbours)]}
 
 
-def _nearest_outlines(addresses: DataFrame) -> DataFrame:
-    """host, path, neighbours: the outlines of the addresses just before and after, the nearer one first.
+def _with_neighbours(versions: DataFrame, reach: int) -> DataFrame:
+    """page, beside: each version with those on its host up to ``reach`` places before and after it, closest first.
 
-    The addresses are sorted in ranges, so a large host spans many tasks. Each range borrows the last address of the
-    range before it and the first of the next, which makes the result independent of where the ranges part.
+    The versions are sorted in ranges, so a large host spans many tasks. Each range borrows the edges of the ranges
+    around it, which makes the result independent of where they part.
     """
     numbered = [F.spark_partition_id().alias("range"), F.struct("*").alias("page")]
-    ranges = stored(addresses.repartitionByRange(*_ADDRESS).select(*numbered), "address-ranges")
-    ends = ranges.groupBy("range").agg(F.min("page").alias("low"), F.max("page").alias("high"))
-    by_range = Window.orderBy("range")
-    borrowed = ends.select("range", F.array(F.lag("high").over(by_range), F.lead("low").over(by_range)).alias("pages"))
-    borrowed = borrowed.select("range", F.explode(F.array_compact("pages")).alias("page"), F.lit(False).alias("own"))
-    in_order = Window.partitionBy("range").orderBy("page.host", "page.path")
-    beside = F.array(F.lag("page").over(in_order), F.lead("page").over(in_order))
-    paired = ranges.withColumn("own", F.lit(True)).unionByName(borrowed).select("own", "page.*", beside.alias("beside"))
-    same_host = F.filter("beside", lambda page: page["host"] == F.col("host"))
-    ranked = F.array_sort(F.transform(same_host, lambda page: F.struct(-_shared_prefix(page), page.alias("page"))))
-    return paired.where("own").select(*_ADDRESS, ranked["page"]["outline"].alias("neighbours"))
-
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """For each row of page_id, url, html: page_id, url, ``text`` and ``n_template_lines``.
+    ranges = stored(versions.repartitionByRange(*_VERSION).select(*numbered), "address-ranges")
+    order = [f"page.{name}" for name in _VERSION]
+    in_range = Window.partitionBy("range").orderBy(*order)
+    is_edge = F.lag("range", reach).over(in_range).isNull() | F.lead("range", reach).over(in_range).isNull()
+    borrowers = F.collect_set("range").over(Window.orderBy(*order).rowsBetween(-reach, reach))
+    edges = ranges.withColumn("is_edge", is_edge).where("is_edge").withColumn("borrowers", borrowers)
+    borrowed = edges.select(F.explode(F.array_remove("borrowers", F.col("range"))).alias("range"), "page")
+    both = ranges.withColumn("own", F.lit(True)).unionByName(borrowed.withColumn("own", F.lit(False)))
+    around = (shift("page", step).over(in_range) for step in range(1, reach + 1) for shift in (F.lag, F.lead))
+    paired = both.withColumn("beside", F.array(*around)).where("own")
+    return paired.select("page", F.filter("beside", lambda other: other["host"] == F.col("page.host")).alias("beside"))
+
+
+def extract_main_text(pages: DataFrame, reach: int = 4, min_witnesses: int = MIN_WITNESSES) -> DataFrame:
+    """For each row of page_id, url, html: page_id, url, ``text``, ``n_template_lines`` and ``n_marked_lines``.
 
     The text is the page's remaining blocks in order, with two line feeds between them; it is empty for null html.
-    Pages with the same address never serve as each other's neighbour, and the lowest id stands for them. Of two
-    equally near neighbours, the first in path order counts. A page without a host or a neighbour is judged by its
-    markup alone. Every row gets a result, also a repeated one or one without an id.
+    The neighbours are the ``reach`` pages before and after it in path order. The nearest has the longest common
+    beginning; ties go to the closer one, then to the earlier. Deleting a line of running text takes
+    ``min_witnesses``, unless it reads as a notice. Rows with the same address and html count as one neighbour.
+
+    A page without a host or a neighbour is judged by its markup alone. A page of any length is used whole. Every row
+    gets a result, also a repeated one or one without an id. An empty table gives no rows, and other columns have no
+    effect.
     """
-    addressed = pages.select("page_id", "url", "html", *_address())
+    addressed = pages.select("page_id", "url", "html", *_address(), F.xxhash64("html").alias("version"))
     outlined = annotate(addressed.where("host != '' AND html != ''"), _outlines, "outline array<bigint>", F.col("html"))
-    addresses = outlined.groupBy(*_ADDRESS).agg(F.min(F.struct("page_id", "outline"))["outline"].alias("outline"))
-    neighbours = stored(_nearest_outlines(stored(addresses, "page-outlines")), "page-neighbours")
-    paired = join_lookup(addressed, neighbours, _ADDRESS, "left")
-    extracted = annotate(paired, _extract, "text string, n_template_lines int", F.col("html"), F.col("neighbours"))
-    return extracted.select("page_id", "url", "text", "n_template_lines")
+    versions = stored(outlined.groupBy(*_VERSION).agg(F.first("outline").alias("outline")), "page-outlines")
+    paired = _with_neighbours(versions, reach)
+    aligned = annotate(paired, _align, "alignments array<array<int>>", F.col("page"), F.col("beside"))
+    aligned = stored(aligned.select("page.*", "alignments").drop("outline"), "page-alignments")
+
+    def extract(markups: pa.Array, alignments: pa.Array) -> dict:
+        rows = zip(markups.to_pylist(), alignments.to_pylist())
+        found = (main_text(markup or "", own or [], min_witnesses) for markup, own in rows)
+        return dict(zip(Extract._fields, zip(*found)))
+
+    schema = "text string, n_template_lines int, n_marked_lines int"
+    known = join_lookup(addressed, aligned, _VERSION, "left")
+    extracted = annotate(known, extract, schema, F.col("html"), F.col("alignments"))
+    return extracted.select("page_id", "url", *Extract._fields)

@@ -1,27 +1,50 @@
-"""The visible text of a web page as lines, each with what the markup says about its place."""
+"""The visible text of a web page as lines, each with its place among the page's elements."""
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from typing import NamedTuple
 
 
-class Zone(IntEnum):
-    """How strongly the markup suggests that a line is the page's main text."""
+class Mark(IntEnum):
+    """How surely its markup says that an element is no part of the story."""
 
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
+    NONE = 0
+    # A form, or a class such as content-sidebar-wrap.
+    VAGUE = 1
+    # A class or id such as ad-slot or comments-open.
+    LIKELY = 2
+    # A class, id or role that is just such a word.
+    NAMED = 3
+    # By its tag, or because it is hidden.
+    CERTAIN = 4
 
 
 class Line(NamedTuple):
+    """A block's text. ``path`` hashes the tags around it, and ``region`` is the innermost marked element."""
+
     text: str
-    zone: Zone
+    tag: str
+    path: int
+    parent: int
+    region: int
+    in_article: bool
+    only_links: bool
+
+
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    path: int
+    parent: int
+    region: int
+    in_article: bool
+    silent: bool
 
 
 # Elements that start and end a line.
@@ -33,12 +56,14 @@ _BLOCKS = frozenset(
 # Elements without an end tag, and elements that the next of their kind ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in a class, id or role for what differs from page to page and is still no part of the story.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts comment comments promo sponsor sponsored".split())
+# Elements and such words for a site's template, as far as no other page of the site gives it away.
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo "
-    "related share sidebar social sponsor sponsored subscribe widget".split()
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu nav navbar "
+    "navigation newsletter notice pagination popup related share sidebar social subscribe widget".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
@@ -50,38 +75,33 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_LAYOUT_SWITCH = re.compile(r"(?:has|with|no)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A number too long to be a code point, and too long for Python to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#0*[0-9]{8,};?")
 
 
 @lru_cache(maxsize=4096)
-def _hints(attributes: str) -> frozenset[str]:
-    """The words in an element's class, id and role, and ``hidden`` if it is not shown."""
-    words: set[str] = set()
-    for name, *forms in _ATTRIBUTE.findall(attributes.lower()):
-        value = "".join(forms)
-        if name in ("class", "id", "role"):
-            names = (each for each in value.split() if not _LAYOUT_SWITCH.match(each))
-            words.update(word for each in names for word in re.findall("[a-z]+", each) if word != "hidden")
-        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-            words.add("hidden")
-    return frozenset(words)
-
-
-def _zone_inside(tag: str, attributes: str, outer: Zone) -> Zone:
-    hints = _hints(attributes) if attributes else frozenset()
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or tag in _FURNITURE_TAGS or "hidden" in hints:
-        return Zone.FURNITURE
+def _mark(tag: str, attributes: str, in_content: bool) -> Mark:
+    """Within an article or the main element, a header belongs to the story, and a form is not the page's frame."""
+    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    if tag in ("html", "body", "main"):
+        return Mark.NONE
+    if is_hidden or tag in _FURNITURE_TAGS or tag == "header" and not in_content:
+        return Mark.CERTAIN
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     if tag == "article":
-        return Zone.FURNITURE if "comment" in hints else Zone.ARTICLE
-    is_page_header = outer == Zone.UNMARKED and (tag == "header" or "header" in hints)
-    return Zone.FURNITURE if is_page_header or hints & _FURNITURE_WORDS else outer
+        return Mark.NAMED if re.search(r"(?<!\S)comment\b", names) else Mark.NONE
+    if tag in _HEADINGS or tag not in _BLOCKS:
+        return Mark.NAMED if _ADVERT_WORDS.intersection(values.get("class", "").split()) else Mark.NONE
+    furniture = _FURNITURE_WORDS if in_content else _FURNITURE_WORDS | {"header"}
+    if (_ADVERT_WORDS | furniture).intersection(names.split()) or tag == "form" and in_content:
+        return Mark.NAMED
+    if _ADVERT_WORDS.intersection(re.findall("[a-z]+", names)):
+        return Mark.LIKELY
+    # In a story, an id is mostly made from a heading.
+    words = re.findall("[a-z]+", values.get("class", "") if in_content else names)
+    return Mark.VAGUE if tag == "form" or furniture.intersection(words) else Mark.NONE
 
 
 def _decode(text: str) -> str:
@@ -90,63 +110,81 @@ def _decode(text: str) -> str:
     return html.unescape(text)
 
 
-class _Page:
-    """The open elements and the finished lines while a page is read."""
+class Page:
+    """One of its ``lines`` per block, with references decoded and white space reduced. Broken markup never raises.
 
-    def __init__(self) -> None:
+    ``regions`` has the parent and mark of each marked element, parents first; region 0 is the page itself.
+    ``holders`` has the regions in which an ``article`` or the ``main`` element begins.
+    """
+
+    def __init__(self, markup: str) -> None:
         self.lines: list[Line] = []
-        self._open: list[tuple[str, Zone]] = [("", Zone.UNMARKED)]
+        self.regions: list[tuple[int, Mark]] = [(0, Mark.NONE)]
+        self.holders: dict[str, set[int]] = {"article": set(), "main": set()}
+        self._block = _Element("", 0, 0, 0, 0, False, False)
+        self._open, self._opened = [self._block], 0
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._block_zone = Zone.UNMARKED
-
-    def text(self, text: str) -> None:
-        """Furniture inside a line, such as a button, is left out of it."""
-        if self._open[-1][1] >= self._block_zone:
+        self._only_links = True
+        self._read(markup.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+
+    def _read(self, markup: str) -> None:
+        done = 0
+        for match in _MARKUP.finditer(markup):
+            if match.start() > done:
+                self._text(markup[done : match.start()])
+            done = match.end()
+            _, end, tag, attributes = match.groups()
+            if end:
+                self._close(tag.lower())
+            elif tag:
+                self._begin(tag.lower(), attributes)
+        self._text(markup[done:])
+        self._end_line()
+
+    def _text(self, text: str) -> None:
+        if not self._open[-1].silent:
             self._pieces.append(_decode(text))
+            if self._only_links and not self._open_tags.get("a"):
+                self._only_links = not any(map(str.isalnum, self._pieces[-1]))
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, self._block_zone))
+            tag, _, path, parent, region, in_article, _ = self._block
+            self.lines.append(Line(text, tag, path, parent, region, in_article, self._only_links))
         self._pieces.clear()
-        self._block_zone = self._open[-1][1]
+        self._block, self._only_links = self._open[-1], True
 
-    def close(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if self._open_tags.get(tag):
             closed = None
             while closed != tag:
-                closed, _ = self._open.pop()
+                closed = self._open.pop().tag
                 self._open_tags[closed] -= 1
         if tag in _BLOCKS:
-            self.end_line()
+            self._end_line()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _begin(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self._open_tags.get("p"):
-            self.close("p")
-        if tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
-            self.close(tag)
+            self._close("p")
+        if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
+            self._close(tag)
         if tag == "br":
             self._pieces.append(" ")
         elif tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
-            self._open.append((tag, _zone_inside(tag, attributes, self._open[-1][1])))
+            self._open.append(self._element(tag, attributes))
             self._open_tags[tag] += 1
         if tag in _BLOCKS:
-            self.end_line()
-
-
-def page_lines(markup: str) -> list[Line]:
-    """One line per block, with references decoded and white space reduced. Broken markup never raises."""
-    page, done = _Page(), 0
-    markup = markup.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-    for match in _MARKUP.finditer(markup):
-        if match.start() > done:
-            page.text(markup[done : match.start()])
-        done = match.end()
-        _, end, tag, attributes = match.groups()
-        if end:
-            page.close(tag.lower())
-        elif tag:
-            page.open(tag.lower(), attributes)
-    page.text(markup[done:])
-    page.end_line()
-    return page.lines
+            self._end_line()
+
+    def _element(self, tag: str, attributes: str) -> _Element:
+        """A marked element inside a line, such as a button, is ``silent``: its text is left out of that line."""
+        outer, region = self._open[-1], self._open[-1].region
+        if mark := _mark(tag, attributes, outer.in_article or bool(self._open_tags.get("main"))):
+            self.regions.append((region, mark))
+            region = len(self.regions) - 1
+        elif tag in self.holders:
+            self.holders[tag].add(region)
+        self._opened += 1
+        path, silent = zlib.crc32(tag.encode(), outer.path), tag not in _BLOCKS and (outer.silent or mark > Mark.NONE)
+        return _Element(tag, self._opened, path, outer.number, region, outer.in_article or tag == "article", silent)

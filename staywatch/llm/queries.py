@@ -65,7 +65,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_lines")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_lines", "n_marked_lines")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+import time
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -46,24 +49,108 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     ],
 )
 def test_markup_alone(markup, text):
-    assert main_text(markup, []) == (text, 0)
+    assert main_text(markup)[:2] == (text, 0)
 
 
-def test_hostile_markup_takes_linear_time():
-    for unit in ("<div>", "<a b='", "<!--", "<", "<p><b>x", "<script ", "</i>"):
-        main_text(unit * 50_000, [])
+@pytest.mark.parametrize("unit", ["<div>", "<a b='", "<!--", "<", "<p><b>x", "<script ", "</i>", "<div class=ad>x"])
+def test_hostile_markup_takes_linear_time(unit):
+    def seconds(repeats):
+        start = time.process_time()
+        main_text(unit * repeats)
+        return time.process_time() - start
+
+    assert seconds(48_000) < 64 * seconds(3_000) + 0.5
+
+
+def article_of(markup):
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, lines))
 
 
 def test_the_query_returns_the_sample_articles(spark, sample_dir):
-    expected = []
-    for page in read_corpus(spark, sample_dir, "pages").collect():
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        text = "\n\n".join(filter(None, lines))
-        expected.append((page.page_id, page.url, text, len(text)))
+    pages = read_corpus(spark, sample_dir, "pages").collect()
+    expected = [(page.page_id, page.url, text := article_of(page.html), len(text)) for page in pages]
     assert rows_of(page_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == sorted(expected)
 
 
+def test_differencing_alone_removes_the_sample_menus_and_footers(spark, sample_dir):
+    """Their tags become plain divs, which leaves only each page's one advert to the markup."""
+    pages = read_corpus(spark, sample_dir, "pages")
+    plain = pages.withColumn("html", F.regexp_replace("html", "<(/?)(nav|article|footer)>", "<$1div>"))
+    articles = {page.page_id: article_of(page.html) for page in pages.collect()}
+    found = extract_main_text(plain).where("n_template_lines > 0").collect()
+    assert len(found) > 0.95 * len(articles) and max(page.n_marked_lines for page in found) == 1
+    assert all(page.text == articles[page.page_id] for page in found)
+
+
+@pytest.mark.parametrize("pages", [2, 5])
+def test_no_layout_hides_a_story_or_keeps_a_notice(spark, pages):
+    story = "<h1>Title {n}</h1><p>The story of page {n}, told at some length.</p>"
+    told = "Title {n}\n\nThe story of page {n}, told at some length."
+    layouts = {
+        f"<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>Also {{n}}</div></div>": told,
+        f"<form><article>{story}</article><label>Search {{n}}</label></form>": told,
+        f"<div>{story}</div><article>Teaser {{n}}</article>": told,
+        f"<div class='post comments-open'>{story}</div><div id=comments>{'<p>Reader {n} says' * 9}</div>": told,
+        f"<article>{story}<p>Subscribe to read on, wherever you are and whenever you like, for a year</article>": told,
+        "<div class=widget><article>Short {n}</article></div>": "Short {n}",
+        "<article><h2 id=social-history>Past {n}</h2>See <a class=related>{n}</a></article>": "Past {n}\n\nSee {n}",
+        f"<article>{story}<p>Thanks for reading</article>": told + "\n\nThanks for reading" * (pages == 2),
+    }
+    cases = [(f"//site{site}.example/{n}", n, *both) for site, both in enumerate(layouts.items()) for n in range(pages)]
+    rows = [(0, url, plain_page("news", layout.format(n=n))) for url, n, layout, _ in cases]
+    found = rows_of(extract_main_text(spark.createDataFrame(rows, PAGES)), "url", "text")
+    assert found == [(url, text.format(n=n)) for url, n, _, text in cases]
+
+
+def test_near_copies_and_a_quoted_paragraph_cost_a_story_nothing(spark):
+    stories = [["One long story.", "It goes on.", f"{n}."] for n in range(3)]
+    stories += [[f"Story {n} has more to say.", "A quote."] for n in range(3, 6)] + [["Alone."]]
+    rows = [(n, f"//a.example/{n}", plain_page("news", "<p>".join(["", *own]))) for n, own in enumerate(stories)]
+    found = rows_of(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id", "text")
+    assert found == [(n, "\n\n".join(own)) for n, own in enumerate(stories)]
+
+
+def longest_common(own, other):
+    row = [[]] * (len(other) + 1)
+    for line in own:
+        above, row = row, [[]]
+        for column, theirs in enumerate(other):
+            row.append([*above[column], line] if line == theirs else max(above[column + 1], row[-1], key=len))
+    return set(row[-1])
+
+
+def test_the_result_equals_brute_force_pairing_and_alignment(spark):
+    """A line that moves from the top of one page to the bottom of another is shared but cannot be aligned."""
+    rng, sites = random.Random(1), {"big": {}, "small": {}, "pair": {}, "lone": {}}
+    for number, host in enumerate(["big"] * 60 + ["small"] * 4 + ["pair"] * 2 + ["lone"]):
+        lines = ["head", "menu", *(f"box {n}" for n in range(8) if rng.random() < 0.7), f"story {number}", "foot"]
+        lines.insert(rng.choice([0, len(lines)]), "roaming")
+        sites[host][f"/{rng.choice('abc')}/{rng.choice('xy')}{number}"] = lines
+
+    expected = []
+    for host, pages in sites.items():
+        paths = sorted(pages)
+        for place, path in enumerate(paths):
+            near = [at for at in range(len(paths)) if 0 < abs(at - place) <= 4]
+            near.sort(key=lambda at: (-len(commonprefix([path, paths[at]])), abs(at - place), at))
+            shared = [longest_common(pages[path], pages[paths[at]]) for at in near[:2]] or [set()]
+            kept = [line for line in pages[path] if line not in set.intersection(*shared)]
+            expected.append((f"//{host}{path}", "\n\n".join(kept)))
+    rows = [(0, f"//{host}{path}", "<hr>".join(own)) for host, pages in sites.items() for path, own in pages.items()]
+    tiny_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    with settings(spark, tiny_ranges):
+        assert rows_of(extract_main_text(spark.createDataFrame(rows, PAGES)), "url", "text") == sorted(expected)
+
+
+def test_very_long_pages_are_extracted_whole(spark):
+    stories = [[f"page {n} line {line}" for line in range(30_000)] for n in range(3)]
+    rows = [(n, f"//a.example/{n}", plain_page("news", "<p>".join(own))) for n, own in enumerate(stories)]
+    found = rows_of(extract_main_text(spark.createDataFrame(rows, PAGES)), "text", "n_template_lines")
+    assert found == [("\n\n".join(own), 3) for own in stories]
+
+
 def plain_page(section, body):
     return f"<div>Home</div><div>All {section}</div><div>{body}</div><div>Imprint</div>"
 
