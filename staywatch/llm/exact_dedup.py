@@ -76,7 +76,6 @@ def _compare_in_buckets(rows: DataFrame) -> DataFrame:
     return laned.repartition("bucket", "lane").select(
         "doc_id",
         "key",
-        "lane",
         "text_sha256",
         F.max("doc_id").over(whole).alias("head"),
         F.count("*").over(whole).alias("link_size"),
@@ -90,6 +89,7 @@ def find_exact_duplicates(docs: DataFrame, bucket_rows: int = 4096, key_bits: in
     Texts are equal if their bytes are, and null equals the empty text. The largest ``doc_id`` of a group is its
     ``keep_id``. Rows without an id are left out. A repeated row counts in ``group_size`` and is listed each time.
     ``bucket_rows`` bounds what one task compares, and fewer ``key_bits`` only make the chains longer.
+    A text of any length is compared whole, an empty table gives no rows, and other columns have no effect.
     """
     rows = identified_texts(docs).withColumns(
         {"key": F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits), "text_sha256": F.sha2("text", 256)}
@@ -98,11 +98,10 @@ def find_exact_duplicates(docs: DataFrame, bucket_rows: int = 4096, key_bits: in
     shared = stored(index.entries.where(F.col("copies") > 1), "shared-keys")
     compared = stored(_compare_in_buckets(join_lookup(rows, shared, ["key"])), "hash-chains")
 
-    link = ["key", "lane", "head", "text_sha256"]
-    heads = compared.where(F.col("text").isNotNull())
-    groups = heads.groupBy("key", "text").agg(F.max("head").alias("keep_id"), F.sum("link_size").alias("group_size"))
-    merged = join_lookup(heads, stored(groups, "equal-texts"), ["key", "text"]).select(*link, "keep_id", "group_size")
-    copies = compared.select("doc_id", *link).join(merged, link)
+    # The heads of a text's lanes are compared by their bytes too. From then on, key and digest name the group.
+    groups = compared.where(F.col("text").isNotNull()).groupBy("key", "text_sha256", "text")
+    groups = groups.agg(F.max("head").alias("keep_id"), F.sum("link_size").alias("group_size")).drop("text")
+    copies = join_lookup(compared, stored(groups, "equal-texts"), ["key", "text_sha256"])
     alone = join_lookup(rows.drop("text"), shared.select("key"), ["key"], "left_anti").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")}
     )

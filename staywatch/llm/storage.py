@@ -53,10 +53,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def pick_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` in ``ids``.
+    """One whole row of ``docs``, whatever its columns are named, for each ``doc_id`` in ``ids``.
 
-    The ids grow with the corpus, so they are never broadcast. The texts are shuffled once, and only those that are
-    picked get sorted.
+    The ids grow with the corpus, so they are never broadcast. The texts are shuffled once, into a join that can spill.
     """
-    picked = docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    return picked.dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    picked = rows.join(ids.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    return picked.dropDuplicates(["doc_id"]).select("row.*")

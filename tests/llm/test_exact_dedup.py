@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 from collections import Counter
 
@@ -48,3 +50,15 @@ def test_repeated_rows_and_missing_ids(spark):
         (4, 4, 2),
     ]
     assert rows_of(drop_exact_duplicates(docs), "doc_id", "text", "kept") == [(2, "a", "own"), (4, "", "own")]
+
+
+def test_groups_equal_plain_python(spark):
+    rng, long = random.Random(1), "é" * 300_000
+    texts = [*rng.choices([*ODD_TEXTS, "A", "a ", *map(str, range(200))], k=500), long, long, long + "!"]
+    ids = rng.sample(range(-9999, 9999), len(texts))
+    expected = []
+    for number, text in zip(ids, texts):
+        same = [other for other, theirs in zip(ids, texts) if (theirs or "") == (text or "")]
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected.append((number, max(same), len(same), number == max(same), digest))
+    assert rows_of(find_exact_duplicates(documents(spark, texts, ids), bucket_rows=32, key_bits=6)) == sorted(expected)

@@ -13,7 +13,7 @@ from staywatch.llm import queries
 from staywatch.llm.storage import read_corpus, stored
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose
 
-CLASHING = ["score", "kept", "key", "row", "copies", "size", "lane", "class_id", "n_tokens", "_salt"]
+CLASHING = ["score", "kept", "key", "row", "copies", "size", "lane", "class_id", "n_tokens", "_salt", "meta.url", "a`b"]
 DOCUMENT_QUERIES = [
     queries.near_duplicate_groups,
     queries.exact_duplicate_groups,
