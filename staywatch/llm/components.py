@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.storage import stored
+from staywatch.operators.lookups import join_salted
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the lowest parent of its parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    raised = join_salted(edges, above, ["parent"], "left")
+    return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -34,8 +36,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """node, parent: the lowest id in its component for every other node, from a table of two id columns.
 
-    The steps grow with the logarithm of a component's size. They aggregate before they shuffle and join in a way
-    that adaptive execution splits, so no task holds a node's whole neighbourhood.
+    The steps grow with the logarithm of a component's size. They aggregate before they shuffle and salt the
+    parents with many children, so no task holds a node's whole neighbourhood.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = stored(edges.where("node != parent").distinct(), "links")

@@ -5,8 +5,9 @@ The groups are the connected components of all such links, found without listing
 
 1. Documents with the same shingles fold into one.
 2. Every member of a bucket is compared with the bucket's lowest id. This settles groups of near copies.
-3. In buckets that still span several components, the members outside the largest one are compared with all
-   members. That happens in tiles of bounded size, each of which reports only links that join components.
+3. Large buckets that still span several components, such as the pages of one template, go through an exact prefix
+   filter. It moves members that share rare shingles to small buckets, and dismisses those that can be near nothing.
+4. What is left is compared in tiles of bounded size, each of which reports only links that join components.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 
 from staywatch.llm import darts
 from staywatch.llm.components import connected_components
+from staywatch.llm.prefix_filter import shared_prefixes
 from staywatch.llm.storage import identified_texts, pick_documents, stored
 from staywatch.llm.tasks import annotate, map_groups
-from staywatch.operators.lookups import join_lookup
+from staywatch.operators.lookups import join_lookup, join_salted
+
+# The documents that have a shingle in their prefixes form a bucket of their own if they are at most so many.
+_FEW_HOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -60,37 +65,69 @@ def _pivot_links(near: NearDuplicates, members: DataFrame, texts: DataFrame) ->
     """The members that are near the pivot of one of their buckets, each with that pivot."""
     pairs = stored(members.select("doc_id", "pivot").distinct(), "candidates")
     pivot_texts = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
-    both = join_lookup(pairs.join(texts, "doc_id"), pivot_texts, ["pivot"])
+    # Texts can be far larger than their files, so they are never broadcast.
+    with_texts = stored(pairs.join(texts.hint("merge"), "doc_id"), "candidate-pairs")
+    both = join_salted(with_texts, pivot_texts.hint("merge"), ["pivot"])
     compared = annotate(both, partial(_compare, near), "similarity double", F.col("text"), F.col("pivot_text"))
     return compared.where(F.col("similarity") >= near.threshold).select("doc_id", "pivot")
 
 
-def _tiles(near: NearDuplicates, members: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the members of unsettled buckets into tiles, so that any two of different components meet in one.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """band, size, leaders, and the ``largest`` component with the count ``inside``, where a bucket spans several."""
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("inside"), F.count_if("leads").alias("leaders"))
+    totals = F.sum("inside").alias("size"), F.sum("leaders").alias("leaders")
+    largest = F.max(F.struct("inside", F.col("component").alias("largest"))).alias("top")
+    return sizes.groupBy("band").agg(*totals, largest).select("*", "top.*").drop("top").where("size > inside")
 
-    The members outside the largest component fill a bucket's first blocks and those inside it the rest. A tile is
-    two blocks, of which at least one is of the first kind. A small bucket is a single block.
-    """
+
+def _shingles(near: NearDuplicates, texts: pa.Array) -> dict:
+    return {"shingles": [keys.view(np.int64) for keys in darts.weighted_shingles(texts, near.shingle_words)]}
+
+
+def _open_buckets(near: NearDuplicates, members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """band, doc_id, component, leads: buckets such that each missing link lies in one and has an end that leads."""
     placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("parent", "doc_id").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").count()
-    buckets = sizes.groupBy("band").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
+        "band", "doc_id", F.coalesce("parent", "doc_id").alias("component"), F.lit(True).alias("leads")
     )
-    small, inside = F.col("size") <= near.block_documents, F.col("largest.count")
-    unsettled = buckets.where(F.col("size") > inside).select(
+    sizes = stored(_unsettled(placed).select("band", "size"), "unsettled-buckets")
+    placed, is_large = stored(join_lookup(placed, sizes, ["band"]), "unsettled"), F.col("size") > near.block_documents
+    small, crowded = placed.where(~is_large).drop("size"), placed.where(is_large).drop("size", "leads")
+    if crowded.isEmpty():
+        return small
+
+    documents = crowded.select("doc_id", "component").distinct().join(texts.hint("merge"), "doc_id")
+    sets = annotate(documents, partial(_shingles, near), "shingles array<bigint>", F.col("text")).drop("text")
+    prefixes, is_rare = shared_prefixes(stored(sets, "shingles"), near.threshold), F.col("holders") <= _FEW_HOLDERS
+    holders = F.sort_array(F.collect_list(F.struct("doc_id", "component"))).alias("members")
+    circles = prefixes.where(is_rare).groupBy("shingle").agg(holders).select("members").distinct()
+    circles = circles.select(F.xxhash64("members").alias("band"), F.inline("members"), F.lit(True).alias("leads"))
+    undecided = prefixes.where(~is_rare).groupBy("doc_id").agg(F.max("leads").alias("leads"))
+    return stored(small.unionByName(circles).unionByName(crowded.join(undecided, "doc_id")), "open-buckets")
+
+
+def _tiles(near: NearDuplicates, members: DataFrame) -> DataFrame:
+    """Deal the members of buckets into tiles, so that any two that may yet be linked meet in one.
+
+    Members of the largest component need not meet each other, and neither need those that do not lead. The more
+    numerous of these two kinds fill a bucket's last blocks and the others the first. A tile is two blocks, of which
+    at least one is among the first. A small bucket is a single block.
+    """
+    small, led = F.col("size") <= near.block_documents, F.col("size") - F.col("leaders")
+    resting = F.when(small, 0).otherwise(F.greatest("inside", led))
+    unsettled = _unsettled(members).where("leaders > 0").select(
         "band",
-        F.when(~small, F.col("largest.component")).alias("largest"),
-        F.ceil((F.col("size") - inside) / near.block_documents).alias("open_blocks"),
-        F.when(small, 0).otherwise(F.ceil(inside / near.block_documents)).alias("settled_blocks"),
+        F.when(F.col("inside") >= led, F.col("largest")).alias("largest"),
+        F.ceil((F.col("size") - resting) / near.block_documents).alias("open_blocks"),
+        F.ceil(resting / near.block_documents).alias("settled_blocks"),
     )
-    settled, lot = F.col("component").eqNullSafe(F.col("largest")), F.xxhash64("doc_id")
+    lot = F.xxhash64("doc_id")
+    settled = (F.col("settled_blocks") > 0) & F.coalesce(F.col("component") == F.col("largest"), ~F.col("leads"))
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     block = F.when(settled, open_blocks + F.pmod(lot, settled_blocks)).otherwise(F.pmod(lot, open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     other = F.explode(F.sequence(F.lit(0), partners - 1))
-    met = placed.join(unsettled, "band").select("*", block.alias("block"), other.alias("other"))
+    met = join_lookup(members, stored(unsettled, "bucket-blocks"), ["band"])
+    met = met.select("*", block.alias("block"), other.alias("other"))
     sides = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     return met.select("band", *sides, "block", "component", "doc_id")
 
@@ -123,7 +160,7 @@ def _link_documents(near: NearDuplicates, distinct: DataFrame, all_texts: DataFr
     texts = stored(pick_documents(all_texts, involved), "candidate-texts")
 
     components = connected_components(_pivot_links(near, members, texts))
-    tiles = _tiles(near, members, components).join(texts, "doc_id")
+    tiles = _tiles(near, _open_buckets(near, members, components, texts)).join(texts.hint("merge"), "doc_id")
     tiles = tiles.select("band", "low", "high", "block", "component", "text")
     further = map_groups(tiles, ["band", "low", "high"], [], partial(_link_tile, near), "node bigint, parent bigint")
     return connected_components(components.unionByName(further))
@@ -134,7 +171,8 @@ def find_near_duplicates(docs: DataFrame, near: NearDuplicates = NearDuplicates(
 
     Shingles are runs of words in lower case, weighted by how often they occur. A text shorter than a shingle is
     near only to texts with the same words; null and blank texts form one group. Rows without an id are left out,
-    and rows that share an id are one document.
+    and rows that share an id are one document. A text of any length is used whole, an empty table gives no rows, and
+    other columns have no effect.
     """
     texts = identified_texts(docs)
     signed = annotate(texts, partial(_sign, near), "fingerprint binary, bands array<bigint>", F.col("text"))

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from staywatch.llm import darts
+from staywatch.llm import darts, near_dedup
 from staywatch.llm.components import connected_components
 from staywatch.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
+from staywatch.llm.queries import near_duplicate_groups
+from staywatch.llm.storage import read_corpus
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.tables import rows_of
 
@@ -86,3 +88,45 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs.withColumnRenamed("source", "class_id"))
     assert kept.columns == ["doc_id", "text", "lang", "class_id", "n_chars"]
     assert rows_of(kept, "doc_id", "text") == [(3, "A  b"), (7, None), (9, "other")]
+
+
+def groups_of_all_pairs(texts):
+    """Pairs without a common shingle are skipped, as they cannot be near."""
+    sets, holders = {number: shingle_counts(text) for number, text in texts.items()}, defaultdict(list)
+    for number, shingles in sets.items():
+        for shingle in shingles:
+            holders[shingle].append(number)
+    pairs = {pair for numbers in set(map(tuple, holders.values())) for pair in combinations(numbers, 2)}
+    return lowest_connected(texts, [(a, b) for a, b in pairs if weighted_jaccard(sets[a], sets[b]) >= 0.8])
+
+
+def test_the_sample_groups_equal_those_of_all_pairs(spark, sample_dir):
+    expected = groups_of_all_pairs(by_id(read_corpus(spark, sample_dir), "text"))
+    assert by_id(near_duplicate_groups(spark, sample_dir), "class_id") == expected
+
+
+def test_links_that_rest_on_common_shingles_alone_survive_the_prefix_filter(spark):
+    """Pages of a template with ever more text of their own; the lowest id, which all meet first, is near to none."""
+    rng = random.Random(3)
+    template = prose(rng, 104)
+    texts = [" ".join(template + prose(rng, own)) for own in (60, *[*range(8, 30)] * 3, *[17] * 40)]
+    found = find_near_duplicates(documents(spark, texts), NearDuplicates(bands=12, band_size=1, block_documents=8))
+    assert by_id(found, "class_id") == groups_of_all_pairs(dict(enumerate(texts)))
+
+
+def test_the_pages_of_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    compared = []
+
+    def watched(*arguments, tiles=near_dedup._tiles):
+        rows = tiles(*arguments)
+        compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_dedup, "_tiles", watched)
+    rng = random.Random(4)
+    template = prose(rng, 170)
+    for pages in (2000, 4000):
+        texts = [" ".join(template + prose(rng, 30)) for _ in range(pages)]
+        found = find_near_duplicates(documents(spark, [*texts, texts[-1] + " more"]))
+        assert rows_of(found.where("NOT kept")) == [(pages, pages - 1, False)]
+    assert compared[1] <= 2 * compared[0] <= 4000
