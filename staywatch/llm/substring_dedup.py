@@ -5,21 +5,24 @@ one shard that can hold its original:
 
 1. Every window has an anchor, the n-gram in it with the lowest hash. Equal windows have equal anchors, so a window
    whose anchor occurs once is new. Any other anchor belongs to the first document that has it.
-2. A reference shard is the text around the anchors that belong to one document. It is copied to as many tasks as
-   its traffic needs. Each builds the shard's automaton and streams its share of the later passages through it.
-3. A window that shares an anchor with the shard but is not in it can only equal other such windows. These few are
-   compared by a 128-bit digest.
+2. A reference shard is the text around the anchors that belong to one document. The automata of the busiest shards
+   are broadcast, up to a fixed size, and the later passages stream through them where they lie. Any other shard is
+   copied to as many tasks as its traffic needs, each of which builds its automaton and takes a share of the passages.
+3. A window that shares an anchor with the shard but is not in it can only equal other such windows. These passages
+   are the corpus of a further round, in which each window is its own anchor.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.storage import identified_texts, stored
@@ -29,8 +32,10 @@ from staywatch.llm.words import gram_hashes, mix, split_words
 from staywatch.operators.lookups import join_lookup
 
 _ANCHORS = "anchors array<struct<anchor: bigint, start: int, windows: int>>"
-_PASSAGES = "shard bigint, lane bigint, doc_id bigint, start int, passage binary"
-_FINDINGS = "doc_id bigint, start int, windows int, digest binary"
+_PASSAGES = "shard bigint, lane bigint, doc_id bigint, start int, words int, passage binary"
+_FINDINGS = "doc_id bigint, start int, windows int, unmatched binary"
+_PIECE = ["doc_id", "origin"]
+_LONG_WORD_BYTES = 64
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -73,61 +78,109 @@ def shard_lanes(recurring: DataFrame, lane_anchors: int) -> DataFrame:
     return recurring.groupBy("shard").agg(F.ceil(lanes).alias("lanes"))
 
 
-def _route(texts: DataFrame, window: int, anchor_words: int, lane_anchors: int) -> DataFrame:
-    """doc_id, routes: the runs of windows whose anchor recurs, with their shard and its number of lanes."""
-    found = annotate(texts, partial(_find_anchors, window, anchor_words), _ANCHORS, F.col("text"))
-    anchors = stored(found.drop("text"), "anchors").select("doc_id", F.inline("anchors"))
+def _route(pieces: DataFrame, window: int, anchor_words: int, lane_anchors: int) -> DataFrame:
+    """doc_id, origin, routes: the runs of windows whose anchor recurs, with their shard and its number of lanes."""
+    found = annotate(pieces, partial(_find_anchors, window, anchor_words), _ANCHORS, F.col("text"))
+    anchors = stored(found.drop("text"), "anchors").select(*_PIECE, F.inline("anchors"))
     recurring = anchors.groupBy("anchor").agg(F.min("doc_id").alias("shard"), F.count("*").alias("uses"))
     recurring = stored(recurring.where("uses > 1"), "recurring-anchors")
     shards = stored(recurring.join(shard_lanes(recurring, lane_anchors), "shard").drop("uses"), "anchor-shards")
-    routes = join_lookup(anchors, shards, ["anchor"]).groupBy("doc_id")
+    routes = join_lookup(anchors, shards, ["anchor"]).groupBy(*_PIECE)
     route = F.array("start", "windows", "shard", "lanes")
     return stored(routes.agg(F.flatten(F.array_sort(F.collect_set(route))).alias("routes")), "routes")
 
 
 def _cut_passages(window: int, rows: Iterable[tuple]) -> Iterator[tuple]:
     """Join neighbouring runs of one shard into passages. A shard's own go to all its lanes, others to one."""
-    for doc_id, text, routes in rows:
-        words = text.encode().split()
+    for doc_id, origin, text, routes in rows:
+        words = text.split()
         starts, windows, shards, lanes = np.array(routes).reshape(-1, 4).T
         ends = starts + windows
         breaks = np.flatnonzero((starts[1:] != ends[:-1]) | (shards[1:] != shards[:-1])) + 1
         for first, last in zip([0, *breaks], [*(breaks - 1), -1]):
             shard, count, start = int(shards[first]), int(lanes[first]), int(starts[first])
-            passage = b" ".join(words[start : ends[last] + window - 1])
-            lot = xxhash.xxh3_64_intdigest(f"{doc_id} {start}".encode())
+            own = words[start : ends[last] + window - 1]
+            passage, lot = b" ".join(own), xxhash.xxh3_64_intdigest(f"{doc_id} {origin + start}".encode())
             for lane in range(count) if shard == doc_id else [lot % count]:
-                yield shard, lane, doc_id, start, passage
+                yield shard, lane, doc_id, origin + start, len(own), passage
 
 
-def _match_lane(window: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Maximal runs of windows that the shard holds from earlier, and a digest of each later window it lacks.
+def _findings(window: int, row: tuple, automaton: SuffixAutomaton) -> Iterator[tuple]:
+    """A passage's maximal runs of windows that came earlier, and those that its shard lacks, with their text.
 
-    The rows come in corpus order, so the shard's own passages are first.
+    A shard's own passage is added to the automaton, which tells what it repeats of the ones before.
     """
-    automaton = SuffixAutomaton()
-    for shard, lane, doc_id, start, passage in rows:
-        words = passage.split()
-        lengths = automaton.add(words) if doc_id == shard else automaton.matching_statistics(words)
-        if doc_id == shard and lane > 0:
-            continue
-        seen = np.array(lengths[window - 1 :]) >= window
-        edges = np.flatnonzero(np.diff(seen, prepend=False, append=False)).tolist()
-        for first, end in zip(edges[::2], edges[1::2]):
+    shard, lane, doc_id, start, _, passage = row
+    words, is_own = passage.split(), doc_id == shard
+    lengths = automaton.add(words) if is_own else automaton.matching_statistics(words)
+    if is_own and lane > 0:
+        return
+    seen = np.array(lengths[window - 1 :]) >= window
+    edges = [0, *(np.flatnonzero(np.diff(seen)) + 1).tolist(), len(seen)]
+    for first, end in zip(edges, edges[1:]):
+        if seen[first]:
             yield doc_id, start + first, end - first, None
-        if doc_id != shard:
-            for place in np.flatnonzero(~seen).tolist():
-                yield doc_id, start + place, 1, xxhash.xxh3_128_digest(b" ".join(words[place : place + window]))
+        elif not is_own:
+            yield doc_id, start + first, end - first, b" ".join(words[first : end + window - 1])
 
 
-def _repeated_windows(findings: DataFrame) -> DataFrame:
-    """doc_id, start, windows: the matched runs, and the unmatched windows that are not the first of their digest."""
-    unmatched = findings.where(F.col("digest").isNotNull())
-    place = F.struct("doc_id", "start")
-    firsts = unmatched.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    later = join_lookup(unmatched, stored(firsts, "first-windows"), ["digest"]).where(place != F.col("first"))
-    columns = ["doc_id", "start", "windows"]
-    return findings.where(F.col("digest").isNull()).select(columns).unionByName(later.select(columns))
+def _match_lane(window: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """The rows come in corpus order, so the shard's own passages are first."""
+    automaton = SuffixAutomaton()
+    for row in rows:
+        yield from _findings(window, row, automaton)
+
+
+def _match_in_place(window: int, automata: Broadcast, rows: Iterable[tuple]) -> Iterator[tuple]:
+    for row in rows:
+        yield from _findings(window, row, automata.value[row[0]])
+
+
+def _busiest_automata(passages: DataFrame, window: int, broadcast_words: int) -> dict[int, SuffixAutomaton]:
+    """The automata of the shards with the most traffic that fit in the budget. Long words count as several."""
+    is_reference = (F.col("doc_id") == F.col("shard")) & (F.col("lane") == 0)
+    size = F.sum(F.when(is_reference, F.greatest("words", F.octet_length("passage") / _LONG_WORD_BYTES))).alias("size")
+    chosen, room = [], broadcast_words
+    shards = passages.groupBy("shard").agg(size, F.sum("words").alias("traffic")).where(F.col("size") <= room)
+    for shard, words, _ in shards.orderBy(F.desc("traffic"), "shard").take(room // window):
+        if words <= room:
+            chosen.append(shard)
+            room -= words
+    automata = defaultdict(SuffixAutomaton)
+    for shard, passage in passages.where(is_reference & _in_shards(chosen)).select("shard", "passage").collect():
+        automata[shard].add(bytes(passage).split())
+    return dict(automata)
+
+
+def _in_shards(shards: Iterable[int]) -> Column:
+    listed = ", ".join(f"{shard}L" for shard in shards)
+    return F.expr(f"shard IN ({listed})" if listed else "false")
+
+
+def _match(pieces: DataFrame, window: int, anchor_words: int, lane_anchors: int, broadcast_words: int) -> DataFrame:
+    """The findings of one round over doc_id, origin, text: pieces of documents with the place of their first word."""
+    routes = _route(pieces, window, anchor_words, lane_anchors)
+    routed = pieces.dropDuplicates(_PIECE).join(routes.hint("merge"), _PIECE)
+    passages = stored(map_rows(routed, partial(_cut_passages, window), _PASSAGES), "passages")
+    automata = _busiest_automata(passages, window, broadcast_words)
+    in_place = _in_shards(automata) & (F.col("doc_id") != F.col("shard"))
+    shared = pieces.sparkSession.sparkContext.broadcast(automata)
+    streamed = map_rows(passages.where(in_place), partial(_match_in_place, window, shared), _FINDINGS)
+    lanes = ["shard", "lane"], ["doc_id", "start"]
+    findings = streamed.union(map_groups(passages.where(~in_place), *lanes, partial(_match_lane, window), _FINDINGS))
+    findings = stored(findings, "matches")
+    shared.destroy()
+    return findings
+
+
+def _repeated_windows(texts: DataFrame, window: int, anchor_words: int, *limits: int) -> DataFrame:
+    """doc_id, start, windows: the runs that an automaton found. Only colliding hashes need more than two rounds."""
+    pieces, rounds = texts.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary")), []
+    while not rounds or not pieces.isEmpty():
+        findings = _match(pieces, window, window if rounds else anchor_words, *limits)
+        rounds.append(findings.where(F.col("unmatched").isNull()))
+        pieces = findings.select("doc_id", "start", "unmatched").toDF(*_PIECE, "text").dropna()
+    return reduce(DataFrame.union, rounds)
 
 
 def _remove(window: int, texts: pa.Array, runs: pa.Array) -> dict:
@@ -150,23 +203,21 @@ def _remove(window: int, texts: pa.Array, runs: pa.Array) -> dict:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, anchor_words: int = 8, lane_anchors: int = 20_000
+    docs: DataFrame, window: int = 20, anchor_words: int = 8, lane_anchors: int = 20_000, broadcast_words: int = 100_000
 ) -> DataFrame:
     """For each document: doc_id, n_words, n_removed, the removed ``spans`` of words, and ``kept_text``.
 
     A word goes if it lies in a run of ``window`` words that also starts earlier: in a document with a smaller id,
     or earlier in its own. Runs are judged on the input. The kept words are joined by one space, and a span's end
-    is exclusive. ``anchor_words`` and ``lane_anchors`` (the traffic worth a task) affect only the cost.
+    is exclusive. ``anchor_words``, ``lane_anchors`` (the traffic worth a task) and ``broadcast_words`` (the size of
+    all broadcast shards together, at about 400 bytes a word) affect only the cost.
 
-    A null text has no words. Rows without an id are left out, and rows that share an id are one document.
+    A null text has no words, and one of any length is used whole. Rows without an id are left out, and rows that share
+    an id are one document. An empty table gives no rows, and other columns have no effect.
     """
     texts = identified_texts(docs)
-    once = texts.dropDuplicates(["doc_id"])
-    routes = _route(texts, window, min(anchor_words, window), lane_anchors)
-    passages = map_rows(once.join(routes, "doc_id"), partial(_cut_passages, window), _PASSAGES)
-    findings = map_groups(passages, ["shard", "lane"], ["doc_id", "start"], partial(_match_lane, window), _FINDINGS)
-    repeated = _repeated_windows(stored(findings, "matches"))
+    repeated = _repeated_windows(texts, window, min(anchor_words, window), lane_anchors, broadcast_words)
     runs = stored(repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "runs")
     schema = "n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept_text string"
-    marked = once.join(runs, "doc_id", "left")
+    marked = texts.dropDuplicates(["doc_id"]).join(runs, "doc_id", "left")
     return annotate(marked, partial(_remove, window), schema, F.col("text"), F.col("runs")).drop("text", "runs")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from staywatch.llm import substring_dedup
 from staywatch.llm.queries import repeated_passages
 from staywatch.llm.reference_sql import REPEATED_PASSAGES
 from staywatch.llm.storage import read_corpus
@@ -45,8 +46,10 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_as_sql(repeated_passages(spark, sample_dir), read_corpus(spark, sample_dir), REPEATED_PASSAGES)
 
 
-@pytest.mark.parametrize(("window", "anchor_words", "vocabulary"), [(20, 8, 5000), (9, 2, 3), (4, 8, 6)])
-def test_removal_equals_brute_force(spark, window, anchor_words, vocabulary):
+@pytest.mark.parametrize(
+    ("window", "anchor_words", "vocabulary", "broadcast_words"), [(20, 8, 5000, 0), (9, 2, 3, 150), (4, 8, 6, 9000)]
+)
+def test_removal_equals_brute_force(spark, window, anchor_words, vocabulary, broadcast_words):
     rng = random.Random(window)
     texts = [prose(rng, 90, vocabulary)]
     for _ in range(60):
@@ -55,7 +58,7 @@ def test_removal_equals_brute_force(spark, window, anchor_words, vocabulary):
         borrowed = source[start : start + rng.choice([window - 1, window, window + 1, 70])]
         texts.append(prose(rng, rng.randrange(1, 25), vocabulary) + borrowed * rng.choice([1, 1, 2]))
     texts = [*ODD_TEXTS, *(" ".join(words) for words in rng.sample(texts, len(texts))), *ODD_TEXTS]
-    cleaned = remove_repeated_passages(documents(spark, texts), window, anchor_words, lane_anchors=10)
+    cleaned = remove_repeated_passages(documents(spark, texts), window, anchor_words, 10, broadcast_words)
     assert by_id(cleaned, "n_words", "n_removed", "kept_text") == brute_force(texts, window)
 
 
@@ -71,3 +74,20 @@ def test_lanes_grow_with_the_traffic_but_only_with_the_root_of_a_long_documents_
     rare, short, long = [(1, 2)] * 50, [(2, 10_000)] * 4, [(3, 10_000)] * 3000
     recurring = spark.createDataFrame([*rare, *short, *long], "shard bigint, uses bigint")
     assert dict(shard_lanes(recurring, lane_anchors=20_000).collect()) == {1: 1, 2: 2, 3: 100}
+
+
+def test_copies_behind_edited_versions_are_found_by_broadcast_automata_in_a_second_round(spark, monkeypatch):
+    broadcast = []
+
+    def watched(*arguments, busiest=substring_dedup._busiest_automata):
+        broadcast.append(busiest(*arguments))
+        return broadcast[-1]
+
+    monkeypatch.setattr(substring_dedup, "_busiest_automata", watched)
+    passage, long = prose(random.Random(1), 200), prose(random.Random(2), 2000)
+    versions = [["edit" if place % 19 == first else word for place, word in enumerate(passage)] for first in (0, 9)]
+    texts = [" ".join(words) for words in (*versions, *[passage] * 300, *[long] * 40)]
+    cleaned = remove_repeated_passages(documents(spark, texts), broadcast_words=1500)
+    assert by_id(cleaned, "n_words", "n_removed", "kept_text") == brute_force(texts, 20)
+    first, second = broadcast
+    assert {0, 1} <= set(first) <= {0, 1, 2} and set(second) == {2}
