@@ -164,7 +164,8 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, decode_again: bool =
 
     The ids are those of the tokenizers library: a special string in a text becomes its token, and none is added.
     ``decode_again`` also adds ``decoded``, the text that the ids spell, in the same pass. A null or empty text has
-    no tokens. Every row is encoded alone and whole, so repeated rows get the same ids.
+    no tokens. Every row is encoded alone and whole, so repeated rows get the same ids. An empty table stays empty,
+    and the new columns replace any of the same name.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(Vocabulary.load(vocabulary_path)))
 

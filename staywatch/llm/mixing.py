@@ -93,6 +93,7 @@ def plan_mix(
 
     Null is a source of its own, a source without a positive weight gets nothing, and of two weights the larger
     counts. A null text has size 0. Rows without an id are left out, and a repeated row counts each time.
+    A text of any length is counted whole, an empty table gives no rows, and other columns have no effect.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     sized = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "source", _source_key(), size.alias("size"))

@@ -175,7 +175,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Add ``score``, the chance of label 1, from the whole ``text`` and the model's metadata columns.
 
     A null text is scored as an empty one, and null metadata is a value of its own. Every row is judged alone, so
-    repeated rows get the same score.
+    repeated rows get the same score. An empty table stays empty, and the score replaces a column of its name.
     """
 
     def score(texts: pa.Array, metadata: pa.Array) -> dict:

@@ -93,7 +93,8 @@ def apply_repetition_rules(docs: DataFrame, rules: RepetitionRules | None = None
     - ``base_failed`` marks too few words or too many repeat words. ``kept`` also needs every share in its limit.
 
     A null or empty text measures zero throughout and fails for its length. Every row is judged alone, so
-    repeated rows get the same result and ids may be null.
+    repeated rows get the same result and ids may be null. A text of any length is measured whole. An empty table
+    stays empty, and the new columns replace any of the same name.
     """
     rules = rules or RepetitionRules()
     lengths = sorted(rules.max_ngram_shares)

@@ -79,7 +79,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add ``n_tokens`` as the tokenizers library counts them, and ``n_whole_tokens``, those that needed no merging.
 
     A special string in a text counts as one token, and none is added. A null or empty text has no tokens. Every row
-    is counted alone and whole, so repeated rows get the same count.
+    is counted alone and whole, so repeated rows get the same count. An empty table stays empty, and the new
+    columns replace any of the same name.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(Vocabulary.load(vocabulary_path)))
 
