@@ -13,6 +13,10 @@ from staywatch.session import shuffle_partitions
 _HOT_SHARE = 0.01
 # Counting frequent items is slow, and a key that can crowd a task stands out in this share of the rows too.
 _PROBED_SHARE = 1 / 32
+# So many copies of one row weigh on a task. They leave about 64 in a sample of one row in 1,024.
+_MANY_COPIES = 1 << 16
+_COPIES_SHARE = 1 / 1024
+_MOST_THINNED = 1000
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -37,6 +41,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return probed.freqItems(["key"], _HOT_SHARE).first()[0]
 
 
+def thin_hot_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Drop the copies of the most repeated rows where they are read, so that a shuffle by ``ids`` crowds no task.
+
+    All other copies stay. Usually no row is that frequent, and this costs only a look at a sample of the ids.
+    """
+    key = F.xxhash64(*ids)
+    counts = rows.select(key.alias("key")).sample(_COPIES_SHARE, seed=0).groupBy("key").count()
+    crowded = counts.where(F.col("count") >= _MANY_COPIES * _COPIES_SHARE).orderBy(F.desc("count")).take(_MOST_THINNED)
+    is_hot = key.isin([row.key for row in crowded])
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()) if crowded else rows
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same joins with a table of any size that has at most a few rows per key.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +20,22 @@ def end_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def _any_partition(conditions: list[str]) -> Column:
-    """Written as SQL, whose parser balances a long chain of alternatives."""
-    return F.expr(" OR ".join(conditions) or "false")
+def of_partition(values: Mapping[int, int]) -> Column:
+    """The value for a row's ``partition_no``; null if there is none."""
+    return F.from_json(F.lit(json.dumps(values)), "map<string, bigint>").cast("map<int, bigint>")[F.col("partition_no")]
 
 
 def from_offsets(starts: Mapping[int, int | None]) -> Column:
     """Whether a record is at or past its partition's start, if that has one. The literals reach the scan."""
     known = {number: start for number, start in starts.items() if start is not None}
+    # Written as SQL, whose parser balances a long chain of alternatives.
     later = [f"partition_no = {number} AND msg_offset >= {start}L" for number, start in known.items()]
-    return _any_partition(later) | ~F.col("partition_no").isin(list(known))
+    return F.expr(" OR ".join([f"partition_no NOT IN ({', '.join(map(str, known))})", *later]) if known else "true")
 
 
 def below_offsets(ends: Mapping[int, int]) -> Column:
     """Whether a record is in one of these partitions and below its end."""
-    return _any_partition([f"partition_no = {number} AND msg_offset < {end}L" for number, end in ends.items()])
+    return F.col("msg_offset") < of_partition(ends)
 
 
 def current_positions(commits: DataFrame) -> DataFrame:

@@ -102,6 +102,36 @@ def with_position(
     return counted.withColumn(column, F.coalesce(column, F.lit(0)))
 
 
+def numbered_in_one_shuffle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    chunk: Column,
+    order: Sequence[Column | str],
+    column: str,
+    *,
+    firsts: DataFrame | None = None,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """As ``with_position``, for wide rows: the one shuffle that gathers each chunk can also drop copies.
+
+    Only the chunks' sizes travel further. They come back as each chunk's first number, through a join that finds the
+    rows already in place. A group counts from its ``column`` in ``firsts``, or else from 0. All copies of a row
+    reach one task, so see ``thin_hot_copies``.
+    """
+    # One struct, so that null keys join and no filter on them sets the two readers of the shuffle apart.
+    chunked = rows.withColumn("_chunk", F.struct(*keys, chunk.alias("_no")))
+    dealt = chunked.repartition("_chunk")
+    if drop_copies:
+        chunked = dealt = dealt.distinct()
+    sizes = chunked.groupBy("_chunk").agg(F.count("*").alias("_size")).select("*", "_chunk.*")
+    first = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_no")) - F.col("_size")
+    if firsts is not None:
+        sizes, first = sizes.join(firsts, list(keys), "left"), first + F.coalesce(column, F.lit(0))
+    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("_chunk").orderBy(*order)))
+    placed = ranked.join(sizes.select("_chunk", first.alias("_first")).hint("merge"), "_chunk")
+    return placed.select(*rows.columns, (F.col("_first") + F.col("_rank") - 1).alias(column))
+
+
 def with_count_below(
     probes: DataFrame, bound: str, rows: DataFrame, value: str, keys: Sequence[str], column: str
 ) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.operators.lookups import thin_hot_copies
 from staywatch.operators.messages import RECORD_ID, decode_records, each_record_once, tally_records, with_dump_line
-from staywatch.operators.offsets import GROUP_PARTITION, below_offsets, current_positions, end_offsets
+from staywatch.operators.offsets import GROUP_PARTITION, below_offsets, current_positions, end_offsets, of_partition
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
@@ -42,6 +42,14 @@ class GroupPositions:
             merged.write.parquet(f"{folder}/positions")
         self._saved.drop_superseded()
 
+    def move(self, group: str, offsets: Mapping[tuple[str, int], int | None]) -> None:
+        """Save one group's positions by topic and partition number; None deletes one."""
+        rows = (
+            {"group_name": group, "topic": topic, "partition_no": number, "next_offset": offset}
+            for (topic, number), offset in offsets.items()
+        )
+        self.upsert(small_table(self._saved.spark, rows, _POSITIONS_SCHEMA))
+
     def import_commits(self, commits: DataFrame) -> None:
         """Take over the positions that are in force in a log of commits."""
         self.upsert(current_positions(commits))
@@ -82,27 +90,28 @@ def plan_reading(spark: SparkSession, source: Topics, topic: str, positions: Dat
     return Reading(source, topic, saved, source.log_ends(spark, topic, saved))
 
 
-def dump_records(
-    records: DataFrame,
-    folder: str,
-    *,
-    skip_bad_keys: bool = False,
-    table_path: str | None = None,
-    keep: Sequence[str] = (),
-) -> DataFrame:
+def _decoded(records: DataFrame, skip_bad_keys: bool) -> DataFrame:
+    return decode_records(records, skip_bad_keys=skip_bad_keys).select(*RECORD_ID, "key_number", "value_text")
+
+
+def messages_in_order(records: DataFrame, skip_bad_keys: bool = False) -> DataFrame:
+    """Each record once, decoded and in log order. One shuffle into ranges of offsets serves both ends.
+
+    A busy partition spans many ranges. Decoding comes last, so that finding the ranges does not repeat it.
+    """
+    ranges = records.select(*RECORD_ID, "msg_key", "msg_value").repartitionByRange(*RECORD_ID)
+    return _decoded(ranges.distinct().sortWithinPartitions(*RECORD_ID), skip_bad_keys)
+
+
+def dump_records(records: DataFrame, folder: str, *, skip_bad_keys: bool = False, may_repeat: bool = True) -> DataFrame:
     """Write one line per record as text, and return the decoded messages with their ``dump_line``.
 
-    The files, in name order, run through each partition in offset order. They are cut by ranges of
-    offsets, so a busy partition is written by many tasks. The messages, with the columns in ``keep``,
-    are also saved at ``table_path``, by default in a work folder.
+    The files, in name order, run through each partition in offset order. Nothing else is written, so the
+    messages cost nothing unless they are used.
     """
-    spark = records.sparkSession
-    table_path = table_path or work_folder(spark, "consumed")
-    decoded = each_record_once(decode_records(records, skip_bad_keys=skip_bad_keys), "key_number", "value_text", *keep)
-    decoded.write.parquet(table_path)
-    messages = spark.read.schema(decoded.schema).parquet(table_path)
-    write_lines(with_dump_line(messages.orderBy(*RECORD_ID)), "dump_line", folder)
-    return with_dump_line(messages)
+    thinned = thin_hot_copies(records, RECORD_ID) if may_repeat else records
+    write_lines(with_dump_line(messages_in_order(thinned, skip_bad_keys)), "dump_line", folder)
+    return with_dump_line(_decoded(records, skip_bad_keys).distinct())
 
 
 def run_consumer(
@@ -117,7 +126,8 @@ def run_consumer(
 ) -> DataFrame:
     """The consumer's job: dump a group's unread records, then save its positions. Returns the messages."""
     reading = plan_reading(spark, source, topic, positions.of(group, topic))
-    messages = dump_records(reading.records(spark), dump_path, skip_bad_keys=skip_bad_keys)
+    records = reading.records(spark)
+    messages = dump_records(records, dump_path, skip_bad_keys=skip_bad_keys, may_repeat=source.may_repeat)
     positions.upsert(reading.moves(spark).withColumn("group_name", F.lit(group)))
     return messages
 
@@ -135,8 +145,7 @@ def advance_positions(
     passed = dict(tally_records(reading.records(spark)).groupBy("partition_no").agg(F.sum("records")).collect())
     moves = reading.moves(spark)
     positions.upsert(moves.withColumn("group_name", F.lit(group)))
-    counts = F.from_json(F.lit(json.dumps(passed)), "map<string, bigint>")
-    return moves.withColumn("records_read", F.coalesce(counts[F.col("partition_no").cast("string")], F.lit(0)))
+    return moves.withColumn("records_read", F.coalesce(of_partition(passed), F.lit(0)))
 
 
 def imported_positions(spark: SparkSession, data_dir: str) -> GroupPositions:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.lines import refusal_reason
-from staywatch.operators.lookups import join_lookup
+from staywatch.operators.lookups import join_lookup, thin_hot_copies
 from staywatch.operators.messages import activity_messages, spread_over
-from staywatch.operators.reports import current_directory, each_report_once
+from staywatch.operators.reports import current_directory
 from staywatch.rules import ACTIVITY_TOPIC
 from staywatch.sources.storage import materialize, work_folder
 from staywatch.sources.tables import read_table
@@ -30,15 +30,17 @@ def partitions_of(partition_list: DataFrame, topic: str) -> list[int]:
 def publish_reports(
     reports: DataFrame, destination: Topics, topic: str, partitions: Sequence[int], refused_path: str
 ) -> None:
-    """Publish distinct reports evenly over ``partitions``, each under its ``report_id``.
+    """Publish reports evenly over ``partitions``, each once and under its ``report_id``.
 
-    A report that would not read back as the same three fields is written to ``refused_path`` instead. The test
-    runs before the shuffle that made the reports distinct, so each of them passes through that shuffle once.
+    A report that would not read back as the same three fields is written to ``refused_path`` instead. The copies of
+    the others are left to the destination, which drops them in the shuffle that it needs anyway.
     """
-    checked = reports.withColumn("refusal", refusal_reason(F.col("name"), F.col("gender"), F.col("stay_time")))
-    checked.where(F.col("refusal").isNotNull()).write.parquet(refused_path)
+    fields = [F.col(field) for field in ("name", "gender", "stay_time")]
+    checked = reports.select("report_id", *fields, refusal_reason(*fields).alias("refusal"))
+    checked.where(F.col("refusal").isNotNull()).distinct().write.parquet(refused_path)
     accepted = checked.where(F.col("refusal").isNull())
-    destination.publish(activity_messages(accepted, topic, "report_id", spread_over(partitions, "report_id")))
+    messages = activity_messages(accepted, topic, "report_id", spread_over(partitions, "report_id"))
+    destination.publish(messages, drop_copies=True)
 
 
 def run_producer(
@@ -52,9 +54,8 @@ def run_producer(
     """The producer's job: publish each report once, with the gender that the directory has on file."""
     partitions = partitions_of(partition_list, topic)
     directory = materialize(current_directory(directory_entries).select("name", "gender"), "directory")
-    with_gender = join_lookup(reports.select("report_id", "name", "stay_time"), directory, ["name"], "left")
-    distinct = each_report_once(with_gender, "name", "gender", "stay_time")
-    publish_reports(distinct, destination, topic, partitions, refused_path)
+    stays = thin_hot_copies(reports.select("report_id", "name", "stay_time"), ["report_id"])
+    publish_reports(join_lookup(stays, directory, ["name"], "left"), destination, topic, partitions, refused_path)
 
 
 def publish_activity(spark: SparkSession, data_dir: str) -> DataFrame:

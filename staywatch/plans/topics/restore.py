@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators.messages import PARTITION, each_record_once
+from staywatch.operators.lookups import thin_hot_copies
+from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets
 from staywatch.operators.ordered import with_count_below
 from staywatch.plans.topics.consumer import GroupPositions
@@ -33,13 +36,20 @@ def run_restore(
 ) -> None:
     """Publish each record once and in order to the same partition of empty topics, then save the new positions.
 
-    The ledger notes a finished run, so that another one neither writes again nor moves the readers back.
+    The ledger notes a finished run, so that another one neither writes again nor moves the readers back. The new
+    positions hold only for logs that begin at 0, so topics that were written to before are refused. A folder takes
+    the records all at once, and a stopped run can be repeated. On brokers, its topics must be created anew first.
     """
-    ledger = SavedTables(records.sparkSession, ledger_path)
+    spark, label = records.sparkSession, f"{_STEP}-{hashlib.sha256(ledger_path.encode()).hexdigest()}"
+    ledger = SavedTables(spark, ledger_path)
     if ledger.has(_STEP):
         return
-    messages = each_record_once(records, *_CONTENT).withColumnRenamed("msg_offset", "message_id")
-    destination.publish_in_order(messages, _STEP)
+    if not destination.holds(spark, label):
+        topics = sorted(topic for (topic,) in records.select("topic").distinct().collect())
+        if not destination.are_unused(spark, topics):
+            raise ValueError(f"the destination already holds records in one of the topics {topics}")
+        archived = thin_hot_copies(records.select(*RECORD_ID, *_CONTENT), RECORD_ID)
+        destination.publish_in_order(archived.withColumnRenamed("msg_offset", "message_id"), label, drop_copies=True)
     with ledger.commit(_STEP):
         positions.upsert(translate_positions(records, commits))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.lines import refusal_reason
 from staywatch.operators.activity import parse_activity
+from staywatch.operators.lookups import thin_hot_copies
 from staywatch.operators.messages import activity_messages, decode_records
 from staywatch.operators.offsets import end_offsets
 from staywatch.operators.reports import each_report_once
@@ -35,8 +36,7 @@ def run_round_trip(reports: DataFrame, folder: str, topic: str = _TOPIC, partiti
     """Publish reports to a new topic under ``folder``, read it from its start and save the positions."""
     spark = reports.sparkSession
     topics, positions = TopicFolder(f"{folder}/topics"), GroupPositions(spark, f"{folder}/positions")
-    distinct = each_report_once(reports, "name", "gender", "stay_time")
-    publish_reports(distinct, topics, topic, range(partitions), f"{folder}/refused")
+    publish_reports(thin_hot_copies(reports, ["report_id"]), topics, topic, range(partitions), f"{folder}/refused")
 
     records = topics.read(spark, topic)
     positions.upsert(end_offsets(records).withColumn("group_name", F.lit(READER_GROUP)))

@@ -15,6 +15,8 @@ ALERT_FRACTION = 0.9
 ACTIVITY_TOPIC = "topic"
 ACTIVITY_TOPICS = "topic,topic_mobile"
 ALERT_TOPIC = "default"
+USER_TOPIC = "topic_by_user"
+USER_PARTITIONS = 12
 READER_GROUP = "consumergroup"
 ACTIVITY_VIEW = "FemaleInfoTable"
 

@@ -29,6 +29,8 @@ _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets a longer method, such as a whole stage with one condition for each partition of a topic.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from staywatch.operators.messages import in_topics
 from staywatch.operators.offsets import from_offsets
-from staywatch.sources.storage import Location, folder_watcher
+from staywatch.session import shuffle_partitions
+from staywatch.sources.storage import NO_LIMIT, Location, folder_watcher
 from staywatch.sources.tables import SCHEMAS
 
 MAX_DELAY_SECONDS = 60
+BATCH_RECORDS_PER_TASK = 500_000
+
+
+def default_batch_records(spark: SparkSession) -> int:
+    """The most records in a batch, unless a job is told otherwise. It grows with the cluster, not with a backlog."""
+    return BATCH_RECORDS_PER_TASK * shuffle_partitions(spark)
 
 
 class Feed(ABC):
@@ -52,27 +59,32 @@ class Feed(ABC):
 class FolderFeed(Feed):
     """Parquet files under ``path``, picked up as they appear. ``path`` may also be a single file.
 
-    Text files of epoch seconds under ``clock_path`` become the feed's ticks.
+    A stream takes the oldest files first, in batches that are bounded as by ``folder_watcher``. Text files of epoch
+    seconds under ``clock_path`` become the feed's ticks. If ``flag`` names a further, boolean column of the files,
+    only the rows in which it is true belong to the feed.
     """
 
     path: str
     max_delay_seconds: int = MAX_DELAY_SECONDS
     may_repeat: bool = True
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
     clock_path: str | None = None
     written_after_millis: int | None = None
     lead_seconds: int = 0
     start_offsets: Mapping[int, int | None] | None = None
+    flag: str | None = None
 
     schema: ClassVar[str]
     time_column: ClassVar[str]
+    id_columns: ClassVar[tuple[str, ...]]
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        reader = spark.read.schema(self.schema).options(recursiveFileLookup=True)
+        reader = spark.read.schema(self._file_schema).options(recursiveFileLookup=True)
         return self._selected(reader.parquet(self.path), topics)
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        reader = folder_watcher(spark, self.max_files_per_batch).schema(self.schema)
+        reader = folder_watcher(spark, self.max_files_per_batch, self.max_bytes_per_batch).schema(self._file_schema)
         path = self.path
         if Location(spark, path).is_file():
             # A file stream follows a folder or a pattern, so name the file by a pattern.
@@ -84,7 +96,8 @@ class FolderFeed(Feed):
         marker = Location(spark, f"{checkpoint}/live-end")
         if not marker.exists():
             marker.write_text("")
-        return replace(self, written_after_millis=marker.modified_millis())
+        # The old files are never opened, but under a bound they would fill batches and hold back the new ones.
+        return replace(self, written_after_millis=marker.modified_millis(), max_bytes_per_batch=NO_LIMIT)
 
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         if self.clock_path is None:
@@ -92,7 +105,13 @@ class FolderFeed(Feed):
         seconds = spark.readStream.text(self.clock_path)
         return seconds.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("tick"))
 
+    @property
+    def _file_schema(self) -> str:
+        return f"{self.schema}, {self.flag} boolean" if self.flag else self.schema
+
     def _selected(self, rows: DataFrame, topics: str | None) -> DataFrame:
+        if self.flag:
+            rows = rows.where(self.flag).drop(self.flag)
         if self.written_after_millis is not None:
             start = F.timestamp_millis(F.lit(self.written_after_millis))
             rows = rows.where(F.col("_metadata.file_modification_time") > start)
@@ -107,6 +126,7 @@ class ReceiptFolder(FolderFeed):
 
     schema = SCHEMAS["send_receipts"]
     time_column = "completed_at"
+    id_columns = ("send_id",)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from staywatch.session import is_local, settings
+from staywatch.session import is_local, settings, shuffle_partitions
+
+# What a batch of a stream reads of a folder by default, for each task of a shuffle, and the bound that lifts this.
+BATCH_BYTES_PER_TASK = 16 << 20
+NO_LIMIT = 0
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _SCRATCH_FOLDER = "spark.staywatch.scratchDir"
@@ -119,10 +123,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
-def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of every file that appears under a folder. By default, Spark would skip one that is a week old."""
+def folder_watcher(spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of every file that appears under a folder. By default, Spark would skip one that is a week old.
+
+    A batch takes the oldest files, up to ``max_files`` or else ``max_bytes``, but at least one. Unless told
+    otherwise, the bound is ``BATCH_BYTES_PER_TASK``, so it grows with the cluster and not with a backlog.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes == NO_LIMIT:
+        return reader
+    return reader.option("maxBytesPerTrigger", max_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -82,6 +82,20 @@ def write_lines(rows: DataFrame, column: str, folder: str) -> None:
     rows.select(guarded.otherwise(line)).write.text(folder)
 
 
+def replace_text_partitions(rows: DataFrame, column: str, path: str, partition: str) -> None:
+    """Write one column as text, into a folder for each value of ``partition``. Other folders stay as they are."""
+    line = F.col(column)
+    marked = line.startswith(_BYTE_ORDER_MARK)
+    # A folder's lines that begin with the mark go to the start of one file, where the first of them gets a second.
+    place = F.row_number().over(Window.partitionBy(partition).orderBy(column))
+    guarded = F.when(place == 1, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    leading = rows.where(marked).select(partition, guarded.alias(column), place.alias("_place"))
+    others = rows.where(~marked).select(partition, column).hint("rebalance", partition)
+    lines = leading.unionByName(others, allowMissingColumns=True)
+    writer = lines.sortWithinPartitions(partition, F.asc_nulls_last("_place")).drop("_place").write
+    writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
+
+
 def unpack_logs(spark: SparkSession, data_dir: str) -> str:
     """Write the archived ``activity_lines`` back out as text, and return the folder that holds it."""
     folder = work_folder(spark, "log-files")

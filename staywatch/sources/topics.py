@@ -2,14 +2,14 @@
 
 Both yield the message schema of ``tables.MESSAGE_SCHEMA``. Both take outgoing messages with the
 columns ``message_id``, ``topic``, ``partition_no``, ``msg_key``, ``msg_value`` and, optionally,
-``sent_at``. A null ``partition_no`` leaves the choice to the destination.
+``sent_at`` and a struct of ``headers``. A null ``partition_no`` leaves the choice to the destination.
 """
 
 from __future__ import annotations
 
 import json
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from staywatch.operators.messages import PARTITION, RECORD_ID, topic_names
 from staywatch.operators.offsets import end_offsets
-from staywatch.operators.ordered import quantile_chunk, with_position
+from staywatch.operators.ordered import numbered_in_one_shuffle, quantile_chunk
 from staywatch.session import shuffle_partitions
-from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, FolderFeed
+from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, FolderFeed, default_batch_records
 from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import Location, work_folder
+from staywatch.sources.storage import NO_LIMIT, Location, work_folder
 from staywatch.sources.tables import MESSAGE_SCHEMA, table_path
 
 _KAFKA_SCHEME = "kafka://"
@@ -29,6 +29,8 @@ _KAFKA_SCHEME = "kafka://"
 # The connector's codes for a timestamp that the broker set, and for the start of a partition.
 _BROKER_TIME = 1
 _EARLIEST = -2
+# The connector cannot set a message's time, so a copied message carries its own in this header, in epoch microseconds.
+_TIME_HEADER = "sent_at"
 
 _PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, message_id bigint"
 _ENDS_BEFORE = "_before/ends"
@@ -47,15 +49,28 @@ class Topics(Feed):
         """``topic`` without the records before each partition's start; None stands for the earliest offset."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+    def in_offset_order(self, max_records: int) -> Topics:
+        """These topics, streamed so that no batch goes back in a partition, and bounded if that allows it."""
+
+    @abstractmethod
+    def are_unused(self, spark: SparkSession, topics: Sequence[str]) -> bool:
+        """Whether every partition of these topics would give its next message the offset 0."""
+
+    def holds(self, spark: SparkSession, label: str) -> bool:
+        """Whether the step with this label is known to have been published in full."""
+        return False
+
+    @abstractmethod
+    def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         """Write outgoing messages; a failed write raises.
 
-        ``label`` names the step, so that a destination which keeps labels can ignore a repeat of it.
+        ``label`` names the step, so that a destination which keeps labels can ignore a repeat of it. With
+        ``drop_copies``, equal rows are one message, and telling them takes no shuffle beyond the first.
         """
 
     @abstractmethod
-    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
-        """As ``publish``, with each partition's messages in the order of their ``message_id``."""
+    def publish_in_order(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
+        """As ``publish``, with each partition's messages in the order of their ``message_id`` and their own times."""
 
 
 @dataclass(frozen=True)
@@ -64,6 +79,7 @@ class TopicFolder(FolderFeed, Topics):
 
     schema = MESSAGE_SCHEMA
     time_column = "arrived_at"
+    id_columns = RECORD_ID
 
     def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
         """Reads from the last record before each position on, and all of a partition only if that finds nothing."""
@@ -80,14 +96,25 @@ class TopicFolder(FolderFeed, Topics):
     def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> TopicFolder:
         return replace(self, start_offsets=dict(starts))
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+    def in_offset_order(self, max_records: int) -> TopicFolder:
+        """Files that appear together are in no order of offsets, so a batch must take all that are there."""
+        return replace(self, max_files_per_batch=None, max_bytes_per_batch=NO_LIMIT)
+
+    def are_unused(self, spark: SparkSession, topics: Sequence[str]) -> bool:
+        ends = self._ends(SavedTables(spark, self.path))
+        return ends is None or ends.where(F.col("topic").isin(list(topics))).isEmpty()
+
+    def holds(self, spark: SparkSession, label: str) -> bool:
+        return SavedTables(spark, self.path).has(label)
+
+    def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         lanes = 4 * shuffle_partitions(messages.sparkSession)
-        self._append(messages, F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes)), label)
+        self._append(messages, F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes)), label, drop_copies)
 
-    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
-        self._append(messages, quantile_chunk(messages, "message_id"), label)
+    def publish_in_order(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
+        self._append(messages, quantile_chunk(messages, "message_id"), label, drop_copies)
 
-    def _append(self, messages: DataFrame, lane: Column, label: str | None) -> None:
+    def _append(self, messages: DataFrame, lane: Column, label: str | None, drop_copies: bool) -> None:
         """Append the messages in one step, lane by lane, with offsets that continue each partition's log."""
         spark = messages.sparkSession
         saved = SavedTables(spark, self.path)
@@ -98,11 +125,12 @@ class TopicFolder(FolderFeed, Topics):
             if ends is not None:
                 ends.write.parquet(f"{folder}/{_ENDS_BEFORE}")
                 ends = spark.read.schema(_ENDS_SCHEMA).parquet(f"{folder}/{_ENDS_BEFORE}")
-            _as_records(messages, lane, ends).write.parquet(f"{folder}/messages")
+            _as_records(messages, lane, ends, drop_copies).write.parquet(f"{folder}/messages")
 
-    def published(self, spark: SparkSession) -> DataFrame:
-        """The messages that were published here, each with the ``message_id`` its sender gave it."""
-        return SavedTables(spark, self.path).read("messages", _PUBLISHED_SCHEMA)
+    def published(self, spark: SparkSession, headers: str | None = None) -> DataFrame:
+        """The messages that were published here, with their ``message_id`` and the ``headers`` of this schema."""
+        schema = f"{_PUBLISHED_SCHEMA}, headers struct<{headers}>" if headers else _PUBLISHED_SCHEMA
+        return SavedTables(spark, self.path).read("messages", schema)
 
     def _ends(self, saved: SavedTables) -> DataFrame | None:
         """Where each partition's log ends; None in an empty folder. Only the newest commit is read."""
@@ -115,15 +143,14 @@ class TopicFolder(FolderFeed, Topics):
         return ends.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
 
-def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None) -> DataFrame:
+def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None, drop_copies: bool) -> DataFrame:
     """Give outgoing messages their offsets and times. Each partition is numbered by many tasks."""
     now = F.current_timestamp()
     addressed = messages.withColumn("partition_no", F.coalesce("partition_no", F.lit(0)))
-    numbered = with_position(addressed, PARTITION, lane, ["message_id"], "msg_offset")
-    if ends is not None:
-        numbered = numbered.join(ends, list(PARTITION), "left").withColumn(
-            "msg_offset", F.col("msg_offset") + F.coalesce("next_offset", F.lit(0))
-        )
+    firsts = None if ends is None else ends.withColumnRenamed("next_offset", "msg_offset")
+    numbered = numbered_in_one_shuffle(
+        addressed, PARTITION, lane, ["message_id"], "msg_offset", firsts=firsts, drop_copies=drop_copies
+    )
     return numbered.select(
         *RECORD_ID,
         "msg_key",
@@ -131,6 +158,7 @@ def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None) -> Da
         (F.col("sent_at") if "sent_at" in messages.columns else now).alias("sent_at"),
         now.alias("arrived_at"),
         "message_id",
+        *{"headers"}.intersection(messages.columns),
     )
 
 
@@ -138,7 +166,8 @@ def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None) -> Da
 class KafkaTopics(Topics):
     """Topics on Kafka brokers, through Spark's Kafka connector, which must be on the class path.
 
-    ``options`` go to the connector as they are. Delivery to Kafka is at least once.
+    ``options`` go to the connector as they are. Delivery to Kafka is at least once. A batch of a stream takes
+    ``max_records_per_batch`` at most, by default ``default_batch_records``.
     """
 
     servers: str
@@ -146,16 +175,24 @@ class KafkaTopics(Topics):
     starting_offsets: str = "earliest"
     max_delay_seconds: int = MAX_DELAY_SECONDS
     may_repeat: bool = False
+    max_records_per_batch: int | None = None
 
     def read_options(self, topics: str | None) -> dict[str, str]:
         chosen = {"subscribePattern": "(?!__).*"} if topics is None else {"subscribe": ",".join(topic_names(topics))}
         return {
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": self.starting_offsets,
+            "includeHeaders": "true",
             **chosen,
             **self.options,
         }
 
+    def stream_options(self, spark: SparkSession, topics: str | None) -> dict[str, str]:
+        if self.max_records_per_batch == NO_LIMIT:
+            return self.read_options(topics)
+        bound = self.max_records_per_batch or default_batch_records(spark)
+        return {"maxOffsetsPerTrigger": str(bound), **self.read_options(topics)}
+
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "1", **self.options}
 
@@ -163,7 +200,7 @@ class KafkaTopics(Topics):
         return from_kafka_rows(spark.read.format("kafka").options(**self.read_options(topics)).load())
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(topics)).load())
+        return from_kafka_rows(spark.readStream.format("kafka").options(**self.stream_options(spark, topics)).load())
 
     def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
         """The connector tells the ends only as the progress of a stream, so start one that has nothing to read."""
@@ -181,39 +218,63 @@ class KafkaTopics(Topics):
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> KafkaTopics:
         return replace(self, starting_offsets="latest")
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        to_kafka_rows(messages).write.format("kafka").options(**self.write_options()).save()
+    def in_offset_order(self, max_records: int) -> KafkaTopics:
+        return replace(self, max_records_per_batch=max_records)
+
+    def are_unused(self, spark: SparkSession, topics: Sequence[str]) -> bool:
+        return not any(end for topic in topics for end in self.log_ends(spark, topic, {}).values())
+
+    def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
+        self._send(to_kafka_rows(messages.distinct() if drop_copies else messages))
 
-    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> None:
+    def publish_in_order(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         """Brokers keep the order of one sender only, so one task sends each partition."""
-        self.publish(messages.repartition(*PARTITION).sortWithinPartitions(*PARTITION, "message_id"), label)
+        dealt = messages.repartition(*PARTITION)
+        ordered = (dealt.distinct() if drop_copies else dealt).sortWithinPartitions(*PARTITION, "message_id")
+        self._send(to_kafka_rows(ordered, with_time="sent_at" in messages.columns))
+
+    def _send(self, rows: DataFrame) -> None:
+        rows.write.format("kafka").options(**self.write_options()).save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector in the message schema.
 
     A record carries one time. If the broker set it, that is the arrival; otherwise it is the
-    sender's, and the record counts as arrived when it is read.
+    sender's, and the record counts as arrived when it is read. A copied message has its send time in a header.
     """
-    by_broker = F.col("timestampType") == _BROKER_TIME
+    by_broker, sent_at = F.col("timestampType") == _BROKER_TIME, F.col("timestamp")
+    if "headers" in rows.columns:
+        header = F.get(F.filter("headers", lambda each: each["key"] == _TIME_HEADER), 0)
+        micros = header["value"].cast("string").try_cast("bigint")
+        sent_at = F.when(header.isNull(), sent_at).otherwise(F.timestamp_micros(micros))
     return rows.select(
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("sent_at"),
+        sent_at.alias("sent_at"),
         F.when(by_broker, F.col("timestamp")).otherwise(F.current_timestamp()).alias("arrived_at"),
     )
 
 
-def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Outgoing messages as the Kafka connector takes them."""
+def _header(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+
+
+def to_kafka_rows(messages: DataFrame, with_time: bool = False) -> DataFrame:
+    """Outgoing messages as the Kafka connector takes them. Headers are sent as text."""
+    names = messages.schema["headers"].dataType.names if "headers" in messages.columns else []
+    headers = [_header(name, F.col("headers")[name]) for name in names]
+    if with_time:
+        headers.append(_header(_TIME_HEADER, F.unix_micros("sent_at")))
     return messages.select(
         "topic",
         F.col("partition_no").alias("partition"),
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
+        *([F.array(*headers).alias("headers")] if headers else []),
     )
 
 

@@ -6,46 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, RECORD_ID, with_dump_line
-from staywatch.operators.offsets import end_offsets, from_offsets
-from staywatch.plans.topics.consumer import GroupPositions, dump_records, imported_positions, plan_reading
+from staywatch.plans.topics.consumer import GroupPositions, imported_positions, messages_in_order
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import Location, work_folder
+from staywatch.sources.storage import work_folder
+from staywatch.sources.text import write_lines
 from staywatch.sources.topics import Topics, topic_archive
-from staywatch.streaming.runs import Run, finish
+from staywatch.streaming.group_reader import GroupReader, records_per_batch
+from staywatch.streaming.runs import finish
 
 _DUMPED_SCHEMA = "topic string, partition_no int, msg_offset bigint, key_number int, value_text string, batch_no bigint"
-_SAVED = "_positions_saved"
 
 
 class BatchDumps:
-    """One commit for each batch: its ``lines`` as text, its ``messages`` and the positions that it ``reached``."""
+    """One commit for each batch, with its ``lines`` as text and its ``messages`` as a table."""
 
-    def __init__(self, spark: SparkSession, path: str, positions: GroupPositions, group: str) -> None:
-        self._saved = SavedTables(spark, path)
-        self._positions, self._group = positions, group
+    def __init__(self, spark: SparkSession, path: str, skip_bad_keys: bool = False) -> None:
+        self._saved, self._skip_bad_keys = SavedTables(spark, path), skip_bad_keys
 
     def messages(self) -> DataFrame:
         return with_dump_line(self._saved.read("messages", _DUMPED_SCHEMA))
 
-    def add(self, records: DataFrame, skip_bad_keys: bool) -> None:
-        """Dump the records and then move the positions past them, also past those that were skipped."""
-        newest = self._saved.newest()
-        batch_no = F.lit(newest.number if newest else 0).cast("bigint")
-        with self._saved.commit() as folder:
-            numbered = records.withColumn("batch_no", batch_no)
-            table = f"{folder}/messages"
-            dump_records(numbered, f"{folder}/lines", skip_bad_keys=skip_bad_keys, table_path=table, keep=["batch_no"])
-            end_offsets(records).withColumn("group_name", F.lit(self._group)).write.parquet(f"{folder}/reached")
-        self.save_positions()
+    def holds(self, label: str) -> bool:
+        return self._saved.has(label)
 
-    def save_positions(self) -> None:
-        """Save the positions of the newest dump, unless that is done. A stop between the two steps is mended so."""
-        spark, newest = self._saved.spark, self._saved.newest()
-        if newest and not (done := Location(spark, f"{newest.path}/{_SAVED}")).exists():
-            self._positions.upsert(spark.read.parquet(f"{newest.path}/reached"))
-            done.write_text("")
+    def write(self, records: DataFrame, batch_no: int, label: str) -> None:
+        messages = messages_in_order(records, self._skip_bad_keys).persist()
+        try:
+            with self._saved.commit(label) as folder:
+                write_lines(with_dump_line(messages), "dump_line", f"{folder}/lines")
+                messages.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{folder}/messages")
+        finally:
+            messages.unpersist()
 
 
 def start_consumer(
@@ -57,33 +51,24 @@ def start_consumer(
     topic: str = ACTIVITY_TOPIC,
     group: str = READER_GROUP,
     every_seconds: int | None = 1,
+    max_records: int | None = None,
     skip_bad_keys: bool = False,
 ) -> StreamingQuery:
     """Follow a topic from the group's positions until stopped; without ``every_seconds``, until it has caught up.
 
-    The saved positions alone say where a new run starts, so it needs no checkpoint of its own. One that lies past
-    its partition's end is reset to the start. The source must deliver each partition in offset order.
+    Batches are those of a ``GroupReader``. The positions also move past the records that are skipped.
     """
-    dumps = BatchDumps(spark, dump_path, positions, group)
-    dumps.save_positions()
-    starts = plan_reading(spark, source, topic, positions.of(group, topic)).starts
-    reached = dict(starts)
-
-    def consume(batch: DataFrame, _: str) -> None:
-        unread = batch.where(from_offsets(reached))
-        ends = dict(end_offsets(unread).select("partition_no", "next_offset").collect())
-        if ends:
-            dumps.add(unread, skip_bad_keys)
-            reached.update(ends)
-
-    run = Run(work_folder(spark, "consumer"), every_seconds)
-    return run.into_handler(source.starting_at(topic, starts).stream(spark, topic), "records", consume)
+    dumps, ledger = BatchDumps(spark, dump_path, skip_bad_keys), f"{dump_path}/_ledger"
+    reader = GroupReader(spark, source, positions, dumps, ledger, topics=topic, group=group, max_records=max_records)
+    return reader.start(every_seconds)
 
 
 def stream_consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the running consumer dumps of the activity topic, and the positions that it ends up with."""
-    positions, path = imported_positions(spark, data_dir), work_folder(spark, "batch-dumps")
-    finish(start_consumer(spark, topic_archive(data_dir), positions, path, every_seconds=None, skip_bad_keys=True))
+    """The lines that the running consumer dumps, a quarter of its backlog at a time, and its final positions."""
+    source, positions = topic_archive(data_dir), imported_positions(spark, data_dir)
+    bound = records_per_batch(spark, source, positions, ACTIVITY_TOPIC, READER_GROUP, batches=4)
+    path = work_folder(spark, "batch-dumps")
+    finish(start_consumer(spark, source, positions, path, every_seconds=None, max_records=bound, skip_bad_keys=True))
     saved = positions.of(READER_GROUP, ACTIVITY_TOPIC).withColumnRenamed("next_offset", "saved_offset")
-    dumped = BatchDumps(spark, path, positions, READER_GROUP).messages()
-    return dumped.join(saved, list(PARTITION)).select(*RECORD_ID, "dump_line", "batch_no", "saved_offset")
+    dumped = join_lookup(BatchDumps(spark, path).messages(), saved, PARTITION)
+    return dumped.select(*RECORD_ID, "dump_line", "batch_no", "saved_offset")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staywatch.operators.ordered import chunk_between, quantile_cuts
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
-from staywatch.sources.storage import Location, OwnFolder, work_folder
+from staywatch.sources.storage import NO_LIMIT, Location, OwnFolder, work_folder
 from staywatch.streaming.runs import Queries, Run, finish
 
 Job = Callable[..., Queries]
@@ -94,7 +94,9 @@ def replay(
     times = [archive.time_column for archive in archives]
     _lay_out([table.distinct() if per_record else table for table in tables], times, waiting, slices)
 
-    timing = {"max_delay_seconds": 1, "max_files_per_batch": None, "clock_path": clock, "lead_seconds": _LEAD_SECONDS}
+    # A slice is in no order within, so it must be one batch.
+    timing = {"max_files_per_batch": None, "max_bytes_per_batch": NO_LIMIT, "max_delay_seconds": 1}
+    timing |= {"clock_path": clock, "lead_seconds": _LEAD_SECONDS}
     feeds = [replace(archive, path=f"{path}-inbox", **timing) for archive, path in zip(archives, waiting)]
     for path in (clock, *(feed.path for feed in feeds)):
         Location(spark, path).make_folder()

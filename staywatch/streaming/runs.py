@@ -29,6 +29,7 @@ class _DropCounter(StreamingQueryListener):
     def __init__(self) -> None:
         self._dropped: Counter[str] = Counter()
         self._ended: set[str] = set()
+        self.excused: set[str] = set()
         self._change = threading.Condition()
         self._sessions: WeakSet[SparkSession] = WeakSet()
 
@@ -54,12 +55,17 @@ class _DropCounter(StreamingQueryListener):
         with self._change:
             if not self._change.wait_for(lambda: query.runId in self._ended, _LISTENER_WAIT_SECONDS):
                 raise RuntimeError(f"cannot tell whether query {query.id} dropped rows")
-            return self._dropped[query.runId]
+            return 0 if query.runId in self.excused else self._dropped[query.runId]
 
 
 _DROPS = _DropCounter()
 
 
+def excuse_drops(query: StreamingQuery) -> None:
+    """Say that a query loses nothing when its watermark drops a row."""
+    _DROPS.excused.add(query.runId)
+
+
 @dataclass(frozen=True)
 class Run:
     """A micro-batch every ``every_seconds`` until stopped; without that, work off what is there and stop.
@@ -82,25 +88,37 @@ class Run:
         writer = self.writer(rows, name).format("parquet")
         return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
 
-    def into_handler(
+    def into_cache(
         self, rows: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each batch that has rows to ``handle``, with a label that is the same if the batch is retried."""
+        """Pass every batch to ``handle``, with a label that is the same if the batch is retried.
+
+        The batch is cached, so that state is updated once however often it is read. But state moves on only if
+        the batch is computed in full, so the handler must begin with an aggregate over it.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # State moves on only if the batch is computed in full, and should be updated only once,
-            # however often or seldom the handler reads it.
             batch.persist()
             try:
-                if batch.count():
-                    with settings(batch.sparkSession, _ADAPTIVE):
-                        handle(batch, f"{query_id}-{batch_id}")
+                with settings(batch.sparkSession, _ADAPTIVE):
+                    handle(batch, f"{query_id}-{batch_id}")
             finally:
                 batch.unpersist()
 
         return self.writer(rows, name, output_mode).foreachBatch(on_batch).start()
 
+    def into_handler(
+        self, rows: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """The same for each batch that has rows. It is computed already, so the handler may do as it likes."""
+
+        def unless_empty(batch: DataFrame, label: str) -> None:
+            if batch.count():
+                handle(batch, label)
+
+        return self.into_cache(rows, name, unless_empty, output_mode)
+
     def into_commits(
         self, rows: DataFrame, name: str, path: str, finish: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:

@@ -24,7 +24,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from staywatch.catalog import QUERIES
 from staywatch.operators.messages import alert_messages
 from staywatch.plans.delivery.reconciliation import resend_failures
 from staywatch.plans.topics.consumer import GroupPositions, Reading, advance_positions, run_consumer
@@ -17,14 +19,13 @@ from staywatch.plans.topics.round_trip import run_round_trip, topic_round_trip
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster
 from staywatch.session import settings
 from staywatch.sources import topics as topic_source
-from staywatch.sources.tables import read_table
 from staywatch.sources.topics import TopicFolder, from_kafka_rows, kerberos_options, open_topics, to_kafka_rows
 from tests.comparing import select
 from tests.tables import START, add_file, frame, key, record, rows_of, text_of
 
 
 class BrokenTopics(TopicFolder):
-    def publish(self, messages, label=None):
+    def publish(self, messages, label=None, **options):
         raise OSError("the brokers are down")
 
 
@@ -66,19 +67,23 @@ def test_the_producer_sets_refused_reports_aside(spark, folder):
     ]
 
 
-def test_the_producer_shuffles_the_reports_once_to_drop_repeats(spark, odd_dir, folder, monkeypatch):
+@pytest.mark.parametrize("name", ["topic_round_trip", "publish_activity", "publish_keyed", "restore_topics"])
+def test_one_shuffle_of_the_payload_drops_repeats_and_numbers_the_messages(spark, odd_dir, monkeypatch, name):
     plans = []
 
     def watched(*arguments, number=topic_source._as_records):
         records = number(*arguments)
         records.collect()
-        plans.append(records._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+        plans.append(spark._jvm.PythonSQLUtils.explainString(records._jdf.queryExecution(), "formatted"))
         return records
 
     monkeypatch.setattr(topic_source, "_as_records", watched)
-    run_round_trip(read_table(spark, odd_dir, "activity_reports"), folder)
+    QUERIES[name](spark, odd_dir)
     [plan] = plans
-    assert plan.count("FileScan") == 1 and "report_id" in plan and "ReusedExchange" in plan
+    ran = re.findall(r"- Exchange \((\d+)\)", plan.partition("Initial Plan")[0])
+    inputs = [re.search(rf"\({number}\) Exchange\nInput \[\d+\]: (.*)", plan)[1] for number in ran]
+    but_for_counts = [columns for columns in inputs if not re.search(r"\b(_size|_first|count)#", columns)]
+    assert ["msg_value#" in columns for columns in but_for_counts] == [True], inputs
 
 
 def test_the_producer_fails_without_partitions_or_brokers(spark, folder):
@@ -236,3 +241,18 @@ def test_kafka_rows_map_to_the_message_schema_and_back(spark):
     alerts = spark.sql("SELECT now() AS window_end, 'é' AS name, 28L AS total_stay_time")
     (message,) = to_kafka_rows(alert_messages(alerts)).collect()
     assert message.asDict() == {"topic": "default", "partition": None, "key": None, "value": "é,28".encode()}
+
+
+def test_a_message_copied_to_brokers_keeps_its_order_time_and_headers(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topic_source.KafkaTopics, "_send", lambda _, rows: sent.append(rows))
+    records = frame(spark, "topic_records", [record(9, "b", 5, sent=None), record(2, "a", 5, sent=0.000001)] * 2)
+    messages = records.withColumns({"message_id": F.col("msg_offset"), "headers": F.struct("msg_offset")})
+    open_topics("kafka://a:9092").publish_in_order(messages, drop_copies=True)
+    [rows] = sent
+    assert [(row.value, *row.headers[0]) for row in rows.collect()] == [
+        (b"a", "msg_offset", b"2"),
+        (b"b", "msg_offset", b"9"),
+    ]
+    as_read = rows.withColumns({"offset": F.lit(0), "timestamp": F.now(), "timestampType": F.lit(0)})
+    assert rows_of(from_kafka_rows(as_read), "msg_value", "sent_at") == [(b"a", 0.000001), (b"b", None)]

@@ -8,7 +8,7 @@ from staywatch.catalog import QUERIES
 from staywatch.plans.topics.consumer import GroupPositions
 from staywatch.plans.topics.restore import run_restore
 from staywatch.sources.topics import TopicFolder
-from tests.tables import day, frame, record, rows_of, write_tables
+from tests.tables import add_file, day, frame, record, rows_of, write_tables
 
 HOUR = 3600
 
@@ -103,7 +103,7 @@ def test_retention_losses(run):
 
 def test_a_restore_keeps_the_order_moves_the_positions_and_runs_once(spark, folder):
     class Unreachable(TopicFolder):
-        def publish_in_order(self, messages, label=None):
+        def publish_in_order(self, messages, label=None, **options):
             raise OSError("the brokers are down")
 
     records = frame(spark, "topic_records", [record(offset, str(offset), 0) for offset in (70, 5, 9, 9)])
@@ -120,3 +120,19 @@ def test_a_restore_keeps_the_order_moves_the_positions_and_runs_once(spark, fold
     restore(Unreachable(destination.path))
     assert rows_of(destination.read(spark), "msg_offset", "msg_value") == [(0, b"5"), (1, b"9"), (2, b"70")]
     assert rows_of(positions.rows(), "group_name", "next_offset") == [("done", 3), ("mid", 1), ("over", 0)]
+
+
+def test_a_restore_refuses_used_topics_but_finishes_its_own_stopped_run(spark, folder, monkeypatch):
+    records = frame(spark, "topic_records", [record(offset, "v", 0) for offset in (5, 6, 7)])
+    saved = frame(spark, "offset_commits", commits(("g", 0, 7, 0)))
+    destination, positions = TopicFolder(f"{folder}/topics"), GroupPositions(spark, f"{folder}/positions")
+    add_file(destination.path, "topic_records", [record(0, "unrelated", 0, topic="other")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(positions, "upsert", lambda _: 1 / 0)
+        run_restore(records, saved, destination, positions, f"{folder}/ledger")
+    with pytest.raises(ValueError, match="already holds records"):
+        run_restore(records, saved, destination, positions, f"{folder}/another-ledger")
+    assert positions.rows().collect() == []
+    run_restore(records, saved, destination, positions, f"{folder}/ledger")
+    assert rows_of(destination.read(spark, "topic"), "msg_offset") == [(0,), (1,), (2,)]
+    assert rows_of(positions.rows(), "next_offset") == [(2,)]
