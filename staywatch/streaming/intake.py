@@ -35,7 +35,7 @@ def watermarked(
     *,
     wanted: Column | None = None,
     slack_seconds: int = 0,
-    keep_ticks: bool = False,
+    keep_times: bool = False,
     period: int = 1,
 ) -> DataFrame:
     """The position, ``time`` and ``columns`` of each ``wanted`` record, under a watermark on ``time``.
@@ -43,22 +43,25 @@ def watermarked(
     Every record moves the watermark, wanted or not, and so do the feed's ticks. Windows therefore
     close even when nothing of interest arrives. The counts of all rows and of wanted rows appear in
     the stream's progress under the name of ``time``. That column runs ahead by the feed's lead, in
-    whole ``period`` seconds, until ``in_real_time`` moves it back.
+    whole ``period`` seconds, until ``in_real_time`` moves it back. With ``keep_times``, the other records and the
+    ticks stay too, as rows that are null but for their time.
     """
     kept = dict.fromkeys([*RECORD_ID, time, *columns])
     marked = rows.select(*kept, (F.lit(True) if wanted is None else wanted).alias("_wanted"))
     ticks = feed.ticks(rows.sparkSession)
     if ticks is not None:
-        ticks = ticks.select(F.col("tick").alias(time), F.lit(keep_ticks).alias("_wanted"))
+        ticks = ticks.select(F.col("tick").alias(time), F.lit(False).alias("_wanted"))
         marked = marked.unionByName(ticks, allowMissingColumns=True)
-    return (
+    observed = (
         marked.withColumn(time, _moved(F.col(time), feed, period, 1))
         .withWatermark(time, f"{feed.max_delay_seconds + slack_seconds} seconds")
         # Catalyst would move the filter below the watermark, but it moves nothing past an observation.
         .observe(time, F.count("*").alias("rows"), F.count_if("_wanted").alias("wanted"))
-        .where("_wanted")
-        .drop("_wanted")
     )
+    if keep_times:
+        masked = {name: F.when(F.col("_wanted"), F.col(name)) for name in kept if name != time}
+        return observed.withColumns(masked).drop("_wanted")
+    return observed.where("_wanted").drop("_wanted")
 
 
 def without_repeats(records: DataFrame, feed: Feed, time: str) -> DataFrame:
@@ -99,7 +102,7 @@ def summable_stays(
     time: str = "arrived_at",
     keys: Sequence[str] = ("name",),
     slack_seconds: int = 0,
-    keep_ticks: bool = False,
+    keep_times: bool = False,
 ) -> DataFrame:
     """The ``wanted`` stays, each once, ready to be summed over windows that are multiples of ``seconds``.
 
@@ -108,7 +111,7 @@ def summable_stays(
     """
     columns = [*keys, "stay_time"]
     stays = watermarked(
-        activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_ticks=keep_ticks, period=seconds
+        activity, feed, time, columns, wanted=wanted, slack_seconds=slack_seconds, keep_times=keep_times, period=seconds
     )
     return tallied(stays, feed, time, seconds, columns).select(
         time, *keys, "records", (F.col("stay_time") * F.col("records")).alias("stay_time")

@@ -2,7 +2,8 @@
 
 Spark's sliding window adds each record to every window that holds it. Here a record is added to
 one pane only. Each window's total is then the one before it, plus the pane that enters, minus the
-pane that leaves, so the work per record is the same for any window length.
+pane that leaves. A total is saved once for all the windows through which it stays the same, so both
+the work and the output per record are the same for any window length.
 """
 
 from __future__ import annotations
@@ -15,27 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import HOUR, MINUTE, period_no
-from staywatch.operators.windows import pane_changes, steady_runs, window_totals, windows_of_runs
+from staywatch.operators.windows import pane_changes, pane_totals, steady_runs, window_totals, windows_of_runs
 from staywatch.rules import ACTIVITY_TOPICS, SEGMENT, SlidingWindow
 from staywatch.sources.feeds import Feed
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import topic_archive
-from staywatch.streaming.alerts import WINDOW_TOTALS_SCHEMA
 from staywatch.streaming.intake import ACTIVITY_COLUMNS, activity_stream, in_real_time, is_stay_of, summable_stays
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
 LAST_HOUR = SlidingWindow(HOUR, MINUTE)
-_CHANGES_SCHEMA = "name string, pane_no bigint, total_stay_time bigint, pane_count bigint"
+_TABLE = "runs"
+_SCHEMA = "name string, pane_no bigint, until_pane_no bigint, total_stay_time bigint, pane_count bigint"
 
 
 class MovingTotals:
-    """The window totals so far, and what is needed to go on from them.
+    """The window totals so far, and what is needed to go on from them, in one table that a step writes once.
 
-    A commit is labelled with the last pane it covers. It holds the windows that it finished, the
-    ``current`` total of each name still in the window, and the changes that are due when its own
-    panes leave.
+    A commit is labelled with the last pane it covers. Its rows are the runs of windows that it finished; those that
+    reach its end are also the totals that the next step starts from. Rows without an ``until_pane_no`` are the
+    changes that will be due when its own panes leave the window.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: SlidingWindow = LAST_HOUR) -> None:
@@ -43,45 +44,46 @@ class MovingTotals:
         self._window = window
 
     def rows(self) -> DataFrame:
-        return self._saved.read("windows", WINDOW_TOTALS_SCHEMA)
+        """One row for each finished window and each name with a stay in it."""
+        runs = self._saved.read(_TABLE, _SCHEMA).where(F.col("until_pane_no").isNotNull())
+        return windows_of_runs(runs, self._window)
 
     def current(self) -> DataFrame:
         """The total of each name in the newest window. A name that has left the window has no row."""
-        return self._saved.latest("current", _CHANGES_SCHEMA).select("name", "total_stay_time")
+        newest = self._saved.newest()
+        return self._open_runs(int(newest.label) if newest else 0).select("name", "total_stay_time")
 
-    def advance(self, panes: DataFrame) -> None:
-        """Take in finished panes and write every window that ends with the last of them or earlier.
+    def advance(self, stays: DataFrame) -> None:
+        """Take in all stays of some finished panes, and finish every window that ends with the last of them or earlier.
 
-        A pane without a name only says that time has passed. Panes taken in before are ignored.
+        A stay without a name only says that time has passed. Panes taken in before are ignored.
         """
-        pane_no = F.col("pane_no")
-        (last,) = panes.agg(F.max(pane_no)).first()
+        (last,) = stays.agg(F.max(period_no("arrived_at", self._window.slide))).first()
         newest = self._saved.newest()
         done = int(newest.label) if newest else None
         if last is None or (done is not None and last <= done):
             return
 
-        changes = pane_changes(panes.where(F.col("name").isNotNull()), self._window.panes)
-        due = changes.where(pane_no <= last)
+        panes = pane_totals(stays.where(F.col("name").isNotNull()), "arrived_at", self._window.slide)
+        changes = pane_changes(panes, self._window.panes)
+        due = changes.where(F.col("pane_no") <= last)
         if done is not None:
-            still_in_window = takewhile(lambda step: int(step.label) + self._window.panes > done, self._saved.recent())
-            leaving = self._saved.read("leaving", _CHANGES_SCHEMA, still_in_window)
-            due = due.unionByName(leaving.where(pane_no.between(done + 1, last)))
-            due = due.unionByName(self._saved.latest("current", _CHANGES_SCHEMA))
-
-        runs = steady_runs(due).persist()
+            due = due.unionByName(self._carried(done, last))
+        runs = steady_runs(due).withColumn("until_pane_no", F.coalesce("until_pane_no", F.lit(last + 1)))
+        still_inside = panes.where(F.col("pane_no") > last - self._window.panes)
+        leaving = pane_changes(still_inside, self._window.panes).where(F.col("pane_no") > last)
         with self._saved.commit(str(last)) as folder:
-            closed = runs.withColumn("until_pane_no", F.coalesce("until_pane_no", F.lit(last + 1)))
-            windows_of_runs(closed, self._window).write.parquet(f"{folder}/windows")
-            still_open = runs.where(F.col("until_pane_no").isNull()).withColumn("pane_no", F.lit(last + 1))
-            _write_changes(still_open, f"{folder}/current")
-            _write_changes(changes.where(pane_no > last), f"{folder}/leaving")
-        runs.unpersist()
+            runs.unionByName(leaving, allowMissingColumns=True).write.parquet(f"{folder}/{_TABLE}")
 
+    def _open_runs(self, done: int) -> DataFrame:
+        return self._saved.latest(_TABLE, _SCHEMA).where(F.col("until_pane_no") == done + 1)
 
-def _write_changes(changes: DataFrame, path: str) -> None:
-    numbers = (F.col(column).cast("bigint") for column in ("pane_no", "total_stay_time", "pane_count"))
-    changes.select("name", *numbers).write.parquet(path)
+    def _carried(self, done: int, last: int) -> DataFrame:
+        """What earlier steps add to the panes after ``done``: the totals that they reached, and their panes leaving."""
+        recent = takewhile(lambda step: int(step.label) + self._window.panes > done, self._saved.recent())
+        is_due = F.col("until_pane_no").isNull() & F.col("pane_no").between(done + 1, last)
+        reached = self._open_runs(done).withColumn("pane_no", F.col("until_pane_no"))
+        return self._saved.read(_TABLE, _SCHEMA, recent).where(is_due).union(reached).drop("until_pane_no")
 
 
 def start_moving_totals(
@@ -95,15 +97,16 @@ def start_moving_totals(
     segment: str = SEGMENT,
     skip_invalid: bool = False,
 ) -> StreamingQuery:
-    """Keep the ``MovingTotals`` at ``path`` up to date with each slide."""
+    """Keep the ``MovingTotals`` at ``path`` up to date with each slide, also while only other genders arrive."""
     activity = activity_stream(spark, source, topics, skip_invalid)
-    stays = summable_stays(activity, source, is_stay_of(segment), window.slide, keep_ticks=True)
-    sums = window_totals(stays, "arrived_at", SlidingWindow(window.slide, window.slide))
-    panes = in_real_time(sums, source, "window_start", period=window.slide).select(
-        "name", period_no("window_start", window.slide).alias("pane_no"), "total_stay_time"
-    )
+    stays = summable_stays(activity, source, is_stay_of(segment), window.slide, keep_times=True)
+    if not source.may_repeat:
+        # Telling repeats holds stays back until their pane is over. Where that step is missing, a sum does it.
+        sums = window_totals(stays, "arrived_at", SlidingWindow(window.slide, window.slide))
+        stays = sums.withColumnsRenamed({"window_start": "arrived_at", "total_stay_time": "stay_time"})
+    finished = in_real_time(stays.select("arrived_at", "name", "stay_time"), source, "arrived_at", period=window.slide)
     totals = MovingTotals(spark, path, window)
-    return run.into_handler(panes, "panes", lambda batch, _: totals.advance(batch))
+    return run.into_cache(finished, "panes", lambda batch, _: totals.advance(batch))
 
 
 def incremental_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
