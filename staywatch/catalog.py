@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.plans.alerts import digest, history
 from staywatch.plans.alerts import steps as alert_steps
 from staywatch.plans.delivery import receipts, reconciliation
-from staywatch.plans.logs import heavy_users, loads, quality, spellings
+from staywatch.plans.logs import export, heavy_users, loads, quality, spellings
 from staywatch.plans.logs import steps as log_steps
 from staywatch.plans.topics import (
     archive,
@@ -24,8 +24,19 @@ from staywatch.plans.topics import (
     timing,
     traffic,
 )
-from staywatch.plans.usage import daily, estimates, prediction, presence, profiles, segments
-from staywatch.streaming import acks, alerts, consuming, cooldown, landing, log_watch, monitoring, moving_totals, usage
+from staywatch.plans.usage import cohorts, daily, erasure, estimates, prediction, presence, profiles, segments
+from staywatch.streaming import (
+    acks,
+    alerts,
+    consuming,
+    cooldown,
+    landing,
+    log_watch,
+    monitoring,
+    moving_totals,
+    relay,
+    usage,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +52,7 @@ _ALL: tuple[Query, ...] = (
     spellings.split_name_totals,
     loads.load_activity_table,
     loads.merge_user_totals,
+    export.export_topics_to_logs,
     log_steps.text_scan,
     log_steps.ingest_strict,
     log_steps.ingest_trimmed,
@@ -60,9 +72,11 @@ _ALL: tuple[Query, ...] = (
     daily.threshold_crossings,
     presence.continuous_online_spans,
     presence.concurrent_users,
+    cohorts.returning_user_cohorts,
     segments.segment_summary,
     segments.gender_conflicts,
     segments.upsert_user_directory,
+    erasure.erase_users,
     estimates.approx_active_users,
     estimates.approx_total_quantiles,
     profiles.usage_profile_clusters,
@@ -124,6 +138,7 @@ _ALL: tuple[Query, ...] = (
     monitoring.stream_silent_partitions,
     acks.stream_ack_matching,
     consuming.stream_consume_topic,
+    relay.stream_rekey_by_user,
 )
 
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}

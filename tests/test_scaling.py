@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from staywatch.catalog import QUERIES
 from staywatch.definitions import sql_definitions
-from staywatch.operators.lookups import join_lookup
-from staywatch.operators.ordered import quantile_chunk, with_position, with_preceding
+from staywatch.operators.lookups import join_lookup, thin_hot_copies
+from staywatch.operators.ordered import numbered_in_one_shuffle, quantile_chunk, with_position, with_preceding
 from staywatch.plans.topics.consumer import Reading
 from staywatch.session import settings
 from staywatch.sources.storage import materialize
@@ -27,7 +27,7 @@ REPORTS = """
     gender_conflicts heavy_day_streaks heavy_users_job_diff late_report_effects log_file_gate offset_gaps
     offsets_for_time out_of_order_records partition_balance producer_health rejected_lines rolling_week_totals
     segment_summary send_reconciliation send_to_read_lag split_name_totals threshold_crossings threshold_sweep
-    top_users_per_segment topic_partition_count
+    top_users_per_segment topic_partition_count returning_user_cohorts
 """.split()
 WITH_LOOKUPS = """
     consume_topic consumer_backlog_age cut_log_files duplicate_messages merge_user_totals offset_gaps
@@ -152,3 +152,20 @@ def test_chunked_running_aggregates_equal_the_plain_ones(spark, chunk_size):
         known = [number for number in earlier if number is not None]
         expected.append((key, place, own, sum(known) if known else None, max(known, default=None), len(earlier)))
     assert actual == expected
+
+
+@pytest.mark.parametrize("drop_copies", [False, True])
+def test_numbering_in_one_shuffle_continues_each_group_without_gaps(spark, drop_copies):
+    rows = [(key, place) for key in (None, "cold", "hot") for place in range(-20, 20) for _ in range(1 + place % 2)]
+    table = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "key string, place int")
+    options = {"firsts": spark.createDataFrame([("hot", 700)], "key string, no bigint"), "drop_copies": drop_copies}
+    numbered = numbered_in_one_shuffle(table, ["key"], F.floor(F.col("place") / 7), ["place"], "no", **options)
+    groups = itertools.groupby(dict.fromkeys(rows) if drop_copies else rows, lambda row: row[0])
+    assert rows_of(numbered) == [(*row, no) for key, own in groups for no, row in enumerate(own, 700 * (key == "hot"))]
+
+
+def test_only_the_copies_of_a_very_frequent_row_are_dropped_ahead_of_a_shuffle(spark):
+    rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 300_000).alias("id"))
+    thinned = thin_hot_copies(rows, ["id"])
+    assert rows_of(thinned.groupBy(F.signum("id").alias("sign")).count()) == [(-1, 1), (1, 400_000)]
+    assert "Exchange" not in plan_of(thin_hot_copies(rows.where("id > 0"), ["id"]))

@@ -17,6 +17,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "heavy_day_prediction",
     "publish_activity",
     "split_name_totals",
+    "stream_rekey_by_user",
     "topic_round_trip",
     "usage_profile_clusters",
 }
