@@ -13,6 +13,7 @@ from staywatch import rules
 from staywatch.catalog import QUERIES
 from staywatch.plans.alerts.history import backfill_alerts
 from staywatch.plans.delivery.reconciliation import resend_failures
+from staywatch.plans.logs.export import LogExport
 from staywatch.plans.logs.heavy_users import run_heavy_users, run_heavy_users_sql
 from staywatch.plans.logs.loads import ActivityTable, UserTotals
 from staywatch.plans.logs.quality import find_cut_files, find_duplicate_files, find_rejected_lines, judge_files
@@ -22,6 +23,7 @@ from staywatch.plans.topics.producer import run_producer
 from staywatch.plans.topics.restore import run_restore
 from staywatch.plans.topics.traffic import generate_traffic, sample_roster, traffic_messages
 from staywatch.plans.usage.daily import DailyHeavyUsers
+from staywatch.plans.usage.erasure import run_erasure, tables_with_users
 from staywatch.plans.usage.segments import UserLookup
 from staywatch.session import build_session
 from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, ReceiptFolder
@@ -29,9 +31,10 @@ from staywatch.sources.saved import KEPT_STATES, SavedTables
 from staywatch.sources.storage import scratch_space
 from staywatch.sources.tables import read_table, read_tables
 from staywatch.sources.text import read_lines, read_numbered_lines
-from staywatch.sources.topics import Topics, kerberos_options, open_topics
+from staywatch.sources.topics import KafkaTopics, Topics, kerberos_options, open_topics
 from staywatch.streaming import acks, alerts, consuming, cooldown, landing, log_watch, monitoring, moving_totals, usage
 from staywatch.streaming.late_rows import Gate
+from staywatch.streaming.relay import start_relay
 from staywatch.streaming.runs import Queries, Run, as_list, finish
 from staywatch.streaming.steady_load import BURST_SECONDS, start_steady_load
 
@@ -53,6 +56,8 @@ _ARGUMENTS: dict[str, dict] = {
     "positions": {"help": "folder of the saved read positions"},
     "ledger": {"help": "folder that remembers what was sent"},
     "refused": {"help": "new folder for the reports that cannot be sent"},
+    "names": {"help": "Parquet table with a column name"},
+    "account": {"help": "new folder for the rows erased and kept, per name and table"},
     "checkpoint": {"help": "shared folder for the stream's position and state"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the job 'list'"},
     "--segment": {"default": rules.SEGMENT, "help": "gender to watch"},
@@ -62,6 +67,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--topic": {"default": rules.ACTIVITY_TOPIC, "help": "topic name"},
     "--topics": {"default": rules.ACTIVITY_TOPICS, "help": "comma-separated topics"},
     "--alert-topic": {"default": rules.ALERT_TOPIC, "help": "topic that gets the alerts"},
+    "--user-topic": {"default": rules.USER_TOPIC, "help": "topic that is keyed by user"},
     "--group": {"default": rules.READER_GROUP, "help": "reader group"},
     "--partitions": {"type": int, "help": "number of partitions of the topic"},
     "--bursts": {"type": int, "default": 1, "help": "bursts of 10,000 messages per partition"},
@@ -71,6 +77,8 @@ _ARGUMENTS: dict[str, dict] = {
     "--fraction": {"type": float, "default": rules.ALERT_FRACTION, "help": "share of a window that raises an alert"},
     "--every": {"type": int, "help": "seconds between batches; without it, work off what is there and stop"},
     "--max-delay": {"type": int, "default": MAX_DELAY_SECONDS, "help": "seconds that the source can be out of order"},
+    "--max-records": {"type": int, "help": "most records in a batch from brokers, or in one of a reader group"},
+    "--max-bytes": {"type": int, "help": "most bytes of files in a batch from a folder; 0 takes all that are there"},
     "--keep": {"type": int, "default": KEPT_STATES, "help": "newest states to leave out of the list"},
     "--first-day": {"type": dt.date.fromisoformat, "help": "first UTC day of receipt to load"},
     "--last-day": {"type": dt.date.fromisoformat, "help": "last UTC day of receipt to load"},
@@ -78,7 +86,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--kerberos": {"nargs": 2, "metavar": ("PRINCIPAL", "KEYTAB"), "help": "log in to the brokers"},
 }
 _BROKER = "--kafka --kerberos"
-_PACE = "--every --max-delay"
+_PACE = "--every --max-delay --max-records --max-bytes"
 _STREAM = f"source output checkpoint {_PACE} {_BROKER}"
 _STAYS = f"{_STREAM} --topics --skip-invalid"
 _RULE = "--slide --window --fraction --segment"
@@ -113,11 +121,13 @@ def _rule(args: Arguments) -> rules.AlertRule:
 
 def _gated(spark: SparkSession, args: Arguments, source: Feed, name: str) -> Feed:
     """A job that runs until stopped reads through a gate, which keeps its late rows. Any other fails on them."""
-    source = replace(source, max_delay_seconds=args.max_delay)
+    from_brokers = isinstance(source, KafkaTopics)
+    bound = {"max_records_per_batch": args.max_records} if from_brokers else {"max_bytes_per_batch": args.max_bytes}
+    source = replace(source, max_delay_seconds=args.max_delay, **bound)
     if args.every is None:
         return source
     gate = Gate(spark, source, f"{args.checkpoint}/{name}")
-    args.gates.append(gate.start(Run(args.checkpoint, args.every), getattr(args, "topics", None)))
+    args.gates.extend(gate.start(Run(args.checkpoint, args.every), getattr(args, "topics", None)))
     return gate.passed
 
 
@@ -212,11 +222,33 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     run_consumer(spark, _topics(args, args.source), positions, args.output, **options)
 
 
-@_job(f"source positions output --topic --group --skip-bad-keys {_BROKER}")
+@_job(f"source positions output --topic --group --max-records --skip-bad-keys {_BROKER}")
 def keep_consuming(spark: SparkSession, args: Arguments) -> Started:
     """Poll a topic every second until stopped: dump each batch as text, then save the positions."""
-    positions, options = GroupPositions(spark, args.positions), _named(args, "topic", "group", "skip_bad_keys")
-    return consuming.start_consumer(spark, _topics(args, args.source), positions, args.output, **options)
+    source, positions = _topics(args, args.source), GroupPositions(spark, args.positions)
+    options = _named(args, "topic", "group", "max_records", "skip_bad_keys")
+    return consuming.start_consumer(spark, source, positions, args.output, **options)
+
+
+@_job(f"source destination positions ledger --topics --group --user-topic --partitions --max-records {_BROKER}")
+def rekey(spark: SparkSession, args: Arguments) -> Started:
+    """Relay topics to one that is keyed by user, until stopped."""
+    ends = _topics(args, args.source), _topics(args, args.destination), GroupPositions(spark, args.positions)
+    options = _named(args, "topics", "group", "user_topic", "max_records")
+    return start_relay(spark, *ends, args.ledger, partitions=args.partitions or rules.USER_PARTITIONS, **options)
+
+
+@_job(f"source output --topics {_BROKER}")
+def export_logs(spark: SparkSession, args: Arguments) -> None:
+    """Write activity topics as daily text logs of minutes, which both batch jobs can read."""
+    LogExport(spark, args.output).export(_topics(args, args.source), args.topics)
+
+
+@_job("names data_dir output account")
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Copy the tables that name users without the listed users' rows."""
+    tables = tables_with_users(spark, args.data_dir)
+    run_erasure(spark.read.parquet(args.names), tables, args.output).write.parquet(args.account)
 
 
 @_job("saved table")

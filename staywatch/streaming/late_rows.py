@@ -1,53 +1,76 @@
 """Keeping the rows that come too late for a running job.
 
-Spark drops a row behind the watermark and does not say which one it was. So a gate reads the feed first. It passes
-on the rows that no watermark can have passed yet, and saves the others in a table of their own.
+Spark drops a row behind the watermark and does not say which one it was. So a gate reads the feed first, lets a
+watermark of its own judge each row, and writes rows and verdicts through Spark's file sink. The job follows that
+sink's log, so it lists no folders however long it runs. Its watermark rests on the same rows and can never be
+ahead of the gate's.
 """
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staywatch.functions.times import MICROS
+from staywatch.functions.times import DAY
+from staywatch.session import settings
 from staywatch.sources.feeds import Feed, FolderFeed, ReceiptFolder
-from staywatch.sources.saved import SavedTables
-from staywatch.sources.storage import Location
+from staywatch.sources.storage import NO_LIMIT, Location
 from staywatch.sources.topics import TopicFolder
-from staywatch.streaming.runs import Run
+from staywatch.streaming.runs import Run, await_all, excuse_drops
+
+KEEP_SECONDS = 7 * DAY
+
+# Otherwise Spark judges rows by the watermark of the batch before, which the job may already have passed.
+_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
-# Hidden from the job, which reads all else in the gate's folder.
-_LATE = "_late"
-_HORIZON = "_horizon"
+def _with_verdict(rows: DataFrame, feed: FolderFeed) -> DataFrame:
+    """Add ``passed`` and ``late``, and drop the copies of a row that passed.
+
+    Each row applies twice in a row: with its time, and then without one. If the first is on time, the second is
+    dropped as its repeat. If the watermark drops the first, the second gets through instead.
+    """
+    attempts = rows.repartition(*feed.id_columns).withColumn("passed", F.explode(F.lit([True, False])))
+    timed = attempts.withColumn("judged_at", F.when(F.col("passed"), F.col(feed.time_column)))
+    watched = timed.withWatermark("judged_at", f"{feed.max_delay_seconds} seconds")
+    judged = watched.dropDuplicatesWithinWatermark(list(feed.id_columns))
+    return judged.drop("judged_at").withColumn("late", ~F.col("passed"))
 
 
 class Gate:
-    """Stands between a source and a job. The job reads ``passed``, and ``late_rows`` holds all the rest."""
+    """Stands between a source and a job. The job reads ``passed``, and ``late_rows`` holds all the rest.
+
+    The log forgets files after ``keep_seconds`` of running, and a clean-up may then delete them from ``path/rows``.
+    Late rows are copied to ``path/late``, where they stay.
+    """
 
-    def __init__(self, spark: SparkSession, source: Feed, path: str) -> None:
-        self._spark, self._source, self._saved = spark, source, SavedTables(spark, path)
+    def __init__(self, spark: SparkSession, source: Feed, path: str, keep_seconds: int = KEEP_SECONDS) -> None:
+        self._spark, self._source, self._late_path, self._keep_seconds = spark, source, f"{path}/late", keep_seconds
         kind = ReceiptFolder if isinstance(source, ReceiptFolder) else TopicFolder
-        self.passed: FolderFeed = kind(path, source.max_delay_seconds, source.may_repeat)
-        Location(spark, path).make_folder()
+        # The files of one batch are in no order of time, so the job must take them together.
+        self.passed: FolderFeed = kind(
+            f"{path}/rows", source.max_delay_seconds, may_repeat=False, max_bytes_per_batch=NO_LIMIT, flag="passed"
+        )
+        for folder in (self.passed.path, self._late_path):
+            Location(spark, folder).make_folder()
 
     def late_rows(self) -> DataFrame:
         """The rows that were at least the source's ``max_delay_seconds`` behind a row of an earlier batch."""
-        return self._saved.read(f"{_LATE}/rows", self.passed.schema)
-
-    def start(self, run: Run, topics: str | None = None) -> StreamingQuery:
-        name = f"gate-{self.passed.time_column}"
-        return run.into_handler(self._source.stream(self._spark, topics), name, self._sort)
-
-    def _sort(self, batch: DataFrame, label: str) -> None:
-        if self._saved.has(label):
-            return
-        before = self._saved.newest()
-        horizon = int(Location(self._spark, f"{before.path}/{_HORIZON}").read_text()) if before else 0
-        time = F.unix_micros(self.passed.time_column)
-        is_late = F.coalesce(time <= horizon, F.lit(False))
-        (reached,) = batch.agg(F.greatest(F.max(time) - self.passed.max_delay_seconds * MICROS, F.lit(horizon))).first()
-        with self._saved.commit(label) as folder:
-            batch.where(~is_late).write.parquet(f"{folder}/rows")
-            batch.where(is_late).write.parquet(f"{folder}/{_LATE}/rows")
-            Location(self._spark, f"{folder}/{_HORIZON}").write_text(str(reached))
+        return self._spark.read.schema(self.passed.schema).parquet(self._late_path)
+
+    def start(self, run: Run, topics: str | None = None) -> list[StreamingQuery]:
+        spark, name = self._spark, f"gate-{self.passed.time_column}"
+        # The job may have yet to read the last files of an earlier run, so a pause does not count towards their age.
+        pause = max(0, round(time.time() - Location(spark, self.passed.path).modified_millis() / 1000))
+        writer = run.writer(_with_verdict(self._source.stream(spark, topics), self.passed), name)
+        with settings(spark, _CURRENT_WATERMARK):
+            judging = writer.start(self.passed.path, "parquet", retention=f"{self._keep_seconds + pause}s")
+        excuse_drops(judging)
+        if run.every_seconds is None:
+            await_all(judging)
+        late = replace(self.passed, flag="late").stream(spark)
+        return [judging, run.into_table(late, f"{name}-late", self._late_path)]

@@ -36,6 +36,8 @@ COMMANDS = [
     "restore {data} {out} {tmp}/positions {tmp}/ledger",
     "compact {records} {out}",
     "backfill {records} {out}",
+    "export-logs {records} {out}",
+    "erase {data}/user_directory.parquet {data} {out} {tmp}/account",
     f"arrival-alerts {STREAM} --window 20 --slide 20",
     f"send-time-alerts {STREAM}",
     f"notify {STREAM}",
@@ -44,7 +46,7 @@ COMMANDS = [
     f"leaderboard {STREAM}",
     f"directory-totals {STREAM} {{tmp}}/directory",
     f"land {STREAM}",
-    f"archive {STREAM}",
+    f"archive {STREAM} --max-bytes 0",
     f"throughput {STREAM}",
     f"silences {STREAM}",
     f"match-acks {STREAM} {{data}}/send_receipts.parquet",
@@ -113,7 +115,7 @@ def test_a_job_that_keeps_running_sets_late_rows_aside(spark, run, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(run, f"land {STREAM} --every 1")
         try:
-            while len(spark.streams.active) < 2 and not job.done():
+            while len(spark.streams.active) < 3 and not job.done():
                 time.sleep(0.2)
             work_off()
             add_file(records, "topic_records", [record(2, "late,female,1", 5), record(3, "bea,female,1", 9001)])

@@ -391,6 +391,35 @@ def test_a_gate_sets_aside_exactly_what_the_job_does_not_get(spark, topic, folde
     assert landed == [(10,), (99.5,), (100,), (200,), (300,)]
 
 
+def test_a_gate_judges_by_the_batch_just_before_and_hands_rows_on_without_new_folders(spark, topic, folder):
+    gate = Gate(spark, replace(topic.source, max_files_per_batch=1), f"{folder}/gate", keep_seconds=0)
+    rows = Path(gate.passed.path)
+
+    def folders_after(batches):
+        for number in batches:
+            records = topic.records(*((10 * number + at, "ann,female,1") for at in (-15, 0, 0.5)))
+            add_file(topic.source.path, "topic_records", records * 2, modified=START + number)
+        with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+            judging, _ = queries = gate.start(topic.run)
+        finish(queries)
+        assert judging._jsq.explainInternal(False).count("Exchange") == 1
+        return [path for path in rows.rglob("*") if path.is_dir()]
+
+    few = folders_after(range(3))
+    add_file(rows, "topic_records", topic.records((999, "not in the log,female,1")))
+    assert len(spark.read.parquet(str(rows)).inputFiles()) == len(list(rows.glob("*.parquet"))) - 1
+    finish(landing.start_landing(spark, topic.run, gate.passed, topic.output))
+    landed = rows_of(landing.read_landed_activity(spark, topic.output), "arrived_at")
+    assert landed == [(at,) for at in (-15, 0, 0.5, 10, 10.5, 20, 20.5)]
+
+    handed_on = list(rows.glob("part-*"))
+    for path in handed_on:
+        path.unlink()
+    assert folders_after(range(3, 10)) == few
+    assert not any(path.name in (rows / "_spark_metadata" / "9.compact").read_text() for path in handed_on)
+    assert rows_of(gate.late_rows(), "arrived_at")[:2] == [(-5,), (5,)]
+
+
 def test_the_running_consumer_skips_and_doubles_nothing_across_stops(spark, topic, folder, monkeypatch):
     positions = GroupPositions(spark, f"{folder}/positions")
     saved = [("consumergroup", "topic", 0, 1), ("consumergroup", "topic", 1, 99), ("other", "topic", 0, 0)]
