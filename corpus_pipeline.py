@@ -23,8 +23,8 @@ from staywatch.llm.vocabulary import tokenizer_file
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names in this input.
 
-    Texts that are null or have no letter go. A row with a null ``lang`` is judged like any other, and repeated rows
-    share their fate.
+    Texts that are null, have no letter or are junk in every language go. A row with a null ``lang`` is judged like
+    any other, and repeated rows share their fate.
     """
     return keep_identified(docs, fit_languages(docs))
 
