@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.storage import stored
+from staywatch.llm.tasks import map_rows
 from staywatch.operators.lookups import join_salted
 
 
+def _contract(task_links: int, links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Replace each run of ``task_links`` links by stars that connect the same nodes."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    while run := list(islice(links, task_links)):
+        for link in run:
+            low, high = sorted(map(root, link))
+            parents[high] = low
+        yield from ((node, root(node)) for node in parents if root(node) != node)
+        parents.clear()
+
+
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
@@ -33,14 +57,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("up > 0 AND ends > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 250_000) -> DataFrame:
     """node, parent: the lowest id in its component for every other node, from a table of two id columns.
 
-    The steps grow with the logarithm of a component's size. They aggregate before they shuffle and salt the
-    parents with many children, so no task holds a node's whole neighbourhood.
+    Each task first contracts ``task_links`` links at a time, which saves steps. Those that remain grow with the
+    logarithm of a component's size. They aggregate before they shuffle and salt the parents with many children, so
+    no task holds a node's whole neighbourhood.
     """
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges = stored(edges.where("node != parent").distinct(), "links")
+    links = stored(links, "links")
+    shares = links.coalesce(math.ceil(links.count() / task_links) or 1)
+    edges = stored(map_rows(shares, partial(_contract, task_links), "node bigint, parent bigint"), "links")
     while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)).distinct(), "links")
     return edges

@@ -31,6 +31,7 @@ from staywatch.operators.lookups import join_lookup, join_salted
 
 # The documents that have a shingle in their prefixes form a bucket of their own if they are at most so many.
 _FEW_HOLDERS = 8
+_TILE_ROW = ["band", "low", "high", "block", "component", "doc_id"]
 
 
 @dataclass(frozen=True)
@@ -84,52 +85,53 @@ def _shingles(near: NearDuplicates, texts: pa.Array) -> dict:
     return {"shingles": [keys.view(np.int64) for keys in darts.weighted_shingles(texts, near.shingle_words)]}
 
 
-def _open_buckets(near: NearDuplicates, members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """band, doc_id, component, leads: buckets such that each missing link lies in one and has an end that leads."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("parent", "doc_id").alias("component"), F.lit(True).alias("leads")
-    )
-    sizes = stored(_unsettled(placed).select("band", "size"), "unsettled-buckets")
-    placed, is_large = stored(join_lookup(placed, sizes, ["band"]), "unsettled"), F.col("size") > near.block_documents
-    small, crowded = placed.where(~is_large).drop("size"), placed.where(is_large).drop("size", "leads")
-    if crowded.isEmpty():
-        return small
-
-    documents = crowded.select("doc_id", "component").distinct().join(texts.hint("merge"), "doc_id")
-    sets = annotate(documents, partial(_shingles, near), "shingles array<bigint>", F.col("text")).drop("text")
-    prefixes, is_rare = shared_prefixes(stored(sets, "shingles"), near.threshold), F.col("holders") <= _FEW_HOLDERS
-    holders = F.sort_array(F.collect_list(F.struct("doc_id", "component"))).alias("members")
-    circles = prefixes.where(is_rare).groupBy("shingle").agg(holders).select("members").distinct()
-    circles = circles.select(F.xxhash64("members").alias("band"), F.inline("members"), F.lit(True).alias("leads"))
-    undecided = prefixes.where(~is_rare).groupBy("doc_id").agg(F.max("leads").alias("leads"))
-    return stored(small.unionByName(circles).unionByName(crowded.join(undecided, "doc_id")), "open-buckets")
-
-
-def _tiles(near: NearDuplicates, members: DataFrame) -> DataFrame:
-    """Deal the members of buckets into tiles, so that any two that may yet be linked meet in one.
+def _block_pairs(near: NearDuplicates, members: DataFrame) -> DataFrame:
+    """Deal the members of large buckets into tiles, so that any two that may yet be linked meet in one.
 
     Members of the largest component need not meet each other, and neither need those that do not lead. The more
     numerous of these two kinds fill a bucket's last blocks and the others the first. A tile is two blocks, of which
-    at least one is among the first. A small bucket is a single block.
+    at least one is among the first.
     """
-    small, led = F.col("size") <= near.block_documents, F.col("size") - F.col("leaders")
-    resting = F.when(small, 0).otherwise(F.greatest("inside", led))
+    led = F.col("size") - F.col("leaders")
+    resting = F.greatest("inside", led)
     unsettled = _unsettled(members).where("leaders > 0").select(
         "band",
         F.when(F.col("inside") >= led, F.col("largest")).alias("largest"),
         F.ceil((F.col("size") - resting) / near.block_documents).alias("open_blocks"),
         F.ceil(resting / near.block_documents).alias("settled_blocks"),
     )
-    lot = F.xxhash64("doc_id")
-    settled = (F.col("settled_blocks") > 0) & F.coalesce(F.col("component") == F.col("largest"), ~F.col("leads"))
+    settled, lot = F.coalesce(F.col("component") == F.col("largest"), ~F.col("leads")), F.xxhash64("doc_id")
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     block = F.when(settled, open_blocks + F.pmod(lot, settled_blocks)).otherwise(F.pmod(lot, open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     other = F.explode(F.sequence(F.lit(0), partners - 1))
-    met = join_lookup(members, stored(unsettled, "bucket-blocks"), ["band"])
-    met = met.select("*", block.alias("block"), other.alias("other"))
-    sides = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return met.select("band", *sides, "block", "component", "doc_id")
+    met = join_salted(members, unsettled, ["band"]).select("*", block.alias("block"), other.alias("other"))
+    return met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).select(_TILE_ROW)
+
+
+def _whole_buckets(members: DataFrame) -> DataFrame:
+    return members.withColumns({name: F.lit(0).cast("bigint") for name in ("low", "high", "block")}).select(_TILE_ROW)
+
+
+def _tiles(near: NearDuplicates, members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of tiles of bounded size, such that the two ends of each missing link meet in one."""
+    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("parent", "doc_id").alias("component"), F.lit(True).alias("leads")
+    )
+    sizes = stored(_unsettled(placed).select("band", "size"), "unsettled-buckets")
+    placed, is_large = stored(join_lookup(placed, sizes, ["band"]), "unsettled"), F.col("size") > near.block_documents
+    small, crowded = _whole_buckets(placed.where(~is_large)), placed.where(is_large).drop("size", "leads")
+    if crowded.isEmpty():
+        return small
+
+    documents = crowded.groupBy("doc_id").agg(F.min("component").alias("component")).join(texts.hint("merge"), "doc_id")
+    sets = annotate(documents, partial(_shingles, near), "shingles array<bigint>", F.col("text")).drop("text")
+    prefixes, is_rare = shared_prefixes(stored(sets, "shingles"), near.threshold), F.col("holders") <= _FEW_HOLDERS
+    holders = F.sort_array(F.collect_list(F.struct("doc_id", "component"))).alias("members")
+    circles = prefixes.where(is_rare).groupBy("shingle").agg(holders).select("members").distinct()
+    circles = circles.select(F.xxhash64("members").alias("band"), F.inline("members"))
+    undecided = stored(prefixes.where(~is_rare).groupBy("doc_id").agg(F.max("leads").alias("leads")), "undecided")
+    return small.union(_whole_buckets(circles)).union(_block_pairs(near, crowded.join(undecided, "doc_id")))
 
 
 def _link_tile(near: NearDuplicates, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
@@ -160,7 +162,7 @@ def _link_documents(near: NearDuplicates, distinct: DataFrame, all_texts: DataFr
     texts = stored(pick_documents(all_texts, involved), "candidate-texts")
 
     components = connected_components(_pivot_links(near, members, texts))
-    tiles = _tiles(near, _open_buckets(near, members, components, texts)).join(texts.hint("merge"), "doc_id")
+    tiles = _tiles(near, members, components, texts).join(texts.hint("merge"), "doc_id")
     tiles = tiles.select("band", "low", "high", "block", "component", "text")
     further = map_groups(tiles, ["band", "low", "high"], [], partial(_link_tile, near), "node bigint, parent bigint")
     return connected_components(components.unionByName(further))

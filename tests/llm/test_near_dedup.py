@@ -54,12 +54,13 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(length, vocab
     assert np.mean(darts.signature(one, 4096) == darts.signature(other, 4096)) == pytest.approx(exact, abs=0.03)
 
 
-def test_components_of_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("task_links", [3, 1000])
+def test_components_of_chains_stars_and_cycles(spark, task_links):
     rng = random.Random(1)
     chain = rng.sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 140)), (200, 201), (201, 200), (300, 300)]
     expected = lowest_connected({node for link in links for node in link}, links)
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), task_links)
     assert rows_of(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
