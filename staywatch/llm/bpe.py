@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm.suffix_automaton import ROOT, SuffixAutomaton
 from staywatch.llm.tasks import annotate
-from staywatch.llm.vocabulary import BYTE_LETTERS, PieceMemo, Vocabulary, spelled_bytes
+from staywatch.llm.vocabulary import BYTE_LETTERS, PieceMemo, Vocabulary, broadcast_tables, spelled_bytes
 from staywatch.llm.words import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -167,7 +167,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, decode_again: bool =
     no tokens. Every row is encoded alone and whole, so repeated rows get the same ids. An empty table stays empty,
     and the new columns replace any of the same name.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(Vocabulary.load(vocabulary_path)))
+    codec = broadcast_tables(docs.sparkSession, BytePairCodec, vocabulary_path)
 
     def encode(texts: pa.Array) -> dict:
         encoded = [codec.value.encode(text or "") for text in texts.to_pylist()]
@@ -181,5 +181,5 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, decode_again: bool =
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell, special tokens included. Null ids spell the empty text."""
-    codec = encoded.sparkSession.sparkContext.broadcast(BytePairCodec(Vocabulary.load(vocabulary_path)))
+    codec = broadcast_tables(encoded.sparkSession, BytePairCodec, vocabulary_path)
     return annotate(encoded, lambda ids: {"decoded": codec.value.decode(ids)}, "decoded string", F.col("token_ids"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.tasks import annotate
-from staywatch.llm.vocabulary import BYTE_LETTERS, PieceMemo, Vocabulary, spelled_bytes
+from staywatch.llm.vocabulary import BYTE_LETTERS, PieceMemo, Vocabulary, broadcast_tables, spelled_bytes
 
 _GONE = -1
 
@@ -82,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     is counted alone and whole, so repeated rows get the same count. An empty table stays empty, and the new
     columns replace any of the same name.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(Vocabulary.load(vocabulary_path)))
+    counter = broadcast_tables(docs.sparkSession, TokenCounter, vocabulary_path)
 
     def count(texts: pa.Array) -> dict:
         totals, direct = zip(*(counter.value.count(text or "") for text in texts.to_pylist()))

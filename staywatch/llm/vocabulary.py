@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 from typing import Generic, TypeVar
 
 import regex
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits a text when its file names no pattern.
@@ -151,3 +155,13 @@ class Vocabulary:
         if self.normalizers:
             text = self.splitter.normalizer.normalize_str(text)
         return [spelled_bytes(piece).decode() for piece, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text)]
+
+
+@lru_cache(maxsize=4)
+def _broadcast_once(context: SparkContext, build: Callable, path: str, digest: bytes) -> Broadcast:
+    return context.broadcast(build(Vocabulary.load(path)))
+
+
+def broadcast_tables(spark: SparkSession, build: Callable[[Vocabulary], Value], path: str) -> Broadcast[Value]:
+    """What ``build`` makes of a vocabulary file. That takes seconds, so it is reused until the file changes."""
+    return _broadcast_once(spark.sparkContext, build, path, hashlib.sha256(Path(path).read_bytes()).digest())
