@@ -93,11 +93,13 @@ class FolderFeed(Feed):
         return self._selected(reader.parquet(path), topics)
 
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> FolderFeed:
-        marker = Location(spark, f"{checkpoint}/live-end")
+        marker, bound = Location(spark, f"{checkpoint}/live-end"), self.max_bytes_per_batch
         if not marker.exists():
             marker.write_text("")
-        # The old files are never opened, but under a bound they would fill batches and hold back the new ones.
-        return replace(self, written_after_millis=marker.modified_millis(), max_bytes_per_batch=NO_LIMIT)
+            # The old files are never opened, but under a bound they would fill batches and hold back the new ones.
+            # Later starts have them behind, and keep the bound for what piled up during the pause.
+            bound = NO_LIMIT
+        return replace(self, written_after_millis=marker.modified_millis(), max_bytes_per_batch=bound)
 
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         if self.clock_path is None:

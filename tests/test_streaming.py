@@ -139,6 +139,21 @@ def test_the_live_job_skips_the_backlog_and_alerts_while_idle(spark, topic):
     assert all(abs(row.window_end.timestamp() - time.time()) < 120 for row in published)
 
 
+def test_a_live_feed_skips_old_files_at_once_and_bounds_the_backlog_of_a_pause(spark, topic):
+    source, backlog = replace(topic.source, max_bytes_per_batch=1), ["ann,female,1", "bea,female,2", "cal,male,3"]
+
+    def batches_after(texts):
+        for text in texts:
+            add_file(source.path, "topic_records", topic.records((0, text)))
+        records = source.from_live_end(spark, topic.run.checkpoint).stream(spark)
+        (query,) = await_all(topic.run.into_table(records, "live", topic.output))
+        return query.lastProgress.batchId + 1
+
+    assert batches_after(["old,female,30"] * 3) == 1
+    assert batches_after(backlog) == 1 + len(backlog)
+    assert sorted(row.msg_value.decode() for row in spark.read.parquet(topic.output).collect()) == backlog
+
+
 def test_send_time_alerts_wait_for_late_messages_and_set_later_ones_aside(spark, topic):
     def deliver(*messages):
         records = [topic.records((arrived, text), sent=sent)[0] for sent, arrived, text in messages]
