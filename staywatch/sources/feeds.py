@@ -19,6 +19,8 @@ from staywatch.sources.tables import SCHEMAS
 MAX_DELAY_SECONDS = 60
 BATCH_RECORDS_PER_TASK = 500_000
 
+_LIVE_END = "live-end"
+
 
 def default_batch_records(spark: SparkSession) -> int:
     """The most records in a batch, unless a job is told otherwise. It grows with the cluster, not with a backlog."""
@@ -50,6 +52,10 @@ class Feed(ABC):
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> Feed:
         """This feed without the rows that it held when the job at ``checkpoint`` first started."""
 
+    def needs_first_pass(self, spark: SparkSession, checkpoint: str) -> bool:
+        """Whether ``from_live_end`` would now lift the bound on a batch, so as to pass over the old rows at once."""
+        return False
+
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         """A stream of ``tick`` timestamps that lets time pass while no rows come, if the feed has one."""
         return None
@@ -93,13 +99,16 @@ class FolderFeed(Feed):
         return self._selected(reader.parquet(path), topics)
 
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> FolderFeed:
-        marker, bound = Location(spark, f"{checkpoint}/live-end"), self.max_bytes_per_batch
+        marker, feed = Location(spark, f"{checkpoint}/{_LIVE_END}"), self
         if not marker.exists():
             marker.write_text("")
             # The old files are never opened, but under a bound they would fill batches and hold back the new ones.
             # Later starts have them behind, and keep the bound for what piled up during the pause.
-            bound = NO_LIMIT
-        return replace(self, written_after_millis=marker.modified_millis(), max_bytes_per_batch=bound)
+            feed = replace(self, max_files_per_batch=None, max_bytes_per_batch=NO_LIMIT)
+        return replace(feed, written_after_millis=marker.modified_millis())
+
+    def needs_first_pass(self, spark: SparkSession, checkpoint: str) -> bool:
+        return not Location(spark, f"{checkpoint}/{_LIVE_END}").exists()
 
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         if self.clock_path is None:
@@ -151,6 +160,9 @@ class WallClock(Feed):
     def from_live_end(self, spark: SparkSession, checkpoint: str) -> WallClock:
         return replace(self, feed=self.feed.from_live_end(spark, checkpoint))
 
+    def needs_first_pass(self, spark: SparkSession, checkpoint: str) -> bool:
+        return self.feed.needs_first_pass(spark, checkpoint)
+
     def ticks(self, spark: SparkSession) -> DataFrame:
         heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         return heartbeat.select(F.current_timestamp().alias("tick"))

@@ -131,7 +131,8 @@ def folder_watcher(spark: SparkSession, max_files: int | None = None, max_bytes:
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if max_files:
-        return reader.option("maxFilesPerTrigger", max_files)
+        # A batch that is served from Spark's cache of listed files may come out short although more are there.
+        return reader.options(maxFilesPerTrigger=max_files, maxCachedFiles=0)
     if max_bytes == NO_LIMIT:
         return reader
     return reader.option("maxBytesPerTrigger", max_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(spark))

@@ -25,7 +25,7 @@ from staywatch.streaming.intake import (
     without_repeats,
 )
 from staywatch.streaming.replay import replay
-from staywatch.streaming.runs import Run
+from staywatch.streaming.runs import Run, await_all
 
 WINDOW_TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, name string, total_stay_time bigint"
 CLOCK_TOLERANCE_SECONDS = 60
@@ -71,13 +71,19 @@ def start_live_alerts(
 ) -> StreamingQuery:
     """The alert job as deployed: from the topics' live end, one batch per slide, by the wall clock.
 
-    Windows keep closing while no message comes.
+    Windows keep closing while no message comes. On a folder, the first start passes over the old files in a short
+    run of its own, so every batch of the query that is returned is bounded.
     """
-    live = WallClock(source.from_live_end(spark, checkpoint))
-    run = Run(checkpoint, every_seconds=rule.window.slide)
-    return start_alerts(
-        spark, run, live, destination, topics=topics, rule=rule, alert_topic=alert_topic, skip_invalid=skip_invalid
-    )
+
+    def start(run: Run) -> StreamingQuery:
+        live = WallClock(source.from_live_end(spark, checkpoint))
+        return start_alerts(
+            spark, run, live, destination, topics=topics, rule=rule, alert_topic=alert_topic, skip_invalid=skip_invalid
+        )
+
+    if source.needs_first_pass(spark, checkpoint):
+        await_all(start(Run(checkpoint)))
+    return start(Run(checkpoint, every_seconds=rule.window.slide))
 
 
 def read_published_alerts(spark: SparkSession, destination: TopicFolder, window: SlidingWindow) -> DataFrame:

@@ -2,8 +2,12 @@
 
 Spark drops a row behind the watermark and does not say which one it was. So a gate reads the feed first, lets a
 watermark of its own judge each row, and writes rows and verdicts through Spark's file sink. The job follows that
-sink's log, so it lists no folders however long it runs. Its watermark rests on the same rows and can never be
-ahead of the gate's.
+sink's log, so it lists no folders however long it runs.
+
+The job takes a bounded number of files at a time, and those of one batch of the gate are in no order of time. Still
+it drops no row. The gate writes at most one file for each task, so its batch is spread over two of the job's at
+most, and Spark judges a row only by those that came two batches before it or earlier. These all went through the
+gate in earlier batches, so the job's watermark is never ahead of the one that the row has passed.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.times import DAY
-from staywatch.session import settings
+from staywatch.session import settings, shuffle_partitions
 from staywatch.sources.feeds import Feed, FolderFeed, ReceiptFolder
 from staywatch.sources.storage import NO_LIMIT, Location
 from staywatch.sources.topics import TopicFolder
 from staywatch.streaming.runs import Run, await_all, excuse_drops
 
 KEEP_SECONDS = 7 * DAY
+BATCHES_AT_ONCE = 8
 
 # Otherwise Spark judges rows by the watermark of the batch before, which the job may already have passed.
 _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -41,19 +46,40 @@ def _with_verdict(rows: DataFrame, feed: FolderFeed) -> DataFrame:
     return judged.drop("judged_at").withColumn("late", ~F.col("passed"))
 
 
+def _first_task_count(spark: SparkSession, path: str) -> int:
+    """How many tasks the gate at ``path`` began with. Its state keeps it to these on a cluster of any size."""
+    saved = Location(spark, f"{path}/tasks")
+    if not saved.read_text():
+        saved.write_text(str(shuffle_partitions(spark)), overwrite=True)
+    return int(saved.read_text())
+
+
 class Gate:
     """Stands between a source and a job. The job reads ``passed``, and ``late_rows`` holds all the rest.
 
+    A batch of the job takes as many files as ``batches_at_once`` full batches of the gate write, so a job that has
+    fallen behind catches up in bounded steps. Raise it if the job's batches last longer than so many of the gate's.
+
     The log forgets files after ``keep_seconds`` of running, and a clean-up may then delete them from ``path/rows``.
     Late rows are copied to ``path/late``, where they stay.
     """
 
-    def __init__(self, spark: SparkSession, source: Feed, path: str, keep_seconds: int = KEEP_SECONDS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Feed,
+        path: str,
+        keep_seconds: int = KEEP_SECONDS,
+        batches_at_once: int = BATCHES_AT_ONCE,
+    ) -> None:
+        if batches_at_once < 1:
+            raise ValueError(f"a job must take at least one batch of the gate at once, got {batches_at_once}")
         self._spark, self._source, self._late_path, self._keep_seconds = spark, source, f"{path}/late", keep_seconds
         kind = ReceiptFolder if isinstance(source, ReceiptFolder) else TopicFolder
-        # The files of one batch are in no order of time, so the job must take them together.
+        self._tasks = _first_task_count(spark, path)
+        files = batches_at_once * self._tasks
         self.passed: FolderFeed = kind(
-            f"{path}/rows", source.max_delay_seconds, may_repeat=False, max_bytes_per_batch=NO_LIMIT, flag="passed"
+            f"{path}/rows", source.max_delay_seconds, may_repeat=False, max_files_per_batch=files, flag="passed"
         )
         for folder in (self.passed.path, self._late_path):
             Location(spark, folder).make_folder()
@@ -67,8 +93,9 @@ class Gate:
         # The job may have yet to read the last files of an earlier run, so a pause does not count towards their age.
         pause = max(0, round(time.time() - Location(spark, self.passed.path).modified_millis() / 1000))
         writer = run.writer(_with_verdict(self._source.stream(spark, topics), self.passed), name)
-        with settings(spark, _CURRENT_WATERMARK):
-            judging = writer.start(self.passed.path, "parquet", retention=f"{self._keep_seconds + pause}s")
+        writer = writer.options(retention=f"{self._keep_seconds + pause}s", maxRecordsPerFile=NO_LIMIT)
+        with settings(spark, _CURRENT_WATERMARK | {"spark.sql.shuffle.partitions": str(self._tasks)}):
+            judging = writer.start(self.passed.path, "parquet")
         excuse_drops(judging)
         if run.every_seconds is None:
             await_all(judging)
