@@ -2,41 +2,30 @@
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staywatch.operators.lookups import hot_keys
 from staywatch.operators.messages import RECORD_ID
 from staywatch.sources.feeds import Feed, ReceiptFolder
-from staywatch.sources.storage import Location, work_folder
+from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import table_path
 from staywatch.sources.topics import topic_archive
+from staywatch.streaming.ack_lanes import Lanes, lanes_for, learn_lanes
 from staywatch.streaming.intake import in_real_time, watermarked
 from staywatch.streaming.replay import replay
 from staywatch.streaming.runs import Run
 
 WAIT_SECONDS = 120
 
-# A send waits in its lane across restarts, so the number of lanes cannot follow the size of the cluster.
-_CROWDED_LANES = 256
+_QUERY = "acks"
 _MATCHES_SCHEMA = (
     "send_id bigint, topic string, partition_no int, msg_offset bigint, matched boolean, arrived_at timestamp"
 )
 
 
-def _crowded_offsets(spark: SparkSession, run: Run, history: Feed) -> list[int]:
-    """Hashes of the few offsets that a large share of the sends claim, as found at the job's first start."""
-    saved = Location(spark, f"{run.checkpoint}/crowded-offsets")
-    if not saved.read_text():
-        acknowledged = history.read(spark).where(F.col("msg_offset").isNotNull())
-        saved.write_text(json.dumps(hot_keys(acknowledged, RECORD_ID)), overwrite=True)
-    return json.loads(saved.read_text())
-
-
 def start_ack_matching(
     spark: SparkSession,
     run: Run,
@@ -46,6 +35,7 @@ def start_ack_matching(
     *,
     wait_seconds: int = WAIT_SECONDS,
     history: Feed | None = None,
+    lanes: Lanes | None = None,
 ) -> StreamingQuery:
     """Append each acknowledged send to a table: as soon as its record is there, or unmatched when its wait is over.
 
@@ -54,17 +44,17 @@ def start_ack_matching(
     restart it moves on once each has delivered a row.
 
     Sends that all claim one offset, such as a client's placeholder, are dealt into lanes, and its record goes to
-    each. Such offsets are learned at the first start from the receipts in ``history``, by default those already in
-    the feed. They affect only how the work is spread.
+    each. Such offsets are learned anew at every start from the receipts in ``history``, by default those in the feed.
+    A caller that knows all receipts in advance may give the ``lanes`` instead, which must then be the same at every
+    start. They affect only how the work is spread.
     """
     if records.lead_seconds != receipts.lead_seconds:
         raise ValueError("both feeds must have the same lead")
     answers = receipts.stream(spark).where(F.col("completed_at").isNotNull())
     sends = watermarked(answers, receipts, "completed_at", ["send_id"], wanted=F.col("msg_offset").isNotNull())
     arrivals = watermarked(records.stream(spark), records, "arrived_at", [])
-    crowded = F.xxhash64(*RECORD_ID).isin(_crowded_offsets(spark, run, history or receipts))
-    lanes = F.when(crowded, _CROWDED_LANES).otherwise(1)
-    own_lane, every_lane = F.pmod(F.hash("send_id"), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    lanes = lanes or learn_lanes(spark, f"{run.checkpoint}/{_QUERY}", path, history or receipts)
+    own_lane, every_lane = lanes.of_send(wait_seconds), lanes.of_record()
     sends = sends.dropDuplicatesWithinWatermark(["send_id"]).withColumn("lane", own_lane).alias("send")
     arrivals = arrivals.dropDuplicatesWithinWatermark(list(RECORD_ID)).withColumn("lane", every_lane).alias("record")
 
@@ -77,7 +67,7 @@ def start_ack_matching(
         F.col("arrived_at").isNotNull().alias("matched"),
         "arrived_at",
     )
-    return run.into_table(in_real_time(matches, records, "arrived_at"), "acks", path)
+    return run.into_table(in_real_time(matches, records, "arrived_at"), _QUERY, path)
 
 
 def read_ack_matches(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +78,6 @@ def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each acknowledged send, whether its record reached the archive within two minutes of the answer."""
     path, receipts = work_folder(spark, "ack-matching"), ReceiptFolder(table_path(data_dir, "send_receipts"))
     narrow = [*RECORD_ID, "arrived_at", "send_id", "completed_at"]
-    job = partial(start_ack_matching, path=path, history=receipts)
+    job = partial(start_ack_matching, path=path, lanes=lanes_for(receipts.read(spark)))
     replay(spark, job, topic_archive(data_dir), receipts, columns=narrow, min_slices=2, per_record=True)
     return read_ack_matches(spark, path)
