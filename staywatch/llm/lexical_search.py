@@ -4,6 +4,10 @@ A term's impact is computed once for each frequency in a segment, not once for e
 of a query's terms add up to a bound on all scores in that segment. A task takes a shard of segments from all
 strata, visits them by falling bound, and stops at the first that cannot reach the query's last place.
 
+Shards are searched in waves that grow eightfold. Each query's last place so far is the floor of the next wave: a
+shard skips the segments below it and returns only the documents that beat it. So the rows to be merged grow with the
+number of waves, not with that of shards, and the result is the same.
+
 Queries are broadcast in blocks of bounded size. The postings of a block's terms are shuffled once, however many
 of its queries share a term, and a frequent term is spread over all shards.
 """
@@ -12,10 +16,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +31,16 @@ from staywatch.llm.storage import stored, text_blocks
 from staywatch.llm.tasks import map_tables
 from staywatch.llm.words import count_up, split_terms, sums_between
 from staywatch.session import shuffle_partitions
+from staywatch.sources.storage import work_folder
+
+WAVE_GROWTH = 8
+
+
+class Floor(NamedTuple):
+    """The worst that can still earn a place: this score, with an id no higher than this one."""
+
+    score: int = 1
+    doc_id: int = np.iinfo(np.int64).max
 
 
 class Segment:
@@ -51,20 +68,19 @@ class Segment:
 
 
 def best_documents(
-    segments: Sequence[Segment], bounds: np.ndarray, terms: np.ndarray, places: int
+    segments: Sequence[Segment], bounds: np.ndarray, terms: np.ndarray, floor: Floor, places: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of the best documents. A bound equal to the last place is visited, as a lower id wins."""
     doc_ids = scores = np.zeros(0, np.int64)
-    needed = 1
     for number in np.argsort(-bounds):
-        if bounds[number] < needed:
+        if bounds[number] < floor.score:
             break
-        found = segments[number].scores(terms)
-        if len(good := np.flatnonzero(found >= needed)):
-            doc_ids, scores = np.append(doc_ids, segments[number].doc_ids[good]), np.append(scores, found[good])
+        ids, found = segments[number].doc_ids, segments[number].scores(terms)
+        if len(good := np.flatnonzero(found >= floor.score + (ids > floor.doc_id))):
+            doc_ids, scores = np.append(doc_ids, ids[good]), np.append(scores, found[good])
             best = np.lexsort((doc_ids, -scores))[:places]
             doc_ids, scores = doc_ids[best], scores[best]
-            needed = scores[-1] if len(best) == places else needed
+            floor = Floor(scores[-1], doc_ids[-1]) if len(best) == places else floor
     return doc_ids, scores
 
 
@@ -84,39 +100,69 @@ class QueryBlock:
         highest[segment.terms] = segment.highest
         return sums_between(highest[self._terms], self._offsets)
 
-    def search(self, shard: pa.Table, places: int) -> pa.Table:
-        """item_id, doc_id, score: each query's best documents in one shard."""
+    def floors(self, last_places: pa.Table) -> list[Floor]:
+        """Each query's floor, from item_id, doc_id and score of those that have all their places filled."""
+        rows = pc.index_in(self._item_ids, last_places["item_id"].combine_chunks(), skip_nulls=False)
+        scores, doc_ids = (last_places[name].take(rows).to_pylist() for name in Floor._fields)
+        return [Floor() if score is None else Floor(score, doc_id) for score, doc_id in zip(scores, doc_ids)]
+
+    def search(self, shard: pa.Table, places: int, floors: Sequence[Floor] | None = None) -> pa.Table:
+        """item_id, doc_id, score: each query's best documents in one shard, as far as they reach its floor."""
         shard = shard.sort_by([*((name, "ascending") for name in (*SEGMENT, "term_no")), ("impact", "descending")])
         changes = np.any([np.diff(shard[name].to_numpy()) for name in SEGMENT], axis=0)
         cuts = [0, *(np.flatnonzero(changes) + 1), len(shard)]
         segments = [Segment(shard[start:end]) for start, end in zip(cuts, cuts[1:])]
-        queries = zip(np.column_stack([*map(self._bounds, segments)]), np.split(self._terms, self._offsets[1:-1]))
-        doc_ids, scores = zip(*(best_documents(segments, bounds, terms, places) for bounds, terms in queries))
+        bounds, terms = np.column_stack([*map(self._bounds, segments)]), np.split(self._terms, self._offsets[1:-1])
+        queries = zip(bounds, terms, floors or [Floor()] * len(terms))
+        doc_ids, scores = zip(*(best_documents(segments, *query, places) for query in queries))
         owners = np.repeat(np.arange(len(scores)), [*map(len, scores)])
         found = [self._item_ids.take(owners), np.concatenate(doc_ids), np.concatenate(scores)]
         return pa.table(found, ["item_id", "doc_id", "score"])
 
 
-def _impacts(index: LexicalIndex, vocabulary: pa.Array, saturation_tenths: int) -> DataFrame:
-    """The postings of these terms with their ``impact``. Both broadcasts have a row for each term at most."""
+def wave_ends(shards: int) -> list[int]:
+    """How many shards have been searched after each wave."""
+    return [*wave_ends(math.ceil(shards / WAVE_GROWTH)), shards] if shards > WAVE_GROWTH else [shards]
+
+
+def _impacts(index: LexicalIndex, vocabulary: pa.Array, saturation_tenths: int, shards: int) -> DataFrame:
+    """These terms' postings with their wave, shard and ``impact``. Both broadcasts have a row for each term at most."""
+    spark = index.postings.sparkSession
     terms = pa.table({"term": vocabulary.cast(pa.binary()), "term_no": np.arange(len(vocabulary), dtype=np.int32)})
-    wanted = F.broadcast(index.postings.sparkSession.createDataFrame(terms))
-    postings = stored(index.postings.join(wanted, "term").drop("term"), "query-postings")
+    shard = F.pmod(F.xxhash64(*SEGMENT), F.lit(shards))
+    wave = sum((shard >= end).cast("int") for end in wave_ends(shards))
+    wanted = index.postings.join(F.broadcast(spark.createDataFrame(terms)), "term").drop("term")
+    wanted, path = wanted.withColumns({"shard": shard, "wave": wave}), work_folder(spark, "query-postings")
+    wanted.write.partitionBy("wave").parquet(path)
+    postings = spark.read.schema(wanted.schema).parquet(path)
+
     rarity = (2 * index.documents + 2) / (2 * F.sum(F.size("doc_ids")) + 1)
-    weights = postings.groupBy("term_no").agg(F.floor(1000 * F.ln(rarity)).alias("weight"))
+    weights = stored(postings.groupBy("term_no").agg(F.floor(1000 * F.ln(rarity)).alias("weight")), "term-weights")
     tf = F.col("tf")
     saturated = F.call_function("div", 10**9 * tf, 1000 * tf + saturation_tenths * F.col("m"))
     impact = (F.col("weight") * saturated).alias("impact")
-    return postings.join(F.broadcast(weights), "term_no").select(*SEGMENT, "term_no", impact, "doc_ids")
+    weighted = postings.join(F.broadcast(weights), "term_no")
+    return weighted.select("wave", "shard", *SEGMENT, "term_no", impact, "doc_ids")
+
+
+def _search_shard(block: Broadcast, floors: Broadcast, places: int, shard: pa.Table) -> pa.Table:
+    return block.value.search(shard, places, floors.value)
 
 
-def _search_block(impacts: DataFrame, block: QueryBlock, shards: int, places: int, id_type: str) -> DataFrame:
-    shared = impacts.sparkSession.sparkContext.broadcast(block)
-    sharded = impacts.withColumn("shard", F.pmod(F.xxhash64(*SEGMENT), F.lit(shards)))
-    schema = f"item_id {id_type}, doc_id bigint, score bigint"
-    found = map_tables(sharded, ["shard"], lambda shard: shared.value.search(shard, places), schema)
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= places)
+def _search_block(impacts: DataFrame, block: QueryBlock, waves: int, places: int, id_type: str) -> DataFrame:
+    """The rankings of a block. Between waves the driver gets one row for each of its queries at most."""
+    context, schema = impacts.sparkSession.sparkContext, f"item_id {id_type}, doc_id bigint, score bigint"
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")).alias("rank")
+    shared, best = context.broadcast(block), None
+    for wave in range(waves):
+        floors = context.broadcast(block.floors(best.where(F.col("rank") == places).toArrow()) if wave else None)
+        postings = impacts.where(F.col("wave") == wave).drop("wave")
+        found = map_tables(postings, ["shard"], partial(_search_shard, shared, floors, places), schema)
+        ranked = (found.union(best.drop("rank")) if wave else found).select("item_id", rank, "doc_id", "score")
+        best = stored(ranked.where(F.col("rank") <= places), "search-results")
+        floors.destroy()
+    shared.destroy()
+    return best
 
 
 def search(
@@ -141,6 +187,6 @@ def search(
     merged = queries.groupBy("item_id").agg(F.concat_ws(" ", F.collect_set("text")).alias("text"))
     results = []
     for block in map(QueryBlock, text_blocks(merged, block_bytes)):
-        impacts = _impacts(index, block.vocabulary, saturation_tenths)
-        results.append(stored(_search_block(impacts, block, shards, places, id_type), "search-results"))
+        impacts = _impacts(index, block.vocabulary, saturation_tenths, shards)
+        results.append(_search_block(impacts, block, len(wave_ends(shards)), places, id_type))
     return reduce(DataFrame.union, results)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from staywatch.llm import lexical_search
 from staywatch.llm.lexical_index import LexicalIndex, build_lexical_index
 from staywatch.llm.lexical_search import QueryBlock, Segment, search
 from staywatch.llm.queries import benchmark_search
@@ -95,7 +96,29 @@ def test_strata_are_visited_by_falling_bound_until_none_can_reach_the_last_place
     assert visited == [[6, 7], [8, 9], [2]]
 
 
-def test_empty_tables(spark, folder):
-    docs, queries = documents(spark, ["a b"]), spark.createDataFrame([("q", "a")], QUERIES)
+def test_later_waves_return_only_what_beats_the_last_place_so_far(spark, folder, monkeypatch):
+    returned = []
+
+    def counted(*arguments, map_tables=lexical_search.map_tables):
+        found = map_tables(*arguments)
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(lexical_search, "map_tables", counted)
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, rng.randrange(5, 12), 30)) for _ in range(2000)] + ["one tie"] * 1000 + ["rare"] * 7
+    rng.shuffle(texts)
+    queries = [(f"q{number}", " ".join(prose(rng, 6, 30))) for number in range(8)]
+    queries += [("ties", "tie"), (None, "w1"), ("few", "rare"), ("absent", "nowhere")]
+    index = build_lexical_index(documents(spark, texts), f"{folder}/index", segment_terms=50)
+    found = search(index, spark.createDataFrame(queries, QUERIES), shard_terms=index.terms // 100)
+    assert Counter(rows_of(found)) == Counter(brute_force(texts, queries))
+    # On their own, the hundred shards would return up to a thousand rows for each query.
+    assert len(returned) == 3 and sum(returned) < 200 * len(queries)
+
+
+@pytest.mark.parametrize("shard_terms", [1, 100])
+def test_empty_tables(spark, folder, shard_terms):
+    docs, queries = documents(spark, ["a b " * 5]), spark.createDataFrame([("q", "a")], QUERIES)
     assert search(build_lexical_index(docs.limit(0), f"{folder}/empty"), queries).collect() == []
-    assert search(build_lexical_index(docs, f"{folder}/index"), queries.limit(0)).collect() == []
+    assert search(build_lexical_index(docs, f"{folder}/index"), queries.limit(0), shard_terms=shard_terms).isEmpty()
