@@ -4,7 +4,8 @@ A document enters the score only through its term frequencies and its length nor
 m form a stratum, and within it a term's postings are grouped by frequency. One row of the index thus lists
 documents to which a term adds exactly the same, and needs no lookup of their lengths.
 
-A large stratum, such as the copies of one text, is dealt into segments of bounded size.
+A large stratum, such as the copies of one text, is dealt into segments of bounded size. The segments are numbered
+through all strata, so a search can share them out in turn.
 """
 
 from __future__ import annotations
@@ -13,18 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.llm.storage import identified_texts, store_at, stored
 from staywatch.llm.tasks import annotate, map_tables
 from staywatch.llm.words import split_terms
 from staywatch.operators.lookups import join_lookup
+from staywatch.operators.ordered import with_preceding
 
 SEGMENT = ("m", "segment")
 
 _POSTINGS = "m bigint, segment bigint, term binary, tf bigint, doc_ids array<bigint>"
-_LENGTHS = "n bigint, documents bigint, m bigint, segments bigint"
+_LENGTHS = "n bigint, documents bigint, m bigint, segments bigint, first_segment bigint"
+_STRATA_PER_TASK = 1 << 16
 
 
 def _totals(lengths: DataFrame) -> tuple[int, int]:
@@ -73,6 +76,14 @@ def _invert(segment: pa.Table) -> pa.Table:
     )
 
 
+def _with_segments(lengths: DataFrame, segment_terms: int) -> DataFrame:
+    """Add how many ``segments`` each length's stratum has, and the number of its ``first_segment``."""
+    strata = lengths.groupBy("m").agg(F.ceil(F.sum(F.col("n") * F.col("documents")) / segment_terms).alias("segments"))
+    chunk = F.floor(F.col("m") / _STRATA_PER_TASK)
+    strata = with_preceding(strata, [], chunk, ["m"], first_segment=(F.sum, F.col("segments")))
+    return lengths.join(strata.select("m", "segments", "first_segment").fillna(0), "m")
+
+
 def build_lexical_index(
     docs: DataFrame, path: str, length_percent: int = 90, segment_terms: int = 500_000
 ) -> LexicalIndex:
@@ -90,11 +101,10 @@ def build_lexical_index(
     lengths = stored(lengths, "document-lengths")
     documents, terms = _totals(lengths)
     scaled = F.col("n").cast("decimal(19)") * (length_percent * documents)
-    stratum_terms = F.sum(F.col("n") * F.col("documents")).over(Window.partitionBy("m"))
     lengths = lengths.withColumn("m", 100 - length_percent + F.call_function("div", scaled, F.lit(terms or 1)))
-    lengths = store_at(lengths.withColumn("segments", F.ceil(stratum_terms / segment_terms)), f"{path}/lengths")
+    lengths = store_at(_with_segments(lengths, segment_terms), f"{path}/lengths")
 
-    segment = F.pmod(F.xxhash64("doc_id"), F.col("segments")).alias("segment")
+    segment = (F.col("first_segment") + F.pmod(F.xxhash64("doc_id"), F.col("segments"))).alias("segment")
     placed = join_lookup(counted, lengths, ["n"]).select("m", segment, "doc_id", "text")
     postings = store_at(map_tables(placed, SEGMENT, _invert, _POSTINGS), f"{path}/postings")
     return LexicalIndex(postings, documents, terms)

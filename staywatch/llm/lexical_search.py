@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -129,7 +130,7 @@ def _impacts(index: LexicalIndex, vocabulary: pa.Array, saturation_tenths: int,
     """These terms' postings with their wave, shard and ``impact``. Both broadcasts have a row for each term at most."""
     spark = index.postings.sparkSession
     terms = pa.table({"term": vocabulary.cast(pa.binary()), "term_no": np.arange(len(vocabulary), dtype=np.int32)})
-    shard = F.pmod(F.xxhash64(*SEGMENT), F.lit(shards))
+    shard = F.col("segment") % shards
     wave = sum((shard >= end).cast("int") for end in wave_ends(shards))
     wanted = index.postings.join(F.broadcast(spark.createDataFrame(terms)), "term").drop("term")
     wanted, path = wanted.withColumns({"shard": shard, "wave": wave}), work_folder(spark, "query-postings")
@@ -149,15 +150,15 @@ def _search_shard(block: Broadcast, floors: Broadcast, places: int, shard: pa.Ta
     return block.value.search(shard, places, floors.value)
 
 
-def _search_block(impacts: DataFrame, block: QueryBlock, waves: int, places: int, id_type: str) -> DataFrame:
+def _search_block(impacts: DataFrame, block: QueryBlock, shards: int, places: int, id_type: str) -> DataFrame:
     """The rankings of a block. Between waves the driver gets one row for each of its queries at most."""
     context, schema = impacts.sparkSession.sparkContext, f"item_id {id_type}, doc_id bigint, score bigint"
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")).alias("rank")
     shared, best = context.broadcast(block), None
-    for wave in range(waves):
+    for wave, (start, end) in enumerate(pairwise([0, *wave_ends(shards)])):
         floors = context.broadcast(block.floors(best.where(F.col("rank") == places).toArrow()) if wave else None)
         postings = impacts.where(F.col("wave") == wave).drop("wave")
-        found = map_tables(postings, ["shard"], partial(_search_shard, shared, floors, places), schema)
+        found = map_tables(postings, ["shard"], partial(_search_shard, shared, floors, places), schema, end - start)
         ranked = (found.union(best.drop("rank")) if wave else found).select("item_id", rank, "doc_id", "score")
         best = stored(ranked.where(F.col("rank") <= places), "search-results")
         floors.destroy()
@@ -188,5 +189,5 @@ def search(
     results = []
     for block in map(QueryBlock, text_blocks(merged, block_bytes)):
         impacts = _impacts(index, block.vocabulary, saturation_tenths, shards)
-        results.append(_search_block(impacts, block, len(wave_ends(shards)), places, id_type))
+        results.append(_search_block(impacts, block, shards, places, id_type))
     return reduce(DataFrame.union, results)

@@ -131,12 +131,18 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tu
         yield from ((values[start].tolist(), batch[start:end]) for start, end in zip(cuts, cuts[1:]))
 
 
-def map_tables(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Pass each group, which must be of bounded size, to ``compute`` as one table. The keys are integers."""
+def map_tables(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str, groups: int = 0
+) -> DataFrame:
+    """Pass each group, which must be of bounded size, to ``compute`` as one table. The keys are integers.
+
+    If one key numbers a known count of ``groups`` consecutively, each gets a task of its own.
+    """
     ship_package(rows.sparkSession)
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_runs(batches, keys), lambda run: run[0]):
             yield from compute(pa.Table.from_batches(batch for _, batch in runs)).to_batches(SLICE_BYTES // _ROW_BYTES)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(each_group, schema)
+    dealt = rows.repartitionById(groups, F.col(*keys).cast("int")) if groups else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(each_group, schema)

@@ -81,6 +81,12 @@ def test_a_crowded_stratum_is_dealt_into_segments_and_a_long_text_is_indexed_who
     assert rows_of(search(index, spark.createDataFrame(queries, QUERIES))) == sorted(brute_force(texts, queries))
 
 
+def test_segments_are_numbered_through_all_strata(spark, folder):
+    texts = ["a"] * 90 + ["a b"] * 150 + ["a b c"] * 20
+    index = build_lexical_index(documents(spark, texts), f"{folder}/index", segment_terms=100)
+    assert [segment for _, segment in rows_of(index.postings.select("m", "segment").distinct())] == [0, 1, 2, 3, 4]
+
+
 def test_strata_are_visited_by_falling_bound_until_none_can_reach_the_last_place(monkeypatch):
     visited = []
 
