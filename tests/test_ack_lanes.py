@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from staywatch.session import settings
+from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings
 from staywatch.sources.feeds import ReceiptFolder
 from staywatch.sources.topics import TopicFolder
 from staywatch.streaming import acks
@@ -60,9 +60,11 @@ def test_an_offset_that_becomes_crowded_later_is_spread_and_its_earlier_send_sti
     assert len(shares) == TASKS and max(shares) < len(CROWD) / 2
 
 
-def test_sends_stay_with_a_record_that_came_before_the_crowd_for_as_long_as_they_can_match(matching):
-    matching.deliver([([-3], None, 10)], {7: 10})
-    matching.deliver([([-2, -1], 7, 130), (CROWD, 7, 130.001), ([-4], None, 900)], {7: 10, 9: 900})
+@pytest.mark.parametrize("state", [STATE_IN_MEMORY, STATE_ON_DISK], ids=["in_memory", "on_disk"])
+def test_sends_stay_with_a_record_that_came_before_the_crowd_for_as_long_as_they_can_match(spark, matching, state):
+    with settings(spark, state):
+        matching.deliver([([-3], None, 10)], {7: 10})
+        matching.deliver([([-2, -1], 7, 130), (CROWD, 7, 130.001), ([-4], None, 900)], {7: 10, 9: 900})
     assert matching.verdicts() == [(send, send < 0) for send in [-2, -1, *CROWD]]
     shares = matching.rows_per_task("NOT matched")
     assert len(shares) == TASKS and max(shares) < len(CROWD) / 2
