@@ -4,11 +4,15 @@ An archive's rows are in no order, so they cannot simply be streamed file by fil
 would run ahead and drop most of them. They are first cut into slices of time, which the job takes in
 one by one, so that its state stays the size of a slice. A tick from the far future then closes all
 that is still open. Only the number of slices depends on the archive's size.
+
+State on disk is several times slower than state in memory. So a job that keeps every record for a while gets slices
+that fit the executors' memory, and goes to disk only if its records lie too close in time to be parted that way.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -20,7 +24,7 @@ from staywatch.operators.ordered import chunk_between, quantile_cuts
 from staywatch.session import STATE_IN_MEMORY, STATE_ON_DISK, settings, shuffle_partitions
 from staywatch.sources.feeds import FolderFeed
 from staywatch.sources.storage import NO_LIMIT, Location, OwnFolder, work_folder
-from staywatch.streaming.runs import Queries, Run, finish
+from staywatch.streaming.runs import Queries, Run, as_list, finish
 
 Job = Callable[..., Queries]
 Sizing = dict[str, str]
@@ -28,6 +32,12 @@ Sizing = dict[str, str]
 _STATE_BYTES_PER_ROW = 1024
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 8_000_000
+# A slice's rows leave the state while the next slice comes in, and slices are only about equal.
+_SLICES_IN_MEMORY = 4
+# Longer than any job keeps a single record once the watermark has passed it.
+_KEPT_SECONDS = 600
+# A task reads a file of a slice, so there must be several.
+_ROWS_PER_FILE = 250_000
 
 # Epoch seconds past the year 10000. The second tick closes the window that the first one falls in.
 _CLOSING_TICKS = "300000000000\n400000000000\n"
@@ -35,9 +45,10 @@ _CLOSING_TICKS = "300000000000\n400000000000\n"
 _LEAD_SECONDS = 63_000_000_000
 
 
-def _fits_in_memory(spark: SparkSession, rows: int) -> bool:
+def _rows_in_memory(spark: SparkSession) -> int:
+    """How many rows of state the executors can hold together."""
     executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return rows * _STATE_BYTES_PER_ROW <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors) // _STATE_BYTES_PER_ROW
 
 
 def _tasks_for(spark: SparkSession, rows: int) -> int:
@@ -54,18 +65,36 @@ def sized_for(spark: SparkSession, rows: int) -> Sizing:
         "spark.sql.shuffle.partitions": str(_tasks_for(spark, rows)),
         "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-        **(STATE_IN_MEMORY if _fits_in_memory(spark, rows) else STATE_ON_DISK),
+        **(STATE_IN_MEMORY if rows <= _rows_in_memory(spark) else STATE_ON_DISK),
     }
 
 
-def _lay_out(tables: Sequence[DataFrame], times: Sequence[str], folders: Sequence[str], slices: int) -> None:
-    """Write each table into one sub-folder per slice. All tables part at the same quantiles of time."""
-    seconds = [F.unix_seconds(time) for time in times]
-    all_seconds = reduce(DataFrame.union, (table.select(own.alias("at")) for table, own in zip(tables, seconds)))
-    cuts = quantile_cuts(all_seconds, "at", slices)
-    for table, own, folder in zip(tables, seconds, folders):
-        sliced = table.withColumn("slice", chunk_between(cuts, own))
-        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+def _cuts_for_memory(seconds: DataFrame, rows: int, min_slices: int) -> tuple[list[int], int] | None:
+    """Cuts in time at which a state of one entry per row stays in memory, and about the most rows that it holds.
+
+    None if memory is too small, or too many rows lie within a few minutes.
+    """
+    room = _rows_in_memory(seconds.sparkSession)
+    if room < _SLICES_IN_MEMORY * _MIN_ROWS_PER_TASK:
+        return None
+    slices = max(min_slices, math.ceil(rows * _SLICES_IN_MEMORY / room))
+    cuts = quantile_cuts(seconds, "at", slices)
+    # Cuts that fall on one second are one cut, and slices that are shorter than a record is kept pile up.
+    merged = slices - 1 - len(cuts)
+    piled = max((number - bisect_left(cuts, cut - _KEPT_SECONDS) for number, cut in enumerate(cuts)), default=0)
+    held = min(rows, rows * (2 + merged + piled) // slices)
+    return (cuts, held) if held <= room else None
+
+
+def _lay_out(table: DataFrame, time: str, cuts: Sequence[int], folder: str) -> None:
+    """Write a table into one sub-folder per slice."""
+    sliced = table.withColumn("slice", chunk_between(cuts, F.unix_seconds(time))).hint("rebalance", "slice")
+    sliced.write.partitionBy("slice").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder)
+
+
+def _work_off(queries: Queries) -> None:
+    for query in as_list(queries):
+        query.processAllAvailable()
 
 
 def replay(
@@ -81,18 +110,27 @@ def replay(
 
     The job is stopped after each slice and resumed from its checkpoint. ``topics`` and ``columns`` name all that
     it reads; other columns reach it as null. ``per_record`` marks a job that shuffles every record to tell
-    repeats. Copies are then dropped beforehand too, so that those of one record cannot crowd a task.
+    repeats. Copies are then dropped beforehand too, so that those of one record cannot crowd a task. If such a job
+    gets slices that fit in memory, it runs on from the second, because each start would read all its state again.
     """
     tables = [archive.read(spark, topics) for archive in archives]
     rows = sum(table.count() for table in tables)
     slices = max(min_slices, math.ceil(rows / (_MAX_ROWS_PER_TASK * _tasks_for(spark, rows))))
     tables = [table.select(*(name for name in table.columns if name in (columns or table.columns))) for table in tables]
 
+    # All tables part at the same quantiles of time.
+    times = [archive.time_column for archive in archives]
+    each_seconds = (table.select(F.unix_seconds(time).alias("at")) for table, time in zip(tables, times))
+    seconds = reduce(DataFrame.union, each_seconds)
+    in_memory = _cuts_for_memory(seconds, rows, min_slices) if per_record else None
+    cuts, held = in_memory or (quantile_cuts(seconds, "at", slices), rows)
+    slices = max(min_slices, len(cuts) + 1)
+
     folder = work_folder(spark, "replay")
     staging, clock = OwnFolder(spark, folder, "slices"), f"{folder}/clock"
     waiting = [f"{staging.path}/waiting-{number}" for number in range(len(archives))]
-    times = [archive.time_column for archive in archives]
-    _lay_out([table.distinct() if per_record else table for table in tables], times, waiting, slices)
+    for table, time, path in zip(tables, times, waiting):
+        _lay_out(table.distinct() if per_record else table, time, cuts, path)
 
     # A slice is in no order within, so it must be one batch.
     timing = {"max_files_per_batch": None, "max_bytes_per_batch": NO_LIMIT, "max_delay_seconds": 1}
@@ -100,13 +138,40 @@ def replay(
     feeds = [replace(archive, path=f"{path}-inbox", **timing) for archive, path in zip(archives, waiting)]
     for path in (clock, *(feed.path for feed in feeds)):
         Location(spark, path).make_folder()
-    for number in range(slices):
+
+    def deliver(number: int) -> None:
         for path, feed in zip(waiting, feeds):
             if (due := Location(spark, f"{path}/slice={number}")).exists():
                 due.rename_to(Location(spark, f"{feed.path}/slice-{number}"))
+
+    def tick(name: str, text: str) -> None:
+        # Written elsewhere first, or a running job could read it half done.
+        draft = Location(spark, f"{staging.path}/{name}")
+        draft.write_text(text)
+        draft.rename_to(Location(spark, f"{clock}/{name}"))
+
+    def start(every_seconds: int | None = None) -> Queries:
+        with settings(spark, sized_for(spark, held)):
+            return job(spark, Run(f"{folder}/checkpoint", every_seconds), *feeds)
+
+    runs_on = in_memory is not None and len(cuts) > 1
+    for number in range(1 if runs_on else slices):
+        deliver(number)
         if number == slices - 1:
-            Location(spark, f"{clock}/end").write_text(_CLOSING_TICKS)
-        with settings(spark, sized_for(spark, rows)):
-            queries = job(spark, Run(f"{folder}/checkpoint"), *feeds)
+            tick("end", _CLOSING_TICKS)
+        finish(start())
+    if runs_on:
+        queries = start(every_seconds=0)
+        try:
+            for number, cut in enumerate(cuts, 1):
+                deliver(number)
+                # No later row lies before this cut. A feed that has gone quiet would else keep all rows in the state.
+                tick(f"cut-{number}", f"{cut}\n")
+                _work_off(queries)
+            tick("end", _CLOSING_TICKS)
+            _work_off(queries)
+        finally:
+            for query in as_list(queries):
+                query.stop()
         finish(queries)
     staging.remove()
