@@ -11,6 +11,7 @@ from staywatch.operators.lookups import thin_hot_copies
 from staywatch.operators.messages import PARTITION, RECORD_ID, each_record_once
 from staywatch.operators.offsets import GROUP_PARTITION, current_positions, end_offsets
 from staywatch.operators.ordered import with_count_below
+from staywatch.operators.sizing import shuffled_over, tasks_for
 from staywatch.plans.topics.consumer import GroupPositions
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import materialize, work_folder
@@ -23,7 +24,9 @@ _CONTENT = ("msg_key", "msg_value", "sent_at")
 
 def translate_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     """The positions in force, for logs that count from 0 without gaps. One past its log's end starts over."""
-    offsets = materialize(each_record_once(records), "archived-offsets")
+    # Shuffled first, or each task of the scan would hold all the offsets of its files to find their few copies.
+    dealt = thin_hot_copies(records.select(*RECORD_ID), RECORD_ID).repartition(*RECORD_ID)
+    offsets = materialize(each_record_once(dealt), "archived-offsets")
     ends = end_offsets(offsets).withColumnRenamed("next_offset", "end")
     old = current_positions(commits).dropna().join(ends, list(PARTITION), "left")
     counted = with_count_below(old, "next_offset", offsets, "msg_offset", PARTITION, "below")
@@ -50,7 +53,7 @@ def run_restore(
             raise ValueError(f"the destination already holds records in one of the topics {topics}")
         archived = thin_hot_copies(records.select(*RECORD_ID, *_CONTENT), RECORD_ID)
         destination.publish_in_order(archived.withColumnRenamed("msg_offset", "message_id"), label, drop_copies=True)
-    with ledger.commit(_STEP):
+    with ledger.commit(_STEP), shuffled_over(spark, tasks_for(records.select(*RECORD_ID))):
         positions.upsert(translate_positions(records, commits))
 
 

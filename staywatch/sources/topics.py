@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staywatch.operators.messages import PARTITION, RECORD_ID, topic_names
 from staywatch.operators.offsets import end_offsets
 from staywatch.operators.ordered import numbered_in_one_shuffle, quantile_chunk
+from staywatch.operators.sizing import shuffled_over, tasks_for
 from staywatch.session import shuffle_partitions
 from staywatch.sources.feeds import MAX_DELAY_SECONDS, Feed, FolderFeed, default_batch_records
 from staywatch.sources.saved import SavedTables
@@ -109,13 +110,17 @@ class TopicFolder(FolderFeed, Topics):
 
     def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         lanes = 4 * shuffle_partitions(messages.sparkSession)
-        self._append(messages, F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes)), label, drop_copies)
+        lane = F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes))
+        self._append(messages, lambda: lane, label, drop_copies)
 
     def publish_in_order(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
-        self._append(messages, quantile_chunk(messages, "message_id"), label, drop_copies)
+        self._append(messages, lambda: quantile_chunk(messages, "message_id"), label, drop_copies)
 
-    def _append(self, messages: DataFrame, lane: Column, label: str | None, drop_copies: bool) -> None:
-        """Append the messages in one step, lane by lane, with offsets that continue each partition's log."""
+    def _append(self, messages: DataFrame, lane: Callable[[], Column], label: str | None, drop_copies: bool) -> None:
+        """Append the messages in one step, lane by lane, with offsets that continue each partition's log.
+
+        ``lane`` is called once the number of tasks is set, so that more tasks can have more lanes.
+        """
         spark = messages.sparkSession
         saved = SavedTables(spark, self.path)
         if label is not None and saved.has(label):
@@ -125,7 +130,8 @@ class TopicFolder(FolderFeed, Topics):
             if ends is not None:
                 ends.write.parquet(f"{folder}/{_ENDS_BEFORE}")
                 ends = spark.read.schema(_ENDS_SCHEMA).parquet(f"{folder}/{_ENDS_BEFORE}")
-            _as_records(messages, lane, ends, drop_copies).write.parquet(f"{folder}/messages")
+            with shuffled_over(spark, tasks_for(messages)):
+                _as_records(messages, lane(), ends, drop_copies).write.parquet(f"{folder}/messages")
 
     def published(self, spark: SparkSession, headers: str | None = None) -> DataFrame:
         """The messages that were published here, with their ``message_id`` and the ``headers`` of this schema."""
