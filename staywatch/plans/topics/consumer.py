@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staywatch.operators.lookups import thin_hot_copies
 from staywatch.operators.messages import RECORD_ID, decode_records, each_record_once, tally_records, with_dump_line
 from staywatch.operators.offsets import GROUP_PARTITION, below_offsets, current_positions, end_offsets, of_partition
+from staywatch.operators.sizing import shuffled_over, tasks_for
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
@@ -107,11 +108,15 @@ def dump_records(records: DataFrame, folder: str, *, skip_bad_keys: bool = False
     """Write one line per record as text, and return the decoded messages with their ``dump_line``.
 
     The files, in name order, run through each partition in offset order. Nothing else is written, so the
-    messages cost nothing unless they are used.
+    messages cost nothing unless they are used. More records take more tasks, and so give more files.
     """
     thinned = thin_hot_copies(records, RECORD_ID) if may_repeat else records
-    write_lines(with_dump_line(messages_in_order(thinned, skip_bad_keys)), "dump_line", folder)
-    return with_dump_line(_decoded(records, skip_bad_keys).distinct())
+    tasks = tasks_for(records.select(*RECORD_ID, "msg_key", "msg_value"))
+    with shuffled_over(records.sparkSession, tasks):
+        write_lines(with_dump_line(messages_in_order(thinned, skip_bad_keys)), "dump_line", folder)
+    # The messages are computed after that block has ended, so their plan must name its tasks itself.
+    dealt = thinned.repartition(tasks, *RECORD_ID) if tasks else records
+    return with_dump_line(_decoded(dealt, skip_bad_keys).distinct())
 
 
 def run_consumer(

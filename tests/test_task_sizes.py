@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from staywatch.plans.topics.consumer import GroupPositions
+from staywatch.plans.topics.consumer import GroupPositions, dump_records
 from staywatch.plans.topics.restore import run_restore
 from staywatch.session import settings, shuffle_partitions
 from staywatch.sources.topics import TopicFolder
@@ -52,3 +52,16 @@ def test_a_restore_takes_more_tasks_for_more_records(spark, folder):
     assert rows_of(written, "msg_offset", "message_id") == [(number, number * 3) for number in range(MESSAGES)]
     assert rows_of(positions.rows(), "next_offset") == [(1001,)]
     assert largest_file(written) <= MOST_PER_TASK
+
+
+def test_a_dump_takes_more_tasks_for_more_records_and_stays_in_order(spark, tmp_path):
+    wide_records(spark).write.parquet(f"{tmp_path}/archive")
+    messages = dump_records(TopicFolder(f"{tmp_path}/archive").read(spark), f"{tmp_path}/dump")
+    files = [
+        [int(line.split(", ")[2].removeprefix("offset=")) for line in file.read_text().splitlines()]
+        for file in sorted((tmp_path / "dump").glob("part-*"))
+    ]
+    assert [offset for offsets in files for offset in offsets] == list(range(0, 3 * MESSAGES, 3))
+    assert max(map(len, files)) <= MOST_PER_TASK
+    per_task = [size for _, size in messages.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == MESSAGES and max(per_task) <= MOST_PER_TASK
