@@ -109,9 +109,7 @@ class TopicFolder(FolderFeed, Topics):
         return SavedTables(spark, self.path).has(label)
 
     def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
-        lanes = 4 * shuffle_partitions(messages.sparkSession)
-        lane = F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(lanes))
-        self._append(messages, lambda: lane, label, drop_copies)
+        self._append(messages, lambda: _hashed_lane(messages.sparkSession), label, drop_copies)
 
     def publish_in_order(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         self._append(messages, lambda: quantile_chunk(messages, "message_id"), label, drop_copies)
@@ -149,6 +147,11 @@ class TopicFolder(FolderFeed, Topics):
         return ends.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
 
+def _hashed_lane(spark: SparkSession) -> Column:
+    """One of a few lanes for each task, for messages that need no order."""
+    return F.pmod(F.xxhash64("message_id", F.lit("lane")), F.lit(4 * shuffle_partitions(spark)))
+
+
 def _as_records(messages: DataFrame, lane: Column, ends: DataFrame | None, drop_copies: bool) -> DataFrame:
     """Give outgoing messages their offsets and times. Each partition is numbered by many tasks."""
     now = F.current_timestamp()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.plans.topics.consumer import GroupPositions, dump_records
 from staywatch.plans.topics.restore import run_restore
+from staywatch.plans.topics.round_trip import run_round_trip
 from staywatch.session import settings, shuffle_partitions
 from staywatch.sources.topics import TopicFolder
 from tests.tables import frame, rows_of
@@ -65,3 +66,12 @@ def test_a_dump_takes_more_tasks_for_more_records_and_stays_in_order(spark, tmp_
     assert max(map(len, files)) <= MOST_PER_TASK
     per_task = [size for _, size in messages.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == MESSAGES and max(per_task) <= MOST_PER_TASK
+
+
+def test_a_round_trip_takes_more_tasks_and_lanes_for_more_reports(spark, folder):
+    fields = {"name": F.col("text"), "gender": F.lit("female"), "stay_time": F.col("id").cast("int")}
+    trip = run_round_trip(wide_rows(spark).withColumns({"report_id": F.col("id"), **fields}), folder, partitions=1)
+    assert rows_of(trip.activity, "stay_time") == rows_of(trip.activity, "msg_offset") == rows_of(spark.range(MESSAGES))
+    written = trip.topics.published(spark)
+    assert largest_file(written) <= MOST_PER_TASK
+    assert written.select(F.input_file_name()).distinct().count() > 4
