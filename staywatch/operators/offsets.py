stream_rekey_by_user: read all topics of a folder in one scan

Symptom: The relay read 44.3 million rows to pass on 1.25 million records from an archive of 2.63 million.
Evidence: The event log shows 14 scans of the archive. Every step opened it once for each topic, and the logs' ends were searched both to size the batches and to start the stream.
Fix: Plan the reading once for all topics and hand that plan to the stream. Topics in one folder share a scan, which still gets each topic's own positions as a filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 847 s, shuffle 0.70 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.15 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 2274 -> 2062 s, shuffle 4.15 -> 4.16 GB, spill 0.02 -> 0.02 GB, read 23.34 -> 12.63 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 2114 -> 2080 MB; with hot keys, at 1 GB of input CPU 792 -> 788 s, shuffle 0.70 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from staywatch.operators.ordered import latest_by
 
 GROUP_PARTITION = ("group_name", *PARTITION)
 
+# Offsets by topic and then by partition number.
+TopicOffsets = Mapping[str, Mapping[int, int | None]]
+
 
 def end_offsets(records: DataFrame) -> DataFrame:
     """``next_offset``, the highest offset plus one, of each partition that has records."""
@@ -38,6 +43,17 @@ def below_offsets(ends: Mapping[int, int]) -> Column:
     return F.col("msg_offset") < of_partition(ends)
 
 
+def in_own_topic(condition: Callable[..., Column], by_topic: Mapping[str, object]) -> Column:
+    """Whether a record is in one of these topics and meets the ``condition`` made from that topic's value."""
+    return reduce(operator.or_, ((F.col("topic") == topic) & condition(own) for topic, own in by_topic.items()))
+
+
+def lowest_starts(starts: TopicOffsets) -> dict[int, int]:
+    """The lowest start of each partition number that has one in all of these topics."""
+    by_number = {number: [own.get(number) for own in starts.values()] for number in set().union(*starts.values())}
+    return {number: min(found) for number, found in sorted(by_number.items()) if None not in found}
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` in force per group and partition; null where the last commit deleted it."""
     return latest_by(commits, GROUP_PARTITION, "commit_id", ["next_offset"]).drop("commit_id")

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.lookups import thin_hot_copies
-from staywatch.operators.messages import RECORD_ID, decode_records, each_record_once, tally_records, with_dump_line
-from staywatch.operators.offsets import GROUP_PARTITION, below_offsets, current_positions, end_offsets, of_partition
+from staywatch.operators.messages import (
+    PARTITION,
+    RECORD_ID,
+    decode_records,
+    each_record_once,
+    in_topics,
+    tally_records,
+    topic_names,
+    with_dump_line,
+)
+from staywatch.operators.offsets import (
+    GROUP_PARTITION,
+    below_offsets,
+    current_positions,
+    end_offsets,
+    in_own_topic,
+    of_partition,
+)
 from staywatch.operators.sizing import shuffled_over, tasks_for
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
@@ -31,9 +47,9 @@ class GroupPositions:
     def rows(self) -> DataFrame:
         return self._saved.latest("positions", _POSITIONS_SCHEMA)
 
-    def of(self, group: str, topic: str) -> DataFrame:
-        """One group's ``next_offset`` in each partition of a topic where it has one."""
-        return self.rows().where((F.col("group_name") == group) & (F.col("topic") == topic)).drop("group_name")
+    def of(self, group: str, topics: str) -> DataFrame:
+        """One group's ``next_offset`` in each partition of the comma-separated ``topics`` where it has one."""
+        return in_topics(self.rows().where(F.col("group_name") == group), topics).drop("group_name")
 
     def upsert(self, positions: DataFrame) -> None:
         """Save ``positions`` and keep all others; a null ``next_offset`` deletes one. All or nothing is saved."""
@@ -71,10 +87,19 @@ class Reading:
         in_range = {number: at for number, at in self.positions.items() if at <= self.ends.get(number, at)}
         return {number: in_range.get(number) for number in sorted(self.ends.keys() | self.positions.keys())}
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """The unread records. Their ranges are literals, so the source skips what lies outside."""
-        starts = {number: start for number, start in self.starts.items() if number in self.ends}
-        return self.source.starting_at(self.topic, starts).read(spark, self.topic).where(below_offsets(self.ends))
+    @property
+    def checked_starts(self) -> dict[int, int | None]:
+        """The starts of the partitions that have records, and so are known to be in range."""
+        return {number: start for number, start in self.starts.items() if number in self.ends}
+
+    def records(self, spark: SparkSession, *others: Reading) -> DataFrame:
+        """The unread records, with those of ``others`` of the same source, which can then share a scan.
+
+        Their ranges are literals, so the source skips what lies outside.
+        """
+        starts = {reading.topic: reading.checked_starts for reading in (self, *others)}
+        ends = {reading.topic: reading.ends for reading in (self, *others)}
+        return self.source.read_from(spark, starts).where(in_own_topic(below_offsets, ends))
 
     def moves(self, spark: SparkSession) -> DataFrame:
         """Each partition's ``previous_offset`` and ``next_offset``. One without records keeps its position."""
@@ -85,10 +110,26 @@ class Reading:
         return small_table(spark, rows, "topic string, partition_no int, previous_offset bigint, next_offset bigint")
 
 
+def plan_readings(
+    spark: SparkSession, source: Topics, topics: str, positions: DataFrame, planned: Sequence[Reading] = ()
+) -> Sequence[Reading]:
+    """Fix what lies after ``positions`` in each of the comma-separated ``topics``, with one search for all their ends.
+
+    Readings that were ``planned`` from the same positions stand. The driver holds two numbers for each partition.
+    """
+    saved = {topic: {} for topic in topic_names(topics)}
+    for topic, number, offset in in_topics(positions, topics).select(*PARTITION, "next_offset").dropna().collect():
+        saved[topic][number] = offset
+    if saved == {reading.topic: reading.positions for reading in planned}:
+        return planned
+    ends = source.log_ends(spark, saved)
+    return [Reading(source, topic, saved[topic], ends[topic]) for topic in saved]
+
+
 def plan_reading(spark: SparkSession, source: Topics, topic: str, positions: DataFrame) -> Reading:
-    """Fix what lies after ``positions``. The driver holds two numbers for each partition of the topic."""
-    saved = dict(positions.select("partition_no", "next_offset").dropna().collect())
-    return Reading(source, topic, saved, source.log_ends(spark, topic, saved))
+    """The same for one topic."""
+    (reading,) = plan_readings(spark, source, topic, positions)
+    return reading
 
 
 def _decoded(records: DataFrame, skip_bad_keys: bool) -> DataFrame:

@@ -11,12 +11,13 @@ import json
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.operators.messages import PARTITION, RECORD_ID, topic_names
-from staywatch.operators.offsets import end_offsets
+from staywatch.operators.offsets import TopicOffsets, end_offsets, from_offsets, in_own_topic, lowest_starts
 from staywatch.operators.ordered import numbered_in_one_shuffle, quantile_chunk
 from staywatch.operators.sizing import shuffled_over, tasks_for
 from staywatch.session import shuffle_partitions
@@ -42,8 +43,8 @@ class Topics(Feed):
     """A feed of messages that can also be written to."""
 
     @abstractmethod
-    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
-        """The offset after the last record of each partition. A reader's ``positions`` may narrow the search."""
+    def log_ends(self, spark: SparkSession, positions: TopicOffsets) -> TopicOffsets:
+        """The offset after each partition's last record in these topics. Their ``positions`` may narrow the search."""
 
     @abstractmethod
     def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> Topics:
@@ -61,6 +62,17 @@ class Topics(Feed):
         """Whether the step with this label is known to have been published in full."""
         return False
 
+    def read_from(self, spark: SparkSession, starts: TopicOffsets) -> DataFrame:
+        """The records of several topics, each from its own starts on."""
+        return self._rows_from(starts, lambda source, topics: source.read(spark, topics))
+
+    def stream_from(self, spark: SparkSession, starts: TopicOffsets) -> DataFrame:
+        """The same records as one stream."""
+        return self._rows_from(starts, lambda source, topics: source.stream(spark, topics))
+
+    def _rows_from(self, starts: TopicOffsets, rows_of: Callable[[Topics, str], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (rows_of(self.starting_at(topic, own), topic) for topic, own in starts.items()))
+
     @abstractmethod
     def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         """Write outgoing messages; a failed write raises.
@@ -82,18 +94,27 @@ class TopicFolder(FolderFeed, Topics):
     time_column = "arrived_at"
     id_columns = RECORD_ID
 
-    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
+    def log_ends(self, spark: SparkSession, positions: TopicOffsets) -> TopicOffsets:
         """Reads from the last record before each position on, and all of a partition only if that finds nothing."""
+        ends = {topic: {} for topic in positions}
 
-        def ends_of(records: DataFrame) -> dict[int, int]:
-            return dict(end_offsets(records).select("partition_no", "next_offset").collect())
+        def note_ends(records: DataFrame) -> None:
+            for topic, number, end in end_offsets(records).collect():
+                ends[topic][number] = end
 
-        last_read = {number: position - 1 for number, position in positions.items()}
-        ends = ends_of(self.starting_at(topic, last_read).read(spark, topic))
-        if overrun := sorted(positions.keys() - ends.keys()):
-            ends |= ends_of(self.read(spark, topic).where(F.col("partition_no").isin(overrun)))
+        last_read = {topic: {number: at - 1 for number, at in own.items()} for topic, own in positions.items()}
+        note_ends(self.read_from(spark, last_read))
+        missing = {topic: sorted(own.keys() - ends[topic].keys()) for topic, own in positions.items()}
+        if overrun := {topic: numbers for topic, numbers in missing.items() if numbers}:
+            note_ends(self.read(spark, ",".join(overrun)).where(in_own_topic(F.col("partition_no").isin, overrun)))
         return ends
 
+    def _rows_from(self, starts: TopicOffsets, rows_of: Callable[[Topics, str], DataFrame]) -> DataFrame:
+        """The topics share their files, so one scan serves them all. Each topic's own starts still reach it."""
+        topics = ",".join(starts)
+        records = rows_of(self.starting_at(topics, lowest_starts(starts)), topics)
+        return records.where(in_own_topic(from_offsets, starts)) if len(starts) > 1 else records
+
     def starting_at(self, topic: str, starts: Mapping[int, int | None]) -> TopicFolder:
         return replace(self, start_offsets=dict(starts))
 
@@ -211,7 +232,10 @@ class KafkaTopics(Topics):
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.stream_options(spark, topics)).load())
 
-    def log_ends(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> dict[int, int]:
+    def log_ends(self, spark: SparkSession, positions: TopicOffsets) -> TopicOffsets:
+        return {topic: self._ends_of(spark, topic) for topic in positions}
+
+    def _ends_of(self, spark: SparkSession, topic: str) -> dict[int, int]:
         """The connector tells the ends only as the progress of a stream, so start one that has nothing to read."""
         nothing = self.from_live_end(spark, "").stream(spark, topic).writeStream.format("noop")
         probe = nothing.trigger(availableNow=True).start(checkpointLocation=work_folder(spark, "log-ends"))
@@ -231,7 +255,7 @@ class KafkaTopics(Topics):
         return replace(self, max_records_per_batch=max_records)
 
     def are_unused(self, spark: SparkSession, topics: Sequence[str]) -> bool:
-        return not any(end for topic in topics for end in self.log_ends(spark, topic, {}).values())
+        return not any(end for topic in topics for end in self._ends_of(spark, topic).values())
 
     def publish(self, messages: DataFrame, label: str | None = None, *, drop_copies: bool = False) -> None:
         self._send(to_kafka_rows(messages.distinct() if drop_copies else messages))

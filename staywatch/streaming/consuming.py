@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.operators.lookups import join_lookup
 from staywatch.operators.messages import PARTITION, RECORD_ID, with_dump_line
-from staywatch.plans.topics.consumer import GroupPositions, imported_positions, messages_in_order
+from staywatch.plans.topics.consumer import GroupPositions, imported_positions, messages_in_order, plan_readings
 from staywatch.rules import ACTIVITY_TOPIC, READER_GROUP
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
@@ -66,7 +66,8 @@ def start_consumer(
 def stream_consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the running consumer dumps, a quarter of its backlog at a time, and its final positions."""
     source, positions = topic_archive(data_dir), imported_positions(spark, data_dir)
-    bound = records_per_batch(spark, source, positions, ACTIVITY_TOPIC, READER_GROUP, batches=4)
+    unread = plan_readings(spark, source, ACTIVITY_TOPIC, positions.of(READER_GROUP, ACTIVITY_TOPIC))
+    bound = records_per_batch(spark, unread, batches=4)
     path = work_folder(spark, "batch-dumps")
     finish(start_consumer(spark, source, positions, path, every_seconds=None, max_records=bound, skip_bad_keys=True))
     saved = positions.of(READER_GROUP, ACTIVITY_TOPIC).withColumnRenamed("next_offset", "saved_offset")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-import operator
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import reduce
 from itertools import groupby
 from typing import Protocol
 
@@ -18,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.operators.lookups import thin_hot_copies
 from staywatch.operators.messages import PARTITION, RECORD_ID, tally_records, topic_names
-from staywatch.operators.offsets import from_offsets
+from staywatch.operators.offsets import from_offsets, in_own_topic
 from staywatch.operators.ordered import chunk_of, numbered_in_one_shuffle
-from staywatch.plans.topics.consumer import GroupPositions, plan_reading
+from staywatch.plans.topics.consumer import GroupPositions, Reading, plan_readings
 from staywatch.sources.feeds import default_batch_records
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import Location, OwnFolder, work_folder
@@ -96,24 +94,28 @@ class GroupReader:
         self._starts: dict[str, dict[int, int | None]] = {topic: {} for topic in topic_names(topics)}
         self._checked: set[tuple[str, int]] = set()
 
-    def start(self, every_seconds: int | None) -> StreamingQuery:
-        """Poll until stopped; without ``every_seconds``, until all that is there now has been written."""
+    def start(self, every_seconds: int | None, planned: Sequence[Reading] = ()) -> StreamingQuery:
+        """Poll until stopped; without ``every_seconds``, until all that is there now has been written.
+
+        A caller that has just ``planned`` the group's readings passes them on, so the logs' ends are found only once.
+        """
         self._complete_last_batch()
-        polls = reduce(DataFrame.union, map(self._open, self._starts))
+        polls = self._open(planned)
         return Run(self._folder, every_seconds).writer(polls, "records").foreachBatch(self._work_off).start()
 
-    def _open(self, topic: str) -> DataFrame:
-        """The topic's stream. Only positions that are known to be in range are pushed into the source."""
-        reading = plan_reading(self._spark, self._source, topic, self._positions.of(self._group, topic))
-        self._starts[topic] = dict(reading.positions)
-        starts = {number: start for number, start in reading.starts.items() if number in reading.ends}
-        self._checked |= {(topic, number) for number in starts}
-        self._move({(topic, number): start for number, start in starts.items()})
-        return self._source.starting_at(topic, starts).stream(self._spark, topic)
+    def _open(self, planned: Sequence[Reading]) -> DataFrame:
+        """One stream of all the topics. Only positions that are known to be in range are pushed into the source."""
+        topics = ",".join(self._starts)
+        readings = plan_readings(self._spark, self._source, topics, self._positions.of(self._group, topics), planned)
+        self._starts = {reading.topic: dict(reading.positions) for reading in readings}
+        starts = {reading.topic: reading.checked_starts for reading in readings}
+        checked = {(topic, number): start for topic, own in starts.items() for number, start in own.items()}
+        self._checked.update(checked)
+        self._move(checked)
+        return self._source.stream_from(self._spark, starts)
 
     def _is_unread(self) -> Column:
-        in_topics = ((F.col("topic") == topic) & from_offsets(starts) for topic, starts in self._starts.items())
-        return reduce(operator.or_, in_topics)
+        return in_own_topic(from_offsets, self._starts)
 
     def _work_off(self, polled: DataFrame, _: int) -> None:
         figures = polled.groupBy(*PARTITION).agg(F.max("msg_offset") + 1, F.count("*"), F.count_if(self._is_unread()))
@@ -167,12 +169,8 @@ class GroupReader:
                 self._starts[topic][number] = offset
 
 
-def records_per_batch(
-    spark: SparkSession, source: Topics, positions: GroupPositions, topics: str, group: str, batches: int
-) -> int:
+def records_per_batch(spark: SparkSession, readings: Sequence[Reading], batches: int) -> int:
     """The bound under which a group's present backlog takes at least so many batches, if it has as many records."""
-    backlog = 0
-    for topic in topic_names(topics):
-        unread = plan_reading(spark, source, topic, positions.of(group, topic)).records(spark)
-        backlog += tally_records(unread).agg(F.sum("records")).first()[0] or 0
+    first, *others = readings
+    backlog = tally_records(first.records(spark, *others)).agg(F.sum("records")).first()[0] or 0
     return min(default_batch_records(spark), math.ceil(backlog / batches) or 1)

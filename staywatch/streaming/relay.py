@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staywatch.functions.lines import name_field
 from staywatch.operators.messages import RECORD_ID
-from staywatch.plans.topics.consumer import GroupPositions, imported_positions
+from staywatch.plans.topics.consumer import GroupPositions, Reading, imported_positions, plan_readings
 from staywatch.rules import ACTIVITY_TOPICS, READER_GROUP, USER_PARTITIONS, USER_TOPIC
 from staywatch.sources.storage import work_folder
 from staywatch.sources.topics import TopicFolder, Topics, topic_archive
@@ -68,15 +69,16 @@ def start_relay(
     partitions: int = USER_PARTITIONS,
     every_seconds: int | None = 1,
     max_records: int | None = None,
+    planned: Sequence[Reading] = (),
 ) -> StreamingQuery:
     """Relay every record, however malformed, from the group's positions on, in the batches of a ``GroupReader``.
 
     A folder gets each message exactly once. Brokers get a batch again if the job stopped while sending it; a
-    reader can tell such a repeat by its ``ORIGIN_HEADERS``.
+    reader can tell such a repeat by its ``ORIGIN_HEADERS``. For ``planned``, see ``GroupReader.start``.
     """
     sink = _UserTopic(spark, destination, user_topic, partitions)
     options = {"topics": topics, "group": group, "max_records": max_records}
-    return GroupReader(spark, source, positions, sink, ledger_path, **options).start(every_seconds)
+    return GroupReader(spark, source, positions, sink, ledger_path, **options).start(every_seconds, planned)
 
 
 def read_relayed(spark: SparkSession, destination: TopicFolder) -> DataFrame:
@@ -94,7 +96,9 @@ def read_relayed(spark: SparkSession, destination: TopicFolder) -> DataFrame:
 def stream_rekey_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reader group's unread activity, relayed to a topic keyed by user, a quarter of the backlog at a time."""
     source, positions = topic_archive(data_dir), imported_positions(spark, data_dir)
-    bound = records_per_batch(spark, source, positions, ACTIVITY_TOPICS, READER_GROUP, batches=4)
+    unread = plan_readings(spark, source, ACTIVITY_TOPICS, positions.of(READER_GROUP, ACTIVITY_TOPICS))
+    bound = records_per_batch(spark, unread, batches=4)
     destination, ledger = TopicFolder(work_folder(spark, "user-topic")), work_folder(spark, "relay-ledger")
-    finish(start_relay(spark, source, destination, positions, ledger, every_seconds=None, max_records=bound))
+    options = {"every_seconds": None, "max_records": bound, "planned": unread}
+    finish(start_relay(spark, source, destination, positions, ledger, **options))
     return read_relayed(spark, destination)

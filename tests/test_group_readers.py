@@ -10,15 +10,15 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staywatch.plans.topics.consumer import GroupPositions
+from staywatch.plans.topics.consumer import GroupPositions, plan_readings
 from staywatch.sources import feeds
 from staywatch.sources.topics import TopicFolder
 from staywatch.streaming.consuming import BatchDumps, start_consumer
-from staywatch.streaming.group_reader import GroupReader
+from staywatch.streaming.group_reader import GroupReader, records_per_batch
 from staywatch.streaming.relay import read_relayed, start_relay, stream_rekey_by_user
 from staywatch.streaming.runs import finish
 from tests.comparing import select
-from tests.tables import add_file, record, rows_of
+from tests.tables import add_file, record, rows_of, write_tables
 
 GROUP = "consumergroup"
 
@@ -135,6 +135,60 @@ def test_a_relay_that_stops_within_a_batch_loses_and_doubles_nothing(spark, sour
     assert rows_of(positions.rows()) == saved
 
 
+def test_the_relay_opens_the_archive_once_for_each_step_and_not_for_each_topic(spark, folder, monkeypatch):
+    opened = []
+
+    def watched(method):
+        def open_archive(self, spark, topics=None):
+            opened.append((method.__name__, topics))
+            return method(self, spark, topics)
+
+        return open_archive
+
+    for method in (TopicFolder.read, TopicFolder.stream):
+        monkeypatch.setattr(TopicFolder, method.__name__, watched(method))
+    data_dir = write_tables(folder, topic_records=[record(0, "ann,female,1", 0)])
+    assert stream_rekey_by_user(spark, data_dir).count() == 1
+    assert opened == [(name, "topic,topic_mobile") for name in ("read", "read", "stream")]
+
+
+def test_topics_that_share_a_scan_keep_their_own_positions_and_their_odd_records(spark, source, positions, folder):
+    saved = {("a", 0): 1, ("a", 1): 99, ("a", 2): 3, ("a", 7): 5, ("b", 0): 2, ("b", 1): 2, ("empty", 0): 4}
+    positions.move(GROUP, saved)
+    # Made up for the test: records without a topic, an offset or a value, and repeated ones.
+    for topic in ("a", "b", "other", None):
+        for partition, text in enumerate(["ann,female,1", None, ""]):
+            send(source, [0, 1, 2, 2, None], text, topic=topic, partition=partition)
+    users = TopicFolder(f"{folder}/users")
+    finish(start_relay(spark, source, users, positions, f"{folder}/ledger", topics="a,b,empty", every_seconds=None))
+    whole = [None, 0, 1, 2]
+    unread = {("a", 0): [1, 2], ("a", 1): whole, ("b", 0): [2], ("b", 1): [2], ("b", 2): whole}
+    relayed = rows_of(read_relayed(spark, users), "topic", "partition_no", "msg_offset")
+    assert relayed == [(*partition, offset) for partition, offsets in unread.items() for offset in offsets]
+    assert {(topic, no): at for _, topic, no, at in rows_of(positions.rows())} == saved | dict.fromkeys(unread, 3)
+
+
+def test_the_backlog_of_several_topics_is_counted_in_one_scan_that_gets_each_position(spark, source, positions):
+    positions.move(GROUP, {("a", 0): 3, ("b", 0): 700})
+    send(source, [2, 3, 4, 4], topic="a")
+    send(source, [4, 699, 700], topic="b")
+    first, second = plan_readings(spark, source, "a,b", positions.of(GROUP, "a,b"))
+    send(source, [5], topic="a")
+    assert records_per_batch(spark, [first, second], batches=1) == 3
+    scans = first.records(spark, second)._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert scans.size() == 1
+    assert "GreaterThanOrEqual(msg_offset,700)" in scans.head().metadata().apply("PushedFilters")
+
+
+def test_planned_readings_are_not_trusted_once_the_positions_have_moved(spark, source, positions):
+    send(source, range(2))
+    planned = plan_readings(spark, source, "topic", positions.of(GROUP, "topic"))
+    send(source, range(2, 6))
+    positions.move(GROUP, {("topic", 0): 4})
+    (reading,) = plan_readings(spark, source, "topic", positions.of(GROUP, "topic"), planned)
+    assert (reading.starts, reading.ends) == ({0: 4}, {0: 6})
+
+
 def test_the_relay_gathers_each_user_and_keeps_each_source_in_order(spark, data_dir):
     rows = sorted(stream_rekey_by_user(spark, data_dir).collect())
     unread = """SELECT topic, partition_no, msg_offset, msg_value
