@@ -6,6 +6,9 @@ documents to which a term adds exactly the same, and needs no lookup of their le
 
 A large stratum, such as the copies of one text, is dealt into segments of bounded size. The segments are numbered
 through all strata, so a search can share them out in turn.
+
+Most postings list one or two documents, and Spark pays for every row and value that it writes or reads. So a segment's
+postings of equal frequency and length are stored in bundles, whose ``terms`` take ``width`` of the ``doc_ids`` each.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +26,16 @@ from staywatch.llm.tasks import annotate, map_tables
 from staywatch.llm.words import split_terms
 from staywatch.operators.lookups import join_lookup
 from staywatch.operators.ordered import with_preceding
+from staywatch.sources.storage import Location
 
 SEGMENT = ("m", "segment")
 
 _POSTINGS = "m bigint, segment bigint, term binary, tf bigint, doc_ids array<bigint>"
+_BUNDLES = "m bigint, segment bigint, tf bigint, width int, terms array<binary>, doc_ids array<bigint>"
 _LENGTHS = "n bigint, documents bigint, m bigint, segments bigint, first_segment bigint"
 _STRATA_PER_TASK = 1 << 16
+# Spark reads thousands of rows at a time, so a bundle takes no further posting once it has this many ids.
+_BUNDLE_IDS = 64
 
 
 def _totals(lengths: DataFrame) -> tuple[int, int]:
@@ -35,6 +43,13 @@ def _totals(lengths: DataFrame) -> tuple[int, int]:
     return documents or 0, terms or 0
 
 
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    """One row for each posting."""
+    terms = bundles.select("*", F.posexplode("terms").alias("place", "term"))
+    doc_ids = F.slice("doc_ids", F.col("place") * F.col("width") + 1, F.col("width"))
+    return terms.select(*SEGMENT, "term", "tf", doc_ids.alias("doc_ids"))
+
+
 @dataclass(frozen=True)
 class LexicalIndex:
     """``postings`` has m, segment, term, tf, doc_ids. The counts are of documents with a term, and of all terms."""
@@ -47,31 +62,49 @@ class LexicalIndex:
     def open(cls, spark: SparkSession, path: str) -> LexicalIndex:
         """The index that ``build_lexical_index`` wrote to ``path``."""
         lengths = spark.read.schema(_LENGTHS).parquet(f"{path}/lengths")
-        return cls(spark.read.schema(_POSTINGS).parquet(f"{path}/postings"), *_totals(lengths))
+        if Location(spark, f"{path}/postings").exists():
+            # An older index, with one stored row for each posting.
+            return cls(spark.read.schema(_POSTINGS).parquet(f"{path}/postings"), *_totals(lengths))
+        return cls(_unbundled(spark.read.schema(_BUNDLES).parquet(f"{path}/bundles")), *_totals(lengths))
 
 
 def _count_terms(texts: pa.Array) -> dict:
     return {"n": split_terms(texts).counts}
 
 
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that agree in all ``columns`` begins, and where the last one ends."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes, [True]])).astype(np.int32)
+
+
 def _invert(segment: pa.Table) -> pa.Table:
-    """The postings of one segment's texts, by term and then by falling frequency."""
+    """The postings of one segment's texts, in bundles. Arrow's sort is stable, so each posting's ids stay in order."""
     segment = segment.take(np.unique(segment["doc_id"].to_numpy(), return_index=True)[1])
     words = split_terms(segment["text"].combine_chunks())
     coded = words.strings.dictionary_encode()
     occurrences = coded.indices.to_numpy() * np.int64(len(segment)) + words.text_numbers
     pairs, tfs = np.unique(occurrences, return_counts=True)
     terms, owners = np.divmod(pairs, len(segment))
-    keys = terms * (tfs.max() + 1) - tfs
-    order = np.argsort(keys, kind="stable")
-    bounds = np.concatenate([[0], np.flatnonzero(np.diff(keys[order])) + 1, [len(keys)]])
-    heads = order[bounds[:-1]]
+
+    by_tf = pc.sort_indices(tfs).to_numpy()
+    sizes = np.diff(_run_bounds(tfs[by_tf], terms[by_tf]))
+    widths = np.repeat(sizes, sizes)
+    by_width = pc.sort_indices(widths).to_numpy()
+    order = by_tf[by_width]
+    widths, tfs, terms = widths[by_width], tfs[order], terms[order]
+
+    postings = _run_bounds(tfs, terms)
+    starts = postings[:-1]
+    bundles = _run_bounds(widths[starts], tfs[starts], starts // _BUNDLE_IDS)
+    heads = starts[bundles[:-1]]
     return pa.table(
         {
             **{name: pa.repeat(segment[name][0], len(heads)) for name in SEGMENT},
-            "term": coded.dictionary.take(terms[heads]).cast(pa.binary()),
             "tf": tfs[heads],
-            "doc_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), segment["doc_id"].to_numpy()[owners[order]]),
+            "width": widths[heads],
+            "terms": pa.ListArray.from_arrays(bundles, coded.dictionary.take(terms[starts]).cast(pa.binary())),
+            "doc_ids": pa.ListArray.from_arrays(postings[bundles], segment["doc_id"].to_numpy()[owners[order]]),
         }
     )
 
@@ -106,5 +139,5 @@ def build_lexical_index(
 
     segment = (F.col("first_segment") + F.pmod(F.xxhash64("doc_id"), F.col("segments"))).alias("segment")
     placed = join_lookup(counted, lengths, ["n"]).select("m", segment, "doc_id", "text")
-    postings = store_at(map_tables(placed, SEGMENT, _invert, _POSTINGS), f"{path}/postings")
-    return LexicalIndex(postings, documents, terms)
+    bundles = store_at(map_tables(placed, SEGMENT, _invert, _BUNDLES), f"{path}/bundles")
+    return LexicalIndex(_unbundled(bundles), documents, terms)

@@ -73,6 +73,34 @@ def test_postings_are_grouped_by_stratum_and_frequency_and_can_be_opened_again(s
     ]
 
 
+def test_short_postings_are_stored_in_few_rows_of_bounded_size(spark, folder):
+    texts = [" ".join(f"w{number}x{place}" for place in range(100)) for number in range(50)]
+    index = build_lexical_index(documents(spark, texts), f"{folder}/index")
+    saved = spark.read.parquet(*index.postings.inputFiles())
+    assert index.postings.count() == 5000
+    assert saved.count() < 250 and saved.agg(F.max(F.size("doc_ids"))).first()[0] <= 128
+
+
+def test_the_index_holds_every_posting_of_odd_and_repeated_rows_once(spark, folder):
+    rng = random.Random(7)
+    texts = [" ".join(prose(rng, 60, rng.choice([4, 60, 900]))) for _ in range(150)] + ODD_TEXTS + [None, "", "?"]
+    numbers = list(range(len(texts)))
+    docs = documents(spark, [*texts, *texts[::3], "no id"], [*numbers, *numbers[::3], None])
+    postings = rows_of(build_lexical_index(docs, f"{folder}/index").postings)
+    held = [(number, term.decode(), tf) for _, _, term, tf, doc_ids in postings for number in doc_ids]
+    counted = [(number, *count) for number, text in enumerate(texts) for count in Counter(terms_of(text)).items()]
+    assert sorted(held) == sorted(counted)
+    assert len({posting[:-1] for posting in postings}) == len(postings)
+    assert all(doc_ids == sorted(doc_ids) for *_, doc_ids in postings)
+
+
+def test_an_index_with_one_stored_row_for_each_posting_can_still_be_opened(spark, folder):
+    index = build_lexical_index(documents(spark, ["a a b", "a b c"]), f"{folder}/index")
+    index.postings.write.parquet(f"{folder}/older/postings")
+    spark.read.parquet(f"{folder}/index/lengths").write.parquet(f"{folder}/older/lengths")
+    assert rows_of(LexicalIndex.open(spark, f"{folder}/older").postings) == rows_of(index.postings)
+
+
 def test_a_crowded_stratum_is_dealt_into_segments_and_a_long_text_is_indexed_whole(spark, folder):
     texts = ["same old text"] * 3000 + ["pad " * 700_000 + "needle"]
     index = build_lexical_index(documents(spark, texts), f"{folder}/index", segment_terms=300)
