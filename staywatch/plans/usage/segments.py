segment_summary: count users before their reports are scattered

Symptom: The summary wrote and read 115 MB of shuffle for 0.03 GB of reports.
Evidence: Dropping copies (54 MB) spread each user's reports over all tasks, so the sums per user hardly combined (32 MB), and the cube then shuffled the names for all four levels (29 MB).
Fix: After dropping copies, sum reports and time straight by day and gender. Count users from the distinct user days of a second, narrower scan, gathered by name once before the levels multiply them. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 369 -> 401 s, shuffle 1.27 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1257 -> 1208 s, shuffle 8.55 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.19 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 354 -> 366 s, shuffle 1.18 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators.reports import current_directory, each_report_once, with_report_day
 from staywatch.rules import SEGMENT
+from staywatch.session import shuffle_partitions
 from staywatch.sources.saved import SavedTables
 from staywatch.sources.storage import work_folder
 from staywatch.sources.tables import read_table, read_tables
 
 _LOOKUP_SCHEMA = "name string, gender string, entry_id bigint"
 _GROUP_LEVELS = ["day_gender", "day", "gender", "all"]
+_GROUP = ("group_level", "report_day", "gender")
+
+
+def _at_each_level(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``group_level``, as in a cube, but Spark still knows how the rows are partitioned."""
+    level = F.col("group_level")
+    return rows.withColumn("group_level", F.explode(F.lit(_GROUP_LEVELS))).withColumns(
+        {
+            "report_day": F.when(level.isin("day_gender", "day"), F.col("report_day")),
+            "gender": F.when(level.isin("day_gender", "gender"), F.col("gender")),
+        }
+    )
 
 
 def summarize_segments(reports: DataFrame) -> DataFrame:
     """Reports, users and time per day and gender, with subtotals for each and a grand total.
 
-    Reports are summed per user first, so the four levels multiply users' days and not reports.
+    Dropping copies scatters a user's reports over all tasks. Copies cannot change who was online, so users are
+    counted from the reports as they are read. A name then brings one row per day and gender to its task.
     """
     keys = ["report_day", "gender", "name"]
     dated = with_report_day(reports.where(F.col("name").isNotNull() & F.col("reported_at").isNotNull()))
-    per_user = each_report_once(dated, *keys, "stay_time").groupBy(*keys).agg(
+    totals = each_report_once(dated, *keys, "stay_time").groupBy("report_day", "gender").agg(
         F.count("*").alias("reports"), F.sum("stay_time").alias("total_stay_time")
     )
-    levels = per_user.cube("report_day", "gender").agg(
-        F.get(F.lit(_GROUP_LEVELS), F.grouping_id().cast("int")).alias("group_level"),
+    user_days = dated.select(*keys).distinct().repartition(shuffle_partitions(reports.sparkSession), "name")
+    is_first = F.row_number().over(Window.partitionBy("name", *_GROUP).orderBy("name")) == 1
+    users = _at_each_level(user_days).select(*_GROUP, is_first.alias("is_new_user"))
+    return _at_each_level(totals).unionByName(users, allowMissingColumns=True).groupBy(*_GROUP).agg(
         F.sum("reports").alias("reports"),
-        F.count_distinct("name").alias("users"),
+        F.count_if("is_new_user").alias("users"),
         F.coalesce(F.sum("total_stay_time"), F.lit(0)).alias("total_stay_time"),
     )
-    return levels.select("group_level", "report_day", "gender", "reports", "users", "total_stay_time")
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
