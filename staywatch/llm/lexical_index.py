@@ -34,8 +34,10 @@ _POSTINGS = "m bigint, segment bigint, term binary, tf bigint, doc_ids array<big
 _BUNDLES = "m bigint, segment bigint, tf bigint, width int, terms array<binary>, doc_ids array<bigint>"
 _LENGTHS = "n bigint, documents bigint, m bigint, segments bigint, first_segment bigint"
 _STRATA_PER_TASK = 1 << 16
-# Spark reads thousands of rows at a time, so a bundle takes no further posting once it has this many ids.
+# A bundle takes no further posting once it has this many ids.
 _BUNDLE_IDS = 64
+# Spark decodes 4,096 rows at a time, whatever their size. A bundle is many postings, so a scan should take fewer.
+BUNDLE_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
 
 def _totals(lengths: DataFrame) -> tuple[int, int]:

@@ -27,11 +27,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywatch.llm.lexical_index import SEGMENT, LexicalIndex
+from staywatch.llm.lexical_index import BUNDLE_BATCHES, SEGMENT, LexicalIndex
 from staywatch.llm.storage import stored, text_blocks
 from staywatch.llm.tasks import map_tables
 from staywatch.llm.words import count_up, split_terms, sums_between
-from staywatch.session import shuffle_partitions
+from staywatch.session import settings, shuffle_partitions
 from staywatch.sources.storage import work_folder
 
 WAVE_GROWTH = 8
@@ -134,7 +134,8 @@ def _impacts(index: LexicalIndex, vocabulary: pa.Array, saturation_tenths: int,
     wave = sum((shard >= end).cast("int") for end in wave_ends(shards))
     wanted = index.postings.join(F.broadcast(spark.createDataFrame(terms)), "term").drop("term")
     wanted, path = wanted.withColumns({"shard": shard, "wave": wave}), work_folder(spark, "query-postings")
-    wanted.write.partitionBy("wave").parquet(path)
+    with settings(spark, BUNDLE_BATCHES):
+        wanted.write.partitionBy("wave").parquet(path)
     postings = spark.read.schema(wanted.schema).parquet(path)
 
     rarity = (2 * index.documents + 2) / (2 * F.sum(F.size("doc_ids")) + 1)

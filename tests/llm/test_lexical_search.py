@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staywatch.llm import lexical_search
@@ -81,6 +82,20 @@ def test_short_postings_are_stored_in_few_rows_of_bounded_size(spark, folder):
     assert saved.count() < 250 and saved.agg(F.max(F.size("doc_ids"))).first()[0] <= 128
 
 
+def test_a_search_decodes_few_bundles_at_a_time_and_restores_the_setting(spark, folder, monkeypatch):
+    setting, batch_rows = "spark.sql.parquet.columnarReaderBatchSize", []
+
+    def watched(writer, path, write=DataFrameWriter.parquet):
+        if "query-postings" in path:
+            batch_rows.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    index, before = build_lexical_index(documents(spark, ["a b", "b"]), f"{folder}/index"), spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert rows_of(search(index, spark.createDataFrame([("q", "a")], QUERIES)), "doc_id") == [(0,)]
+    assert batch_rows == [128] and spark.conf.get(setting) == before
+
+
 def test_the_index_holds_every_posting_of_odd_and_repeated_rows_once(spark, folder):
     rng = random.Random(7)
     texts = [" ".join(prose(rng, 60, rng.choice([4, 60, 900]))) for _ in range(150)] + ODD_TEXTS + [None, "", "?"]
